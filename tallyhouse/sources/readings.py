@@ -1,0 +1,44 @@
+"""The views of raw station readings that the air-quality analyses share."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.numeric import finite
+from tallyhouse.functions.timestamps import hour_number
+from tallyhouse.operators.ranking import keep_latest
+from tallyhouse.sources.catalog import read_distinct, read_table
+
+METRICS = ("temp_c", "humidity", "wind", "pm25", "pm10", "no2")
+# What a station sends in place of a value that it could not measure.
+MISSING_CODE = -999.0
+# Fine particles above this many micrograms per cubic metre count as pollution.
+PM25_LIMIT = 75.0
+# A correction is a later reading of the same station and hour; the last in this order stands.
+CORRECTION_ORDER = ("received_ts", "reading_id")
+
+
+def measured(metric: str) -> Column:
+    """The metric, or null where the station sent NaN, an infinity or the missing-value code."""
+    return finite(metric, MISSING_CODE)
+
+
+def read_measurements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Every distinct reading, corrections included, with missing metrics made null."""
+    readings = read_distinct(spark, data_dir, "readings", *columns)
+    return readings.withColumns({name: measured(name) for name in columns if name in METRICS})
+
+
+def read_hourly_pm25(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """`station_id`, the number of the `hour`, `pm25` and `columns` of each hour's standing reading.
+
+    An hour whose standing reading has no pm25 is left out, even if an earlier version had one.
+    """
+    readings = read_table(spark, data_dir, "readings").select(
+        "station_id",
+        hour_number("measured_ts").alias("hour"),
+        measured("pm25").alias("pm25"),
+        *columns,
+        *CORRECTION_ORDER,
+    )
+    standing = keep_latest(readings, ["station_id", "hour"], CORRECTION_ORDER)
+    return standing.where(F.col("pm25").isNotNull()).drop(*CORRECTION_ORDER)

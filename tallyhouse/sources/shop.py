@@ -1,0 +1,29 @@
+"""Business definitions that several analyses of the shop must agree on."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.timeline import Timeline
+
+SHOPPER_TIMELINE = Timeline(("shopper_id",), "event_ts", "event_id")
+# A longer pause ends a session.
+SESSION_GAP = timedelta(minutes=30)
+# Clicks up to this long before a purchase are taken to have led to it.
+CLICK_SPAN = timedelta(hours=1)
+
+
+def is_kind(kind: str) -> Column:
+    """Whether an event is of exactly this kind."""
+    return F.col("event_kind") == kind
+
+
+def not_cancelled() -> Column:
+    """Whether a purchase counts as made; one without an outcome does."""
+    return ~F.col("outcome").eqNullSafe("cancelled")
+
+
+def is_rated() -> Column:
+    """Whether a review carries a real star rating."""
+    return F.col("stars").between(1, 5)

@@ -1,0 +1,136 @@
+"""Output tables that a failed or repeated run cannot damage."""
+
+import json
+import uuid
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.literal import literal_frame
+
+# Spark's folder name for a null partition value; also stands for an unpartitioned table's rows.
+NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# RFC 4180 with a header, and with spaces kept as they are.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table of plain files whose every change is all or nothing.
+
+    Spark's overwrite mode deletes the old rows before it has the new ones, and cannot read the
+    folder that it writes. Here each change goes to a new folder under `data/` and takes effect
+    when a numbered file under `versions/` lists the folders now in force. Nothing is deleted.
+
+    `notes`, such as how far a feed has been applied, are saved in that same file, so they always
+    agree with the rows. A table has one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_column: str | None = None
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or only of those named by `partitions_of`."""
+        folders = self.folders(partitions)
+        if not folders:
+            return literal_frame(self.spark, [], self.schema)
+        reader = self.spark.read.options(basePath=f"{self.path}/data", **self.options)
+        return reader.load(folders, self.file_format, self.schema).select(*self._columns())
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the current rows, for reading them with other tools."""
+        return [
+            f"{self.path}/data/{folder}"
+            for partition, folders in self._latest()["folders"].items()
+            if partitions is None or partition in partitions
+            for folder in folders
+        ]
+
+    def notes(self) -> dict[str, Any]:
+        """The notes saved so far; a later change overrides a note of the same name."""
+        return self._latest()["notes"]
+
+    def partitions_of(self, df: DataFrame) -> set[str]:
+        """The partitions that the rows of `df` fall into: one name for each folder they'd fill."""
+        name = F.coalesce(F.col(self.partition_column).cast("string"), F.lit(NO_PARTITION))
+        return {partition for (partition,) in df.select(name).distinct().collect()}
+
+    def append(self, df: DataFrame, **notes: Any) -> None:
+        """Add rows."""
+        self.replace(df, partitions=(), **notes)
+
+    def replace(
+        self, df: DataFrame, partitions: Collection[str] | None = None, **notes: Any
+    ) -> None:
+        """Put `df` in the place of all rows, or only of the rows of `partitions`."""
+        latest = self._latest()
+        folders = {
+            partition: kept
+            for partition, kept in latest["folders"].items()
+            if partitions is not None and partition not in partitions
+        }
+        for partition, folder in self._write(df).items():
+            folders.setdefault(partition, []).append(folder)
+        number = latest["number"] + 1
+        version = {"number": number, "folders": folders, "notes": latest["notes"] | notes}
+        self._versions().publish_text(f"{number:010d}.json", json.dumps(version))
+
+    def _write(self, df: DataFrame) -> dict[str, str]:
+        """Write `df` to a new folder and say where each of its partitions went."""
+        change = f"change={uuid.uuid4()}"
+        target = f"{self.path}/data/{change}"
+        by = [self.partition_column] if self.partition_column else []
+        rows = df.select(*self._columns())
+        if by:
+            # Gives files of even size: small partitions share a task and large ones are split.
+            rows = rows.hint("rebalance", *by)
+        rows.write.save(target, self.file_format, partitionBy=by, **self.options)
+        if not by:
+            return {NO_PARTITION: change}
+        written = Folder(self.spark, target).names()
+        return {unquote(name.partition("=")[2]): f"{change}/{name}" for name in written}
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _versions(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/versions")
+
+    def _latest(self) -> dict[str, Any]:
+        versions = self._versions()
+        names = versions.names()
+        if not names:
+            return {"number": 0, "folders": {}, "notes": {}}
+        return json.loads(versions.read_text(names[-1]))
+
+
+def save_table(df: DataFrame, path: str, partition_column: str | None = None) -> DataFrame:
+    """Replace the table at `path` with `df`, and return the rows as read back."""
+    table = StoredTable(df.sparkSession, path, df.schema.toDDL(), partition_column)
+    table.replace(df)
+    return table.read()
+
+
+def export_csv(df: DataFrame, path: str) -> str:
+    """Replace the CSV report at `path` with `df`, and return the folder that holds its files."""
+    report = StoredTable(
+        df.sparkSession, path, df.schema.toDDL(), file_format="csv", options=CSV_OPTIONS
+    )
+    report.replace(df)
+    return report.folders()[0]
