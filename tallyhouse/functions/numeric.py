@@ -51,3 +51,14 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """`value` moved into the range from `low` to `high`; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def count_at_most(sorted_array: Column, size: int, value: Column) -> Column:
+    """How many of the `size` elements of the array are at most `value`, by binary search."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        passed = F.get(sorted_array, count + stride - 1) <= value
+        return F.when(passed, count + stride).otherwise(count)
+
+    strides = [2**power for power in reversed(range(max(size.bit_length(), 1)))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.pairs import member_pairs
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import checkpointed, checkpointed_with_count
+from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals
 
 
 def item_sets(df: DataFrame, basket: str, item: str) -> DataFrame:
@@ -62,7 +62,7 @@ def frequent_sets(
     Gives `set_size`, `n_baskets` and `support`. FP-growth finds the sets without listing the
     subsets of any basket.
     """
-    baskets, n_all = checkpointed_with_count(item_sets(df, basket, item))
+    baskets, (n_all,) = checkpointed_with_totals(item_sets(df, basket, item), F.count("*"))
     needed = max(math.ceil(min_share * n_all), min_baskets, 1)
     if n_all < needed:
         found = baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, with_group_summary
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals
 
 
 def link_records(df: DataFrame, row_id: str, identifiers: Sequence[Column]) -> DataFrame:
@@ -45,11 +45,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        observation = Observation()
-        moved = _small_star(_large_star(links)).observe(observation, F.count_if("moved").alias("n"))
-        links = checkpointed(moved.drop("moved"))
-        if observation.get["n"] == 0:
-            return links
+        shortened = _small_star(_large_star(links))
+        links, (n_moved,) = checkpointed_with_totals(shortened, F.count_if("moved"))
+        if n_moved == 0:
+            return links.drop("moved")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

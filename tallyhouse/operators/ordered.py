@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.numeric import count_at_most
 from tallyhouse.operators.joins import attach
 from tallyhouse.session import shuffle_partitions
 
@@ -166,7 +167,7 @@ def _slice_number(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> C
     cuts = [cut for key, cut in sample[step::step] if key in hot]
     cut_type = ArrayType(df.select(position).schema[0].dataType)
     cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _CUT_FORMAT)
-    number = _count_at_most(cut_array, len(cuts), position)
+    number = count_at_most(cut_array, len(cuts), position)
     return F.when(key_hash.isin(*hot), number) if keys else number
 
 
@@ -184,14 +185,3 @@ def _sorted_sample(
         .select("drawn.key", F.to_json("drawn.at", _CUT_FORMAT))
         .collect()
     )
-
-
-def _count_at_most(sorted_array: Column, size: int, value: Column) -> Column:
-    """How many elements of the array are at most `value`, by binary search."""
-
-    def advance(count: Column, stride: Column) -> Column:
-        passed = F.get(sorted_array, count + stride - 1) <= value
-        return F.when(passed, count + stride).otherwise(count)
-
-    strides = [2**power for power in reversed(range(max(size.bit_length(), 1)))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -17,10 +17,14 @@ from tallyhouse.operators.joins import attach
 SMOOTHING_BLOCK_STEPS = 168
 
 
+def days_between(first: Column, last: Column) -> Column:
+    """An array of all dates from `first` to `last`."""
+    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
+
+
 def days_spanned(df: DataFrame, day: str) -> Column:
     """An array of all dates from the earliest `day` of `df` to the latest."""
-    numbers = F.sequence(F.unix_date(F.min(day)), F.unix_date(F.max(day)))
-    return df.agg(F.transform(numbers, F.date_from_unix_date)).scalar()
+    return df.agg(days_between(F.min(day), F.max(day))).scalar()
 
 
 def months_spanned(df: DataFrame, month: str) -> Column:

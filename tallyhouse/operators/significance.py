@@ -113,20 +113,16 @@ def analysis_of_variance(df: DataFrame, group: str, column: str) -> DataFrame:
     )
 
 
-def distribution_distance(
+def _cumulative_sides(
     df: DataFrame, keys: Sequence[str], column: str, in_first: Column
 ) -> DataFrame:
-    """Per group, the Kolmogorov-Smirnov distance between the rows `in_first` and the others.
-
-    Gives `n_first`, `n_second`, `ks_distance` and the smallest value that reaches it, `at_value`.
-    The shares are compared as exact fractions. Both are null if a side is empty.
-    """
+    """Per group and distinct value: each side's rows at it, up to it, and in all."""
     counts = (
         df.where(F.col(column).isNotNull())
         .groupBy(*keys, column)
         .agg(F.count_if(in_first).alias("_first"), F.count_if(~in_first).alias("_second"))
     )
-    curves = accumulate(
+    return accumulate(
         counts,
         keys,
         [column],
@@ -135,6 +131,17 @@ def distribution_distance(
         n_first=group_total("_first"),
         n_second=group_total("_second"),
     )
+
+
+def distribution_distance(
+    df: DataFrame, keys: Sequence[str], column: str, in_first: Column
+) -> DataFrame:
+    """Per group, the Kolmogorov-Smirnov distance between the rows `in_first` and the others.
+
+    Gives `n_first`, `n_second`, `ks_distance` and the smallest value that reaches it, `at_value`.
+    The shares are compared as exact fractions. Both are null if a side is empty.
+    """
+    curves = _cumulative_sides(df, keys, column, in_first)
     n_first, n_second = wide_integer("n_first"), wide_integer("n_second")
     gap = F.abs(F.col("_first_through") * n_second - F.col("_second_through") * n_first)
     widest = curves.groupBy(*keys, "n_first", "n_second").agg(
@@ -151,6 +158,35 @@ def distribution_distance(
     )
 
 
+def rank_sum_test(df: DataFrame, keys: Sequence[str], column: str, in_first: Column) -> DataFrame:
+    """Per group, the Mann-Whitney test of the rows `in_first` against the others.
+
+    `u_stat` counts the pairs in which the first side has the larger value, a tie counting half, and
+    `superiority` is its share of all pairs. `z_stat` is corrected for ties. No pair is ever formed.
+    """
+    first, second = F.col("_first").cast("double"), F.col("_second")
+    tied = first + second
+    sums = (
+        _cumulative_sides(df, keys, column, in_first)
+        .groupBy(*keys)
+        .agg(
+            sum_or_zero("_first").alias("n_first"),
+            sum_or_zero("_second").alias("n_second"),
+            sum_or_zero(first * (F.col("_second_through") - second / 2)).alias("u_stat"),
+            F.sum(tied**3 - tied).alias("_ties"),
+        )
+    )
+    n_first = F.col("n_first").cast("double")
+    n_pairs, n = n_first * F.col("n_second"), n_first + F.col("n_second")
+    variance = n_pairs / 12 * F.try_divide(n**3 - n - F.col("_ties"), n * (n - 1))
+    return sums.withColumns(
+        {
+            "superiority": F.try_divide("u_stat", n_pairs),
+            "z_stat": F.try_divide(F.col("u_stat") - n_pairs / 2, F.sqrt(variance)),
+        }
+    ).drop("_ties")
+
+
 def two_proportion_test(df: DataFrame, in_b: Column, success: Column) -> DataFrame:
     """Compare the rate of `success` between arm B and the other rows, arm A.
 

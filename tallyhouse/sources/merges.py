@@ -1,0 +1,31 @@
+"""Changes to a partitioned stored table that are safe to repeat.
+
+Both read only the partitions that the incoming rows fall into, and return their names. A row's
+partition must therefore be the same every time that its key is delivered.
+"""
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.operators.ranking import keep_latest
+from tallyhouse.sources.stored import StoredTable
+
+
+def append_new(table: StoredTable, df: DataFrame, keys: Sequence[str]) -> set[str]:
+    """Append the rows of `df` whose key the table does not hold yet."""
+    partitions = table.partitions_of(df)
+    if partitions:
+        table.append(df.join(table.read(partitions), list(keys), "left_anti"))
+    return partitions
+
+
+def merge_latest(
+    table: StoredTable, df: DataFrame, keys: Sequence[str], order: Sequence[str], **notes: Any
+) -> set[str]:
+    """Keep for each key whichever is last along `order`: its stored row or one from `df`."""
+    partitions = table.partitions_of(df)
+    merged = keep_latest(table.read(partitions).unionByName(df), keys, order)
+    table.replace(merged, partitions, **notes)
+    return partitions

@@ -3,9 +3,12 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tallyhouse.functions.columns import named
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,8 +37,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpointed_with_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint `df` and count its rows in the same pass."""
+def checkpointed_with_totals(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Checkpoint `df`, and take aggregates over all its rows in the same pass."""
     observation = Observation()
-    saved = checkpointed(df.observe(observation, F.count("*").alias("n")))
-    return saved, observation.get["n"]
+    metrics = {f"total_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    saved = checkpointed(df.observe(observation, *named(metrics)))
+    totals = observation.get
+    return saved, [totals[name] for name in metrics]
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for several actions. Lost blocks are computed again."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -27,3 +27,9 @@ def not_cancelled() -> Column:
 def is_rated() -> Column:
     """Whether a review carries a real star rating."""
     return F.col("stars").between(1, 5)
+
+
+def channel_flags() -> list[Column]:
+    """Model inputs of 1.0 or 0.0 for web, store and phone; the app and all others are the base."""
+    channels = ("web", "store", "phone")
+    return [F.col("channel").eqNullSafe(channel).cast("double") for channel in channels]

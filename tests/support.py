@@ -16,6 +16,15 @@ from pyspark.sql.types import StructType
 from tallyhouse.definitions import sql_definition
 from tallyhouse.sources.catalog import SCHEMAS
 
+TABLE_SCHEMAS = {
+    **SCHEMAS,
+    "region": "r_regionkey int, r_name string",
+    "nation": "n_nationkey int, n_regionkey int",
+    "customer": "c_custkey bigint, c_nationkey int, c_acctbal double, c_mktsegment string",
+    "orders": "o_orderkey bigint, o_custkey bigint",
+    "part": "p_partkey bigint, p_brand string",
+    "lineitem": "l_orderkey bigint, l_partkey bigint, l_extendedprice double, l_discount double",
+}
 SPARK_TYPE_OF = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -39,7 +48,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write rows as Parquet with the declared types; columns that a row leaves out are null."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
         pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name}.parquet")
     return str(folder)
 
