@@ -24,6 +24,11 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def hashed_uniform(*columns: ColumnOrName) -> Column:
+    """A number strictly between 0 and 1 that looks random but depends only on the columns."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numeric import hashed_uniform
 from tallyhouse.operators.joins import attach, with_group_summary
 from tallyhouse.operators.ordered import accumulate, next_value, running_count
 from tallyhouse.sources.catalog import read_checked
@@ -21,9 +22,10 @@ from tallyhouse.sources.stored import save_table
 
 # A shopper's likings are scaled down to this sum, so that a shared account cannot shape a group.
 MAX_SHOPPER_WEIGHT = 30.0
-# Each group's likings are smoothed with this share of an average group's, plus a small constant.
+# Each group's likings are smoothed with this share of an average group's, plus a constant.
+# Without them a rare product would tie its only buyer to whichever group they started in.
 SMOOTHING_SHARE = 0.3
-SMOOTHING_COUNT = 0.1
+SMOOTHING_COUNT = 1.0
 # The group of shoppers about whom nothing is known. Its ranking is by popularity.
 EVERYONE = 0
 
@@ -63,7 +65,7 @@ def shopper_likings(
     )
 
 
-def fit_tastes(likings: DataFrame, n_groups: int = 8, n_passes: int = 8, seed: int = 0) -> TasteModel:
+def fit_tastes(likings: DataFrame, n_groups: int = 8, n_passes: int = 6, seed: int = 0) -> TasteModel:
     """Fit the groups, from a random start. A pass is two joins and two sums over the likings."""
     groups = [f"group_{number}" for number in range(1, n_groups + 1)]
     liked = likings.where(F.col("liking") > 0)
@@ -73,10 +75,8 @@ def fit_tastes(likings: DataFrame, n_groups: int = 8, n_passes: int = 8, seed: i
             "shopper_id", "product_id", (F.col("liking") * scale).alias("weight")
         )
     )
-    start = F.pmod(F.xxhash64(F.lit(seed), "shopper_id"), n_groups)
-    shared_out = weighted.withColumns(
-        {group: (start == index).cast("double") for index, group in enumerate(groups)}
-    )
+    draws = {group: -F.log(hashed_uniform(F.lit(f"{seed} {group}"), "shopper_id")) for group in groups}
+    shared_out = _normalized(weighted.withColumns(draws), groups)
     for _ in range(n_passes):
         shares, sizes = _product_shares(shared_out, groups)
         memberships = _memberships(attach(weighted, shares, ["product_id"]), groups, sizes)
@@ -112,13 +112,15 @@ def _memberships(scored: DataFrame, groups: list[str], sizes: list[float]) -> Da
     def log_odds(group: str, size: float) -> Column:
         return (F.sum(F.col("weight") * F.log(group)) + math.log(size)).alias(group)
 
-    best, total = F.greatest(*groups), sum(map(F.col, groups))
-    return (
-        scored.groupBy("shopper_id")
-        .agg(*map(log_odds, groups, sizes))
-        .withColumns({group: F.exp(F.col(group) - best) for group in groups})
-        .withColumns({group: F.col(group) / total for group in groups})
-    )
+    shoppers = scored.groupBy("shopper_id").agg(*map(log_odds, groups, sizes))
+    best = F.greatest(*groups)
+    odds = {group: F.exp(F.col(group) - best) for group in groups}
+    return _normalized(shoppers.withColumns(odds), groups)
+
+
+def _normalized(df: DataFrame, groups: list[str]) -> DataFrame:
+    total = sum(map(F.col, groups))
+    return df.withColumns({group: F.col(group) / total for group in groups})
 
 
 def recommend(model: TasteModel, shoppers: DataFrame, known: DataFrame, k: int) -> DataFrame:

@@ -1,5 +1,8 @@
 """What the reviews talk about, by latent Dirichlet allocation."""
 
+from functools import partial
+from operator import itemgetter
+
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import words
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import run_together, shuffle_partitions
 from tallyhouse.sources.catalog import read_distinct
 from tallyhouse.sources.literal import literal_frame
 from tallyhouse.sources.scratch import checkpointed_with_totals, output_folder
@@ -17,6 +20,7 @@ VOCABULARY_SIZE = 2**16
 # A word in fewer texts says too little, and one in a larger share is a filler in any language.
 MIN_TEXTS_PER_WORD = 3
 MAX_SHARE_PER_WORD = 0.15
+N_STARTS = 3
 N_UPDATES = 25
 TEXTS_PER_UPDATE = 4000
 MIN_SHARE_PER_UPDATE = 0.1
@@ -40,6 +44,27 @@ def _vocabulary(texts: DataFrame, n_texts: int) -> CountVectorizerModel:
     )
 
 
+def _best_fit(counts: DataFrame, n_texts: int, n_topics: int, seed: int) -> LDAModel:
+    """The likeliest of `N_STARTS` fits; a single one often merges two topics and splits another."""
+    share = min(1.0, max(MIN_SHARE_PER_UPDATE, TEXTS_PER_UPDATE / n_texts))
+
+    def fit(start: int) -> tuple[float, LDAModel]:
+        model = LDA(
+            k=n_topics,
+            maxIter=N_UPDATES,
+            subsamplingRate=share,
+            learningOffset=1.0,
+            docConcentration=[CONCENTRATION],
+            topicConcentration=CONCENTRATION,
+            optimizeDocConcentration=False,
+            seed=seed * N_STARTS + start,
+        ).fit(counts)
+        return model.logLikelihood(counts.sample(share, seed)), model
+
+    fits = run_together(counts.sparkSession, *[partial(fit, start) for start in range(N_STARTS)])
+    return max(fits, key=itemgetter(0))[1]
+
+
 def _describe(model: LDAModel, vocabulary: list[str]) -> list[tuple]:
     return [
         (topic + 1, [vocabulary[index] for index in indices], weights)
@@ -70,17 +95,7 @@ def discover_topics(
 
     vocabulary = _vocabulary(texts, n_texts)
     counts = vocabulary.transform(texts)
-    model = LDA(
-        k=n_topics,
-        maxIter=N_UPDATES,
-        subsamplingRate=min(1.0, max(MIN_SHARE_PER_UPDATE, TEXTS_PER_UPDATE / n_texts)),
-        learningOffset=1.0,
-        docConcentration=[CONCENTRATION],
-        topicConcentration=CONCENTRATION,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(counts)
-
+    model = _best_fit(counts, n_texts, n_topics, seed)
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("index", "share")
     mixes = (
         model.transform(counts)

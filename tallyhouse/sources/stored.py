@@ -2,8 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection
+from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -43,14 +43,21 @@ class StoredTable:
     schema: str
     partition_column: str | None = None
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """The table that a job has written at `path`."""
+        layout = cls(spark, path, schema="")._latest().get("layout")
+        if layout is None:
+            raise FileNotFoundError(f"there is no stored table at {path}")
+        return cls(spark, path, **layout)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of those named by `partitions_of`."""
         folders = self.folders(partitions)
         if not folders:
             return literal_frame(self.spark, [], self.schema)
-        reader = self.spark.read.options(basePath=f"{self.path}/data", **self.options)
+        reader = self.spark.read.options(basePath=f"{self.path}/data", **self._options())
         return reader.load(folders, self.file_format, self.schema).select(*self._columns())
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
@@ -88,7 +95,16 @@ class StoredTable:
         for partition, folder in self._write(df).items():
             folders.setdefault(partition, []).append(folder)
         number = latest["number"] + 1
-        version = {"number": number, "folders": folders, "notes": latest["notes"] | notes}
+        version = {
+            "number": number,
+            "layout": {
+                "schema": " ".join(self.schema.split()),
+                "partition_column": self.partition_column,
+                "file_format": self.file_format,
+            },
+            "folders": folders,
+            "notes": latest["notes"] | notes,
+        }
         self._versions().publish_text(f"{number:010d}.json", json.dumps(version))
 
     def _write(self, df: DataFrame) -> dict[str, str]:
@@ -100,12 +116,15 @@ class StoredTable:
         if by:
             # Gives files of even size: small partitions share a task and large ones are split.
             rows = rows.hint("rebalance", *by)
-        rows.write.save(target, self.file_format, partitionBy=by, **self.options)
+        rows.write.save(target, self.file_format, partitionBy=by, **self._options())
         if not by:
             return {NO_PARTITION: change}
         written = Folder(self.spark, target).names()
         return {unquote(name.partition("=")[2]): f"{change}/{name}" for name in written}
 
+    def _options(self) -> dict[str, str]:
+        return CSV_OPTIONS if self.file_format == "csv" else {}
+
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -129,8 +148,6 @@ def save_table(df: DataFrame, path: str, partition_column: str | None = None) ->
 
 def export_csv(df: DataFrame, path: str) -> str:
     """Replace the CSV report at `path` with `df`, and return the folder that holds its files."""
-    report = StoredTable(
-        df.sparkSession, path, df.schema.toDDL(), file_format="csv", options=CSV_OPTIONS
-    )
+    report = StoredTable(df.sparkSession, path, df.schema.toDDL(), file_format="csv")
     report.replace(df)
     return report.folders()[0]

@@ -9,12 +9,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.definitions import sql_definition
 from tallyhouse.sources.catalog import SCHEMAS
+from tallyhouse.sources.stored import StoredTable
 
 TABLE_SCHEMAS = {
     **SCHEMAS,
@@ -68,6 +69,11 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def stored_rows(spark: SparkSession, path: Path) -> list[Row]:
+    """The current rows of a table that a job has written."""
+    return StoredTable.open(spark, str(path)).read().collect()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
