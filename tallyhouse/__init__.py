@@ -1,3 +1,3 @@
-"""Data analysis on Spark: quality checks, summaries, statistics, time series, streams and models."""
+"""Data analysis on Spark: quality checks, summaries, statistics, streams and models."""
 
 __version__ = "0.1.0"

@@ -24,6 +24,12 @@ def not_cancelled() -> Column:
     return ~F.col("outcome").eqNullSafe("cancelled")
 
 
+def was_returned() -> Column:
+    """True for a returned purchase, false for a completed one, and otherwise null."""
+    outcome = F.col("outcome")
+    return F.when(outcome.isin("returned", "completed"), outcome == "returned")
+
+
 def is_rated() -> Column:
     """Whether a review carries a real star rating."""
     return F.col("stars").between(1, 5)

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.numeric import whole_quotient
 
 MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
@@ -21,8 +22,7 @@ def _epoch() -> Column:
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact number of microseconds from `start` to `end`."""
-    seconds = (as_column(end) - as_column(start)).cast("decimal(20, 6)")
-    return (seconds * 1_000_000).cast("long")
+    return whole_quotient(as_column(end) - as_column(start), F.lit(MICROSECOND))
 
 
 def epoch_micros(ts: ColumnOrName) -> Column:
@@ -32,8 +32,8 @@ def epoch_micros(ts: ColumnOrName) -> Column:
 
 def period_number(ts: ColumnOrName, length: timedelta) -> Column:
     """Which of the consecutive periods of `length`, counted from 1970, holds `ts`."""
-    micros, width = epoch_micros(ts), F.lit(length // MICROSECOND)
-    return F.call_function("div", micros - F.pmod(micros, width), width)
+    micros, width = epoch_micros(ts), length // MICROSECOND
+    return whole_quotient(micros - F.pmod(micros, width), width)
 
 
 def period_start(number: ColumnOrName, length: timedelta) -> Column:

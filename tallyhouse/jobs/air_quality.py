@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.timestamps import HOUR, hour_number, period_start
-from tallyhouse.operators.ranking import keep_latest
-from tallyhouse.sources.catalog import read_checked
-from tallyhouse.sources.readings import (
+from tallyhouse.domain.readings import (
     CORRECTION_ORDER,
     METRICS,
     PM25_LIMIT,
     measured,
     read_hourly_pm25,
 )
+from tallyhouse.functions.timestamps import HOUR, hour_number, period_start
+from tallyhouse.operators.ranking import keep_latest
+from tallyhouse.sinks.stored import export_csv, save_table
+from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import checkpointed, output_folder
-from tallyhouse.sources.stored import export_csv, save_table
 
 # A station's day counts only if this many of its hours have a value.
 MIN_HOURS_PER_DAY = 20

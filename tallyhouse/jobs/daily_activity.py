@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.functions.timestamps import month_start
 from tallyhouse.operators import sketches
+from tallyhouse.sinks.merges import append_new
+from tallyhouse.sinks.stored import StoredTable, save_table
 from tallyhouse.sources.catalog import SCHEMAS, read_checked
 from tallyhouse.sources.feeds import cut_deliveries
-from tallyhouse.sources.merges import append_new
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.stored import StoredTable, save_table
 
 LEDGER_SCHEMA = """
     event_id bigint, shopper_id bigint, event_kind string, dwell_ms int, is_late boolean,
@@ -72,7 +72,7 @@ class DailyActivity:
 def refresh_daily_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored daily activity summary up to date with the events logged since its last run."""
+    """Bring the stored daily activity summary up to date with the newly logged events."""
     folder = output_folder(spark, out_dir, "refresh_daily_activity")
     feed = read_checked(spark, data_dir, "activity")
     daily = DailyActivity(spark, folder)

@@ -10,10 +10,10 @@ from tallyhouse.functions.timestamps import month_start
 from tallyhouse.operators.distribution import exact_quantiles
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ranking import keep_latest, top_k
+from tallyhouse.sinks.merges import append_new
+from tallyhouse.sinks.stored import StoredTable, export_csv
 from tallyhouse.sources.catalog import read_checked
-from tallyhouse.sources.merges import append_new
 from tallyhouse.sources.scratch import cached, checkpointed, output_folder
-from tallyhouse.sources.stored import StoredTable, export_csv
 
 OFFER_FIELDS = ("seller", "sku", "seen_on", "price", "remark")
 OFFER_COLUMNS = ("seller", "sku", "seen_on", "price_cents", "remark")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_label
 from tallyhouse.functions.timestamps import month_start
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import cached, output_folder
-from tallyhouse.sources.stored import save_table
 
 INPUT_TABLES = ("purchase_lines", "purchases", "shoppers", "products", "cities")
 LINE_COLUMNS = ("line_id", "purchase_id", "product_id", "quantity", "amount_cents")

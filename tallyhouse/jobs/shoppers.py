@@ -6,13 +6,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.shop import is_rated, not_cancelled
 from tallyhouse.functions.columns import record
+from tallyhouse.sinks.merges import merge_latest
+from tallyhouse.sinks.stored import StoredTable, save_table
 from tallyhouse.sources.catalog import SCHEMAS, read_checked
 from tallyhouse.sources.feeds import cut_deliveries
-from tallyhouse.sources.merges import merge_latest
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.shop import is_rated, not_cancelled
-from tallyhouse.sources.stored import StoredTable, save_table
 
 ACCOUNT_VALUES = ("city_id", "tier", "balance_cents")
 ACCOUNTS_SCHEMA = """

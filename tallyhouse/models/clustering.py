@@ -57,7 +57,9 @@ def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -
             centres, previous = np.array(means), centres
 
 
-def _assign(points: DataFrame, features: Sequence[str], centres: np.ndarray, name: str) -> DataFrame:
+def _assign(
+    points: DataFrame, features: Sequence[str], centres: np.ndarray, name: str
+) -> DataFrame:
     """Add the number of the nearest centre as `name`, and the squared `_distance` to it."""
 
     def squared_distance(centre: list[float]) -> Column:
@@ -108,4 +110,5 @@ def _best_start(
         return centres
 
     runs = (run() for _ in range(RESTARTS))
-    return np.unique(min(runs, key=lambda centres: weights @ distances(centres).min(axis=1)), axis=0)
+    best = min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
+    return np.unique(best, axis=0)

@@ -6,13 +6,13 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.shop import channel_flags
 from tallyhouse.functions.timestamps import HOUR, MICROSECOND, micros_between
 from tallyhouse.models.training import TRAINING_END, saved_and_loaded
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.literal import literal_frame
 from tallyhouse.sources.scratch import cached, output_folder
-from tallyhouse.sources.shop import channel_flags
-from tallyhouse.sources.stored import save_table
 
 VALIDATE_ONE_IN = 5
 RIDGE = 0.05
@@ -89,15 +89,16 @@ def choose_model(training: DataFrame, folder: str) -> Model | None:
     return candidates[best].fit(training) if n_rows else None
 
 
-def delivery_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Choose and save the best of three models of delivery time, and apply it to newer purchases."""
+def delivery_time_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Choose and save the best of three delivery time models, and apply it to newer purchases."""
     hours = micros_between("placed_ts", "delivered_ts") / (HOUR // MICROSECOND)
     deliveries = (
         read_checked(spark, data_dir, "purchases")
         .where(F.col("delivered_ts") >= F.col("placed_ts"))
-        .select(
-            "purchase_id", "placed_ts", "distance_km", "channel", "total_cents", hours.alias("label")
-        )
+        .withColumn("label", hours)
+        .select("purchase_id", "placed_ts", "distance_km", "channel", "total_cents", "label")
     )
     is_older = F.col("placed_ts") < TRAINING_END
     folder = output_folder(spark, out_dir, "delivery_time_model")

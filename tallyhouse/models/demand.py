@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import record
 from tallyhouse.operators.joins import with_group_summary
 from tallyhouse.operators.series import days_between, fill_calendar
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import checkpointed, output_folder
-from tallyhouse.sources.stored import save_table
 
 LEVEL_HALF_LIFE_DAYS = 21
 # A day is a spike if it lies this many Poisson deviations above the weeks around it.

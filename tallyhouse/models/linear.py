@@ -7,9 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.readings import METRICS, read_measurements
 from tallyhouse.functions.numeric import varies
 from tallyhouse.sources.literal import literal_frame
-from tallyhouse.sources.readings import METRICS, read_measurements
 
 # Predictors whose correlation matrix has an eigenvalue below this are collinear up to rounding.
 COLLINEAR_BELOW = 1e-12
@@ -109,7 +109,8 @@ def correlation_components(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def pm25_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain fine-particle pollution by weather and nitrogen dioxide, with standard errors."""
     readings = read_measurements(spark, data_dir, "pm25", *PM25_PREDICTORS)
-    return least_squares(readings, "pm25", PM25_PREDICTORS).withColumnRenamed("n_rows", "n_readings")
+    fit = least_squares(readings, "pm25", PM25_PREDICTORS)
+    return fit.withColumnRenamed("n_rows", "n_readings")
 
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.shop import is_rated
 from tallyhouse.functions.numeric import hashed_uniform
 from tallyhouse.operators.joins import attach, with_group_summary
 from tallyhouse.operators.ordered import accumulate, next_value, running_count
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals, output_folder
-from tallyhouse.sources.shop import is_rated
-from tallyhouse.sources.stored import save_table
 
 # A shopper's likings are scaled down to this sum, so that a shared account cannot shape a group.
 MAX_SHOPPER_WEIGHT = 30.0
@@ -65,7 +65,9 @@ def shopper_likings(
     )
 
 
-def fit_tastes(likings: DataFrame, n_groups: int = 8, n_passes: int = 6, seed: int = 0) -> TasteModel:
+def fit_tastes(
+    likings: DataFrame, n_groups: int = 8, n_passes: int = 6, seed: int = 0
+) -> TasteModel:
     """Fit the groups, from a random start. A pass is two joins and two sums over the likings."""
     groups = [f"group_{number}" for number in range(1, n_groups + 1)]
     liked = likings.where(F.col("liking") > 0)
@@ -75,7 +77,9 @@ def fit_tastes(likings: DataFrame, n_groups: int = 8, n_passes: int = 6, seed: i
             "shopper_id", "product_id", (F.col("liking") * scale).alias("weight")
         )
     )
-    draws = {group: -F.log(hashed_uniform(F.lit(f"{seed} {group}"), "shopper_id")) for group in groups}
+    draws = {
+        group: -F.log(hashed_uniform(F.lit(f"{seed} {group}"), "shopper_id")) for group in groups
+    }
     shared_out = _normalized(weighted.withColumns(draws), groups)
     for _ in range(n_passes):
         shares, sizes = _product_shares(shared_out, groups)

@@ -5,10 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.shop import channel_flags, was_returned
 from tallyhouse.models.training import classify_newer
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.shop import channel_flags
 
 
 def return_examples(purchases: DataFrame) -> DataFrame:
@@ -18,16 +18,15 @@ def return_examples(purchases: DataFrame) -> DataFrame:
     The label is true if returned, false if completed, and otherwise null.
     """
     features = F.array(F.log("total_cents"), F.log1p("distance_km"), *channel_flags())
-    outcome = F.col("outcome")
     return purchases.where((F.col("total_cents") > 0) & (F.col("distance_km") >= 0)).select(
         "purchase_id",
         "placed_ts",
         array_to_vector(features).alias("features"),
-        F.when(outcome.isin("returned", "completed"), outcome == "returned").alias("label"),
+        was_returned().alias("label"),
     )
 
 
-def _ridge_logistic_regression(n_rows: int) -> LogisticRegression:
+def _ridge_classifier(n_rows: int) -> LogisticRegression:
     """Minimises the summed log loss plus half the squared weights; MLlib's loss is a mean."""
     return LogisticRegression(regParam=1 / n_rows, standardization=False, tol=1e-14, maxIter=500)
 
@@ -36,7 +35,7 @@ def return_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Train, save and evaluate a logistic model of returns, and score the newer purchases."""
     examples = return_examples(read_checked(spark, data_dir, "purchases"))
     folder = output_folder(spark, out_dir, "return_risk_model")
-    scores = classify_newer(examples, "purchase_id", "placed_ts", _ridge_logistic_regression, folder)
+    scores = classify_newer(examples, "purchase_id", "placed_ts", _ridge_classifier, folder)
     return scores.select(
         "purchase_id",
         F.col("probability").alias("return_probability"),

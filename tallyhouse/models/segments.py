@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numeric import varies
 from tallyhouse.models.clustering import k_means
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import checkpointed, output_folder
-from tallyhouse.sources.stored import save_table
 
 
 def standardized(df: DataFrame, row_id: str, features: Mapping[str, Column]) -> DataFrame:
@@ -35,7 +35,7 @@ def shopper_segments(
     n_segments: int = 4,
     as_of: date = date(2025, 1, 1),
 ) -> DataFrame:
-    """Cluster shoppers by recency, frequency and spending, and store each segment's centre and size.
+    """Cluster shoppers by recency, frequency and spending; store each segment's centre and size.
 
     Frequency and spending enter as logarithms, or a few big buyers would get segments of their own.
     """

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import words
 from tallyhouse.session import run_together, shuffle_partitions
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_distinct
 from tallyhouse.sources.literal import literal_frame
 from tallyhouse.sources.scratch import checkpointed_with_totals, output_folder
-from tallyhouse.sources.stored import save_table
 
 VOCABULARY_SIZE = 2**16
 # A word in fewer texts says too little, and one in a larger share is a filler in any language.
@@ -22,8 +22,8 @@ MIN_TEXTS_PER_WORD = 3
 MAX_SHARE_PER_WORD = 0.15
 N_STARTS = 3
 N_UPDATES = 25
+# A large corpus gives more texts to an update, so that the updates add up to one pass over it.
 TEXTS_PER_UPDATE = 4000
-MIN_SHARE_PER_UPDATE = 0.1
 CONCENTRATION = 0.3
 N_LEADING_WORDS = 10
 
@@ -46,7 +46,7 @@ def _vocabulary(texts: DataFrame, n_texts: int) -> CountVectorizerModel:
 
 def _best_fit(counts: DataFrame, n_texts: int, n_topics: int, seed: int) -> LDAModel:
     """The likeliest of `N_STARTS` fits; a single one often merges two topics and splits another."""
-    share = min(1.0, max(MIN_SHARE_PER_UPDATE, TEXTS_PER_UPDATE / n_texts))
+    share = min(1.0, max(1 / N_UPDATES, TEXTS_PER_UPDATE / n_texts))
 
     def fit(start: int) -> tuple[float, LDAModel]:
         model = LDA(
@@ -112,7 +112,7 @@ def discover_topics(
 def review_topics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = 12
 ) -> DataFrame:
-    """Discover the topics of the reviews: each review's share of each topic, with its leading words.
+    """Discover the topics of the reviews, with their leading words and each review's mix of them.
 
     The topics are also stored on their own, with the weights of their words, in the table `topics`.
     """

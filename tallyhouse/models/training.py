@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import clamp
 from tallyhouse.operators.significance import rank_sum_test
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.stored import save_table
 
 # Models learn from rows before this date and are judged on the rest.
 TRAINING_END = date(2024, 10, 1)

@@ -1,9 +1,9 @@
 """How strongly columns move together."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import record
@@ -70,3 +70,34 @@ def fit_lines(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
             (pearson(x, y) ** 2).alias("r_squared"),
         )
     )
+
+
+def information_about(df: DataFrame, outcome: Column, factors: Mapping[str, Column]) -> DataFrame:
+    """How much each categorical `factor` tells about a boolean outcome, from one scan.
+
+    Gives its `n_levels`, null being one, the `mutual_bits`, and their `explained_share` of the
+    outcome's entropy. Rows with a null outcome are ignored.
+    """
+
+    def total_entropy(n_true: Column, n: Column) -> Column:
+        parts = (n_true, n - n_true)
+        return sum(F.when(part > 0, part * F.log2(n / part)).otherwise(0.0) for part in parts)
+
+    levels = [
+        record(factor=F.lit(name), level=value.cast("string")) for name, value in factors.items()
+    ]
+    n_true, n = F.col("n_true"), F.col("n")
+    overall = total_entropy(F.sum(n_true), F.sum(n))
+    gain = F.greatest(overall - F.sum(total_entropy(n_true, n)), F.lit(0.0))
+    return (
+        df.where(outcome.isNotNull())
+        .select(outcome.alias("outcome"), F.inline(F.array(*levels)))
+        .groupBy("factor", "level")
+        .agg(F.count_if("outcome").alias("n_true"), F.count("*").alias("n"))
+        .groupBy("factor")
+        .agg(
+            F.count("*").alias("n_levels"),
+            (gain / F.sum(n)).alias("mutual_bits"),
+            F.try_divide(gain, overall).alias("explained_share"),
+        )
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyhouse.functions.numeric import varies, whole_quotient, wide_integer
+from tallyhouse.functions.numeric import clamp, varies, whole_quotient, wide_integer
 from tallyhouse.operators.ordered import accumulate, group_total, running_sum
 from tallyhouse.operators.ranking import tile_end, tile_of
 
@@ -81,6 +81,28 @@ def describe(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
+def concentration(df: DataFrame, keys: Sequence[str], column: str, top: float) -> DataFrame:
+    """How unevenly a positive amount is spread over each group's rows.
+
+    Gives `n_rows`, the `gini` coefficient, and the `top_share` of the amount that the largest `top`
+    of the rows hold, read off the Lorenz curve between rows where necessary.
+    """
+    value, n = F.col(column).cast("double"), F.col("n")
+    through, total = F.col("n_through"), F.col("n_total")
+    amount = F.sum(n * value)
+    below_less_above = (2 * through - n - total) / total
+    n_in_top = clamp(through - total * (1 - top), 0.0, n)
+    return (
+        cumulative_counts(df, keys, column)
+        .groupBy(*keys)
+        .agg(
+            F.sum(n).alias("n_rows"),
+            F.try_divide(F.sum(n * value * below_less_above), amount).alias("gini"),
+            F.try_divide(F.sum(n_in_top * value), amount).alias("top_share"),
+        )
+    )
+
+
 def equal_count_bins(df: DataFrame, column: str, n_bins: int) -> DataFrame:
     """Cut the sorted values into bins whose sizes differ by at most one, the larger ones first.
 

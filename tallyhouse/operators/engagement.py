@@ -1,12 +1,14 @@
 """How many people are active, and how many come back."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.functions.timestamps import month_number, month_start
+from tallyhouse.sources.scratch import checkpointed
 
 
 def active_counts(df: DataFrame, key: str, time: str, spans: Mapping[str, int]) -> DataFrame:
@@ -62,3 +64,59 @@ def monthly_retention(df: DataFrame, key: str, time: str) -> DataFrame:
         "cohort_size", F.max("n_active").over(Window.partitionBy("cohort_month"))
     )
     return sized.withColumn("retention", F.col("n_active") / F.col("cohort_size"))
+
+
+def survival_curves(df: DataFrame, keys: Sequence[str], days: str, happened: str) -> DataFrame:
+    """Kaplan-Meier curves: the share of each group still waiting for an event after some days.
+
+    A row was watched for `days`, at which point the event `happened` or watching ended. One row per
+    number of days with an event, with `n_at_risk`, `n_events` and `survival`.
+    """
+    n, n_events, at_risk = F.col("_n"), F.col("n_events"), F.col("n_at_risk")
+    group = Window.partitionBy(*keys)
+    surviving = F.product(1 - n_events / at_risk).over(group.orderBy(days))
+    return (
+        df.groupBy(*keys, days)
+        .agg(F.count("*").alias("_n"), F.count_if(happened).alias("n_events"))
+        .withColumn("n_at_risk", F.sum(n).over(group.orderBy(F.desc(days))))
+        .where(n_events > 0)
+        .select(*keys, days, at_risk, n_events, surviving.alias("survival"))
+    )
+
+
+def monthly_bridge(df: DataFrame, key: str, time: str, amount: str) -> DataFrame:
+    """Explain how the monthly sum of a positive amount changes, by what happened to each key.
+
+    Per `month`, `closing` is `opening` plus the amounts from keys that are `new`, have `revived`
+    after a pause or have `grown`, less those from keys that have `shrunk` or were `lost`.
+    """
+    month, now, by_key = F.col("month"), F.col("now"), Window.partitionBy(key).orderBy("month")
+    active_before = F.lag(month).over(by_key)
+    before = F.when(active_before == F.add_months(month, -1), F.lag(now).over(by_key))
+    continues = F.lead(month).over(by_key).eqNullSafe(F.add_months(month, 1))
+    this_month = {
+        "new": F.when(active_before.isNull(), now),
+        "revived": F.when(active_before < F.add_months(month, -1), now),
+        "grown": F.when(now > before, now - before),
+        "shrunk": F.when(now < before, before - now),
+        "closing": now,
+    }
+    next_month = {"opening": now, "lost": F.when(~continues, now)}
+    parts = ("opening", "new", "revived", "grown", "shrunk", "lost", "closing")
+    ahead = F.col("ahead")
+    bridge = (
+        df.where(F.isnotnull(key) & (F.col(amount) > 0))
+        .groupBy(key, month_start(time).alias("month"))
+        .agg(F.sum(amount).alias("now"))
+        .select(month, *named(this_month), *named(next_month))
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months(month, ahead).alias("month"))
+        .agg(
+            *[
+                sum_or_zero(F.when(ahead == int(part in next_month), F.col(part))).alias(part)
+                for part in parts
+            ]
+        )
+    )
+    bridge = checkpointed(bridge)
+    return bridge.where(month < bridge.agg(F.max(month)).scalar())

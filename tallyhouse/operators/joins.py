@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.sources.scratch import checkpointed_with_totals
+
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def attach(
@@ -25,6 +28,16 @@ def attach(
     return rows.join(per_group.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Checkpoint `df`, measure it, and mark it for broadcast if it is within `MAX_BROADCAST_BYTES`.
+
+    Adaptive execution finds out that an aggregate is small only after it has begun to shuffle the
+    other side of the join. Measuring first spares that shuffle. A larger frame is joined as usual.
+    """
+    saved, (size,) = checkpointed_with_totals(df, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return F.broadcast(saved) if (size or 0) <= MAX_BROADCAST_BYTES else saved
+
+
 def with_group_summary(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, without gathering a group in one task as windows do."""
     if not keys:

@@ -121,12 +121,12 @@ def funnel_steps(
     placed = timeline.placed(events).select(*timeline.keys, timeline.time, kind)
     counted = [placed.where(F.col(kind) == steps[0])]
     for step in steps[1:]:
-        counted.append(preceded_by(placed.where(F.col(kind) == step), counted[-1], timeline, within))
-    progress = reduce(
-        DataFrame.union,
-        [rows.select(*timeline.keys, F.lit(no).alias("step")) for no, rows in enumerate(counted, 1)],
+        candidates = placed.where(F.col(kind) == step)
+        counted.append(preceded_by(candidates, counted[-1], timeline, within))
+    progress = [rows.withColumn("step", F.lit(no)) for no, rows in enumerate(counted, 1)]
+    furthest = (
+        reduce(DataFrame.union, progress).groupBy(*timeline.keys).agg(F.max("step").alias("step"))
     )
-    furthest = progress.groupBy(*timeline.keys).agg(F.max("step").alias("step"))
 
     def reached(step_no: int) -> Column:
         return F.count_if(F.col("step") >= step_no) if step_no else F.lit(None)

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.functions.numeric import count_at_most
+from tallyhouse.functions.columns import ColumnOrName, as_column, record
 from tallyhouse.operators.joins import attach
 from tallyhouse.session import shuffle_partitions
 
@@ -116,18 +115,18 @@ def accumulate(
     Rows are sampled by that column alone, which lets Spark apply the sample at the scan, below any
     grouping or exploding that keeps the column.
     """
-    slice_number = _slice_number(df, keys, order)
-    sliced = df.withColumn("_slice", F.lit(0) if slice_number is None else slice_number)
+    hot_keys, cuts = _choose_cuts(df, keys, order)
+    sliced = _with_slices(df, keys, order, hot_keys, cuts)
     rows = sliced.withColumns(
         {f"_local_{name}": value.within_slice(keys, order) for name, value in values.items()}
     )
-    if slice_number is None:
-        rows = rows.withColumns({f"_carry_{name}": F.lit(None) for name in values})
-    else:
+    if hot_keys:
         # There are fewer hot keys than slices, and each cut adds one piece to one of them, so the
         # carries are fewer than 2 * MAX_SLICES rows.
         carries = F.broadcast(_carries(sliced, keys, order, values))
         rows = attach(rows, carries, [*keys, "_slice"], "left")
+    else:
+        rows = rows.withColumns({f"_carry_{name}": F.lit(None) for name in values})
     results = [
         value.combine(F.col(f"_local_{name}"), F.col(f"_carry_{name}")).alias(name)
         for name, value in values.items()
@@ -150,38 +149,49 @@ def _carries(
     return summaries.select(*keys, "_slice", *carries)
 
 
-def _slice_number(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """The slice of each row of a hot key and null for other rows, or None if no key is hot.
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Names a key by one number. If two keys share it, an ordinary one is merely treated as hot."""
+    return F.xxhash64(F.lit(0), *keys)
 
-    The cuts become literals, so a task that is run again puts every row in the same slice.
-    """
-    n_slices = min(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
-    position = F.struct(*keys, *order)
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    sample = _sorted_sample(df, position, key_hash, order[-1], SAMPLES_PER_SLICE * n_slices)
 
-    step = len(sample) // n_slices + 1
-    hot = {key for key, size in Counter(key for key, _ in sample).items() if size > step}
-    if keys and not hot:
-        return None
-    cuts = [cut for key, cut in sample[step::step] if key in hot]
-    cut_type = ArrayType(df.select(position).schema[0].dataType)
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _CUT_FORMAT)
-    number = count_at_most(cut_array, len(cuts), position)
-    return F.when(key_hash.isin(*hot), number) if keys else number
-
-
-def _sorted_sample(
-    df: DataFrame, position: Column, key_hash: Column, tie_break: str, size: int
-) -> list[tuple[int, str]]:
-    """At most `size` random positions in ascending order, as JSON, each with its key's hash."""
-    draw = F.xxhash64(F.lit("slice"), tie_break)
-    return (
+def _choose_cuts(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[set[int], list[str]]:
+    """The hashes of the keys that outgrow a slice, and the ascending cuts within them, as JSON."""
+    n_slices = min(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
+    size = SAMPLES_PER_SLICE * n_slices
+    draw = F.xxhash64(F.lit("slice"), order[-1])
+    drawn = record(position=F.struct(*keys, *order), key=_key_hash(keys))
+    # One row from each of `size` random buckets is an even sample that needs no row count.
+    sample = (
         df.where(F.pmod(draw, SAMPLE_ONE_IN) == 0)
         .groupBy(F.pmod(F.shiftright(draw, 16), size))
-        .agg(F.min_by(F.struct(position.alias("at"), key_hash.alias("key")), draw).alias("drawn"))
+        .agg(F.min_by(drawn, draw).alias("drawn"))
         .orderBy("drawn")
         .limit(size)
-        .select("drawn.key", F.to_json("drawn.at", _CUT_FORMAT))
+        .select("drawn.key", F.to_json("drawn.position", _CUT_FORMAT))
         .collect()
     )
+    step = len(sample) // n_slices + 1
+    hot_keys = {key for key, n in Counter(key for key, _ in sample).items() if n > step}
+    return hot_keys, [position for key, position in sample[step::step] if key in hot_keys]
+
+
+def _with_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: set[int], cuts: list[str]
+) -> DataFrame:
+    """Add `_slice`: for a row of a hot key the number of cuts up to it, for other rows null.
+
+    The cuts become literals, so a task that is run again puts every row in the same slice. The
+    binary search takes one projection per level, which keeps it inside generated code.
+    """
+    is_hot = _key_hash(keys).isin(*hot_keys)
+    cut_type = df.select(*keys, *order).schema.toNullable()
+    place = F.struct(*keys, *order).cast(cut_type)
+    sliced = df.withColumns({"_slice": F.when(is_hot, 0), "_place": F.when(is_hot, place)})
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = F.lit("[" + ",".join(cuts[2**level - 1 :: 2 ** (level + 1)]) + "]")
+        pivot = F.get(F.from_json(pivots, ArrayType(cut_type), _CUT_FORMAT), "_slice")
+        turn = F.when(pivot <= F.col("_place"), 1).otherwise(0)
+        sliced = sliced.withColumn("_slice", F.shiftleft("_slice", 1).bitwiseOR(turn))
+    return sliced.drop("_place")

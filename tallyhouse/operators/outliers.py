@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import varies
+from tallyhouse.functions.numeric import clamp, varies
 from tallyhouse.operators.distribution import exact_quantiles
-from tallyhouse.operators.joins import attach, with_group_summary
+from tallyhouse.operators.joins import attach, broadcast_if_small, with_group_summary
 from tallyhouse.sources.scratch import checkpointed
 
 # Slack for rounding, so that a value exactly on the clipping limit stays.
@@ -33,6 +33,14 @@ def outside_fences(
     return attach(df, fences, keys).where(~value.between(F.col("low_fence"), F.col("high_fence")))
 
 
+def winsorize(df: DataFrame, keys: Sequence[str], column: str, tail: float) -> DataFrame:
+    """Add `winsorized`: the value, pulled in to its group's quantiles at `tail` and 1 - `tail`."""
+    limits = exact_quantiles(df, keys, column, _low=tail, _high=1 - tail)
+    pulled_in = clamp(F.col(column).cast("double"), F.col("_low"), F.col("_high"))
+    rows = attach(df, broadcast_if_small(limits), keys, "left")
+    return rows.select(*df.columns, pulled_in.alias("winsorized"))
+
+
 def with_z_scores(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Add `z_score`, the distance from the group's mean in sample standard deviations.
 
@@ -83,7 +91,7 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) -> Dat
 
     @F.pandas_udf("n_kept long, n_passes int, mean double, sd double")
     def clip_each(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, weights), columns=["n_kept", "n_passes", "mean", "sd"])
+        return pd.DataFrame(map(clip, values, weights))
 
     return (
         counts.groupBy(*keys, "n_all")

@@ -58,6 +58,21 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def missing_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per combination of columns that are null together: their names in `missing`, the `n_rows`
+    and their `share`. Complete rows have an empty list.
+    """
+    missing = F.array_compact(F.array(*[F.when(F.col(name), name) for name in columns]))
+    patterns = (
+        df.groupBy(*[F.isnull(name).alias(name) for name in columns])
+        .agg(F.count("*").alias("n_rows"))
+        .select(missing.alias("missing"), "n_rows")
+    )
+    return with_group_summary(patterns, [], _total=F.sum("n_rows")).select(
+        "missing", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")
+    )
+
+
 def count_values(df: DataFrame, column: str, cleaned: Column) -> DataFrame:
     """Per `cleaned` form of `column`: `n_rows`, their `share`, and the raw `n_spellings`."""
     counts = (
@@ -99,12 +114,8 @@ def orphans(df: DataFrame, row_id: str, link: str, partners: DataFrame) -> DataF
     `partners` has a column named like `link` that holds each value once. Copies of a row are
     merged after the join, where only the few orphans are left.
     """
-    return (
-        df.where(F.col(link).isNotNull())
-        .join(partners.select(link), link, "left_anti")
-        .select(F.col(row_id).alias("row_id"), F.col(link).alias("sought_id"))
-        .distinct()
-    )
+    unmatched = attach(df.where(F.isnotnull(link)), partners.select(link), [link], "left_anti")
+    return unmatched.select(row_id, link).toDF("row_id", "sought_id").distinct()
 
 
 def check_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

@@ -9,12 +9,13 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import whole_quotient
-from tallyhouse.operators.joins import attach
-from tallyhouse.operators.ordered import accumulate, group_total, running_count
+from tallyhouse.operators.joins import attach, broadcast_if_small
+
+LOT_BIN_BITS = 12
 
 
 def sample_strata(
@@ -23,18 +24,29 @@ def sample_strata(
     """Draw exactly `share` of each stratum, rounded up, without replacement.
 
     Adds `stratum_size` and `sample_weight`, the number of rows that a drawn row stands for.
+
+    The rows with the lowest lots are drawn. Counting the lots in bins shows how many each bin must
+    give, so only the low bins are ranked, each on its own, and no stratum is ever sorted.
     """
-    shuffled = accumulate(
-        df.withColumn("_lot", F.xxhash64(F.lit(seed), row_id)),
-        strata,
-        ["_lot", row_id],
-        _place=running_count(),
-        stratum_size=group_total(F.lit(1)),
+    lots = df.withColumn("_lot", F.xxhash64(F.lit(seed), row_id)).withColumn(
+        "_bin", F.shiftright("_lot", 64 - LOT_BIN_BITS)
     )
-    size = F.col("stratum_size")
+    n, size, stratum = F.col("count"), F.col("stratum_size"), Window.partitionBy(*strata)
     quota = whole_quotient(size * share.numerator + share.denominator - 1, share.denominator)
-    return shuffled.where(F.col("_place") <= quota).select(
-        *df.columns, size, (size / quota).alias("sample_weight")
+    open_bins = (
+        lots.groupBy(*strata, "_bin")
+        .count()
+        .withColumn("stratum_size", F.sum(n).over(stratum))
+        .withColumn("_wanted", quota - (F.sum(n).over(stratum.orderBy("_bin")) - n))
+        .where(F.col("_wanted") > 0)
+        .drop("count")
+    )
+    place = F.row_number().over(Window.partitionBy(*strata, "_bin").orderBy("_lot", row_id))
+    return (
+        attach(lots, broadcast_if_small(open_bins), [*strata, "_bin"])
+        .withColumn("_place", place)
+        .where(F.col("_place") <= F.col("_wanted"))
+        .select(*df.columns, size, (size / quota).alias("sample_weight"))
     )
 
 

@@ -60,6 +60,32 @@ def with_earlier_months(
     return attach(series, earlier.groupBy(*keys, month).agg(*columns), [*keys, month], "left")
 
 
+def chained_price_index(
+    sales: DataFrame, keys: Sequence[str], item: str, month: str, price: str, quantity: str
+) -> DataFrame:
+    """Per key and month: the `n_items` also sold the month before, the Fisher `month_factor` by
+    which their prices changed, and the `index` that these factors chain up to from 100.
+
+    Sales without a positive price and quantity are ignored.
+    """
+    by_item = Window.partitionBy(*keys, item).orderBy(month)
+    p0, q0, p1, q1 = map(F.col, ["_p0", "_q0", "_p1", "_q1"])
+    laspeyres, paasche = F.sum(p1 * q0) / F.sum(p0 * q0), F.sum(p1 * q1) / F.sum(p0 * q1)
+    turnover = F.sum(F.col(price).cast("double") * F.col(quantity))
+    chain = F.product("month_factor").over(Window.partitionBy(*keys).orderBy(month))
+    return (
+        sales.where((F.col(price) > 0) & (F.col(quantity) > 0))
+        .groupBy(*keys, item, month)
+        .agg((turnover / F.sum(quantity)).alias("_p1"), F.sum(quantity).alias("_q1"))
+        .withColumn("_before", F.lag(record(_month=month, _p0=p1, _q0=q1)).over(by_item))
+        .select("*", "_before.*")
+        .where(F.col("_month") == F.add_months(month, -1))
+        .groupBy(*keys, month)
+        .agg(F.count("*").alias("n_items"), F.sqrt(laspeyres * paasche).alias("month_factor"))
+        .withColumn("index", 100 * chain)
+    )
+
+
 def fill_gaps(series: DataFrame, keys: Sequence[str], step: str, value: str) -> DataFrame:
     """One row per key and integer `step` between its first and last row.
 
@@ -102,7 +128,8 @@ def smooth_exponentially(
         return F.array_append(levels, advance(F.element_at(levels, -1), point))
 
     points = F.col("_points")
-    blocks = series.groupBy(*keys, F.floor(F.col(step) / SMOOTHING_BLOCK_STEPS).alias("_block")).agg(
+    block = F.floor(F.col(step) / SMOOTHING_BLOCK_STEPS)
+    blocks = series.groupBy(*keys, block.alias("_block")).agg(
         F.sort_array(F.collect_list(F.struct(step, value))).alias("_points")
     )
     effect = record(

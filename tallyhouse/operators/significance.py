@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import record
 from tallyhouse.functions.numeric import sum_or_zero, varies, wide_integer
-from tallyhouse.operators.joins import with_group_summary
+from tallyhouse.operators.correlation import centred_ranks
+from tallyhouse.operators.joins import attach, with_group_summary
 from tallyhouse.operators.ordered import accumulate, group_total, running_sum
 from tallyhouse.operators.pairs import member_pairs
+from tallyhouse.sources.scratch import checkpointed
 
 Z_95_PERCENT = 1.96
 
@@ -21,9 +23,9 @@ def independence_test(df: DataFrame, a: str, b: str) -> DataFrame:
     whatever the occupied cells leave of the total.
     """
     observed = F.col("count")
-    cells = df.dropna(subset=[a, b]).groupBy(a, b).count()
+    cells = checkpointed(df.dropna(subset=[a, b]).groupBy(a, b).count())
     margins = cells.groupBy(b).agg(F.sum(observed).alias("_b_total"))
-    table = with_group_summary(cells, [a], _a_total=F.sum(observed)).join(margins, b)
+    table = attach(with_group_summary(cells, [a], _a_total=F.sum(observed)), margins, [b])
     table = table.withColumn("_total", cells.agg(F.sum(observed)).scalar())
 
     product = wide_integer("_a_total") * F.col("_b_total")
@@ -54,6 +56,7 @@ def _group_moments(df: DataFrame, group: str, column: str) -> DataFrame:
     rows = df.dropna(subset=[group, column])
     value, origin = F.col(column), F.col("_origin")
     shifted = F.coalesce(F.try_subtract(value, origin), value.cast("double") - origin)
+    variance = F.when(varies(value), F.var_pop(shifted)).otherwise(0.0)
     return (
         with_group_summary(rows, [], _origin=F.min(value))
         .groupBy(group)
@@ -61,7 +64,7 @@ def _group_moments(df: DataFrame, group: str, column: str) -> DataFrame:
             F.count("*").alias("n"),
             F.avg(value).alias("mean"),
             F.avg(shifted).alias("offset"),
-            F.when(varies(value), F.var_pop(shifted) * F.count("*")).otherwise(0.0).alias("squares"),
+            (F.count("*") * variance).alias("squares"),
         )
     )
 
@@ -113,6 +116,29 @@ def analysis_of_variance(df: DataFrame, group: str, column: str) -> DataFrame:
     )
 
 
+def rank_analysis_of_variance(df: DataFrame, group: str, column: str) -> DataFrame:
+    """The Kruskal-Wallis test: `n_rows`, `n_groups` and `h_stat`, corrected for ties.
+
+    H is the share of the variance of the ranks that lies between the groups, times n - 1.
+    """
+    rows, rank = df.select(group, column).dropna(), F.col("_rank")
+    groups = (
+        attach(rows, centred_ranks(rows, column, "_rank"), [column])
+        .groupBy(group)
+        .agg(
+            F.count("*").alias("n"),
+            (F.sum(rank) * F.avg(rank)).alias("between"),
+            F.sum(rank**2).alias("squares"),
+        )
+    )
+    h_stat = (F.sum("n") - 1) * F.try_divide(F.sum("between"), F.sum("squares"))
+    return groups.agg(
+        sum_or_zero("n").alias("n_rows"),
+        F.count("*").alias("n_groups"),
+        F.when(F.count("*") > 1, h_stat).alias("h_stat"),
+    )
+
+
 def _cumulative_sides(
     df: DataFrame, keys: Sequence[str], column: str, in_first: Column
 ) -> DataFrame:

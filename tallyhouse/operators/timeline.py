@@ -1,4 +1,4 @@
-"""Looking back from events to earlier events of the same key.
+"""Relating events to the events of the same key around them.
 
 A range join or a sliding window does work for every pair of nearby events, which is quadratic for
 a busy key. These operators merge both sides into one order and sweep over it once.
@@ -97,3 +97,11 @@ def trailing_totals(
         **values,
     )
     return swept.where(F.col("_phase") == 1).select(*probes.columns, *totals, *named(extent))
+
+
+def with_next_time(events: DataFrame, timeline: Timeline, name: str) -> DataFrame:
+    """Add as `name` the time of the key's next event, null for its last one."""
+    order = [timeline.time, timeline.event_id]
+    return accumulate(
+        timeline.placed(events), timeline.keys, order, **{name: next_value(timeline.time)}
+    )

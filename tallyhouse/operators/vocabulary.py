@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import words
-from tallyhouse.operators.joins import with_group_summary
+from tallyhouse.operators.joins import attach, with_group_summary
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.sources.scratch import checkpointed
 
@@ -48,3 +48,23 @@ def key_terms(df: DataFrame, group: str, text: str, k: int) -> DataFrame:
         "score", F.col("n_occurrences") * F.log((all_groups + 1) / F.col("n_groups"))
     )
     return top_k(scored, [group], [F.round("score", SCORE_DECIMALS).desc(), F.asc("word")], k)
+
+
+def collocations(df: DataFrame, text: str, min_count: int) -> DataFrame:
+    """Neighbouring words `first` and `second` with at least `min_count` occurrences, and their
+    pointwise mutual information `pmi_bits`: how much more often they meet than by chance.
+    """
+    tokens, n = F.col("words"), F.col("n_occurrences")
+    neighbours = F.arrays_zip(tokens, F.slice(tokens, 2, F.size(tokens)))
+    counts = checkpointed(
+        df.select(words(text).alias("words"))
+        .select(F.inline(neighbours).alias("first", "second"))
+        .where(F.isnotnull("second"))
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("n_occurrences"))
+    )
+    frequent = counts.where(n >= min_count)
+    for side in ("first", "second"):
+        frequent = attach(frequent, counts.groupBy(side).agg(F.sum(n).alias(f"n_{side}")), [side])
+    by_chance = F.col("n_first") / counts.agg(F.sum(n)).scalar() * F.col("n_second")
+    return frequent.select("first", "second", n, F.log2(n / by_chance).alias("pmi_bits"))

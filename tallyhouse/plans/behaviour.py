@@ -7,20 +7,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.shop import CLICK_SPAN, SESSION_GAP, SHOPPER_TIMELINE, is_kind, not_cancelled
 from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.functions.text import clean_label
 from tallyhouse.operators import baskets, engagement, journeys
 from tallyhouse.operators.ordered import accumulate, running_count, running_sum
-from tallyhouse.operators.ranking import tile_scores
-from tallyhouse.operators.timeline import match_as_of, trailing_totals
+from tallyhouse.operators.ranking import tile_scores, top_k
+from tallyhouse.operators.timeline import Timeline, match_as_of, trailing_totals, with_next_time
 from tallyhouse.sources.catalog import read_distinct, read_table
-from tallyhouse.sources.shop import (
-    CLICK_SPAN,
-    SESSION_GAP,
-    SHOPPER_TIMELINE,
-    is_kind,
-    not_cancelled,
-)
 
 FUNNEL_STEPS = ("view", "click", "purchase")
 
@@ -153,6 +147,53 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.monthly_retention(purchases, "shopper_id", "placed_ts")
 
 
+def repeat_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow how long shoppers take to buy a second time, by the channel of their first purchase.
+
+    Shoppers who have not come back yet count for as long as the data has watched them.
+    """
+    purchases = read_table(spark, data_dir, "purchases")
+    made = purchases.where(F.isnotnull("shopper_id") & not_cancelled())
+    first_two = top_k(made, ["shopper_id"], [F.asc("placed_ts"), F.asc("purchase_id")], 2)
+    shoppers = first_two.groupBy("shopper_id").agg(
+        F.min_by("channel", "rank_no").alias("first_channel"),
+        F.to_date(F.min("placed_ts")).alias("first_on"),
+        F.to_date(F.max(F.when(F.col("rank_no") == 2, F.col("placed_ts")))).alias("second_on"),
+    )
+    last_day = purchases.agg(F.to_date(F.max("placed_ts"))).scalar()
+    waits = shoppers.select(
+        "first_channel",
+        F.datediff(F.coalesce("second_on", last_day), "first_on").alias("days_since"),
+        F.isnotnull("second_on").alias("came_back"),
+    )
+    curves = engagement.survival_curves(waits, ["first_channel"], "days_since", "came_back")
+    return curves.withColumnsRenamed({"n_events": "n_came_back", "survival": "waiting_share"})
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each month's change in revenue into new, revived, grown, shrunk and lost shoppers."""
+    purchases = read_table(spark, data_dir, "purchases").where(not_cancelled())
+    bridge = engagement.monthly_bridge(purchases, "shopper_id", "placed_ts", "total_cents")
+    return bridge.toDF("month_start", *[f"{part}_cents" for part in bridge.columns[1:]])
+
+
+def shopper_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the change feed into account versions, each with the time span in which it held.
+
+    The current version has no end. A deletion ends a version without starting one, and a version
+    that was replaced in the same instant is left out.
+    """
+    values = ["city_id", "tier", "balance_cents"]
+    edits = read_distinct(
+        spark, data_dir, "shopper_edits", "shopper_id", "edited_ts", "is_delete", *values
+    )
+    versions = with_next_time(edits, Timeline(("shopper_id",), "edited_ts", "edit_id"), "valid_to")
+    held = ~F.col("is_delete") & ~F.col("valid_to").eqNullSafe(F.col("edited_ts"))
+    return versions.where(held).select(
+        "shopper_id", "edit_id", F.col("edited_ts").alias("valid_from"), "valid_to", *values
+    )
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every shopper from 1 to 5 (best) on recency, frequency and money spent."""
     shoppers = (

@@ -3,34 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.shop import is_rated
+from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.functions.parsing import json_int, json_members
 from tallyhouse.operators import vocabulary
+from tallyhouse.operators.joins import with_group_summary
+from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.sources.catalog import read_distinct, read_table
+from tallyhouse.sources.scratch import checkpointed
 
 
 def json_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the list position `k` in the events' JSON per kind, and count unreadable JSON.
 
-    The JSON is parsed before repeats are removed, so that long texts are not shuffled.
+    Parsing costs far more than counting, so each different text is parsed only once.
     """
-    members = F.col("members")
+    n, k = F.col("count"), F.col("k")
+    n_with_k = sum_or_zero(F.when(k.isNotNull(), n))
     return (
-        read_table(spark, data_dir, "activity")
+        read_distinct(spark, data_dir, "activity", "event_kind", "props")
+        .groupBy("event_kind", "props")
+        .count()
         .withColumn("members", json_members("props", "k"))
-        .select(
-            "event_id",
-            "event_kind",
-            members.isNull().alias("unreadable"),
-            json_int(members["k"]).alias("k"),
-        )
-        .distinct()
+        .withColumn("k", json_int(F.col("members.k")))
         .groupBy("event_kind")
         .agg(
-            F.count("*").alias("n_events"),
-            F.count_if("unreadable").alias("n_unreadable"),
-            F.count("k").alias("n_with_k"),
-            F.avg("k").alias("mean_k"),
-            F.max("k").alias("max_k"),
+            F.sum(n).alias("n_events"),
+            sum_or_zero(F.when(F.isnull("members"), n)).alias("n_unreadable"),
+            n_with_k.alias("n_with_k"),
+            F.try_divide(F.sum(n * k.cast("double")), n_with_k).alias("mean_k"),
+            F.max(k).alias("max_k"),
         )
     )
 
@@ -54,3 +56,40 @@ def category_key_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         F.col("n_groups").alias("n_categories"),
         "score",
     )
+
+
+def review_phrases(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """Find the reviews' two-word phrases, and how much more often than by chance each occurs."""
+    reviews = read_distinct(spark, data_dir, "reviews", "review_text")
+    return vocabulary.collocations(reviews, "review_text", min_count).withColumnsRenamed(
+        {"first": "first_word", "second": "second_word"}
+    )
+
+
+def product_ratings(spark: SparkSession, data_dir: str, prior_votes: int = 10) -> DataFrame:
+    """Rate products fairly: one vote per shopper, and few votes pulled towards the category's mean.
+
+    A shopper's latest rating of a product counts, and every anonymous one does. `fair_stars` is the
+    mean after adding `prior_votes` votes at the mean of all votes in the category.
+    """
+    ratings = read_table(spark, data_dir, "reviews").where(is_rated())
+    anonymous_id = F.when(F.isnull("shopper_id"), F.col("review_id")).alias("anonymous_id")
+    votes = keep_latest(
+        ratings.select("product_id", "shopper_id", anonymous_id, "posted_ts", "review_id", "stars"),
+        ["product_id", "shopper_id", "anonymous_id"],
+        ["posted_ts", "review_id"],
+    )
+    n, stars = F.col("n_votes"), F.col("stars")
+    rated = checkpointed(
+        votes.groupBy("product_id")
+        .agg(F.count("*").alias("n_votes"), F.sum(stars).alias("stars"))
+        .join(read_table(spark, data_dir, "products"), "product_id")
+        .select("product_id", "category", n, stars)
+    )
+    return with_group_summary(rated, ["category"], prior=F.sum(stars) / F.sum(n)).select(
+        "product_id",
+        "category",
+        n,
+        (stars / n).alias("mean_stars"),
+        ((stars + prior_votes * F.col("prior")) / (n + prior_votes)).alias("fair_stars"),
+    )

@@ -5,9 +5,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.shop import is_rated
 from tallyhouse.operators import sampling, sketches
 from tallyhouse.sources.catalog import read_distinct, read_table
-from tallyhouse.sources.shop import is_rated
 
 DWELL_PERCENTS = (25, 50, 75, 95, 99)
 

@@ -5,13 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.readings import METRICS, read_hourly_pm25, read_measurements
 from tallyhouse.functions.numeric import wide_integer
 from tallyhouse.functions.text import clean_label, clean_phone
+from tallyhouse.functions.timestamps import HOUR, period_start
 from tallyhouse.operators import outliers, quality
 from tallyhouse.operators.linking import link_records
 from tallyhouse.operators.ranking import keep_latest
+from tallyhouse.operators.series import unbroken_runs
 from tallyhouse.sources.catalog import read_distinct, read_table
-from tallyhouse.sources.readings import read_measurements
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_columns(read_table(spark, data_dir, "activity"))
 
 
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count which station metrics go missing together, to tell broken sensors from random loss."""
+    patterns = quality.missing_patterns(read_measurements(spark, data_dir, *METRICS), METRICS)
+    return patterns.toDF("missing_metrics", "n_readings", "reading_share")
+
+
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count products per brand, and in how many ways each brand is spelled.
 
@@ -112,7 +120,8 @@ def rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the events whose dwell time lies outside the box-plot fences of their kind."""
     events = read_distinct(spark, data_dir, "activity", "event_kind", "dwell_ms")
-    return outliers.outside_fences(events.where(F.isnotnull("dwell_ms")), ["event_kind"], "dwell_ms")
+    timed = events.where(F.isnotnull("dwell_ms"))
+    return outliers.outside_fences(timed, ["event_kind"], "dwell_ms")
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +138,26 @@ def sigma_clipped_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stuck_sensors(spark: SparkSession, data_dir: str, min_hours: int = 6) -> DataFrame:
+    """Find the runs of six hours or more in which a station reports the very same pm25."""
+    runs = unbroken_runs(read_hourly_pm25(spark, data_dir), ["station_id", "pm25"], "hour", "pm25")
+    return runs.where(F.col("n_steps") >= min_hours).select(
+        "station_id",
+        period_start("first_step", HOUR).alias("start_ts"),
+        F.col("n_steps").alias("n_hours"),
+        "pm25",
+    )
+
+
+def winsorized_totals(spark: SparkSession, data_dir: str, tail: float = 0.01) -> DataFrame:
+    """Pull purchase totals in to their channel's 1st and 99th percentile, to tame typing errors."""
+    purchases = read_table(spark, data_dir, "purchases")
+    totals = purchases.select("purchase_id", "channel", "total_cents")
+    return outliers.winsorize(totals, ["channel"], "total_cents", tail).withColumnRenamed(
+        "winsorized", "winsorized_cents"
+    )
+
+
 def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing incomes with the median of the same city and tier, and mark what was filled."""
     shoppers = read_table(spark, data_dir, "shoppers")

@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.readings import METRICS, read_measurements
+from tallyhouse.domain.shop import not_cancelled, was_returned
 from tallyhouse.functions.timestamps import micros_between
 from tallyhouse.operators import correlation, distribution, significance
 from tallyhouse.sources.catalog import read_distinct, read_table
-from tallyhouse.sources.readings import METRICS, read_measurements
+from tallyhouse.sources.scratch import checkpointed
 
 
 def group_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +69,47 @@ def one_way_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.withColumnRenamed("n_rows", "n_shoppers")
 
 
+def kruskal_wallis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test by ranks whether income differs between tiers, so that extreme incomes do not decide."""
+    shoppers = read_table(spark, data_dir, "shoppers")
+    test = significance.rank_analysis_of_variance(shoppers, "tier", "income")
+    return test.withColumnRenamed("n_rows", "n_shoppers")
+
+
+def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test by ranks, per channel, whether arm B of the checkout experiment has larger totals."""
+    subjects = read_table(spark, data_dir, "shoppers").where(F.col("test_arm").isin("A", "B"))
+    purchases = read_table(spark, data_dir, "purchases").join(subjects, "shopper_id")
+    in_b = F.col("test_arm") == "B"
+    test = significance.rank_sum_test(purchases, ["channel"], "total_cents", in_first=in_b)
+    return test.withColumnsRenamed({"n_first": "n_b", "n_second": "n_a"})
+
+
+def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each channel depends on few shoppers: Gini, and the top tenth's share."""
+    spending = (
+        read_table(spark, data_dir, "purchases")
+        .where(F.isnotnull("shopper_id") & not_cancelled() & (F.col("total_cents") > 0))
+        .groupBy("channel", "shopper_id")
+        .agg(F.sum("total_cents").alias("cents"))
+    )
+    spread = distribution.concentration(checkpointed(spending), ["channel"], "cents", top=0.1)
+    return spread.withColumnsRenamed({"n_rows": "n_shoppers", "top_share": "top_tenth_share"})
+
+
+def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the attributes of a purchase for how much each tells about it being returned."""
+    factors = {
+        "channel": F.col("channel"),
+        "payment": F.col("payment"),
+        "city": F.col("city_id"),
+        "weekday": F.weekday("placed_ts"),
+        "digits_of_total": F.length(F.abs("total_cents")),
+    }
+    purchases = read_table(spark, data_dir, "purchases")
+    return correlation.information_about(purchases, was_returned(), factors)
+
+
 def distribution_shift(
     spark: SparkSession, data_dir: str, split_on: date = date(2024, 1, 1)
 ) -> DataFrame:

@@ -5,12 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.readings import METRICS, read_measurements
 from tallyhouse.functions.numeric import finite, sum_or_zero
 from tallyhouse.functions.text import clean_label
 from tallyhouse.functions.timestamps import month_start
 from tallyhouse.operators import distribution, ranking, reshape
 from tallyhouse.sources.catalog import read_distinct, read_table
-from tallyhouse.sources.readings import METRICS, read_measurements
 
 OUTCOMES = ("completed", "returned", "cancelled", "open")
 ABC_LIMITS = {"A": Fraction(80, 100), "B": Fraction(95, 100)}

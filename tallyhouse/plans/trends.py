@@ -1,18 +1,20 @@
 """Time series of sales and of air pollution."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.readings import PM25_LIMIT, read_hourly_pm25
 from tallyhouse.functions.timestamps import HOUR, month_start, period_start
 from tallyhouse.operators import series
-from tallyhouse.sources.catalog import read_table
-from tallyhouse.sources.readings import PM25_LIMIT, read_hourly_pm25
+from tallyhouse.sources.catalog import read_distinct, read_table
+from tallyhouse.sources.scratch import checkpointed
 
 STATION = ["station_id"]
 
 
 def _purchases_by_day(spark: SparkSession, data_dir: str, *measures: Column) -> DataFrame:
-    return (
+    """Checkpointed, so that the calendar and the series come from one scan of the purchases."""
+    return checkpointed(
         read_table(spark, data_dir, "purchases")
         .groupBy("city_id", F.to_date("placed_ts").alias("placed_on"))
         .agg(F.count("*").alias("n_purchases"), *measures)
@@ -37,7 +39,7 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly revenue and its change against the month and the year before."""
-    monthly = (
+    monthly = checkpointed(
         read_table(spark, data_dir, "purchases")
         .groupBy(month_start("placed_ts").alias("month_start"))
         .agg(F.sum("total_cents").alias("revenue_cents"))
@@ -56,6 +58,46 @@ def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unusual_sales_days(spark: SparkSession, data_dir: str, min_score: float = 4.0) -> DataFrame:
+    """Find promotions and outages: days with far more or fewer purchases than usual.
+
+    Usual is the median of the same weekday from four weeks before to four weeks after. The score is
+    the difference of twice the square roots, which is about standard normal for random counts.
+    """
+    daily = checkpointed(
+        read_table(spark, data_dir, "purchases")
+        .groupBy(F.to_date("placed_ts").alias("placed_on"))
+        .agg(F.count("*").alias("n_purchases"))
+    )
+    same_weekday = Window.partitionBy(F.weekday("placed_on")).orderBy("placed_on")
+    usual = F.percentile("n_purchases", 0.5).over(same_weekday.rowsBetween(-4, 4))
+    return (
+        series.fill_calendar(daily, "placed_on", series.days_spanned(daily, "placed_on"))
+        .withColumn("n_usual", usual)
+        .withColumn("score", 2 * (F.sqrt("n_purchases") - F.sqrt("n_usual")))
+        .where(F.abs("score") > min_score)
+    )
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each category's prices by month with a chained Fisher index, free of changes in mix.
+
+    A month is linked to the one before through the products sold in both, at their mean price
+    before discount. The index starts from 100; a month without such products leaves it as it is.
+    """
+    columns = ["purchase_id", "product_id", "quantity", "unit_cents"]
+    sales = (
+        read_distinct(spark, data_dir, "purchase_lines", *columns)
+        .join(read_table(spark, data_dir, "purchases"), "purchase_id")
+        .join(read_table(spark, data_dir, "products"), "product_id")
+        .withColumn("month_start", month_start("placed_ts"))
+    )
+    index = series.chained_price_index(
+        sales, ["category"], "product_id", "month_start", "unit_cents", "quantity"
+    )
+    return index.withColumnsRenamed({"n_items": "n_products", "index": "price_index"})
+
+
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each station's hourly pm25, both by carrying forward and by interpolating."""
     return series.fill_gaps(read_hourly_pm25(spark, data_dir), STATION, "hour", "pm25").select(

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.ranking import keep_latest
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sinks.stored import StoredTable
 
 
 def append_new(table: StoredTable, df: DataFrame, keys: Sequence[str]) -> set[str]:

@@ -1 +1 @@
-"""Reading the input tables, and keeping intermediate and final results on shared storage."""
+"""Reading input tables and feeds, and keeping intermediate results on shared storage."""

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.domain.readings import CORRECTION_ORDER, PM25_LIMIT, measured
 from tallyhouse.functions.timestamps import HOUR, hour_number, period_start
+from tallyhouse.sinks.merges import merge_latest
+from tallyhouse.sinks.stored import StoredTable
 from tallyhouse.sources.catalog import read_checked
-from tallyhouse.sources.merges import merge_latest
-from tallyhouse.sources.readings import CORRECTION_ORDER, PM25_LIMIT, measured
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.job import StreamJob
 
 STANDING_SCHEMA = """

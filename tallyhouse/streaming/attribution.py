@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.domain.shop import CLICK_SPAN, is_kind
 from tallyhouse.functions.timestamps import period_number
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.shop import CLICK_SPAN, is_kind
 from tallyhouse.streaming.events import on_time_events
 from tallyhouse.streaming.job import StreamJob
 

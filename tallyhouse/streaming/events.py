@@ -11,7 +11,7 @@ from tallyhouse.functions.timestamps import MICROSECOND, epoch_micros, period_st
 
 # An event is on time if it is logged at most this long after it happened, and not before.
 MAX_DELAY = timedelta(minutes=10)
-# Spark drops a row that lies exactly on the watermark, so the watermark keeps a little further back.
+# Spark drops a row that lies exactly on the watermark, so that stays a little further back.
 WATERMARK_DELAY = MAX_DELAY + timedelta(seconds=1)
 # A watermark starts at 1970 and would drop anything older. The stream's clock runs this far ahead.
 CLOCK_LEAD = timedelta(days=365 * 2000)

@@ -59,7 +59,7 @@ class StreamJob(ABC):
         """Start the queries, for instance with `processingTime="1 minute"`."""
         with default_settings(self.spark, STREAM_SETTINGS):
             return [
-                writer.option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
+                writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
                 for name, writer in self.writers().items()
             ]
 

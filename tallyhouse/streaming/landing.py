@@ -6,10 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.columns import first_label
 from tallyhouse.functions.timestamps import month_start
+from tallyhouse.sinks.merges import append_new
+from tallyhouse.sinks.stored import StoredTable
 from tallyhouse.sources.catalog import SCHEMAS
-from tallyhouse.sources.merges import append_new
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.events import MAX_DELAY
 from tallyhouse.streaming.job import StreamJob
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.timestamps import MICROSECOND, epoch_micros
 from tallyhouse.operators.thinning import thin_events
 from tallyhouse.operators.timeline import Timeline
+from tallyhouse.sinks.stored import StoredTable
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.events import MAX_DELAY, is_on_time
 from tallyhouse.streaming.job import StreamJob
 
@@ -68,6 +68,6 @@ class ThinnedEvents(StreamJob):
 def stream_drop_duplicates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Thin the event stream: keep a shopper's first event of a kind, drop repeats for ten minutes."""
+    """Thin the stream: keep a shopper's first event of a kind, and drop repeats for ten minutes."""
     folder = output_folder(spark, out_dir, "stream_drop_duplicates")
     return ThinnedEvents(spark, folder).replay(data_dir)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.domain.shop import SESSION_GAP, is_kind
 from tallyhouse.functions.timestamps import HOUR
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.shop import SESSION_GAP, is_kind
 from tallyhouse.streaming.events import (
     distinct_events,
     duration,

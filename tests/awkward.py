@@ -30,8 +30,8 @@ WORDS = ["good", "GOOD", "bad", "café", "café", "漢字", "it's", "a1b", "
 CSV_FIELDS = [
     ["Ada", "Ada", " Ada ", '"Bo, Ltd"', '"Cy ""Direct"""', "小店", '""', "", 'a"b', '"open', ' "x"'],
     ["K-1", "K-2", "K-3 ", '"K-4"', "K-5", "K-6", "K-7", "k-1", "K-99", " "],
-    ["2024-11-05"] * 3 + ['" 2024-02-29"', "1500-03-01", "2023-02-29", "2024-1-5", "2024/11/05", ""],
-    ["12", "12.5", "¥0.07", " 999999999.99", "3.50", "1234567890", "1.234", "-3", '"1,5"', "5.", ""],
+    [*["2024-11-05"] * 3, '" 2024-02-29"', "1500-03-01", "2023-02-29", "2024-1-5", "2024/1/5", ""],
+    ["12", "12.5", "¥0.07", " 999999999.99", "3.5", "1234567890", "1.234", "-3", '"1,5"', "5.", ""],
     ["", "fine", '"a, b"', '"back\\"', '"""quoted"""', "\ttab", '"x"y', "long " * 3000],
 ]
 MEASURES = [0.1, 0.1, 75.0, 75.5, -0.0, 900.0, -999.0, math.nan, math.inf, -math.inf, None]
@@ -53,7 +53,8 @@ def awkward_rows(seed: int, size: float = 1.0) -> dict[str, list[dict]]:
         return rng.sample(rows, len(rows))
 
     def event(event_id: int) -> dict:
-        base = pick([START] * 12 + [START + timedelta(days=pick([6, 7, 30])), datetime(1969, 12, 31, 20)])
+        later = START + timedelta(days=pick([6, 7, 30]))
+        base = pick([START] * 12 + [later, datetime(1969, 12, 31, 20)])
         happened = base + 10 * MINUTE * pick([rng.randrange(45), rng.randrange(200)]) + pick(JITTER)
         delay = MINUTE * pick([0, 0, 1, 3, 9, 10, 10, 11, 3000, -1, -5000]) + pick(JITTER)
         return {
@@ -90,6 +91,7 @@ def awkward_rows(seed: int, size: float = 1.0) -> dict[str, list[dict]]:
             "line_no": pick([None, 1, 2, 3]),
             "product_id": pick([key(30), rng.randrange(30)]),
             "quantity": pick([None, -1, 0, 1, 1, 2, 7]),
+            "unit_cents": pick([None, 0, 100, 110, 250]),
             "discount_pct": pick([None, -5, 0, 0, 10, 100, 101]),
             "amount_cents": pick([None, -100, 0, 100, 100, 1900, 100 * rng.randrange(19)]),
             "shipped_on": pick([None, (START + timedelta(days=rng.randrange(-2, 3))).date()]),
@@ -197,7 +199,12 @@ def awkward_rows(seed: int, size: float = 1.0) -> dict[str, list[dict]]:
         "region": [{"r_regionkey": i, "r_name": f"region {i}"} for i in range(2)],
         "nation": [{"n_nationkey": i, "n_regionkey": i % 2} for i in range(4)],
         "customer": [
-            {"c_custkey": i, "c_nationkey": key(4), "c_acctbal": pick(MEASURES), "c_mktsegment": pick(TIERS)}
+            {
+                "c_custkey": i,
+                "c_nationkey": key(4),
+                "c_acctbal": pick(MEASURES),
+                "c_mktsegment": pick(TIERS),
+            }
             for i in ids(15)
         ],
         "orders": [{"o_orderkey": i, "o_custkey": key(15)} for i in ids(20)],

@@ -1,8 +1,10 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -14,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.definitions import sql_definition
+from tallyhouse.sinks.stored import StoredTable
 from tallyhouse.sources.catalog import SCHEMAS
-from tallyhouse.sources.stored import StoredTable
 
 TABLE_SCHEMAS = {
     **SCHEMAS,
@@ -74,6 +76,14 @@ def stored_rows(spark: SparkSession, path: Path) -> list[Row]:
     return StoredTable.open(spark, str(path)).read().collect()
 
 
+def final_plan(df: DataFrame) -> str:
+    """Run `df` and return the physical plan that adaptive execution ended up with."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().rsplit("== Initial Plan ==", 1)[0]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -1,10 +1,12 @@
 """Every analysis with a SQL definition gives exactly what the definition gives."""
 
+import re
+
 import pytest
 
 from tallyhouse.definitions import sql_definition
 from tallyhouse.registry import analyses
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, final_plan
 
 DEFINED = {name: analysis for name, analysis in analyses().items() if sql_definition(analysis)}
 UNDEFINED = {name: analysis for name, analysis in analyses().items() if name not in DEFINED}
@@ -13,7 +15,9 @@ each_defined = pytest.mark.parametrize("analysis", DEFINED.values(), ids=DEFINED
 
 @each_defined
 def test_on_sample_tables(spark, sample_dir, analysis):
-    assert_matches_definition(analysis(spark, sample_dir), analysis, sample_dir)
+    result = analysis(spark, sample_dir)
+    assert_matches_definition(result, analysis, sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
 
 
 @each_defined

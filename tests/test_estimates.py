@@ -52,7 +52,9 @@ def test_heavy_hitters_survive_a_long_tail(spark):
 
 
 def test_sample_takes_a_tenth_of_every_stratum(spark, data_dir):
-    purchases = sql_rows(data_dir, "SELECT purchase_id, channel, outcome, total_cents FROM purchases")
+    purchases = sql_rows(
+        data_dir, "SELECT purchase_id, channel, outcome, total_cents FROM purchases"
+    )
     sizes = Counter(row[1:3] for row in purchases)
     sample = stratified_sample(spark, data_dir).collect()
     assert len({row[:4] for row in sample} & set(purchases)) == len(sample)
@@ -63,7 +65,8 @@ def test_sample_takes_a_tenth_of_every_stratum(spark, data_dir):
 
 def test_sample_is_even_and_ignores_the_layout(spark):
     def drawn(rows, seed):
-        return {row.id for row in sample_strata(rows, ["big"], "id", Fraction(1, 10), seed).collect()}
+        sample = sample_strata(rows, ["big"], "id", Fraction(1, 10), seed)
+        return {row.id for row in sample.collect()}
 
     rows = spark.range(20_000).selectExpr("id", "id % 10 > 0 AS big")
     ids = drawn(rows, seed=0)

@@ -48,7 +48,8 @@ def test_csv_fields_read_back_what_a_csv_writer_wrote(check):
 
 def test_dates_and_prices_are_strict(check):
     wrong = ["2023-02-29", "2024-1-05", "2024/11/05", "2024-11-05T", "2024-11-05\n", "0000-01-01"]
-    check(parsing.iso_date("x"), "string", {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(wrong)})
+    right = {"2024-02-29": date(2024, 2, 29)}
+    check(parsing.iso_date("x"), "string", {**right, **dict.fromkeys(wrong)})
     right = {"0": 0, "¥1.1": 110, "0.29": 29, "999999999.99": 99_999_999_999}
     wrong = ["", "-1", "1.", ".5", "1.234", "1,5", "1e2", "1234567890", "１２", "¥¥1", "1\n"]
     check(parsing.price_cents("x"), "string", {**right, **dict.fromkeys(wrong)})
@@ -63,7 +64,8 @@ def test_json_must_be_exactly_one_object(check):
 
 def test_json_int_takes_only_plain_integers(check):
     right = {'{"k":-2147483648}': -(2**31), '{"\\u006b":7}': 7, '{"k":"x","k":2}': 2, '{"k":-0}': 0}
-    wrong = ['{"k":2147483648}', '{"k":1.0}', '{"k":1e2}', '{"k":"1"}', '{"k":1,"k":null}', '{"K":1}']
+    wrong = ['{"k":2147483648}', '{"k":1.0}', '{"k":1e2}', '{"k":"1"}', '{"k":1,"k":null}']
+    wrong += ['{"K":1}', '{"page":{"k":1}}']
     member = parsing.json_members("x", "k")["k"]
     check(parsing.json_int(member), "string", {**right, **dict.fromkeys(wrong)})
 

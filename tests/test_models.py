@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
+from tallyhouse.domain.readings import METRICS
 from tallyhouse.models import recommendations
 from tallyhouse.models.clustering import k_means
 from tallyhouse.models.delivery import delivery_time_model
@@ -26,7 +27,6 @@ from tallyhouse.models.segments import shopper_segments
 from tallyhouse.models.sentiment import review_sentiment
 from tallyhouse.models.topics import discover_topics, review_topics
 from tallyhouse.sources.catalog import read_table
-from tallyhouse.sources.readings import METRICS
 from tests.support import assert_rows, at, sample_tables, sql_rows, stored_rows, write_tables
 
 OLD, NEW = at("2024-09-30 23:59:59"), at("2024-10-01")
@@ -106,10 +106,12 @@ def test_return_risk_equals_newtons_method(spark, data_dir, tmp_path):
     weights, penalty = np.zeros(6), np.diag([0.0, 1, 1, 1, 1, 1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve(x.T * (p - p * p) @ x + penalty, x.T @ (p - y) + penalty @ weights)
+        gradient = x.T @ (p - y) + penalty @ weights
+        weights -= np.linalg.solve(x.T * (p - p * p) @ x + penalty, gradient)
     expected, truth = 1 / (1 + np.exp(-features[~older] @ weights)), label[~older]
 
-    ids, scores, returned = zip(*sorted(return_risk_model(spark, data_dir, str(tmp_path)).collect()))
+    result = return_risk_model(spark, data_dir, str(tmp_path))
+    ids, scores, returned = zip(*sorted(result.collect()))
     assert list(ids) == data[~older, 0].tolist()
     assert list(returned) == [None if value < 0 else value == 1 for value in truth]
     np.testing.assert_allclose(scores, expected, rtol=1e-6)
@@ -201,8 +203,12 @@ def test_demand_forecast_beats_the_historical_mean(spark, tmp_path):
 def test_demand_forecast_learns_from_the_history_alone(spark, tmp_path):
     days = [at("2024-12-03 23:59") - timedelta(days=back) for back in range(21)]
     placed = [("app", day) for day in days * 2]
-    placed += [("app", at("2024-12-04"))] * 50 + [("new", at("2024-12-05")), (None, at("2020-01-01"))]
-    purchases = [{"purchase_id": i, "channel": c, "placed_ts": t} for i, (c, t) in enumerate(placed)]
+    placed += [("app", at("2024-12-04"))] * 50
+    placed += [("new", at("2024-12-05")), (None, at("2020-01-01"))]
+    purchases = [
+        {"purchase_id": i, "channel": channel, "placed_ts": time}
+        for i, (channel, time) in enumerate(placed)
+    ]
     forecasts = demand_forecast(spark, write_tables(tmp_path, purchases=purchases))
     assert_rows(forecasts, [("app", date(2024, 12, d), 50 * (d == 4), 2.0) for d in range(4, 32)])
 
@@ -296,7 +302,8 @@ def test_recommendations_beat_best_sellers_on_later_purchases(spark):
     later = lines.join(purchases.where(~earlier), "purchase_id")
 
     def hits(model):
-        chosen = recommendations.recommend(model, likings.select("shopper_id").distinct(), likings, 10)
+        shoppers = likings.select("shopper_id").distinct()
+        chosen = recommendations.recommend(model, shoppers, likings, 10)
         return chosen.join(later, ["shopper_id", "product_id"], "left_semi").count()
 
     tastes = recommendations.fit_tastes(likings)
@@ -322,9 +329,8 @@ def test_topics_recover_planted_vocabularies(frame):
 def test_review_topics_follow_the_product_categories(spark, sample_dir):
     mixes = review_topics(spark, sample_dir).drop("leading_words").toPandas()
     main = mixes.loc[mixes.groupby("review_id").topic_share.idxmax()]
-    categories = dict(
-        sql_rows(sample_dir, "SELECT review_id, category FROM reviews JOIN products USING (product_id)")
-    )
+    sql = "SELECT review_id, category FROM reviews JOIN products USING (product_id)"
+    categories = dict(sql_rows(sample_dir, sql))
     table = pd.crosstab(main.topic_no, main.review_id.map(categories))
     assert table.max(axis=1).sum() > 1.3 * table.sum().max()
 

@@ -90,8 +90,9 @@ def test_histogram_edges(frame, data_type, values, counts):
 
 def test_profile_tells_nested_values_apart(frame):
     df = frame([(["a, b"], 0.5), (["a", "b"], 0.5), (None, None)], "tags array<string>, x double")
-    profile = quality.profile_columns(df).select("column_name", "n_null", "n_distinct", "max_length")
-    assert_rows(profile, [("tags", 1, 2, None), ("x", 1, 1, None)])
+    profile = quality.profile_columns(df)
+    counts = profile.select("column_name", "n_null", "n_distinct", "max_length")
+    assert_rows(counts, [("tags", 1, 2, None), ("x", 1, 1, None)])
 
 
 def test_median_fill_without_any_value(frame):
@@ -100,7 +101,7 @@ def test_median_fill_without_any_value(frame):
 
 
 def test_lines_through_constants(frame):
-    rows = [("flat x", 0.1, y) for y in (1.0, 2.0, 4.0)] + [("flat y", x, 0.1) for x in (1.0, 2.0, 4.0)]
+    rows = [row for v in (1.0, 2.0, 4.0) for row in (("flat x", 0.1, v), ("flat y", v, 0.1))]
     df = frame(rows, "key string, x double, y double").repartition(3)
     expected = [("flat x", 3, None, None, None), ("flat y", 3, 0.0, 0.1, None)]
     assert_rows(correlation.fit_lines(df, ["key"], "x", "y"), expected)
@@ -136,7 +137,8 @@ def test_smoothing_carries_its_level_across_blocks(frame, alpha):
 @pytest.mark.parametrize(("n_steps", "n_seasonal"), [(12, 0), (13, 13)])
 def test_seasonal_effects_need_a_trend_on_every_weekday(spark, n_steps, n_seasonal):
     df = spark.range(n_steps).selectExpr("1 AS key", "id", "id * id AS x")
-    assert series.decompose(df, ["key"], df.id, "x", 7).dropna(subset="seasonal").count() == n_seasonal
+    parts = series.decompose(df, ["key"], df.id, "x", 7)
+    assert parts.dropna(subset="seasonal").count() == n_seasonal
 
 
 def test_clipping_is_the_same_in_and_across_tasks(frame, monkeypatch):
@@ -181,7 +183,9 @@ def test_funnel_steps_need_a_strictly_earlier_step_within_reach(frame):
         [("view", -9 * reach), ("view", -TICK), ("click", 0 * reach), ("buy", reach + TICK)],
         [("click", 0 * reach), ("buy", TICK)],
     ]
-    rows = [(key, NOON + by, 0, kind) for key, steps in enumerate(journeys_taken) for kind, by in steps]
+    rows = [
+        (key, NOON + by, 0, kind) for key, steps in enumerate(journeys_taken) for kind, by in steps
+    ]
     df = frame(rows, EVENTS_SCHEMA + ", kind string")
     steps = journeys.funnel_steps(df, TIMELINE, "kind", ["view", "click", "buy"], reach)
     assert_rows(steps, [(1, "view", 4, None), (2, "click", 2, 0.5), (3, "buy", 1, 0.5)])

@@ -25,8 +25,9 @@ def test_running_values_equal_a_plain_window(frame, monkeypatch, keys, sample_on
     monkeypatch.setattr(ordered, "SAMPLE_ONE_IN", sample_one_in)
     pick = random.Random(5).choice
     positions = [None, math.nan, -math.inf, math.inf, -0.0, 0.0, 0.1, 0.1, 1e300]
+    names = [None, None, "", 'q"', "é"]
     rows = [
-        (pick([None, None, "", 'q"', "é"]), pick([1, None]), pick(positions), i, pick([i, *[None] * 8]))
+        (pick(names), pick([1, None]), pick(positions), i, pick([i, *[None] * 8]))
         for i in range(700)
     ]
     df = frame(rows, "a string, b int, at double, id long, value long")
@@ -58,8 +59,11 @@ def test_running_values_equal_a_plain_window(frame, monkeypatch, keys, sample_on
 @pytest.mark.parametrize("time", ["id", "0"], ids=["spread in time", "all at one time"])
 def test_a_hot_key_is_cut_into_even_slices(spark, time):
     n_rows = 300_000
-    df = spark.range(n_rows).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", f"{time} AS at", "id")
-    pieces = df.groupBy("key", ordered._slice_number(df, ["key"], ["at", "id"])).count()
+    key = "IF(id % 3 = 0, 0, id % 5000) AS key"
+    df = spark.range(n_rows).selectExpr(key, f"{time} AS at", "id")
+    layout = (df, ["key"], ["at", "id"])
+    sliced = ordered._with_slices(*layout, *ordered._choose_cuts(*layout))
+    pieces = sliced.groupBy("key", "_slice").count()
     largest, n_pieces = pieces.agg(F.max("count"), F.count("*")).first()
     assert largest < n_rows / 12
     assert n_pieces < 5000 + 32

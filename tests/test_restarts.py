@@ -58,7 +58,9 @@ def test_a_stop_between_two_writes(spark, awkward_dir, tmp_path, monkeypatch, jo
     assert_matches_definition(job(spark, awkward_dir, str(tmp_path)), job, awkward_dir)
 
 
-@pytest.mark.parametrize("job", [stream_tumbling_counts, stream_session_counts, stream_interval_match])
+@pytest.mark.parametrize(
+    "job", [stream_tumbling_counts, stream_session_counts, stream_interval_match]
+)
 def test_a_stop_with_unread_files_in_the_inbox(spark, awkward_dir, tmp_path, monkeypatch, job):
     stop_at_call(monkeypatch, StreamJob, "catch_up", 2)
     with pytest.raises(Stopped):
@@ -68,7 +70,13 @@ def test_a_stop_with_unread_files_in_the_inbox(spark, awkward_dir, tmp_path, mon
 
 @pytest.mark.parametrize(
     "job",
-    [load_offer_files, clean_readings, build_purchase_facts, build_shopper_profiles, upsert_shoppers],
+    [
+        load_offer_files,
+        clean_readings,
+        build_purchase_facts,
+        build_shopper_profiles,
+        upsert_shoppers,
+    ],
 )
 def test_a_second_run_leaves_the_same_rows(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))

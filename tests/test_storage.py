@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.session import default_settings
+from tallyhouse.sinks.merges import append_new, merge_latest
+from tallyhouse.sinks.stored import StoredTable, export_csv
 from tallyhouse.sources import feeds
 from tallyhouse.sources.catalog import SchemaMismatch, check_schema
-from tallyhouse.sources.merges import append_new, merge_latest
 from tallyhouse.sources.scratch import checkpoint_root
-from tallyhouse.sources.stored import StoredTable, export_csv
+from tallyhouse.sources.text_files import read_lines
 from tests.support import assert_rows, at
 
 SCHEMA = "id long, day date, value string"
@@ -40,7 +42,8 @@ def test_a_table_can_be_opened_by_its_path(spark, table):
 
 def test_replacing_partitions_leaves_the_others_in_place(frame, table):
     untouched = table.folders([str(MONDAY)])
-    table.replace(frame([(4, None, "d")], SCHEMA), table.partitions_of(frame(ROWS[1:], SCHEMA)), step=2)
+    others = table.partitions_of(frame(ROWS[1:], SCHEMA))
+    table.replace(frame([(4, None, "d")], SCHEMA), others, step=2)
     assert_rows(table.read(), [ROWS[0], (4, None, "d")])
     assert table.folders([str(MONDAY)]) == untouched
     assert table.notes() == {"step": 2, "owner": "first"}
@@ -76,6 +79,15 @@ def test_an_export_is_standard_csv(frame, tmp_path):
     assert list(csv.reader(part.read_text().splitlines())) == [["name", "n"], [' a,"b" \\', "1"]]
 
 
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
+    files = {"long.csv": [f"line {i}" * (i % 4) for i in range(900)], "short.csv": ["only"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\r\n" for line in lines))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        result = read_lines(spark, str(tmp_path))
+    assert_rows(result, [(name, *line) for name in files for line in enumerate(files[name], 1)])
+
+
 def test_a_schema_mismatch_names_every_problem(frame):
     with pytest.raises(SchemaMismatch, match="id should be bigint but is int.*day .* is missing"):
         check_schema(frame([], "id int, value string"), SCHEMA, "things")
