@@ -35,7 +35,7 @@ def is_rated() -> Column:
     return F.col("stars").between(1, 5)
 
 
-def channel_flags() -> list[Column]:
+def channel_flags() -> dict[str, Column]:
     """Model inputs of 1.0 or 0.0 for web, store and phone; the app and all others are the base."""
     channels = ("web", "store", "phone")
-    return [F.col("channel").eqNullSafe(channel).cast("double") for channel in channels]
+    return {f"is_{name}": F.col("channel").eqNullSafe(name).cast("double") for name in channels}

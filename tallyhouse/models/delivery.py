@@ -1,5 +1,8 @@
 """How long a delivery will take."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain.shop import channel_flags
 from tallyhouse.functions.timestamps import HOUR, MICROSECOND, micros_between
-from tallyhouse.models.training import TRAINING_END, saved_and_loaded
+from tallyhouse.models.training import TRAINING_END
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.literal import literal_frame
@@ -44,7 +47,8 @@ def with_delivery_features(purchases: DataFrame) -> DataFrame:
         F.isnull("distance_km").cast("double"),
         F.log1p(F.greatest("total_cents", F.lit(0))),
     )
-    weekday, hour, flags = F.weekday("placed_ts"), F.hour("placed_ts"), F.array(*channel_flags())
+    weekday, hour = F.weekday("placed_ts"), F.hour("placed_ts")
+    flags = F.array(*channel_flags().values())
     shared = F.col("shared")
     crossed = F.flatten(F.transform(flags, lambda flag: F.transform(shared, lambda x: x * flag)))
     return (
@@ -60,6 +64,16 @@ def with_delivery_features(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _saved_and_loaded(model: Model, folder: str) -> Model:
+    """Save the model under `models/` with the time in its name, and return it as loaded back.
+
+    Scoring with the loaded model proves that the saved one is whole.
+    """
+    path = f"{folder}/models/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    model.save(path)
+    return type(model).load(path)
+
+
 def _predicted(model: Model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
 
@@ -109,7 +123,7 @@ def delivery_time_model(
     if model is None:
         scored = newer.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        scored = _predicted(saved_and_loaded(model, folder), newer)
+        scored = _predicted(_saved_and_loaded(model, folder), newer)
     return scored.select(
         "purchase_id",
         F.col("label").alias("actual_hours"),

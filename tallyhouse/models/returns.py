@@ -1,41 +1,44 @@
 """How likely a purchase is to be returned."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain.shop import channel_flags, was_returned
+from tallyhouse.functions.columns import named
+from tallyhouse.models.logistic import fit_logistic, log_odds, probability_of
 from tallyhouse.models.training import classify_newer
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
+from tallyhouse.sources.literal import literal_frame
 from tallyhouse.sources.scratch import output_folder
 
 
-def return_examples(purchases: DataFrame) -> DataFrame:
-    """The purchases with a positive total and a distance, with their `features` and `label`.
-
-    The features are the logarithms of the total and of one plus the distance, and channel flags.
-    The label is true if returned, false if completed, and otherwise null.
-    """
-    features = F.array(F.log("total_cents"), F.log1p("distance_km"), *channel_flags())
-    return purchases.where((F.col("total_cents") > 0) & (F.col("distance_km") >= 0)).select(
-        "purchase_id",
-        "placed_ts",
-        array_to_vector(features).alias("features"),
-        was_returned().alias("label"),
-    )
+def return_features() -> dict[str, Column]:
+    """The model's inputs, under the names that its stored `weights` use."""
+    sizes = {"log_total": F.log("total_cents"), "log_distance": F.log1p("distance_km")}
+    return sizes | channel_flags()
 
 
-def _ridge_classifier(n_rows: int) -> LogisticRegression:
-    """Minimises the summed log loss plus half the squared weights; MLlib's loss is a mean."""
-    return LogisticRegression(regParam=1 / n_rows, standardization=False, tol=1e-14, maxIter=500)
+def _learn_and_score(training: DataFrame, newer: DataFrame, folder: str) -> DataFrame:
+    fitted = fit_logistic(training, "label", list(return_features()))
+    table = literal_frame(training.sparkSession, fitted.items(), "term string, weight double")
+    loaded = dict(save_table(table.coalesce(1), f"{folder}/weights").collect())
+    return newer.withColumn("probability", probability_of(log_odds(loaded)))
 
 
 def return_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train, save and evaluate a logistic model of returns, and score the newer purchases."""
-    examples = return_examples(read_checked(spark, data_dir, "purchases"))
+    """Train, save and evaluate a logistic model of returns, and score the newer purchases.
+
+    Only purchases with a positive total and a distance are used.
+    """
+    examples = (
+        read_checked(spark, data_dir, "purchases")
+        .where((F.col("total_cents") > 0) & (F.col("distance_km") >= 0))
+        .withColumn("label", was_returned())
+        .select("purchase_id", "placed_ts", "label", *named(return_features()))
+    )
     folder = output_folder(spark, out_dir, "return_risk_model")
-    scores = classify_newer(examples, "purchase_id", "placed_ts", _ridge_classifier, folder)
+    scores = classify_newer(examples, "purchase_id", "placed_ts", _learn_and_score, folder)
     return scores.select(
         "purchase_id",
         F.col("probability").alias("return_probability"),

@@ -1,56 +1,85 @@
-"""Telling positive from negative review texts."""
+"""Telling positive from negative review texts with naive Bayes.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame, SparkSession
+The model is a table with one weight per term, fitted by one count and applied by one join. Its
+vocabulary therefore has no size limit, and anyone can look up what a word stands for.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.functions.text import words
+from tallyhouse.models.logistic import probability_of
 from tallyhouse.models.training import classify_newer
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_distinct
-from tallyhouse.sources.scratch import output_folder
+from tallyhouse.sources.scratch import checkpointed_with_totals, output_folder
+
+# Each term counts as if seen this often more, in neutral use, so rare terms get small weights.
+NEUTRAL_COUNT = 6.0
+# The term that every text has. Its weight is the log odds of a positive review.
+INTERCEPT = ""
 
-N_FEATURES = 2**17
-# Weight of half the squared coefficients against the summed log loss.
-PENALTY = 0.3
 
+def _terms(reviews: DataFrame) -> DataFrame:
+    """`review_id`, `label` and one row for each distinct `term` of the whole text.
 
-def _with_word_pairs(tokens: Column) -> Column:
-    """The words and each two neighbouring words, so that a negation can turn a word around."""
+    The terms are the words and each two neighbouring words, so a negation can turn a word around.
+    """
+    tokens = F.col("words")
     following = F.slice(tokens, 2, F.size(tokens))
-    return F.concat(tokens, F.zip_with(tokens, following, lambda a, b: F.concat_ws(" ", a, b)))
+    pairs = F.zip_with(tokens, following, lambda a, b: F.concat_ws(" ", a, b))
+    terms = F.array_distinct(F.concat(F.lit([INTERCEPT]), tokens, pairs))
+    return reviews.withColumn("words", words("review_text")).select(
+        "review_id", "label", F.explode(terms).alias("term")
+    )
 
 
-def sentiment_examples(reviews: DataFrame) -> DataFrame:
-    """The reviews that have a text, with `features` from the whole of it and a `label`.
+def fit_term_weights(training: DataFrame) -> DataFrame:
+    """Each `term` with its `weight`: the log of how much more usual it is in positive reviews."""
+    positive, negative = F.col("positive"), F.col("negative")
+    counts = (
+        _terms(training)
+        .groupBy("term")
+        .agg(F.count_if("label").alias("positive"), F.count_if(~F.col("label")).alias("negative"))
+    )
+    counts, (all_positive, all_negative) = checkpointed_with_totals(
+        counts, F.sum(positive), F.sum(negative)
+    )
+    neutral = NEUTRAL_COUNT / (all_positive + all_negative)
+    odds = F.when(F.col("term") == INTERCEPT, positive / negative).otherwise(
+        (positive / all_positive + neutral) / (negative / all_negative + neutral)
+    )
+    # Decimals add up exactly in any order, so equal texts get equal scores.
+    return counts.select("term", F.log(odds).cast("decimal(8, 5)").alias("weight"))
+
 
-    The label is true for 4 or 5 stars, false for 1 or 2, and otherwise null. Terms are hashed, so
-    there is no vocabulary to hold, and scaled to unit length, so long texts do not dominate.
-    """
-    stars = F.col("stars")
-    texts = (
-        reviews.where(F.col("review_text") != "")
-        .withColumn("words", words("review_text"))
-        .select(
-            "review_id",
-            "posted_ts",
-            _with_word_pairs(F.col("words")).alias("terms"),
-            F.when(stars.isin(1, 2, 4, 5), stars > 3).alias("label"),
-        )
+def score_texts(reviews: DataFrame, weights: DataFrame) -> DataFrame:
+    """`review_id`, `label` and the `probability` of being positive. Unknown terms weigh nothing."""
+    log_odds = sum_or_zero("weight").cast("double")
+    return (
+        _terms(reviews)
+        .join(weights, "term", "left")
+        .groupBy("review_id", "label")
+        .agg(probability_of(log_odds).alias("probability"))
     )
-    hashing = HashingTF(inputCol="terms", outputCol="present", numFeatures=N_FEATURES, binary=True)
-    scaling = Normalizer(inputCol="present", outputCol="features")
-    return scaling.transform(hashing.transform(texts)).drop("terms", "present")
 
 
-def _text_classifier(n_rows: int) -> LogisticRegression:
-    return LogisticRegression(regParam=PENALTY / n_rows, standardization=False, maxIter=30)
+def _learn_and_score(training: DataFrame, newer: DataFrame, folder: str) -> DataFrame:
+    return score_texts(newer, save_table(fit_term_weights(training), f"{folder}/term_weights"))
 
 
 def review_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train, save and evaluate a sentiment model, and score newer reviews, also unrated ones."""
-    reviews = read_distinct(spark, data_dir, "reviews", "posted_ts", "stars", "review_text")
+    """Train, save and evaluate a sentiment model, and score newer reviews, also unrated ones.
+
+    Four or five stars are positive and one or two negative; other reviews have no label.
+    """
+    stars = F.col("stars")
+    reviews = (
+        read_distinct(spark, data_dir, "reviews", "posted_ts", "stars", "review_text")
+        .where(F.col("review_text") != "")
+        .withColumn("label", F.when(stars.isin(1, 2, 4, 5), stars > 3))
+    )
     folder = output_folder(spark, out_dir, "review_sentiment")
-    examples = sentiment_examples(reviews)
-    scores = classify_newer(examples, "review_id", "posted_ts", _text_classifier, folder)
+    scores = classify_newer(reviews, "review_id", "posted_ts", _learn_and_score, folder)
     return scores.withColumnsRenamed({"label": "is_positive", "probability": "positive_score"})

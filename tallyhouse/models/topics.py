@@ -21,9 +21,9 @@ VOCABULARY_SIZE = 2**16
 MIN_TEXTS_PER_WORD = 3
 MAX_SHARE_PER_WORD = 0.15
 N_STARTS = 3
-N_UPDATES = 25
+N_UPDATES = 20
 # A large corpus gives more texts to an update, so that the updates add up to one pass over it.
-TEXTS_PER_UPDATE = 4000
+TEXTS_PER_UPDATE = 2000
 CONCENTRATION = 0.3
 N_LEADING_WORDS = 10
 

@@ -1,15 +1,12 @@
-"""What the predictive models share: the split in time, saving, and scoring a classifier."""
+"""What the predictive models share: the split in time, and judging a classifier."""
 
-import uuid
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import date
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import clamp
+from tallyhouse.functions.numeric import clamp, varies
 from tallyhouse.operators.significance import rank_sum_test
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.scratch import cached
@@ -20,16 +17,6 @@ TRAINING_END = date(2024, 10, 1)
 LEAST_PROBABILITY = 1e-15
 
 
-def saved_and_loaded(model: Model, folder: str) -> Model:
-    """Save the model under `models/` with the time in its name, and return it as loaded back.
-
-    Scoring with the loaded model proves that the saved one is whole.
-    """
-    path = f"{folder}/models/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    model.save(path)
-    return type(model).load(path)
-
-
 def classifier_metrics(scored: DataFrame) -> DataFrame:
     """One row with the class sizes, `log_loss` and exact `roc_auc` of the rows with a `label`."""
     label, probability = F.col("label"), F.col("probability")
@@ -45,23 +32,26 @@ def classifier_metrics(scored: DataFrame) -> DataFrame:
 
 
 def classify_newer(
-    rows: DataFrame, row_id: str, time: str, classifier_for: Callable[[int], Estimator], folder: str
+    rows: DataFrame,
+    row_id: str,
+    time: str,
+    learn_and_score: Callable[[DataFrame, DataFrame, str], DataFrame],
+    folder: str,
 ) -> DataFrame:
     """Train on the older rows with a boolean `label`, and give each newer row a `probability`.
 
-    `classifier_for` makes the estimator for a number of training rows. The model and the tables
-    `scores` and `metrics` are saved under `folder`. Without both labels to learn from, there is no
+    `learn_and_score(training, newer, folder)` fits and saves a model and applies it. The tables
+    `scores` and `metrics` are stored beside it. Without both labels to learn from, there is no
     model and the probabilities are null.
     """
-    is_older, label = F.col(time) < TRAINING_END, F.col("label")
-    newer, probability = rows.where(~is_older), F.lit(None).cast("double")
-    labelled = rows.where(is_older & label.isNotNull()).withColumn("label", label.cast("double"))
-    with cached(labelled) as training:
-        n_rows, n_positive = training.agg(F.count("*"), F.count_if(label == 1)).first()
-        if 0 < n_positive < n_rows:
-            model = saved_and_loaded(classifier_for(n_rows).fit(training), folder)
-            newer, probability = model.transform(newer), vector_to_array("probability")[1]
-    scored = newer.select(row_id, label, probability.alias("probability"))
-    scores = save_table(scored, f"{folder}/scores")
+    is_older = F.col(time) < TRAINING_END
+    newer = rows.where(~is_older)
+    with cached(rows.where(is_older & F.isnotnull("label"))) as training:
+        (has_both_labels,) = training.agg(varies("label")).first()
+        if has_both_labels:
+            scored = learn_and_score(training, newer, folder)
+        else:
+            scored = newer.withColumn("probability", F.lit(None).cast("double"))
+    scores = save_table(scored.select(row_id, "label", "probability"), f"{folder}/scores")
     save_table(classifier_metrics(scores), f"{folder}/metrics")
     return scores

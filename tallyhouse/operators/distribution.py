@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyhouse.functions.numeric import clamp, varies, whole_quotient, wide_integer
+from tallyhouse.functions.numeric import clamp, whole_quotient, wide_integer
 from tallyhouse.operators.ordered import accumulate, group_total, running_sum
 from tallyhouse.operators.ranking import tile_end, tile_of
 
@@ -62,20 +62,33 @@ def describe(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         _sum=group_total(n * value.cast("double")),
     )
     # Powers of the distance from the mean stay accurate where powers of the values would cancel.
-    # The mean distance, `offset`, is what rounding left of the mean; the moments correct for it.
-    centre = F.col("_sum") / F.col("n_total")
-    size = F.sum(n)
-    offset, r2, r3, r4 = (F.sum(n * F.pow(value - centre, p)) / size for p in (1, 2, 3, 4))
-    m2 = F.when(varies(value), r2 - offset**2).otherwise(0.0)
-    m3 = r3 - 3 * offset * r2 + 2 * offset**3
-    m4 = r4 - 4 * offset * r3 + 6 * offset**2 * r2 - 3 * offset**4
-    return ranked.groupBy(*keys).agg(
-        size.alias("n_values"),
-        F.max(centre).alias("mean"),
+    # The mean distance, `r1`, is what rounding left of the mean; the moments correct for it.
+    distance, powers = F.col("_distance"), range(1, 5)
+    sums = (
+        ranked.withColumn("mean", F.col("_sum") / F.col("n_total"))
+        .withColumn("_distance", value - F.col("mean"))
+        .groupBy(*keys)
+        .agg(
+            F.sum(n).alias("n_values"),
+            F.max("mean").alias("mean"),
+            F.min(value).alias("min"),
+            _quantile(column, 0.5).alias("median"),
+            F.max(value).alias("max"),
+            *[(F.sum(n * distance**power) / F.sum(n)).alias(f"_r{power}") for power in powers],
+        )
+    )
+    size, (r1, r2, r3, r4) = F.col("n_values"), (F.col(f"_r{power}") for power in powers)
+    m2 = F.when(F.col("min") < F.col("max"), r2 - r1**2).otherwise(0.0)
+    m3 = r3 - 3 * r1 * r2 + 2 * r1**3
+    m4 = r4 - 4 * r1 * r3 + 6 * r1**2 * r2 - 3 * r1**4
+    return sums.select(
+        *keys,
+        size,
+        "mean",
         F.sqrt(F.try_divide(m2 * size, size - 1)).alias("sd"),
-        F.min(value).alias("min"),
-        _quantile(column, 0.5).alias("median"),
-        F.max(value).alias("max"),
+        "min",
+        "median",
+        "max",
         F.try_divide(m3, m2**1.5).alias("skew"),
         (F.try_divide(m4, m2**2) - 3).alias("excess_kurtosis"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import default_settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.literal import literal_frame
 
@@ -24,6 +25,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Writing many small partitions takes time per file, so it is worth several tasks despite its size.
+SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 @dataclass(frozen=True)
@@ -111,14 +114,16 @@ class StoredTable:
         """Write `df` to a new folder and say where each of its partitions went."""
         change = f"change={uuid.uuid4()}"
         target = f"{self.path}/data/{change}"
-        by = [self.partition_column] if self.partition_column else []
         rows = df.select(*self._columns())
-        if by:
-            # Gives files of even size: small partitions share a task and large ones are split.
-            rows = rows.hint("rebalance", *by)
-        rows.write.save(target, self.file_format, partitionBy=by, **self._options())
-        if not by:
+        if self.partition_column is None:
+            rows.write.save(target, self.file_format, **self._options())
             return {NO_PARTITION: change}
+        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+        writer = rows.hint("rebalance", self.partition_column).write
+        with default_settings(df.sparkSession, SPREAD_SMALL_WRITES):
+            writer.partitionBy(self.partition_column).save(
+                target, self.file_format, **self._options()
+            )
         written = Folder(self.spark, target).names()
         return {unquote(name.partition("=")[2]): f"{change}/{name}" for name in written}
 

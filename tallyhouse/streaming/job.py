@@ -1,6 +1,8 @@
 """What all stream jobs share: an inbox, checkpoints, and ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,14 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # HDFS and object stores checksum every file already; Spark's own would double their number.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     # Each task merges its events into sessions before the shuffle, which dissolves a hot key.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # Spares the extra batch without input in which Spark writes out the windows that have just closed.
 NO_CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+AT_ONCE = {"processingTime": "0 seconds"}
 
 
 class StreamJob(ABC):
@@ -34,7 +39,7 @@ class StreamJob(ABC):
 
     table = "activity"
     arrival = "logged_ts"
-    holds_back_output = False
+    settings = STREAM_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -57,38 +62,47 @@ class StreamJob(ABC):
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start the queries, for instance with `processingTime="1 minute"`."""
-        with default_settings(self.spark, STREAM_SETTINGS):
+        with default_settings(self.spark, self.settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
                 for name, writer in self.writers().items()
             ]
 
-    def catch_up(self) -> None:
-        """Process everything that is in the inbox, then stop."""
-        queries = self.start(availableNow=True)
+    @contextmanager
+    def running(self, **trigger: Any) -> Iterator[list[StreamingQuery]]:
+        """Keep the queries running for the length of a `with` block."""
+        queries = self.start(**trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            yield queries
         finally:
             for query in queries:
                 query.stop()
 
+    def catch_up(self) -> None:
+        """Process everything that is in the inbox, then stop."""
+        with self.running(availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+
     def replay(self, data_dir: str) -> DataFrame:
         """Play the stored table through the job in order of arrival, and return the result.
 
-        The job stops after each delivery and restarts from its checkpoints for the next. Deliveries
-        are named after their last arrival time, so a second replay adds only newer rows.
+        Deliveries are named after their last arrival time, so a second replay on the same folder
+        finishes what the first one left and adds only newer rows.
         """
         feed = read_checked(self.spark, data_dir, self.table)
         delivered = max(map(int, self.inbox.names()), default=None)
-        if delivered is not None:
-            self.catch_up()
         deliveries = cut_deliveries(feed, self.arrival, f"{self.folder}/staging", delivered)
-        for delivery in deliveries:
+        # One run takes the backlog, a batch per delivery. The job then stops, and restarts from its
+        # checkpoints with its usual settings for the last delivery.
+        with default_settings(self.spark, NO_CLOSING_BATCH), self.running(**AT_ONCE) as queries:
+            for delivery in deliveries[:-1]:
+                self.inbox.move_in(delivery.path, str(delivery.through))
+                for query in queries:
+                    query.processAllAvailable()
+        for delivery in deliveries[-1:]:
             self.inbox.move_in(delivery.path, str(delivery.through))
-            closes = self.holds_back_output and delivery == deliveries[-1]
-            with default_settings(self.spark, {} if closes else NO_CLOSING_BATCH):
-                self.catch_up()
+        self.catch_up()
         return self.result()
 
     def checkpoint(self, name: str) -> str:

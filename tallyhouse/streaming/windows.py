@@ -29,8 +29,6 @@ class WindowedCounts(StreamJob):
     with Spark's state data source, so the stream needs no flush and can go on afterwards.
     """
 
-    holds_back_output = True
-
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """Group the stream and aggregate it with `count`, `sum`, `min` or `max`.

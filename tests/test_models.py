@@ -7,7 +7,6 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tallyhouse.domain.readings import METRICS
@@ -22,6 +21,7 @@ from tallyhouse.models.linear import (
     pm25_regression,
     principal_components,
 )
+from tallyhouse.models.logistic import fit_logistic
 from tallyhouse.models.returns import return_risk_model
 from tallyhouse.models.segments import shopper_segments
 from tallyhouse.models.sentiment import review_sentiment
@@ -114,14 +114,22 @@ def test_return_risk_equals_newtons_method(spark, data_dir, tmp_path):
     ids, scores, returned = zip(*sorted(result.collect()))
     assert list(ids) == data[~older, 0].tolist()
     assert list(returned) == [None if value < 0 else value == 1 for value in truth]
-    np.testing.assert_allclose(scores, expected, rtol=1e-6)
+    np.testing.assert_allclose(scores, expected, rtol=1e-10)
 
     known, labels = np.array(scores)[truth >= 0], truth[truth >= 0] == 1
     (metrics,) = stored_rows(spark, tmp_path / "metrics")
     assert metrics.roc_auc == pytest.approx(pairwise_auc(known, labels))
     assert metrics.log_loss == pytest.approx(-np.log(np.where(labels, known, 1 - known)).mean())
-    (saved,) = (tmp_path / "models").iterdir()
-    assert LogisticRegressionModel.load(str(saved)).intercept == pytest.approx(weights[0], 1e-5)
+    assert dict(stored_rows(spark, tmp_path / "weights"))["intercept"] == pytest.approx(weights[0])
+
+
+def test_logistic_fit_of_separable_and_constant_features(frame):
+    rows = [(i > 197, 40.0 * i, 3.0) for i in range(200)]
+    weights = fit_logistic(frame(rows, "y boolean, x double, c double"), "y", ["x", "c"])
+    y, x, _ = np.array(rows).T
+    misfit = 1 / (1 + np.exp(-(weights["intercept"] + weights["x"] * x).clip(-500))) - y
+    gradient = [misfit.sum(), misfit @ x + weights["x"], weights["c"]]
+    assert gradient == pytest.approx([0, 0, 0], abs=1e-8)
 
 
 def test_return_risk_needs_both_labels(spark, tmp_path):
@@ -182,7 +190,7 @@ def test_sentiment_reads_whole_texts_in_any_case(spark, tmp_path):
     reviews = [{"review_id": i, "product_id": 1, **row} for i, row in enumerate(reviews)]
     scored = review_sentiment(spark, write_tables(tmp_path, reviews=reviews * 2))
     upper, lower, ends_poor, ends_good, wordless = (row[2] for row in sorted(scored.collect()))
-    assert upper == lower > ends_good > wordless > ends_poor
+    assert upper == lower == ends_good > wordless > ends_poor
 
 
 def test_demand_forecast_beats_the_historical_mean(spark, tmp_path):

@@ -62,7 +62,7 @@ def test_a_stop_between_two_writes(spark, awkward_dir, tmp_path, monkeypatch, jo
     "job", [stream_tumbling_counts, stream_session_counts, stream_interval_match]
 )
 def test_a_stop_with_unread_files_in_the_inbox(spark, awkward_dir, tmp_path, monkeypatch, job):
-    stop_at_call(monkeypatch, StreamJob, "catch_up", 2)
+    stop_at_call(monkeypatch, StreamJob, "catch_up", 1)
     with pytest.raises(Stopped):
         job(spark, awkward_dir, str(tmp_path))
     assert_matches_definition(job(spark, awkward_dir, str(tmp_path)), job, awkward_dir)
