@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.functions.timestamps import month_start
 from tallyhouse.operators import sketches
+from tallyhouse.session import run_together
 from tallyhouse.sinks.merges import append_new
 from tallyhouse.sinks.stored import StoredTable, save_table
 from tallyhouse.sources.catalog import SCHEMAS, read_checked
@@ -40,12 +41,7 @@ class DailyActivity:
     def apply(self, load: DataFrame, **progress: Any) -> None:
         """Take in a load of events. `progress` is saved last, so a stopped load is taken again."""
         untimed = load.where(F.isnull("event_ts")).distinct()
-        append_new(
-            self.quarantine,
-            untimed.withColumn("logged_month", month_start("logged_ts")),
-            ["event_id"],
-        )
-
+        untimed = untimed.withColumn("logged_month", month_start("logged_ts"))
         event_date = F.to_date("event_ts")
         entries = load.where(F.isnotnull("event_ts")).select(
             "event_id",
@@ -55,7 +51,11 @@ class DailyActivity:
             (F.to_date("logged_ts") > event_date).alias("is_late"),
             event_date.alias("event_date"),
         )
-        days = append_new(self.ledger, entries.distinct(), ["event_id"])
+        days, _ = run_together(
+            load.sparkSession,
+            lambda: append_new(self.ledger, entries.distinct(), ["event_id"]),
+            lambda: append_new(self.quarantine, untimed, ["event_id"]),
+        )
         summary = (
             self.ledger.read(days)
             .groupBy("event_date", "event_kind")

@@ -10,6 +10,7 @@ from tallyhouse.functions.timestamps import month_start
 from tallyhouse.operators.distribution import exact_quantiles
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ranking import keep_latest, top_k
+from tallyhouse.session import run_together
 from tallyhouse.sinks.merges import append_new
 from tallyhouse.sinks.stored import StoredTable, export_csv
 from tallyhouse.sources.catalog import read_checked
@@ -64,11 +65,17 @@ class OfferStore:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, "verdict")
 
     def load(self, lines: DataFrame) -> None:
-        """Store the lines (`file_name`, `line_no`, `raw_line`) that have not been loaded yet."""
+        """Store the lines (`file_name`, `line_no`, `raw_line`) that have not been loaded yet.
+
+        `sources.text_files.read_lines` gives such lines for a folder of CSV files.
+        """
         is_ok = F.col("verdict") == "ok"
         with cached(parse_offers(lines).withColumn("seen_month", month_start("seen_on"))) as parsed:
-            append_new(self.offers, parsed.where(is_ok), LINE_KEY)
-            append_new(self.quarantine, parsed.where(~is_ok), LINE_KEY)
+            run_together(
+                lines.sparkSession,
+                lambda: append_new(self.offers, parsed.where(is_ok), LINE_KEY),
+                lambda: append_new(self.quarantine, parsed.where(~is_ok), LINE_KEY),
+            )
 
     def read(self) -> DataFrame:
         """Every loaded line with its verdict, from both outputs."""

@@ -133,14 +133,17 @@ class ShopperAccounts:
 def upsert_shoppers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a stored shopper table current from a feed of inserts, updates and deletes.
 
-    The table records the batches applied to it; a later run takes up the feed after the last one.
+    The table records each applied batch by its last arrival time, and a later run takes up the feed
+    from there.
     """
     folder = output_folder(spark, out_dir, "upsert_shoppers")
     feed = read_checked(spark, data_dir, "shopper_edits")
     accounts = ShopperAccounts(spark, folder)
     accounts.start_from(read_checked(spark, data_dir, "shoppers"))
-    applied = accounts.table.notes().get("arrived_through")
-    for delivery in cut_deliveries(feed, "arrived_ts", f"{folder}/staging", after=applied):
+    applied = accounts.table.notes().get("applied_batches", [])
+    resume_after = max(applied, default=None)
+    for delivery in cut_deliveries(feed, "arrived_ts", f"{folder}/staging", resume_after):
+        applied.append(delivery.through)
         edits = spark.read.schema(SCHEMAS["shopper_edits"]).parquet(delivery.path)
-        accounts.apply(edits, arrived_through=delivery.through)
+        accounts.apply(edits, applied_batches=applied)
     return accounts.read()

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain.shop import channel_flags
 from tallyhouse.functions.timestamps import HOUR, MICROSECOND, micros_between
 from tallyhouse.models.training import TRAINING_END
+from tallyhouse.session import run_together
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.literal import literal_frame
@@ -86,13 +88,16 @@ def choose_model(training: DataFrame, folder: str) -> Model | None:
     """
     held_out = F.pmod(F.xxhash64("purchase_id"), VALIDATE_ONE_IN) == 0
     n_rows, n_held_out = training.agg(F.count("*"), F.count_if(held_out)).first()
+
+    def validation_error(estimator: Estimator) -> float:
+        predicted = _predicted(estimator.fit(training.where(~held_out)), training.where(held_out))
+        return predicted.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
+
     candidates = _candidates()
     errors, best = dict.fromkeys(candidates), "linear"
     if 0 < n_held_out < n_rows:
-        rmse = F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))
-        for name, estimator in candidates.items():
-            model = estimator.fit(training.where(~held_out))
-            (errors[name],) = _predicted(model, training.where(held_out)).agg(rmse).first()
+        trials = [partial(validation_error, estimator) for estimator in candidates.values()]
+        errors = dict(zip(candidates, run_together(training.sparkSession, *trials)))
         best = min(errors, key=errors.get)
     report = literal_frame(
         training.sparkSession,

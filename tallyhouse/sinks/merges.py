@@ -8,16 +8,24 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.sinks.stored import StoredTable
 
 
 def append_new(table: StoredTable, df: DataFrame, keys: Sequence[str]) -> set[str]:
-    """Append the rows of `df` whose key the table does not hold yet."""
+    """Append the rows of `df` whose key the table does not hold yet.
+
+    The search is limited to their range of the first key column. Where that column grows with time,
+    Parquet's statistics then skip nearly all stored rows.
+    """
+    low, high = df.agg(F.min(keys[0]), F.max(keys[0])).first()
+    if low is None:
+        return set()
     partitions = table.partitions_of(df)
-    if partitions:
-        table.append(df.join(table.read(partitions), list(keys), "left_anti"))
+    stored = table.read(partitions).where(F.col(keys[0]).between(low, high))
+    table.append(df.join(stored, list(keys), "left_anti"))
     return partitions
 
 

@@ -1,7 +1,9 @@
 """Output tables that a failed or repeated run cannot damage."""
 
+import itertools
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
@@ -17,6 +19,7 @@ from tallyhouse.sources.literal import literal_frame
 
 # Spark's folder name for a null partition value; also stands for an unpartitioned table's rows.
 NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+VERSION_FILE = "{:010d}.json"
 # RFC 4180 with a header, and with spaces kept as they are.
 CSV_OPTIONS = {
     "header": "true",
@@ -108,7 +111,19 @@ class StoredTable:
             "folders": folders,
             "notes": latest["notes"] | notes,
         }
-        self._versions().publish_text(f"{number:010d}.json", json.dumps(version))
+        self._versions().publish_text(VERSION_FILE.format(number), json.dumps(version))
+
+    def compact(self, partitions: Collection[str] | None = None) -> None:
+        """Rewrite the rows into few files, after many small appends."""
+        self.replace(self.read(partitions), partitions)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of old versions and failed writes, to expire while no job is running."""
+        data, used = Folder(self.spark, f"{self.path}/data"), set(self.folders())
+        written = [f"{data.path}/{change}" for change in data.names()]
+        if self.partition_column is not None:
+            written = [f"{at}/{name}" for at in written for name in Folder(self.spark, at).names()]
+        return [folder for folder in written if folder not in used]
 
     def _write(self, df: DataFrame) -> dict[str, str]:
         """Write `df` to a new folder and say where each of its partitions went."""
@@ -137,11 +152,17 @@ class StoredTable:
         return Folder(self.spark, f"{self.path}/versions")
 
     def _latest(self) -> dict[str, Any]:
+        """The newest version. Numbers have no gaps, so a few probes find it among any number."""
         versions = self._versions()
-        names = versions.names()
-        if not names:
+
+        def is_missing(number: int) -> bool:
+            return not versions.has(VERSION_FILE.format(number))
+
+        beyond = next(2**power for power in itertools.count() if is_missing(2**power))
+        number = bisect_left(range(1, beyond), True, key=is_missing)
+        if number == 0:
             return {"number": 0, "folders": {}, "notes": {}}
-        return json.loads(versions.read_text(names[-1]))
+        return json.loads(versions.read_text(VERSION_FILE.format(number)))
 
 
 def save_table(df: DataFrame, path: str, partition_column: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from tallyhouse.functions.timestamps import MICROSECOND, epoch_micros, period_st
 from tallyhouse.sources.folders import Folder
 
 MIN_DELIVERIES = 3
-ROWS_PER_DELIVERY = 500_000_000
 
 
 @dataclass(frozen=True, order=True)
@@ -27,11 +26,16 @@ class Delivery:
 
 
 def cut_deliveries(
-    feed: DataFrame, arrival: str, staging_dir: str, after: int | None = None
+    feed: DataFrame,
+    arrival: str,
+    staging_dir: str,
+    after: int | None = None,
+    max_rows: int | None = None,
 ) -> list[Delivery]:
     """Cut the rows that arrived later than `after` into deliveries of about equal size.
 
-    The rows stay as they are. They are written in one pass, however many deliveries there are.
+    There are `MIN_DELIVERIES`, or enough to keep them near `max_rows`; rows that arrived at the
+    same time stay together. The rows are unchanged, and are written in one pass.
     """
     if after is not None:
         feed = feed.where(F.col(arrival) > period_start(F.lit(after), MICROSECOND))
@@ -39,7 +43,7 @@ def cut_deliveries(
     if n_rows == 0:
         return []
 
-    n_deliveries = max(MIN_DELIVERIES, math.ceil(n_rows / ROWS_PER_DELIVERY))
+    n_deliveries = max(MIN_DELIVERIES, math.ceil(n_rows / (max_rows or n_rows)))
     shares = [number / n_deliveries for number in range(1, n_deliveries)]
     timed = feed.withColumn("through", epoch_micros(arrival))
     (cuts,) = timed.agg(F.percentile_approx("through", shares, 100 * n_deliveries)).first()

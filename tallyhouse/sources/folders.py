@@ -18,6 +18,10 @@ class Folder:
         """Make the folder if it does not exist."""
         self._file_system.mkdirs(self._hadoop_path(self.path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._file_system.exists(self._hadoop_path(self.path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark would not hide; none for a missing folder."""
         path = self._hadoop_path(self.path)
@@ -46,8 +50,8 @@ class Folder:
 
     def move_in(self, source: str, name: str) -> None:
         """Rename a finished file or folder to a new entry of this folder."""
-        target = self._hadoop_path(self.path, name)
-        if self._file_system.exists(target):
+        if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
+        target = self._hadoop_path(self.path, name)
         if not self._file_system.rename(self._hadoop_path(source), target):
             raise OSError(f"could not rename {source} to {self.path}/{name}")

@@ -30,6 +30,7 @@ class PollutionAlerts(StreamJob):
 
     table = "readings"
     arrival = "received_ts"
+    max_batch_rows = None
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
         super().__init__(spark, folder)

@@ -1,7 +1,7 @@
 """What all stream jobs share: an inbox, checkpoints, and ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -26,8 +26,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # Spares the extra batch without input in which Spark writes out the windows that have just closed.
-NO_CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-AT_ONCE = {"processingTime": "0 seconds"}
+BACKLOG_SETTINGS = STREAM_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class StreamJob(ABC):
@@ -39,7 +38,8 @@ class StreamJob(ABC):
 
     table = "activity"
     arrival = "logged_ts"
-    settings = STREAM_SETTINGS
+    # Bounds the state that one batch of a replay adds. None suits a job whose state is a table.
+    max_batch_rows: int | None = 500_000_000
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -60,18 +60,23 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         return reader.option("recursiveFileLookup", "true").parquet(self.inbox.path)
 
-    def start(self, **trigger: Any) -> list[StreamingQuery]:
-        """Start the queries, for instance with `processingTime="1 minute"`."""
-        with default_settings(self.spark, self.settings):
+    def start(
+        self, settings: Mapping[str, str] = STREAM_SETTINGS, **trigger: Any
+    ) -> list[StreamingQuery]:
+        """Start the queries, for instance with `processingTime="1 minute"`.
+
+        `settings` apply to them wherever the session has no value of its own.
+        """
+        with default_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
                 for name, writer in self.writers().items()
             ]
 
     @contextmanager
-    def running(self, **trigger: Any) -> Iterator[list[StreamingQuery]]:
-        """Keep the queries running for the length of a `with` block."""
-        queries = self.start(**trigger)
+    def running(self, **options: Any) -> Iterator[list[StreamingQuery]]:
+        """Keep the queries running for the length of a `with` block; see `start`."""
+        queries = self.start(**options)
         try:
             yield queries
         finally:
@@ -92,10 +97,12 @@ class StreamJob(ABC):
         """
         feed = read_checked(self.spark, data_dir, self.table)
         delivered = max(map(int, self.inbox.names()), default=None)
-        deliveries = cut_deliveries(feed, self.arrival, f"{self.folder}/staging", delivered)
+        deliveries = cut_deliveries(
+            feed, self.arrival, f"{self.folder}/staging", delivered, self.max_batch_rows
+        )
         # One run takes the backlog, a batch per delivery. The job then stops, and restarts from its
         # checkpoints with its usual settings for the last delivery.
-        with default_settings(self.spark, NO_CLOSING_BATCH), self.running(**AT_ONCE) as queries:
+        with self.running(settings=BACKLOG_SETTINGS, processingTime="0 seconds") as queries:
             for delivery in deliveries[:-1]:
                 self.inbox.move_in(delivery.path, str(delivery.through))
                 for query in queries:

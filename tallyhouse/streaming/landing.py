@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.columns import first_label
 from tallyhouse.functions.timestamps import month_start
+from tallyhouse.session import run_together
 from tallyhouse.sinks.merges import append_new
 from tallyhouse.sinks.stored import StoredTable
 from tallyhouse.sources.catalog import SCHEMAS
@@ -37,6 +38,8 @@ class EventLanding(StreamJob):
     finds it however late it comes. A watermark would forget old ids and drop late events.
     """
 
+    max_batch_rows = None
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.events = StoredTable(spark, f"{folder}/events", EVENTS_SCHEMA, "logged_on")
@@ -57,8 +60,11 @@ class EventLanding(StreamJob):
             }
         ).distinct()
         usable = F.col("verdict").isin(*USABLE_VERDICTS)
-        append_new(self.events, judged.where(usable), ["event_id"])
-        append_new(self.quarantine, judged.where(~usable), ["event_id"])
+        run_together(
+            self.spark,
+            lambda: append_new(self.events, judged.where(usable), ["event_id"]),
+            lambda: append_new(self.quarantine, judged.where(~usable), ["event_id"]),
+        )
 
     def result(self) -> DataFrame:
         both = self.events.read().unionByName(self.quarantine.read().drop("logged_month"))

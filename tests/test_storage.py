@@ -72,6 +72,17 @@ def test_merges_can_be_repeated(frame, table):
     assert_rows(table.read(), [(1, MONDAY, "z"), *ROWS[1:], (4, MONDAY, "d")])
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(frame, table):
+    extra = [(i, MONDAY, "x") for i in range(10, 15)]
+    for row in extra:
+        table.append(frame([row], SCHEMA))
+    before = table.folders([str(MONDAY)])
+    table.compact([str(MONDAY)])
+    assert_rows(table.read(), ROWS + extra)
+    assert (len(before), len(table.folders([str(MONDAY)]))) == (6, 1)
+    assert sorted(table.unused_folders()) == sorted(before)
+
+
 def test_an_export_is_standard_csv(frame, tmp_path):
     export_csv(frame([("old", 0)], "name string, n int"), str(tmp_path))
     folder = export_csv(frame([(' a,"b" \\', 1)], "name string, n int"), str(tmp_path))
@@ -93,11 +104,10 @@ def test_a_schema_mismatch_names_every_problem(frame):
         check_schema(frame([], "id int, value string"), SCHEMA, "things")
 
 
-def test_deliveries_follow_arrival_and_grow_in_number(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(feeds, "ROWS_PER_DELIVERY", 20)
+def test_deliveries_follow_arrival_and_grow_in_number(spark, frame, tmp_path):
     rows = [(i, at("1969-12-31 23:50") + timedelta(minutes=i // 3)) for i in range(100)]
     feed = frame(reversed(rows), "id int, arrived timestamp_ntz")
-    deliveries = feeds.cut_deliveries(feed, "arrived", str(tmp_path))
+    deliveries = feeds.cut_deliveries(feed, "arrived", str(tmp_path), max_rows=20)
     loads = [sorted(spark.read.parquet(delivery.path).collect()) for delivery in deliveries]
     assert len(loads) == 5 and sum(loads, []) == rows
 
