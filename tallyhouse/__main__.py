@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from tallyhouse.registry import analyses
@@ -39,6 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options and "out_dir" not in inspect.signature(analysis).parameters:
         parser.error(f"{args.name} keeps no tables; use --save to write its result")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     result = analysis(build_session(args.master), args.data_dir, **options)
     if args.explain:
         result.explain("formatted")

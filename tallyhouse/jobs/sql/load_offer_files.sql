@@ -17,7 +17,7 @@ WITH split AS (
                 THEN (TRY_CAST(ltrim(fields[4], '¥') AS DECIMAL(14, 2)) * 100)::BIGINT
            END AS price_cents
     FROM split
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN NOT well_formed THEN 'bad_shape'
                    WHEN seller IS NULL OR sku IS NULL THEN 'missing_key'
                    WHEN seen_on IS NULL THEN 'bad_date'
@@ -25,6 +25,6 @@ WITH split AS (
     FROM typed
 )
 SELECT file_name, line_no, verdict, seller, sku, seen_on, price_cents, remark
-FROM judged WHERE verdict = 'ok'
+FROM checked WHERE verdict = 'ok'
 UNION ALL BY NAME
-SELECT file_name, line_no, verdict FROM judged WHERE verdict <> 'ok'
+SELECT file_name, line_no, verdict FROM checked WHERE verdict <> 'ok'

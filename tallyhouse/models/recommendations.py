@@ -180,5 +180,5 @@ def product_recommendations(
         save_table(fitted.affinities, f"{folder}/affinities"),
         save_table(fitted.members, f"{folder}/members"),
     )
-    buyers, reviewers = (inputs[table].select("shopper_id") for table in ("purchases", "reviews"))
-    return recommend(model, buyers.union(reviewers).dropna().distinct(), likings, k)
+    buyers, authors = (inputs[table].select("shopper_id") for table in ("purchases", "reviews"))
+    return recommend(model, buyers.union(authors).dropna().distinct(), likings, k)

@@ -1,4 +1,4 @@
-"""What the predictive models share: the split in time, and judging a classifier."""
+"""What the predictive models share: the split in time, and evaluating a classifier."""
 
 from collections.abc import Callable
 from datetime import date
@@ -11,7 +11,7 @@ from tallyhouse.operators.significance import rank_sum_test
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.scratch import cached
 
-# Models learn from rows before this date and are judged on the rest.
+# Models learn from rows before this date and are evaluated on the rest.
 TRAINING_END = date(2024, 10, 1)
 # Keeps the log loss finite for a prediction that is certain and wrong.
 LEAST_PROBABILITY = 1e-15
@@ -20,10 +20,10 @@ LEAST_PROBABILITY = 1e-15
 def classifier_metrics(scored: DataFrame) -> DataFrame:
     """One row with the class sizes, `log_loss` and exact `roc_auc` of the rows with a `label`."""
     label, probability = F.col("label"), F.col("probability")
-    judged = scored.where(label.isNotNull() & probability.isNotNull())
+    known = scored.where(label.isNotNull() & probability.isNotNull())
     given_to_truth = F.when(label, probability).otherwise(1 - probability)
-    log_loss = judged.agg(F.avg(-F.log(clamp(given_to_truth, LEAST_PROBABILITY, 1.0)))).scalar()
-    return rank_sum_test(judged, [], "probability", label).select(
+    log_loss = known.agg(F.avg(-F.log(clamp(given_to_truth, LEAST_PROBABILITY, 1.0)))).scalar()
+    return rank_sum_test(known, [], "probability", label).select(
         F.col("n_first").alias("n_positive"),
         F.col("n_second").alias("n_negative"),
         log_loss.alias("log_loss"),

@@ -91,32 +91,32 @@ def monthly_bridge(df: DataFrame, key: str, time: str, amount: str) -> DataFrame
     after a pause or have `grown`, less those from keys that have `shrunk` or were `lost`.
     """
     month, now, by_key = F.col("month"), F.col("now"), Window.partitionBy(key).orderBy("month")
-    active_before = F.lag(month).over(by_key)
-    before = F.when(active_before == F.add_months(month, -1), F.lag(now).over(by_key))
-    continues = F.lead(month).over(by_key).eqNullSafe(F.add_months(month, 1))
-    this_month = {
-        "new": F.when(active_before.isNull(), now),
-        "revived": F.when(active_before < F.add_months(month, -1), now),
+    month_before, month_after = F.add_months(month, -1), F.add_months(month, 1)
+    last_active = F.lag(month).over(by_key)
+    before = F.when(last_active == month_before, F.lag(now).over(by_key))
+    parts = {
+        "new": F.when(last_active.isNull(), now),
+        "revived": F.when(last_active < month_before, now),
         "grown": F.when(now > before, now - before),
         "shrunk": F.when(now < before, before - now),
+        "lost": F.when(~F.lead(month).over(by_key).eqNullSafe(month_after), now),
         "closing": now,
     }
-    next_month = {"opening": now, "lost": F.when(~continues, now)}
-    parts = ("opening", "new", "revived", "grown", "shrunk", "lost", "closing")
-    ahead = F.col("ahead")
-    bridge = (
+    months = checkpointed(
         df.where(F.isnotnull(key) & (F.col(amount) > 0))
         .groupBy(key, month_start(time).alias("month"))
         .agg(F.sum(amount).alias("now"))
-        .select(month, *named(this_month), *named(next_month))
-        .withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy(F.add_months(month, ahead).alias("month"))
-        .agg(
-            *[
-                sum_or_zero(F.when(ahead == int(part in next_month), F.col(part))).alias(part)
-                for part in parts
-            ]
-        )
+        .select(month, *named(parts))
+        .groupBy(month)
+        .agg(*[F.sum(part).alias(part) for part in parts])
+    )
+    # What a month closes with opens the next one, and that is also when a key counts as lost.
+    handed_on = months.where(month < months.agg(F.max(month)).scalar()).select(
+        month_after.alias("month"), F.col("closing").alias("opening"), "lost"
+    )
+    return (
+        months.drop("lost")
+        .unionByName(handed_on, allowMissingColumns=True)
+        .groupBy(month)
+        .agg(*[sum_or_zero(part).alias(part) for part in ("opening", *parts)])
     )
-    bridge = checkpointed(bridge)
-    return bridge.where(month < bridge.agg(F.max(month)).scalar())

@@ -1,5 +1,6 @@
 """Grouping records that are connected through any chain of shared identifiers."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import attach, with_group_summary
 from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals
 
+log = logging.getLogger(__name__)
+
 
 def link_records(df: DataFrame, row_id: str, identifiers: Sequence[Column]) -> DataFrame:
     """Per record: `group_id`, the lowest `row_id` that it is connected to, and `group_size`.
@@ -47,6 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         shortened = _small_star(_large_star(links))
         links, (n_moved,) = checkpointed_with_totals(shortened, F.count_if("moved"))
+        log.info("moved %d links", n_moved)
         if n_moved == 0:
             return links.drop("moved")
 

@@ -113,7 +113,8 @@ def accumulate(
 
     `keys` may be empty for one order over all rows. The last `order` column must break all ties.
     Rows are sampled by that column alone, which lets Spark apply the sample at the scan, below any
-    grouping or exploding that keeps the column.
+    grouping or exploding that keeps the column. The sample is taken at once; the rest is lazy, and
+    needs `df` to give the same rows every time that it is computed.
     """
     hot_keys, cuts = _choose_cuts(df, keys, order)
     sliced = _with_slices(df, keys, order, hot_keys, cuts)

@@ -17,7 +17,7 @@ from tallyhouse.sources.scratch import checkpointed
 # Slack for rounding, so that a value exactly on the clipping limit stays.
 CLIP_TOLERANCE = 1e-9
 # Groups with more distinct values than this are clipped by the whole cluster, not inside a task.
-MAX_VALUES_IN_TASK = 20_000
+MAX_VALUES_IN_TASK = 100_000
 
 
 def outside_fences(

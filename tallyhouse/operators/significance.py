@@ -51,16 +51,14 @@ def independence_test(df: DataFrame, a: str, b: str) -> DataFrame:
 
 def _group_moments(df: DataFrame, group: str, column: str) -> DataFrame:
     """Each `group`'s size `n`, `mean`, sum of `squares` about the mean, and the mean's `offset`
-    from a common origin. Offsets keep the differences between large, close means accurate.
+    from one of the values. Offsets keep the differences between large, close means accurate.
     """
-    rows = df.dropna(subset=[group, column])
-    value, origin = F.col(column), F.col("_origin")
+    rows = df.select(group, column).dropna()
+    value, origin = F.col(column), F.lit(next((row[column] for row in rows.take(1)), 0))
     shifted = F.coalesce(F.try_subtract(value, origin), value.cast("double") - origin)
     variance = F.when(varies(value), F.var_pop(shifted)).otherwise(0.0)
-    return (
-        with_group_summary(rows, [], _origin=F.min(value))
-        .groupBy(group)
-        .agg(
+    return checkpointed(
+        rows.groupBy(group).agg(
             F.count("*").alias("n"),
             F.avg(value).alias("mean"),
             F.avg(shifted).alias("offset"),

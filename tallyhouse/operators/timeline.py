@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named, record
+from tallyhouse.functions.timestamps import MICROSECOND, epoch_micros
 from tallyhouse.operators.ordered import accumulate, next_value, previous_value, running_sum
 
 
@@ -69,22 +70,28 @@ def trailing_totals(
     sum gives the totals at any moment. Use integer or decimal values, which cancel exactly.
     `with_extent` also adds `first_ts` and `last_ts`, the times of the outermost of those events.
     """
-    time, sign = F.col(timeline.time), F.col("_sign")
-    # At one and the same time, phase 0 comes before the probes and phase 2 after them.
-    enter = record(_at=time, _phase=F.lit(0 if include_same_time else 2), _sign=F.lit(1))
-    leave = record(_at=time + span, _phase=F.lit(2), _sign=F.lit(-1))
+    time, leaves = F.col(timeline.time), F.col("_leaves")
+    # At one and the same moment, phase 0 comes before the probes and phase 2 after them.
+    asked = timeline.placed(probes).withColumns({"_at": epoch_micros(time), "_phase": F.lit(1)})
     changes = {f"_change_{name}": value for name, value in totals.items()}
-    marks = timeline.placed(events).select(
-        *timeline.columns, *named(changes), F.inline(F.array(enter, leave))
+    marks = (
+        timeline.placed(events)
+        .select(*timeline.columns, *named(changes), epoch_micros(time).alias("_at"))
+        .withColumn("_leaves", F.explode(F.lit([False, True])))
+        .withColumns(
+            {
+                "_at": F.col("_at") + F.when(leaves, span // MICROSECOND).otherwise(0),
+                "_phase": F.when(leaves, 2).otherwise(0 if include_same_time else 2),
+            }
+        )
     )
-    asked = timeline.placed(probes).withColumns({"_at": time, "_phase": F.lit(1)})
-
-    values = {name: running_sum(sign.cast("long") * F.col(f"_change_{name}")) for name in totals}
+    sign = F.when(leaves, -1).otherwise(1).cast("long")
+    values = {name: running_sum(sign * F.col(f"_change_{name}")) for name in totals}
     extent = {}
     if with_extent:
         # The oldest event in the span is the next to leave it.
-        values["_oldest"] = next_value(F.when(sign < 0, time))
-        values["_newest"] = previous_value(F.when(sign > 0, time))
+        values["_oldest"] = next_value(F.when(leaves, time))
+        values["_newest"] = previous_value(F.when(~leaves, time))
         occupied = F.col("_newest") >= time - span
         extent = {
             "first_ts": F.when(occupied, F.col("_oldest")),

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs the following step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building plans.

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection
@@ -17,6 +18,8 @@ from tallyhouse.session import default_settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.literal import literal_frame
 
+log = logging.getLogger(__name__)
+
 # Spark's folder name for a null partition value; also stands for an unpartitioned table's rows.
 NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 VERSION_FILE = "{:010d}.json"
@@ -112,6 +115,7 @@ class StoredTable:
             "notes": latest["notes"] | notes,
         }
         self._versions().publish_text(VERSION_FILE.format(number), json.dumps(version))
+        log.info("committed version %d of %s", number, self.path)
 
     def compact(self, partitions: Collection[str] | None = None) -> None:
         """Rewrite the rows into few files, after many small appends."""

@@ -1,8 +1,9 @@
 """What all stream jobs share: an inbox, checkpoints, and ways to run."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tallyhouse.sources.feeds import cut_deliveries
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.literal import literal_frame
 
+log = logging.getLogger(__name__)
+
 STREAM_SETTINGS = {
     # State lives off the heap and spills to disk; a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,7 +56,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's answer for everything that it has processed so far."""
+        """The job's answer for everything that it has processed. Ask between batches."""
 
     def source(self) -> DataFrame:
         """The inbox as a stream with the table's declared schema."""
@@ -67,11 +70,14 @@ class StreamJob(ABC):
 
         `settings` apply to them wherever the session has no value of its own.
         """
-        with default_settings(self.spark, settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
-                for name, writer in self.writers().items()
-            ]
+        queries = []
+        with default_settings(self.spark, settings), ExitStack() as on_failure:
+            for name, writer in self.writers().items():
+                query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
+                on_failure.callback(query.stop)
+                queries.append(query)
+            on_failure.pop_all()
+        return queries
 
     @contextmanager
     def running(self, **options: Any) -> Iterator[list[StreamingQuery]]:
@@ -100,6 +106,7 @@ class StreamJob(ABC):
         deliveries = cut_deliveries(
             feed, self.arrival, f"{self.folder}/staging", delivered, self.max_batch_rows
         )
+        log.info("replaying %d deliveries of %s into %s", len(deliveries), self.table, self.folder)
         # One run takes the backlog, a batch per delivery. The job then stops, and restarts from its
         # checkpoints with its usual settings for the last delivery.
         with self.running(settings=BACKLOG_SETTINGS, processingTime="0 seconds") as queries:

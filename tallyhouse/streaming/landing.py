@@ -52,7 +52,7 @@ class EventLanding(StreamJob):
 
     def process(self, batch: DataFrame, _batch_id: int) -> None:
         """Land one batch. Doing so again adds nothing."""
-        judged = batch.withColumns(
+        checked = batch.withColumns(
             {
                 "verdict": event_verdict(),
                 "logged_on": F.to_date("logged_ts"),
@@ -62,8 +62,8 @@ class EventLanding(StreamJob):
         usable = F.col("verdict").isin(*USABLE_VERDICTS)
         run_together(
             self.spark,
-            lambda: append_new(self.events, judged.where(usable), ["event_id"]),
-            lambda: append_new(self.quarantine, judged.where(~usable), ["event_id"]),
+            lambda: append_new(self.events, checked.where(usable), ["event_id"]),
+            lambda: append_new(self.quarantine, checked.where(~usable), ["event_id"]),
         )
 
     def result(self) -> DataFrame:

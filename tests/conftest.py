@@ -17,7 +17,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler or a large young generation.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
