@@ -8,18 +8,21 @@ factorisation, finding it never scores every shopper against every product.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain.shop import is_rated
-from tallyhouse.functions.numeric import hashed_uniform
+from tallyhouse.functions.numeric import hashed_uniform, sum_or_zero
+from tallyhouse.models.training import TRAINING_END
 from tallyhouse.operators.joins import attach, with_group_summary
 from tallyhouse.operators.ordered import accumulate, next_value, running_count
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals, output_folder
 
+INPUT_TABLES = ("purchases", "purchase_lines", "reviews", "products")
 # A shopper's likings are scaled down to this sum, so that a shared account cannot shape a group.
 MAX_SHOPPER_WEIGHT = 30.0
 # Each group's likings are smoothed with this share of an average group's, plus a constant.
@@ -171,8 +174,7 @@ def product_recommendations(
 
     The fitted model is stored in the tables `affinities` and `members`.
     """
-    tables = ("purchases", "purchase_lines", "reviews", "products")
-    inputs = {table: read_checked(spark, data_dir, table) for table in tables}
+    inputs = {table: read_checked(spark, data_dir, table) for table in INPUT_TABLES}
     likings = checkpointed(shopper_likings(**inputs))
     fitted = fit_tastes(likings)
     folder = output_folder(spark, out_dir, "product_recommendations")
@@ -182,3 +184,42 @@ def product_recommendations(
     )
     buyers, authors = (inputs[table].select("shopper_id") for table in ("purchases", "reviews"))
     return recommend(model, buyers.union(authors).dropna().distinct(), likings, k)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Check on later purchases whether taste groups recommend better than plain best sellers.
+
+    Both learn from before `TRAINING_END`. `n_shoppers` were known by then and ordered again later,
+    `n_hits` of their recommendations were ordered, and `hit_rate` is the share of them with a hit.
+    """
+    purchases, lines, reviews, products = (read_checked(spark, data_dir, t) for t in INPUT_TABLES)
+    is_older = F.col("placed_ts") < TRAINING_END
+    older_reviews = reviews.where(F.col("posted_ts") < TRAINING_END)
+    known = checkpointed(shopper_likings(purchases.where(is_older), lines, older_reviews, products))
+    later = checkpointed(
+        lines.join(purchases.where(~is_older), "purchase_id")
+        .select("shopper_id", "product_id")
+        .distinct()
+    )
+    later = attach(later, known.select("shopper_id").distinct(), ["shopper_id"])
+    tastes = fit_tastes(known)
+    models = {
+        "taste_groups": tastes,
+        "best_sellers": TasteModel(tastes.affinities, tastes.members.limit(0)),
+    }
+
+    def evaluate(method: str, model: TasteModel) -> DataFrame:
+        chosen = recommend(model, later.select("shopper_id").distinct(), known, k)
+        return (
+            later.join(chosen, ["shopper_id", "product_id"], "left")
+            .groupBy("shopper_id")
+            .agg(F.count("rank_no").alias("hits"))
+            .agg(
+                F.lit(method).alias("method"),
+                F.count("*").alias("n_shoppers"),
+                sum_or_zero("hits").alias("n_hits"),
+                F.avg(F.signum("hits")).alias("hit_rate"),
+            )
+        )
+
+    return reduce(DataFrame.union, map(evaluate, models, models.values()))

@@ -1,8 +1,10 @@
 """Event time for the activity stream."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def distinct_events(stream: DataFrame, time: str) -> DataFrame:
     within each block of rows first keeps an event that floods the feed from stalling that task.
     """
 
-    def first_copies(batches):
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
 

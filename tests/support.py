@@ -1,10 +1,8 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
-import io
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -79,9 +77,7 @@ def stored_rows(spark: SparkSession, path: Path) -> list[Row]:
 def final_plan(df: DataFrame) -> str:
     """Run `df` and return the physical plan that adaptive execution ended up with."""
     df.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue().rsplit("== Initial Plan ==", 1)[0]
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 
 def _sort_key(row: Sequence) -> tuple:

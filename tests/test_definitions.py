@@ -1,33 +1,41 @@
 """Every analysis with a SQL definition gives exactly what the definition gives."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.definitions import sql_definition
+from tallyhouse.operators import ordered
 from tallyhouse.registry import analyses
 from tests.support import assert_matches_definition, final_plan
 
 DEFINED = {name: analysis for name, analysis in analyses().items() if sql_definition(analysis)}
 UNDEFINED = {name: analysis for name, analysis in analyses().items() if name not in DEFINED}
-each_defined = pytest.mark.parametrize("analysis", DEFINED.values(), ids=DEFINED)
 
 
-@each_defined
-def test_on_sample_tables(spark, sample_dir, analysis):
-    result = analysis(spark, sample_dir)
-    assert_matches_definition(result, analysis, sample_dir)
+def compare(spark, analysis, data_dir):
+    result = analysis(spark.newSession(), data_dir)
+    assert_matches_definition(result, analysis, data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
 
 
-@each_defined
-def test_on_awkward_tables(spark, awkward_dir, fine_slices, analysis):
-    assert_matches_definition(analysis(spark, awkward_dir), analysis, awkward_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one folder. They mostly wait for small jobs, so they overlap."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [params["name"] for params in selected if params.get("comparisons") == request.param]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "awkward_dir":
+            patch.setattr(ordered, "SAMPLE_ONE_IN", 1)
+        yield {name: pool.submit(compare, spark, DEFINED[name], data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_defined
-def test_on_empty_tables(spark, empty_dir, analysis):
-    assert_matches_definition(analysis(spark, empty_dir), analysis, empty_dir)
+@pytest.mark.parametrize("name", DEFINED)
+def test_the_result_equals_the_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", UNDEFINED)

@@ -7,7 +7,6 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.domain.readings import METRICS
 from tallyhouse.models import recommendations
@@ -26,7 +25,6 @@ from tallyhouse.models.returns import return_risk_model
 from tallyhouse.models.segments import shopper_segments
 from tallyhouse.models.sentiment import review_sentiment
 from tallyhouse.models.topics import discover_topics, review_topics
-from tallyhouse.sources.catalog import read_table
 from tests.support import assert_rows, at, sample_tables, sql_rows, stored_rows, write_tables
 
 OLD, NEW = at("2024-09-30 23:59:59"), at("2024-10-01")
@@ -298,25 +296,21 @@ def test_recommendations_are_the_exact_top_of_the_model(spark, data_dir, tmp_pat
 
 
 def test_recommendations_beat_best_sellers_on_later_purchases(spark):
-    data_dir = sample_tables("sf0.1")
-    purchases, lines, reviews, products = (
-        read_table(spark, data_dir, table)
-        for table in ("purchases", "purchase_lines", "reviews", "products")
-    )
-    earlier = F.col("placed_ts") < NEW.date()
-    likings = recommendations.shopper_likings(
-        purchases.where(earlier), lines, reviews.where(F.col("posted_ts") < NEW.date()), products
-    )
-    later = lines.join(purchases.where(~earlier), "purchase_id")
+    report = recommendations.recommendation_backtest(spark, sample_tables("sf0.1")).collect()
+    hits = {row.method: row.n_hits for row in report}
+    assert hits["taste_groups"] > 1.1 * hits["best_sellers"]
 
-    def hits(model):
-        shoppers = likings.select("shopper_id").distinct()
-        chosen = recommendations.recommend(model, shoppers, likings, 10)
-        return chosen.join(later, ["shopper_id", "product_id"], "left_semi").count()
 
-    tastes = recommendations.fit_tastes(likings)
-    best_sellers = recommendations.TasteModel(tastes.affinities, tastes.members.limit(0))
-    assert hits(tastes) > 1.1 * hits(best_sellers)
+def test_backtest_counts_only_new_products_of_known_shoppers(spark, tmp_path):
+    orders = [(1, 10, OLD), (2, 20, OLD), (3, 20, OLD), (1, 20, NEW), (2, 20, NEW), (4, 10, NEW)]
+    rows = [
+        {"line_id": i, "purchase_id": i, "shopper_id": who, "product_id": what, "placed_ts": when}
+        for i, (who, what, when) in enumerate(orders)
+    ]
+    products = [{"product_id": 10}, {"product_id": 20}]
+    tables = {"purchases": rows, "purchase_lines": rows * 2, "products": products, "reviews": []}
+    report = recommendations.recommendation_backtest(spark, write_tables(tmp_path, **tables))
+    assert_rows(report, [("taste_groups", 2, 1, 0.5), ("best_sellers", 2, 1, 0.5)])
 
 
 def test_topics_recover_planted_vocabularies(frame):
