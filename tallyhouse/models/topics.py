@@ -1,7 +1,6 @@
 """What the reviews talk about, by latent Dirichlet allocation."""
 
 from functools import partial
-from operator import itemgetter
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
@@ -14,7 +13,7 @@ from tallyhouse.session import run_together, shuffle_partitions
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_distinct
 from tallyhouse.sources.literal import literal_frame
-from tallyhouse.sources.scratch import checkpointed_with_totals, output_folder
+from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals, output_folder
 
 VOCABULARY_SIZE = 2**16
 # A word in fewer texts says too little, and one in a larger share is a filler in any language.
@@ -44,25 +43,35 @@ def _vocabulary(texts: DataFrame, n_texts: int) -> CountVectorizerModel:
     )
 
 
+def _fit(counts: DataFrame, n_texts: int, n_topics: int, seed: int) -> LDAModel:
+    return LDA(
+        k=n_topics,
+        maxIter=N_UPDATES,
+        subsamplingRate=min(1.0, max(1 / N_UPDATES, TEXTS_PER_UPDATE / n_texts)),
+        learningOffset=1.0,
+        docConcentration=[CONCENTRATION],
+        topicConcentration=CONCENTRATION,
+        optimizeDocConcentration=False,
+        seed=seed,
+    ).fit(counts)
+
+
 def _best_fit(counts: DataFrame, n_texts: int, n_topics: int, seed: int) -> LDAModel:
-    """The likeliest of `N_STARTS` fits; a single one often merges two topics and splits another."""
-    share = min(1.0, max(1 / N_UPDATES, TEXTS_PER_UPDATE / n_texts))
-
-    def fit(start: int) -> tuple[float, LDAModel]:
-        model = LDA(
-            k=n_topics,
-            maxIter=N_UPDATES,
-            subsamplingRate=share,
-            learningOffset=1.0,
-            docConcentration=[CONCENTRATION],
-            topicConcentration=CONCENTRATION,
-            optimizeDocConcentration=False,
-            seed=seed * N_STARTS + start,
-        ).fit(counts)
-        return model.logLikelihood(counts.sample(share, seed)), model
-
-    fits = run_together(counts.sparkSession, *[partial(fit, start) for start in range(N_STARTS)])
-    return max(fits, key=itemgetter(0))[1]
+    """Fit from the likeliest of `N_STARTS`; a single start often merges two topics.
+
+    In a large corpus the starts compete on a sample, and the winner is fitted again to all texts.
+    """
+    n_tried = min(n_texts, N_UPDATES * TEXTS_PER_UPDATE)
+    tried = checkpointed(counts.drop("words").sample(n_tried / n_texts, seed))
+    scored = tried.sample(min(1.0, TEXTS_PER_UPDATE / n_tried), seed + 1)
+
+    def trial(start: int) -> tuple[float, int, LDAModel]:
+        model = _fit(tried, n_tried, n_topics, start)
+        return model.logLikelihood(scored), start, model
+
+    trials = [partial(trial, seed * N_STARTS + offset) for offset in range(N_STARTS)]
+    _, start, model = max(run_together(counts.sparkSession, *trials))
+    return model if n_tried == n_texts else _fit(counts, n_texts, n_topics, start)
 
 
 def _describe(model: LDAModel, vocabulary: list[str]) -> list[tuple]:

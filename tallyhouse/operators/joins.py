@@ -19,9 +19,9 @@ def attach(
     """Join a table with one row per group onto `rows`. Null keys match, as they do in `groupBy`.
 
     Spark broadcasts `per_group` if its measured size allows. Otherwise it shuffles both sides and
-    adaptive execution splits the partition of a hot key. That split needs a shuffle directly under
-    each side of the join, which a plain equality against a `groupBy` result would not have; the
-    null-safe condition has other partitioning than the aggregate, so it gets one.
+    adaptive execution splits the partition of a hot key. It declines to where the join shares its
+    partitioning with an aggregate before or after it. A null-safe condition partitions differently
+    from a `groupBy`, so this join can always be split.
     """
     aliases = {key: f"_group_{key}" for key in keys}
     same_group = reduce(and_, [F.col(key).eqNullSafe(F.col(aliases[key])) for key in keys])

@@ -313,7 +313,9 @@ def test_backtest_counts_only_new_products_of_known_shoppers(spark, tmp_path):
     assert_rows(report, [("taste_groups", 2, 1, 0.5), ("best_sellers", 2, 1, 0.5)])
 
 
-def test_topics_recover_planted_vocabularies(frame):
+@pytest.mark.parametrize("texts_per_update", [2000, 25], ids=["small corpus", "large corpus"])
+def test_topics_recover_planted_vocabularies(frame, monkeypatch, texts_per_update):
+    monkeypatch.setattr("tallyhouse.models.topics.TEXTS_PER_UPDATE", texts_per_update)
     rng = np.random.default_rng(0)
     themes = [[theme + letter for letter in "abcdefghijklmnopqrstuvwxyz"] for theme in "xyz"]
     texts = [(i, " ".join(rng.choice(themes[i % 3], 9))) for i in range(600)]

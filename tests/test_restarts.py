@@ -95,6 +95,14 @@ def test_quarantined_lines_keep_their_text(spark, awkward_dir, tmp_path):
     assert len({row[:3] for row in stored_rows(spark, tmp_path / "quarantine")} & lines) == n_bad
 
 
+def test_untimed_events_are_quarantined_once(spark, awkward_dir, tmp_path):
+    daily = DailyActivity(spark, str(tmp_path))
+    for _ in range(2):
+        daily.apply(read_table(spark, awkward_dir, "activity"))
+    untimed = sql_rows(awkward_dir, "SELECT DISTINCT * FROM activity WHERE event_ts IS NULL")
+    assert_rows(daily.quarantine.read().drop("logged_month"), untimed)
+
+
 def test_readings_of_a_wrong_type_are_refused(spark, awkward_dir, tmp_path):
     readings = read_table(spark, awkward_dir, "readings")
     wrong = readings.withColumn("pm25", readings.pm25.cast("string"))
