@@ -148,11 +148,9 @@ def recommend(model: TasteModel, shoppers: DataFrame, known: DataFrame, k: int)
     taken = attach(known, grouped, ["shopper_id"]).join(ranking, ["taste_group", "product_id"])
     tops = grouped.select("shopper_id", "taste_group", F.lit(0).alias("place"))
     marks = accumulate(
-        checkpointed(tops.union(taken.select(*tops.columns))).withColumn(
-            "tie_break", F.xxhash64("shopper_id", "place")
-        ),
+        checkpointed(tops.union(taken.select(*tops.columns))),
         ["shopper_id"],
-        ["place", "tie_break"],
+        ["place"],
         n_marks=running_count(),
         next_taken=next_value("place"),
     )

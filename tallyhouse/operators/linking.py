@@ -22,7 +22,12 @@ def link_records(df: DataFrame, row_id: str, identifiers: Sequence[Column]) -> D
     holders = df.select(
         F.col(row_id).alias("node"), F.posexplode(F.array(*identifiers)).alias("kind", "identifier")
     ).where(F.col("identifier").isNotNull())
-    links = with_group_summary(holders, ["kind", "identifier"], lower=F.min("node"))
+    shared = (
+        holders.groupBy("kind", "identifier")
+        .agg(F.min("node").alias("lower"), F.count("*").alias("n_holders"))
+        .where(F.col("n_holders") > 1)
+    )
+    links = attach(holders, shared, ["kind", "identifier"])
     roots = connected_components(links.select("node", "lower")).toDF(row_id, "group_id")
 
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
@@ -38,8 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` to the `lower`, lowest node of its component; the lowest itself has no row.
 
     `edges` has two columns of node ids. This is the alternating algorithm of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014). Its passes grow with the logarithm of
-    the longest chain and never add edges, and a node's neighbours meet only in a `min` and a join.
+    "Connected Components in MapReduce and Beyond" (2014). In practice its passes grow with the
+    logarithm of the longest chain. They never add edges, and a node's neighbours meet only in a
+    `min` and a join.
     """
     a, b = map(F.col, edges.columns)
     links = checkpointed(

@@ -161,12 +161,13 @@ def _choose_cuts(
     """The hashes of the keys that outgrow a slice, and the ascending cuts within them, as JSON."""
     n_slices = min(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
     size = SAMPLES_PER_SLICE * n_slices
-    draw = F.xxhash64(F.lit("slice"), order[-1])
+    is_sampled = F.pmod(F.xxhash64(F.lit("sample"), order[-1]), SAMPLE_ONE_IN) == 0
+    draw = F.xxhash64(F.lit("draw"), *keys, *order)
     drawn = record(position=F.struct(*keys, *order), key=_key_hash(keys))
     # One row from each of `size` random buckets is an even sample that needs no row count.
     sample = (
-        df.where(F.pmod(draw, SAMPLE_ONE_IN) == 0)
-        .groupBy(F.pmod(F.shiftright(draw, 16), size))
+        df.where(is_sampled)
+        .groupBy(F.pmod(draw, size))
         .agg(F.min_by(drawn, draw).alias("drawn"))
         .orderBy("drawn")
         .limit(size)

@@ -56,14 +56,17 @@ def test_running_values_equal_a_plain_window(frame, monkeypatch, keys, sample_on
     assert_rows(result.drop("a", "b", "at", "value"), expected.collect())
 
 
-@pytest.mark.parametrize("time", ["id", "0"], ids=["spread in time", "all at one time"])
+@pytest.mark.parametrize(
+    "time",
+    ["id", "0", "explode(array(0, 1, 2))"],
+    ids=["spread in time", "all at one time", "each id at three times"],
+)
 def test_a_hot_key_is_cut_into_even_slices(spark, time):
-    n_rows = 300_000
     key = "IF(id % 3 = 0, 0, id % 5000) AS key"
-    df = spark.range(n_rows).selectExpr(key, f"{time} AS at", "id")
+    df = spark.range(300_000).selectExpr(key, f"{time} AS at", "id")
     layout = (df, ["key"], ["at", "id"])
     sliced = ordered._with_slices(*layout, *ordered._choose_cuts(*layout))
     pieces = sliced.groupBy("key", "_slice").count()
-    largest, n_pieces = pieces.agg(F.max("count"), F.count("*")).first()
+    largest, n_rows, n_pieces = pieces.agg(F.max("count"), F.sum("count"), F.count("*")).first()
     assert largest < n_rows / 12
     assert n_pieces < 5000 + 32
