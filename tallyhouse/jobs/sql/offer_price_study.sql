@@ -21,7 +21,8 @@ WITH split AS (
     SELECT * FROM typed
     WHERE well_formed AND seller IS NOT NULL AND sku IS NOT NULL
       AND seen_on IS NOT NULL AND price_cents IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY seller, sku ORDER BY seen_on DESC, offer_line_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY seller, sku ORDER BY seen_on DESC, offer_line_id DESC) = 1
 ), listed AS (
     SELECT * FROM products WHERE list_cents > 0
     QUALIFY row_number() OVER (PARTITION BY sku ORDER BY product_id) = 1

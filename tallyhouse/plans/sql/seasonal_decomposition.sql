@@ -10,7 +10,8 @@ WITH calendar AS (
 ), trends AS (
     SELECT *, CASE WHEN count(*) OVER week = 7 THEN avg(n_purchases) OVER week END AS trend
     FROM daily
-    WINDOW week AS (PARTITION BY city_id ORDER BY placed_on ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+    WINDOW week AS (
+        PARTITION BY city_id ORDER BY placed_on ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
 ), effects AS (
     SELECT city_id, weekday, avg(n_purchases - trend) AS effect FROM trends GROUP BY ALL
 ), centred AS (

@@ -20,11 +20,12 @@ def append_new(table: StoredTable, df: DataFrame, keys: Sequence[str]) -> set[st
     The search is limited to their range of the first key column. Where that column grows with time,
     Parquet's statistics then skip nearly all stored rows.
     """
-    low, high = df.agg(F.min(keys[0]), F.max(keys[0])).first()
-    if low is None:
+    key = F.col(keys[0])
+    ranges = df.groupBy(table.partition_name()).agg(F.min(key), F.max(key)).collect()
+    if not ranges:
         return set()
-    partitions = table.partitions_of(df)
-    stored = table.read(partitions).where(F.col(keys[0]).between(low, high))
+    partitions, lows, highs = map(set, zip(*ranges))
+    stored = table.read(partitions).where(key.between(min(lows), max(highs)))
     table.append(df.join(stored, list(keys), "left_anti"))
     return partitions
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,10 +82,13 @@ class StoredTable:
         """The notes saved so far; a later change overrides a note of the same name."""
         return self._latest()["notes"]
 
+    def partition_name(self) -> Column:
+        """The name of the partition that a row falls into."""
+        return F.coalesce(F.col(self.partition_column).cast("string"), F.lit(NO_PARTITION))
+
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The partitions that the rows of `df` fall into: one name for each folder they'd fill."""
-        name = F.coalesce(F.col(self.partition_column).cast("string"), F.lit(NO_PARTITION))
-        return {partition for (partition,) in df.select(name).distinct().collect()}
+        return {name for (name,) in df.select(self.partition_name()).distinct().collect()}
 
     def append(self, df: DataFrame, **notes: Any) -> None:
         """Add rows."""
