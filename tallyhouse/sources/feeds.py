@@ -24,6 +24,11 @@ class Delivery:
     through: int
     path: str
 
+    @property
+    def name(self) -> str:
+        """The name of the delivery's folder."""
+        return f"through={self.through}"
+
 
 def cut_deliveries(
     feed: DataFrame,
@@ -54,7 +59,13 @@ def cut_deliveries(
     folder = Folder(feed.sparkSession, f"{staging_dir}/{uuid.uuid4().hex}")
     by_delivery = timed.withColumn("through", end).hint("rebalance", "through")
     by_delivery.write.partitionBy("through").parquet(folder.path)
+    return deliveries_in(folder)
+
+
+def deliveries_in(folder: Folder) -> list[Delivery]:
+    """The deliveries among the entries of a folder, oldest first."""
     return sorted(
         Delivery(int(name.removeprefix("through=")), f"{folder.path}/{name}")
         for name in folder.names()
+        if name.startswith("through=")
     )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import default_settings
 from tallyhouse.sources.catalog import SCHEMAS, read_checked
-from tallyhouse.sources.feeds import cut_deliveries
+from tallyhouse.sources.feeds import cut_deliveries, deliveries_in
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.literal import literal_frame
 
@@ -102,7 +102,7 @@ class StreamJob(ABC):
         finishes what the first one left and adds only newer rows.
         """
         feed = read_checked(self.spark, data_dir, self.table)
-        delivered = max(map(int, self.inbox.names()), default=None)
+        delivered = max((delivery.through for delivery in deliveries_in(self.inbox)), default=None)
         deliveries = cut_deliveries(
             feed, self.arrival, f"{self.folder}/staging", delivered, self.max_batch_rows
         )
@@ -111,11 +111,11 @@ class StreamJob(ABC):
         # checkpoints with its usual settings for the last delivery.
         with self.running(settings=BACKLOG_SETTINGS, processingTime="0 seconds") as queries:
             for delivery in deliveries[:-1]:
-                self.inbox.move_in(delivery.path, str(delivery.through))
+                self.inbox.move_in(delivery.path, delivery.name)
                 for query in queries:
                     query.processAllAvailable()
         for delivery in deliveries[-1:]:
-            self.inbox.move_in(delivery.path, str(delivery.through))
+            self.inbox.move_in(delivery.path, delivery.name)
         self.catch_up()
         return self.result()
 

@@ -1,4 +1,7 @@
-"""Column expressions on hand-picked values. The broken CSV and JSON is made up for the tests."""
+"""Column expressions on hand-picked values.
+
+The phone numbers and the broken CSV and JSON texts are made up for the tests.
+"""
 
 import csv
 import io
