@@ -14,6 +14,10 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
 
+    def uri(self) -> str:
+        """The folder's full address, with the file system that Spark takes it to be on."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def create(self) -> None:
         """Make the folder if it does not exist."""
         self._file_system.mkdirs(self._hadoop_path(self.path))
@@ -40,7 +44,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a small new file that readers see whole or not at all."""
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        draft = self.new_draft()
         stream = self._file_system.create(self._hadoop_path(draft), False)
         try:
             stream.write(text.encode())
@@ -48,6 +52,10 @@ class Folder:
             stream.close()
         self.move_in(draft, name)
 
+    def new_draft(self) -> str:
+        """An unused, hidden path in this folder, to write to before `move_in`."""
+        return f"{self.path}/_draft-{uuid.uuid4().hex}"
+
     def move_in(self, source: str, name: str) -> None:
         """Rename a finished file or folder to a new entry of this folder."""
         if self.has(name):
