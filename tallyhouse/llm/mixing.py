@@ -46,6 +46,7 @@ def mix_sources(
     weights: Weights,
     epochs: float = 1.0,
     seed: int = 0,
+    details: bool = True,
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
@@ -53,9 +54,9 @@ def mix_sources(
     """The documents, repeated so that the sources' shares follow `weights`, in a random order.
 
     Shares are measured in bytes of text, plus one for each document. In expectation they are met
-    exactly, and the result is `epochs` times as large as the input. Each row gains `rate`, its
-    source's mean number of copies, `copy`, counted from 0, and `shuffle_key`, a hash by which rows
-    are dealt to partitions and sorted there. These replace input columns of the same names.
+    exactly, and the result is `epochs` times as large as the input. With `details` each row gains
+    `rate`, its source's mean number of copies, `copy`, counted from 0, and `shuffle_key`, the hash
+    by which rows are dealt to partitions and sorted. These replace input columns of the same names.
 
     A null text is empty, null sources form one source, and a null id is an id like any other. The
     weight of a source without documents goes to the others in proportion. Rows with the same id,
@@ -74,8 +75,9 @@ def mix_sources(
     copies = _explode_copies(drawn, spread=not rated.where(mean > COPIES_AT_ONCE).isEmpty())
 
     key = F.xxhash64(F.lit(seed), F.lit("order"), "id", "digest", "copy")
-    mixed = unwrapped(copies.withColumn("shuffle_key", key), "rate", "copy", "shuffle_key")
-    return mixed.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
+    keyed = copies.select("row", "rate", "copy", key.alias("shuffle_key"))
+    mixed = keyed.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
+    return unwrapped(mixed, "rate", "copy", "shuffle_key") if details else unwrapped(mixed)
 
 
 def poisson_quantile(mean: Column, chance: Column) -> Column:

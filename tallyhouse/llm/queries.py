@@ -5,18 +5,32 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 bulky, the query reports checksums of it, by which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.grid_join import near_duplicate_vectors
+from tallyhouse.llm.html_text import extract_text
 from tallyhouse.llm.mixing import mix_sources, tempered_weights
+from tallyhouse.llm.packing import balance_steps, pack_documents
+from tallyhouse.llm.pii import find_personal_data, fit_tagger
+from tallyhouse.llm.pii_examples import planted_examples
+from tallyhouse.llm.pii_patterns import PATTERN_KINDS
 from tallyhouse.llm.search import threshold_top_k
 from tallyhouse.llm.sharding import minimax_shards
 from tallyhouse.llm.simhash import near_duplicate_texts
 from tallyhouse.llm.tasks import utf8
+from tallyhouse.llm.tokens import tokenizer_file
+from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tallyhouse.llm.vectors import quantized
+from tallyhouse.llm.warc_reader import header_field, read_archives, resolve_revisits
+from tallyhouse.llm.warc_writer import base32_digest, page_records, write_archives
 from tallyhouse.sources.catalog import read_table
+from tallyhouse.sources.scratch import output_folder
 
+VOCABULARY = "word_bpe_49k.json"
+END_ID = 2
 # What a shard stores beside each text: its length as a long.
 RECORD_HEADER_BYTES = 8
 # Shares by the square root of size lift small sources without repeating them very often.
@@ -50,6 +64,17 @@ def top_inner_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return best.withColumnRenamed("match_id", "vec_id")
 
 
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Pack the documents into sequences of 512 to 4,096 tokens, and those into balanced steps."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_path or tokenizer_file(VOCABULARY), END_ID)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    place = ("sequence_id", "offset", "tier")
+    return balance_steps(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.95) -> DataFrame:
     """Group the embeddings that point in nearly the same direction, and keep one of each group."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine)
@@ -61,6 +86,60 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages as compressed WARC archives, and report what reading them back finds."""
+    folder = output_folder(spark, out_dir, "warc_round_trip")
+    write_archives(page_records(read_table(spark, data_dir, "pages"), datetime.now(UTC)), folder)
+    records = read_archives(spark, folder).select(
+        header_field("WARC-Record-ID").alias("record_id"),
+        header_field("WARC-Refers-To").alias("refers_to"),
+        header_field("WARC-Type").alias("record_type"),
+        header_field("WARC-Page-ID").cast("bigint").alias("page_id"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("sha1"),
+    )
+    return resolve_revisits(records, "page_id", "payload_bytes", "sha1").select(
+        "page_id",
+        F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),
+        base32_digest(F.coalesce("original.sha1", "sha1")).alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every page as its visible text, with its paragraphs, lists and tables laid out."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of four fifths of them."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, and count that which its format gives away."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    docs = read_table(spark, data_dir, "documents")
+    return find_personal_data(docs, fit_tagger(planted_examples(docs))).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -1,8 +1,9 @@
 """Running Python over a text column inside Spark tasks, a bounded amount of text at a time."""
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +40,19 @@ def over_texts(text: ColumnOrName, result_type: str, prepare: Callable[[], TextF
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            for texts in chunks(batch):
-                yield pa.array(list(compute(texts)), arrow_type)
+            for chunk in chunks(batch):
+                yield pa.array(list(compute(batch[chunk].to_pylist())), arrow_type)
 
     return F.arrow_udf(evaluate, spark_type)(utf8(text))
 
 
-def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts in order, in lists that exceed `CHUNK_BYTES` by less than one text."""
-    # Counting a few bytes for every text also bounds a list of empty ones.
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 16, dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // CHUNK_BYTES, prepend=-1))
-    for start, end in pairwise([*starts, len(texts)]):
-        yield texts[start:end].to_pylist()
+def chunks(texts: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut the texts into nearly equal runs that exceed `size` bytes by less than one text."""
+    # Counting a few bytes for every text also bounds a run of empty ones.
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 16
+    total = max(sizes.sum(), 1)
+    run = (np.cumsum(sizes) - sizes) * math.ceil(total / size) // total
+    return starmap(slice, pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(texts)]))
 
 
 def stretches(text: bytes) -> Iterator[bytes]:
