@@ -9,7 +9,7 @@ Each task tokenizes and packs the rows that it reads, a bounded pool at a time.
 ids are shuffled for that, and a mixed input stays mixed.
 """
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import count, pairwise
 from pathlib import Path
@@ -124,8 +124,8 @@ def pack_pool(
 ) -> tuple[list[tuple[int, list[Piece]]], list[Piece]]:
     """The full sequences with their tiers, and the pieces left over, which fill none.
 
-    A window opens with its tier's longest piece and takes the longest that still fits, from that
-    tier or a shorter one, until none does. The head of the shortest piece closes the last gap.
+    A window opens with its tier's longest piece and takes whole ones, from that tier or a shorter
+    one, for as long as any fits. The head of the shortest piece closes a gap that remains.
     """
     waiting, full = sorted(pieces, key=_length), []
     for tier, next_shorter in pairwise([*reversed(tiers), 0]):
@@ -133,7 +133,8 @@ def pack_pool(
             window, gap = [], tier
             while gap and waiting:
                 if n_fitting := bisect_right(waiting, gap, key=_length):
-                    window.append(waiting.pop(n_fitting - 1))
+                    choice = _best_filler(waiting, n_fitting, gap) if window else -1
+                    window.append(waiting.pop(choice))
                 else:
                     window.append(waiting[0].part(0, gap))
                     waiting[0] = waiting[0].part(gap)
@@ -144,6 +145,18 @@ def pack_pool(
     return full, []
 
 
+def _best_filler(waiting: list[Piece], n_fitting: int, gap: int) -> int:
+    """The longest piece that closes the gap alone or with one other; else the longest that fits."""
+    for index in reversed(range(n_fitting)):
+        rest = gap - _length(waiting[index])
+        if 2 * rest > gap:
+            break
+        partner = bisect_left(waiting, rest, hi=index, key=_length)
+        if rest == 0 or partner < index and _length(waiting[partner]) == rest:
+            return index
+    return n_fitting - 1
+
+
 def _length(piece: Piece) -> int:
     return len(piece.ids)
 
