@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -186,7 +187,7 @@ def _open_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, _Spl
     for batch in batches:
         for index in range(batch.num_rows):
             (row,) = batch.slice(index, 1).to_pylist()
-            file_system, path = FileSystem.from_uri(row["path"])
+            file_system, path = FileSystem.from_uri(quote(row["path"], safe="%/:@"))
             with file_system.open_input_file(path) as file:
                 yield row, _Split(file, path, row["size"], row["start"], row["end"])
 
