@@ -12,7 +12,8 @@ from tallyhouse.domain.readings import (
 )
 from tallyhouse.functions.timestamps import HOUR, hour_number, period_start
 from tallyhouse.operators.ranking import keep_latest
-from tallyhouse.sinks.stored import export_csv, save_table
+from tallyhouse.sinks.reports import export_csv
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import checkpointed, output_folder
 
@@ -88,5 +89,5 @@ def air_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     hourly = read_hourly_pm25(spark, data_dir, "city_id")
     city_days = city_day_values(hourly, read_checked(spark, data_dir, "cities"))
     report = checkpointed(rank_cities(save_table(city_days, f"{folder}/city_days")))
-    export_csv(report, f"{folder}/report")
+    export_csv(report, folder)
     return report

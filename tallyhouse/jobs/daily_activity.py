@@ -12,7 +12,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sinks.merges import append_new
 from tallyhouse.sinks.stored import StoredTable, save_table
 from tallyhouse.sources.catalog import SCHEMAS, read_checked
-from tallyhouse.sources.feeds import cut_deliveries
+from tallyhouse.sources.feeds import loads_after
 from tallyhouse.sources.scratch import output_folder
 
 LEDGER_SCHEMA = """
@@ -76,10 +76,9 @@ def refresh_daily_activity(
     folder = output_folder(spark, out_dir, "refresh_daily_activity")
     feed = read_checked(spark, data_dir, "activity")
     daily = DailyActivity(spark, folder)
-    applied = daily.summary.notes().get("logged_through")
-    for delivery in cut_deliveries(feed, "logged_ts", f"{folder}/staging", after=applied):
-        load = spark.read.schema(SCHEMAS["activity"]).parquet(delivery.path)
-        daily.apply(load, logged_through=delivery.through)
+    applied = daily.summary.notes().get("applied_through", 0)
+    for number, load in loads_after(applied, feed, "logged_ts", folder):
+        daily.apply(load, applied_through=number)
     return daily.summary.read()
 
 

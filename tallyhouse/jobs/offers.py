@@ -10,9 +10,9 @@ from tallyhouse.functions.timestamps import month_start
 from tallyhouse.operators.distribution import exact_quantiles
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ranking import keep_latest, top_k
-from tallyhouse.session import run_together
-from tallyhouse.sinks.merges import append_new
-from tallyhouse.sinks.stored import StoredTable, export_csv
+from tallyhouse.sinks.merges import route_new
+from tallyhouse.sinks.reports import export_csv
+from tallyhouse.sinks.stored import StoredTable
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import cached, checkpointed, output_folder
 
@@ -26,8 +26,13 @@ OFFERS_SCHEMA = """
 QUARANTINE_SCHEMA = "file_name string, line_no int, raw_line string, verdict string"
 
 
+def below_header(lines: DataFrame) -> DataFrame:
+    """All lines but the first of each file."""
+    return lines.where(F.col("line_no") > 1)
+
+
 def parse_offers(lines: DataFrame) -> DataFrame:
-    """Add a `verdict` to every line below a file's header, and the typed fields where it is 'ok'.
+    """Add a `verdict` to every `raw_line`, and the typed fields where it is 'ok'.
 
     The other verdicts, in the order in which they are tried: 'bad_shape' (not a well-formed record
     of five fields), 'missing_key' (no seller or sku), 'bad_date' and 'bad_price'.
@@ -44,8 +49,7 @@ def parse_offers(lines: DataFrame) -> DataFrame:
     }
     is_ok = F.col("verdict") == "ok"
     return (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("fields", split)
+        lines.withColumn("fields", split)
         .withColumns(texts)
         .withColumns({"seen_on": iso_date("seen_on"), "price_cents": price_cents("price")})
         .withColumn("verdict", first_label(faults, "ok"))
@@ -67,15 +71,13 @@ class OfferStore:
     def load(self, lines: DataFrame) -> None:
         """Store the lines (`file_name`, `line_no`, `raw_line`) that have not been loaded yet.
 
-        `sources.text_files.read_lines` gives such lines for a folder of CSV files.
+        `sources.text_files.read_lines` gives such lines for a folder of CSV files. A line keeps the
+        verdict of its first load, so deliver a corrected file under a new name.
         """
+        parsed = parse_offers(below_header(lines)).withColumn("seen_month", month_start("seen_on"))
         is_ok = F.col("verdict") == "ok"
-        with cached(parse_offers(lines).withColumn("seen_month", month_start("seen_on"))) as parsed:
-            run_together(
-                lines.sparkSession,
-                lambda: append_new(self.offers, parsed.where(is_ok), LINE_KEY),
-                lambda: append_new(self.quarantine, parsed.where(~is_ok), LINE_KEY),
-            )
+        with cached(parsed):
+            route_new(parsed, LINE_KEY, {self.offers: is_ok, self.quarantine: ~is_ok}, moves=True)
 
     def read(self) -> DataFrame:
         """Every loaded line with its verdict, from both outputs."""
@@ -122,8 +124,8 @@ def compare_prices(offers: DataFrame, products: DataFrame) -> DataFrame:
 
 def offer_price_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare other sellers' latest prices with list prices by category, and export the report."""
-    lines = parse_offers(read_checked(spark, data_dir, "offer_lines"))
+    lines = parse_offers(below_header(read_checked(spark, data_dir, "offer_lines")))
     offers = lines.where(F.col("verdict") == "ok")
     report = checkpointed(compare_prices(offers, read_checked(spark, data_dir, "products")))
-    export_csv(report, f"{output_folder(spark, out_dir, 'offer_price_study')}/report")
+    export_csv(report, output_folder(spark, out_dir, "offer_price_study"))
     return report

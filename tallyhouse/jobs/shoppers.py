@@ -10,8 +10,8 @@ from tallyhouse.domain.shop import is_rated, not_cancelled
 from tallyhouse.functions.columns import record
 from tallyhouse.sinks.merges import merge_latest
 from tallyhouse.sinks.stored import StoredTable, save_table
-from tallyhouse.sources.catalog import SCHEMAS, read_checked
-from tallyhouse.sources.feeds import cut_deliveries
+from tallyhouse.sources.catalog import read_checked
+from tallyhouse.sources.feeds import loads_after
 from tallyhouse.sources.scratch import output_folder
 
 ACCOUNT_VALUES = ("city_id", "tier", "balance_cents")
@@ -133,17 +133,14 @@ class ShopperAccounts:
 def upsert_shoppers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a stored shopper table current from a feed of inserts, updates and deletes.
 
-    The table records each applied batch by its last arrival time, and a later run takes up the feed
-    from there.
+    Batches are numbered, and the table records how far they are applied. A later run applies the
+    rest, and then every edit that has joined the feed since, whatever its arrival time.
     """
     folder = output_folder(spark, out_dir, "upsert_shoppers")
     feed = read_checked(spark, data_dir, "shopper_edits")
     accounts = ShopperAccounts(spark, folder)
     accounts.start_from(read_checked(spark, data_dir, "shoppers"))
-    applied = accounts.table.notes().get("applied_batches", [])
-    resume_after = max(applied, default=None)
-    for delivery in cut_deliveries(feed, "arrived_ts", f"{folder}/staging", resume_after):
-        applied.append(delivery.through)
-        edits = spark.read.schema(SCHEMAS["shopper_edits"]).parquet(delivery.path)
-        accounts.apply(edits, applied_batches=applied)
+    applied = accounts.table.notes().get("applied_through", 0)
+    for number, edits in loads_after(applied, feed, "arrived_ts", folder):
+        accounts.apply(edits, applied_through=number)
     return accounts.read()

@@ -34,8 +34,18 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     Adaptive execution finds out that an aggregate is small only after it has begun to shuffle the
     other side of the join. Measuring first spares that shuffle. A larger frame is joined as usual.
     """
-    saved, (size,) = checkpointed_with_totals(df, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(saved) if (size or 0) <= MAX_BROADCAST_BYTES else saved
+    saved, (size,) = checkpointed_with_totals(df, size_of("*"))
+    return broadcast_within_limit(saved, size)
+
+
+def size_of(*columns: str) -> Column:
+    """Aggregate: about the bytes that the columns take."""
+    return F.sum(F.octet_length(F.to_json(F.struct(*columns))))
+
+
+def broadcast_within_limit(df: DataFrame, size: int | None) -> DataFrame:
+    """Mark `df` for broadcast if its measured `size_of` is within `MAX_BROADCAST_BYTES`."""
+    return F.broadcast(df) if (size or 0) <= MAX_BROADCAST_BYTES else df
 
 
 def with_group_summary(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -1,84 +1,52 @@
 """Thinning events so that those kept for one key lie more than a waiting time apart."""
 
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.timestamps import MICROSECOND, epoch_micros
-from tallyhouse.operators.joins import attach
-from tallyhouse.operators.ranking import top_k
+from tallyhouse.operators.chains import follow_chains
+from tallyhouse.operators.ordered import accumulate, next_value, previous_value
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.scratch import checkpointed
 
-EVENTS_PER_PERIOD = 1000
-
 
 def thin_events(events: DataFrame, timeline: Timeline, wait: timedelta) -> DataFrame:
     """Keep each key's first event, then each next one more than `wait` after the last one kept.
 
     Returns the timeline's columns of the kept events.
 
-    Every choice depends on the one before, so one task must walk a key's chain, but it need not see
-    all events of a busy key. Time is cut into periods of length `wait`, each of which can keep only
-    one event, and the walk gets the first `EVENTS_PER_PERIOD` of each. Should it use these up
-    without finding the event to keep, another pass goes on from there, with the periods aligned to
-    the last event kept.
+    An event after a pause longer than `wait` is always kept, and opens a stretch that depends on
+    nothing before it. One sweep finds these, and for every event the one that would be kept next
+    within its stretch. Most stretches are too short to have any. In the others the kept events form
+    a chain from the first, which is followed by joins, so a key that never pauses spreads as well.
     """
-    wait_micros = wait // MICROSECOND
-    remaining = timeline.placed(events).select(
-        *timeline.columns,
-        epoch_micros(timeline.time).alias("_micros"),
-        F.lit(0).cast("long").alias("_origin"),
+    keys, time, is_event = timeline.keys, F.col(timeline.time), ~F.col("_wait_ends")
+    # Each event enters the sweep when it happens, and again when its wait ends.
+    marks = (
+        timeline.placed(events)
+        .select(*timeline.columns)
+        .distinct()
+        .withColumn("_wait_ends", F.explode(F.lit([False, True])))
+        .withColumn("_at", F.when(is_event, time).otherwise(time + wait))
     )
-    kept = []
-    while True:
-        walked = checkpointed(_walk(_candidates(remaining, timeline, wait_micros), wait_micros))
-        kept.append(walked.where(F.isnull("_origin")).select(*timeline.columns))
-        unfinished = walked.where(F.isnotnull("_origin")).select(*timeline.keys, "_origin")
-        if unfinished.isEmpty():
-            return reduce(DataFrame.union, kept)
-        resumed = attach(remaining.drop("_origin"), unfinished, timeline.keys)
-        remaining = checkpointed(resumed.where(F.col("_micros") > F.col("_origin") + wait_micros))
-
-
-def _candidates(events: DataFrame, timeline: Timeline, wait_micros: int) -> DataFrame:
-    """The first events of each period, with its `_end`, sorted by key and time in each task."""
-    micros, order = F.col("_micros"), [F.asc("_micros"), F.asc(timeline.event_id)]
-    periods = events.withColumn("_end", micros + F.pmod(F.col("_origin") - micros, wait_micros))
-    first = top_k(periods, [*timeline.keys, "_end"], order, EVENTS_PER_PERIOD)
-    place = F.row_number().over(Window.partitionBy(*timeline.keys).orderBy(*order))
-    return first.select(
-        *timeline.columns,
-        "_origin",
-        "_micros",
-        "_end",
-        (place == 1).alias("_opens_key"),
-        (F.col("rank_no") == EVENTS_PER_PERIOD).alias("_fills_period"),
-    ).sortWithinPartitions(*timeline.keys, *order)
-
-
-def _walk(candidates: DataFrame, wait_micros: int) -> DataFrame:
-    """The kept events, with a null `_origin`, and for each key that could not be finished one more
-    row whose `_origin` is the time of its last kept event.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_kept, stopped = 0, False
-        for batch in batches:
-            names = ("_opens_key", "_micros", "_fills_period", "_end")
-            rows = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
-            origins = {}
-            for index, (opens_key, micros, fills_period, end) in enumerate(rows):
-                if opens_key or (not stopped and micros > last_kept + wait_micros):
-                    origins[index], last_kept, stopped = None, micros, False
-                elif fills_period and not stopped and end > last_kept + wait_micros:
-                    origins[index], stopped = last_kept, True
-            chosen = batch.take(pa.array(list(origins), pa.int64()))
-            column = pa.array(list(origins.values()), pa.int64())
-            yield chosen.set_column(chosen.schema.get_field_index("_origin"), "_origin", column)
-
-    return candidates.mapInArrow(walk, candidates.schema.toNullable())
+    event = F.struct(timeline.time, timeline.event_id)
+    swept = accumulate(
+        marks,
+        keys,
+        ["_at", "_wait_ends", timeline.event_id],
+        _before=previous_value(F.when(is_event, time)),
+        _after=next_value(F.when(is_event, event)),
+    )
+    pause_begins = F.col("_before") + wait
+    opens_stretch = is_event & F.coalesce(time > pause_begins, F.lit(True))
+    leads_on = ~is_event & (F.col("_after")[timeline.time] <= pause_begins)
+    marked = checkpointed(
+        swept.where(opens_stretch | leads_on).select(
+            *keys, event.alias("node"), F.col("_after").alias("target"), is_event.alias("reached")
+        )
+    )
+    openers, links = marked.where("reached").drop("target"), marked.where("NOT reached")
+    links = links.drop("reached").join(openers, [*keys, "node"], "left")
+    kept = openers.drop("reached").union(follow_chains(links, keys))
+    return kept.select(*keys, "node.*")

@@ -1,40 +1,77 @@
-"""Changes to a partitioned stored table that are safe to repeat.
+"""Changes to partitioned stored tables that are safe to repeat.
 
-Both read only the partitions that the incoming rows fall into, and return their names. A row's
-partition must therefore be the same every time that its key is delivered.
+They read only the partitions that the incoming rows fall into. A row's partition must therefore be
+the same every time that its key is delivered.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import attach, broadcast_within_limit, size_of
 from tallyhouse.operators.ranking import keep_latest
+from tallyhouse.session import run_together
 from tallyhouse.sinks.stored import StoredTable
+from tallyhouse.sources.scratch import cached, checkpointed_with_totals
 
 
 def append_new(table: StoredTable, df: DataFrame, keys: Sequence[str]) -> set[str]:
-    """Append the rows of `df` whose key the table does not hold yet.
+    """Append the rows of `df` whose key the table does not hold yet; name the partitions of all."""
+    stored, (partitions,) = _stored_keys(df, keys, {table: F.lit(True)})
+    if partitions:
+        table.append(df.join(stored, list(keys), "left_anti"))
+    return set(partitions)
 
-    The search is limited to their range of the first key column. Where that column grows with time,
-    Parquet's statistics then skip nearly all stored rows.
+
+def route_new(
+    df: DataFrame, keys: Sequence[str], routes: Mapping[StoredTable, Column], moves: bool = False
+) -> None:
+    """Append one row for each key that none of the tables holds, to that whose condition it meets.
+
+    One shuffle serves both to drop copies and to look the keys up. Set `moves` if a key can come
+    again with other values, and so must be sought in all partitions.
     """
-    key = F.col(keys[0])
-    ranges = df.groupBy(table.partition_name()).agg(F.min(key), F.max(key)).collect()
-    if not ranges:
-        return set()
-    partitions, lows, highs = map(set, zip(*ranges))
-    stored = table.read(partitions).where(key.between(min(lows), max(highs)))
-    table.append(df.join(stored, list(keys), "left_anti"))
-    return partitions
+    stored, partitions = _stored_keys(df, keys, routes, moves)
+    if not any(partitions):
+        return
+    with cached(df.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")) as new:
+        used = [table for table, names in zip(routes, partitions) if names]
+        run_together(df.sparkSession, *[partial(to.append, new.where(routes[to])) for to in used])
 
 
 def merge_latest(
     table: StoredTable, df: DataFrame, keys: Sequence[str], order: Sequence[str], **notes: Any
 ) -> set[str]:
-    """Keep for each key whichever is last along `order`: its stored row or one from `df`."""
-    partitions = table.partitions_of(df)
-    merged = keep_latest(table.read(partitions).unionByName(df), keys, order)
-    table.replace(merged, partitions, **notes)
-    return partitions
+    """Keep for each key whichever is last along `order`: its stored row or one from `df`.
+
+    Returns the names of the partitions that were rewritten. While the incoming keys are few enough
+    to broadcast, the other rows there are copied without a shuffle.
+    """
+    incoming, (partitions, size) = checkpointed_with_totals(
+        keep_latest(df, keys, order), F.collect_set(table.partition_name()), size_of(*keys)
+    )
+    stored, touched = table.read(partitions), broadcast_within_limit(incoming.select(*keys), size)
+    rivals = attach(stored, touched, keys, "left_semi").unionByName(incoming)
+    untouched = attach(stored, touched, keys, "left_anti")
+    table.replace(keep_latest(rivals, keys, order), partitions, carried=untouched, **notes)
+    return set(partitions)
+
+
+def _stored_keys(
+    df: DataFrame, keys: Sequence[str], routes: Mapping[StoredTable, Column], moves: bool = False
+) -> tuple[DataFrame, list[list[str]]]:
+    """The stored keys that rows of `df` could have, and the partitions of these rows by table.
+
+    The search is limited to their range of the first key column. Where that column grows with time,
+    Parquet's statistics then skip nearly all stored rows.
+    """
+    key = F.col(keys[0])
+    names = [F.collect_set(F.when(rule, table.partition_name())) for table, rule in routes.items()]
+    low, high, *partitions = df.agg(F.min(key), F.max(key), *names).first()
+    held = [
+        table.read(None if moves else own).select(*keys) for table, own in zip(routes, partitions)
+    ]
+    return reduce(DataFrame.union, held).where(key.between(low, high)), partitions

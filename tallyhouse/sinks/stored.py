@@ -23,21 +23,13 @@ log = logging.getLogger(__name__)
 # Spark's folder name for a null partition value; also stands for an unpartitioned table's rows.
 NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 VERSION_FILE = "{:010d}.json"
-# RFC 4180 with a header, and with spaces kept as they are.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 # Writing many small partitions takes time per file, so it is worth several tasks despite its size.
 SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of plain files whose every change is all or nothing.
+    """A table of Parquet files whose every change is all or nothing.
 
     Spark's overwrite mode deletes the old rows before it has the new ones, and cannot read the
     folder that it writes. Here each change goes to a new folder under `data/` and takes effect
@@ -51,7 +43,6 @@ class StoredTable:
     path: str
     schema: str
     partition_column: str | None = None
-    file_format: str = "parquet"
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -66,8 +57,8 @@ class StoredTable:
         folders = self.folders(partitions)
         if not folders:
             return literal_frame(self.spark, [], self.schema)
-        reader = self.spark.read.options(basePath=f"{self.path}/data", **self._options())
-        return reader.load(folders, self.file_format, self.schema).select(*self._columns())
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).select(*self._columns())
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for reading them with other tools."""
@@ -95,16 +86,23 @@ class StoredTable:
         self.replace(df, partitions=(), **notes)
 
     def replace(
-        self, df: DataFrame, partitions: Collection[str] | None = None, **notes: Any
+        self,
+        df: DataFrame,
+        partitions: Collection[str] | None = None,
+        carried: DataFrame | None = None,
+        **notes: Any,
     ) -> None:
-        """Put `df` in the place of all rows, or only of the rows of `partitions`."""
+        """Put `df` in the place of all rows, or only of the rows of `partitions`.
+
+        `carried` are further rows, read from this table, which need no shuffle to be written.
+        """
         latest = self._latest()
         folders = {
             partition: kept
             for partition, kept in latest["folders"].items()
             if partitions is not None and partition not in partitions
         }
-        for partition, folder in self._write(df).items():
+        for partition, folder in self._write(df, carried).items():
             folders.setdefault(partition, []).append(folder)
         number = latest["number"] + 1
         version = {
@@ -112,7 +110,6 @@ class StoredTable:
             "layout": {
                 "schema": " ".join(self.schema.split()),
                 "partition_column": self.partition_column,
-                "file_format": self.file_format,
             },
             "folders": folders,
             "notes": latest["notes"] | notes,
@@ -132,26 +129,23 @@ class StoredTable:
             written = [f"{at}/{name}" for at in written for name in Folder(self.spark, at).names()]
         return [folder for folder in written if folder not in used]
 
-    def _write(self, df: DataFrame) -> dict[str, str]:
-        """Write `df` to a new folder and say where each of its partitions went."""
-        change = f"change={uuid.uuid4()}"
+    def _write(self, df: DataFrame, carried: DataFrame | None) -> dict[str, str]:
+        """Write the rows to a new folder and say where each of their partitions went."""
+        change, by = f"change={uuid.uuid4()}", self.partition_column
         target = f"{self.path}/data/{change}"
         rows = df.select(*self._columns())
-        if self.partition_column is None:
-            rows.write.save(target, self.file_format, **self._options())
+        if by is not None:
+            # This gives a small partition one file, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", by)
+        if carried is not None:
+            rows = rows.unionByName(carried)
+        with default_settings(df.sparkSession, SPREAD_SMALL_WRITES if by else {}):
+            rows.write.parquet(target, partitionBy=by)
+        if by is None:
             return {NO_PARTITION: change}
-        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition_column).write
-        with default_settings(df.sparkSession, SPREAD_SMALL_WRITES):
-            writer.partitionBy(self.partition_column).save(
-                target, self.file_format, **self._options()
-            )
         written = Folder(self.spark, target).names()
         return {unquote(name.partition("=")[2]): f"{change}/{name}" for name in written}
 
-    def _options(self) -> dict[str, str]:
-        return CSV_OPTIONS if self.file_format == "csv" else {}
-
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -177,10 +171,3 @@ def save_table(df: DataFrame, path: str, partition_column: str | None = None) ->
     table = StoredTable(df.sparkSession, path, df.schema.toDDL(), partition_column)
     table.replace(df)
     return table.read()
-
-
-def export_csv(df: DataFrame, path: str) -> str:
-    """Replace the CSV report at `path` with `df`, and return the folder that holds its files."""
-    report = StoredTable(df.sparkSession, path, df.schema.toDDL(), file_format="csv")
-    report.replace(df)
-    return report.folders()[0]

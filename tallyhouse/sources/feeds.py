@@ -1,71 +1,109 @@
 """Playing a stored feed back in the order in which its rows arrived, as in a backfill."""
 
 import math
+import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import count_at_most
 from tallyhouse.functions.timestamps import MICROSECOND, epoch_micros, period_start
+from tallyhouse.operators.joins import attach, broadcast_if_small
 from tallyhouse.sources.folders import Folder
 
 MIN_DELIVERIES = 3
+# Bounds the work that a failed batch loses, and the state that one batch adds to a stream.
+MAX_DELIVERY_ROWS = 500_000_000
 
+_DELIVERY_NAME = "delivery-{:010d}"
 
-@dataclass(frozen=True, order=True)
-class Delivery:
-    """A Parquet folder with the rows that arrived after the last delivery and up to `through`.
 
-    `through` counts microseconds since 1970. Saved as a consumer's progress, it is where to resume.
-    """
-
-    through: int
-    path: str
-
-    @property
-    def name(self) -> str:
-        """The name of the delivery's folder."""
-        return f"through={self.through}"
+class Inbox(Folder):
+    """A folder that takes the rows of a feed in deliveries, numbered from 1 without gaps.
 
+    It is also the record of what has been delivered. A row that joins the feed later is therefore
+    found by its id, whatever its arrival time, and a consumer's progress is a single number.
+    """
 
-def cut_deliveries(
-    feed: DataFrame,
+    def n_deliveries(self) -> int:
+        """The number of the last delivery, 0 if there is none."""
+        return sum(bool(re.fullmatch(r"delivery-\d+", name)) for name in self.names())
+
+    def delivery(self, number: int) -> str:
+        """The Parquet folder of a delivery."""
+        return f"{self.path}/{_DELIVERY_NAME.format(number)}"
+
+    def deliver(self, *staged: str) -> None:
+        """Move finished folders in as the next deliveries."""
+        for number, folder in enumerate(staged, self.n_deliveries() + 1):
+            self.move_in(folder, _DELIVERY_NAME.format(number))
+
+    def undelivered(
+        self, feed: DataFrame, row_id: str, arrival: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that no delivery holds, and those of them that arrived before a delivered row.
+
+        Only ids are compared, and only for rows that arrived no later than the last delivered one.
+        """
+        if not self.n_deliveries():
+            return feed, feed.limit(0)
+        delivered = feed.sparkSession.read.schema(feed.schema).parquet(f"{self.path}/delivery-*")
+        (micros,) = delivered.agg(epoch_micros(F.max(arrival))).first()
+        arrived, last = F.col(arrival), period_start(F.lit(micros), MICROSECOND)
+        older = feed.where(arrived <= last)
+        offered, held = (rows.select(row_id).distinct() for rows in (older, delivered))
+        missed_ids = broadcast_if_small(offered.join(held, row_id, "left_anti"))
+        missed = attach(older, missed_ids, [row_id], "left_semi")
+        return feed.where(arrived > last).union(missed), missed.where(arrived < last)
+
+
+def open_inbox(spark: SparkSession, folder: str) -> Inbox:
+    """The inbox of the job that keeps its files in `folder`."""
+    inbox = Inbox(spark, f"{folder}/inbox")
+    inbox.create()
+    return inbox
+
+
+def stage_deliveries(
+    rows: DataFrame,
     arrival: str,
     staging_dir: str,
-    after: int | None = None,
-    max_rows: int | None = None,
-) -> list[Delivery]:
-    """Cut the rows that arrived later than `after` into deliveries of about equal size.
+    max_rows: int = MAX_DELIVERY_ROWS,
+    drop_copies: bool = False,
+) -> list[str]:
+    """Write the rows to folders of about equal size, and list these in the order of arrival.
 
     There are `MIN_DELIVERIES`, or enough to keep them near `max_rows`; rows that arrived at the
-    same time stay together. The rows are unchanged, and are written in one pass.
+    same time stay together. With `drop_copies`, a row that repeats is written once.
     """
-    if after is not None:
-        feed = feed.where(F.col(arrival) > period_start(F.lit(after), MICROSECOND))
-    n_rows, last = feed.agg(F.count("*"), epoch_micros(F.max(arrival))).first()
+    n_rows = rows.count()
     if n_rows == 0:
         return []
-
-    n_deliveries = max(MIN_DELIVERIES, math.ceil(n_rows / (max_rows or n_rows)))
+    n_deliveries = max(MIN_DELIVERIES, math.ceil(n_rows / max_rows))
     shares = [number / n_deliveries for number in range(1, n_deliveries)]
-    timed = feed.withColumn("through", epoch_micros(arrival))
-    (cuts,) = timed.agg(F.percentile_approx("through", shares, 100 * n_deliveries)).first()
-    ends = sorted({cut for cut in cuts if cut < last} | {last})
-    end_array = F.lit(ends)
-    end = F.get(end_array, count_at_most(end_array, len(ends), F.col("through") - 1))
-
-    folder = Folder(feed.sparkSession, f"{staging_dir}/{uuid.uuid4().hex}")
-    by_delivery = timed.withColumn("through", end).hint("rebalance", "through")
-    by_delivery.write.partitionBy("through").parquet(folder.path)
-    return deliveries_in(folder)
-
-
-def deliveries_in(folder: Folder) -> list[Delivery]:
-    """The deliveries among the entries of a folder, oldest first."""
-    return sorted(
-        Delivery(int(name.removeprefix("through=")), f"{folder.path}/{name}")
-        for name in folder.names()
-        if name.startswith("through=")
-    )
+    micros = epoch_micros(arrival)
+    (cuts,) = rows.agg(F.percentile_approx(micros, shares, 100 * n_deliveries)).first()
+    part = count_at_most(F.lit(cuts), len(cuts), micros - 1)
+
+    folder = Folder(rows.sparkSession, f"{staging_dir}/{uuid.uuid4().hex}")
+    parted = (rows.distinct() if drop_copies else rows).withColumn("part", part)
+    parted.hint("rebalance", "part").write.partitionBy("part").parquet(folder.path)
+    names = sorted(folder.names(), key=lambda name: int(name.removeprefix("part=")))
+    return [f"{folder.path}/{name}" for name in names]
+
+
+def loads_after(
+    applied: int, feed: DataFrame, arrival: str, folder: str
+) -> Iterator[tuple[int, DataFrame]]:
+    """Deliver what is new in `feed`, then give each delivery after `applied` with its number.
+
+    The feed's first column is its id. `folder` is where the job keeps its files.
+    """
+    spark = feed.sparkSession
+    inbox = open_inbox(spark, folder)
+    new, _ = inbox.undelivered(feed, feed.columns[0], arrival)
+    inbox.deliver(*stage_deliveries(new, arrival, f"{folder}/staging"))
+    for number in range(applied + 1, inbox.n_deliveries() + 1):
+        yield number, spark.read.schema(feed.schema).parquet(inbox.delivery(number))

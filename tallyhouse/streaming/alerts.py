@@ -30,7 +30,8 @@ class PollutionAlerts(StreamJob):
 
     table = "readings"
     arrival = "received_ts"
-    max_batch_rows = None
+    columns = ("station_id", "city_id", "measured_ts", "pm25")
+    closes_the_past = False
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
         super().__init__(spark, folder)

@@ -14,30 +14,27 @@ PAIRS_SCHEMA = """
     purchase_event_id bigint, click_event_id bigint, shopper_id bigint, product_id bigint,
     purchase_ts timestamp_ntz, click_ts timestamp_ntz"""
 # Part of the join's state: it cannot change for an existing checkpoint.
-CLICK_SALTS = 4
+PERIODS_PER_SPAN = 4
 
 
 class ClickMatches(StreamJob):
     """Joins the stream of purchases with that of clicks by the same shopper on the same product.
 
-    The join key also holds the click's period and a salt, so the clicks of a busy shopper on a hot
-    product spread over several tasks. Purchases, which are far fewer, are sent to each such place.
+    The join key also holds the click's quarter of an hour, so the clicks of a busy shopper on a hot
+    product spread over tasks by time. Purchases, which are far fewer, go to each quarter in reach.
     """
 
+    columns = ("event_ts", "event_kind", "shopper_id", "product_id")
+
     def writers(self) -> dict[str, DataStreamWriter]:
-        period = period_number("event_ts", CLICK_SPAN)
-        clicks = self._events("click").withColumns(
-            {"period": period, "salt": F.pmod(F.hash("event_id"), CLICK_SALTS)}
-        )
-        purchases = (
-            self._events("purchase")
-            .withColumn("period", F.explode(F.array(period - 1, period)))
-            .withColumn("salt", F.explode(F.lit(list(range(CLICK_SALTS)))))
-        )
+        period = period_number("event_ts", CLICK_SPAN / PERIODS_PER_SPAN)
+        in_reach = F.explode(F.sequence(period - PERIODS_PER_SPAN, period))
+        clicks = self._events("click").withColumn("period", period)
+        purchases = self._events("purchase").withColumn("period", in_reach)
         bought, clicked = F.col("purchase.clock"), F.col("click.clock")
         conditions = [
             F.col(f"purchase.{key}") == F.col(f"click.{key}")
-            for key in ("shopper_id", "product_id", "period", "salt")
+            for key in ("shopper_id", "product_id", "period")
         ]
         conditions += [clicked < bought, clicked >= bought - CLICK_SPAN]
         pairs = (

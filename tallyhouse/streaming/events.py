@@ -1,10 +1,7 @@
 """Event time for the activity stream."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +38,9 @@ def duration(length: timedelta) -> str:
 
 
 def distinct_events(stream: DataFrame, time: str) -> DataFrame:
-    """Each event once, with `time` as a watermarked `clock` column that bounds the state.
-
-    Spark's streaming deduplication shuffles every copy of an event to one task. Dropping copies
-    within each block of rows first keeps an event that floods the feed from stalling that task.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
-
+    """Each event once, with `time` as a watermarked `clock` column that bounds the state."""
     return (
-        stream.mapInArrow(first_copies, stream.schema)
-        .withColumn("clock", to_clock(time))
+        stream.withColumn("clock", to_clock(time))
         .withWatermark("clock", duration(WATERMARK_DELAY))
         .dropDuplicates(["event_id", "clock"])
     )

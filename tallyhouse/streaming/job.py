@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import default_settings
 from tallyhouse.sources.catalog import SCHEMAS, read_checked
-from tallyhouse.sources.feeds import cut_deliveries, deliveries_in
+from tallyhouse.sources.feeds import open_inbox, stage_deliveries
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.literal import literal_frame
 
@@ -41,14 +41,15 @@ class StreamJob(ABC):
 
     table = "activity"
     arrival = "logged_ts"
-    # Bounds the state that one batch of a replay adds. None suits a job whose state is a table.
-    max_batch_rows: int | None = 500_000_000
+    # The columns that a replay must stage beside the id and the arrival time; None for all.
+    columns: tuple[str, ...] | None = None
+    # Whether the job closes the past as arrival time advances, so that rows must come in order.
+    closes_the_past = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.inbox = Folder(spark, f"{folder}/inbox")
-        self.inbox.create()
+        self.inbox = open_inbox(spark, folder)
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -95,27 +96,37 @@ class StreamJob(ABC):
             for query in queries:
                 query.awaitTermination()
 
+    def staged(self, feed: DataFrame) -> DataFrame:
+        """The part of each row that the job reads."""
+        if self.columns is None:
+            return feed
+        return feed.select(feed.columns[0], self.arrival, *self.columns)
+
     def replay(self, data_dir: str) -> DataFrame:
         """Play the stored table through the job in order of arrival, and return the result.
 
-        Deliveries are named after their last arrival time, so a second replay on the same folder
-        finishes what the first one left and adds only newer rows.
+        A second replay on the same folder finishes what the first one left, and adds every row that
+        has joined the table since. If such a row belongs to a past that the job has closed, the
+        whole table is played anew in the subfolder `rebuilt`, which holds the outputs from then on.
         """
-        feed = read_checked(self.spark, data_dir, self.table)
-        delivered = max((delivery.through for delivery in deliveries_in(self.inbox)), default=None)
-        deliveries = cut_deliveries(
-            feed, self.arrival, f"{self.folder}/staging", delivered, self.max_batch_rows
-        )
+        feed = self.staged(read_checked(self.spark, data_dir, self.table))
+        new, overtaken = self.inbox.undelivered(feed, feed.columns[0], self.arrival)
+        if self.closes_the_past and not overtaken.isEmpty():
+            log.warning("%s has gained older rows; using %s/rebuilt", self.table, self.folder)
+            return type(self)(self.spark, f"{self.folder}/rebuilt").replay(data_dir)
+
+        # A stream's own deduplication would send a flood of one event's copies to a single task.
+        staging = f"{self.folder}/staging"
+        deliveries = stage_deliveries(new, self.arrival, staging, drop_copies=self.closes_the_past)
         log.info("replaying %d deliveries of %s into %s", len(deliveries), self.table, self.folder)
         # One run takes the backlog, a batch per delivery. The job then stops, and restarts from its
         # checkpoints with its usual settings for the last delivery.
         with self.running(settings=BACKLOG_SETTINGS, processingTime="0 seconds") as queries:
             for delivery in deliveries[:-1]:
-                self.inbox.move_in(delivery.path, delivery.name)
+                self.inbox.deliver(delivery)
                 for query in queries:
                     query.processAllAvailable()
-        for delivery in deliveries[-1:]:
-            self.inbox.move_in(delivery.path, delivery.name)
+        self.inbox.deliver(*deliveries[-1:])
         self.catch_up()
         return self.result()
 

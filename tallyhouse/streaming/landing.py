@@ -6,8 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.columns import first_label
 from tallyhouse.functions.timestamps import month_start
-from tallyhouse.session import run_together
-from tallyhouse.sinks.merges import append_new
+from tallyhouse.sinks.merges import route_new
 from tallyhouse.sinks.stored import StoredTable
 from tallyhouse.sources.catalog import SCHEMAS
 from tallyhouse.sources.scratch import output_folder
@@ -38,7 +37,7 @@ class EventLanding(StreamJob):
     finds it however late it comes. A watermark would forget old ids and drop late events.
     """
 
-    max_batch_rows = None
+    closes_the_past = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -58,13 +57,9 @@ class EventLanding(StreamJob):
                 "logged_on": F.to_date("logged_ts"),
                 "logged_month": month_start("logged_ts"),
             }
-        ).distinct()
-        usable = F.col("verdict").isin(*USABLE_VERDICTS)
-        run_together(
-            self.spark,
-            lambda: append_new(self.events, checked.where(usable), ["event_id"]),
-            lambda: append_new(self.quarantine, checked.where(~usable), ["event_id"]),
         )
+        usable = F.col("verdict").isin(*USABLE_VERDICTS)
+        route_new(checked, ["event_id"], {self.events: usable, self.quarantine: ~usable})
 
     def result(self) -> DataFrame:
         both = self.events.read().unionByName(self.quarantine.read().drop("logged_month"))

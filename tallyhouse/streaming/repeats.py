@@ -31,6 +31,8 @@ class ThinnedEvents(StreamJob):
     `thin_events` does not, which is why the state is a table.
     """
 
+    columns = ("shopper_id", "event_kind", "event_ts")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.kept = StoredTable(spark, f"{folder}/kept", EVENTS_SCHEMA)

@@ -64,6 +64,11 @@ def _window_bounds() -> list[Column]:
 class HourlyCounts(WindowedCounts):
     """Events and dwell time per hour and kind. Events that are not on time go to `set_aside`."""
 
+    def staged(self, feed: DataFrame) -> DataFrame:
+        # Only the events that are set aside need these columns.
+        unread = ("shopper_id", "product_id", "props")
+        return feed.withColumns({name: F.when(~is_on_time(), F.col(name)) for name in unread})
+
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return (
             on_time_events(stream, "event_kind", "dwell_ms")
@@ -83,6 +88,8 @@ class HourlyCounts(WindowedCounts):
 class SlidingTraffic(WindowedCounts):
     """Events and errors in the last hour, every quarter of an hour."""
 
+    columns = ("event_ts", "event_kind")
+
     def aggregate(self, stream: DataFrame) -> DataFrame:
         errors = F.sum(F.when(is_kind("error"), 1).otherwise(0))
         return (
@@ -99,6 +106,8 @@ class SlidingTraffic(WindowedCounts):
 class SessionCounts(WindowedCounts):
     """Each shopper's sessions. An event that arrives out of order may unite two open ones."""
 
+    columns = ("event_ts", "shopper_id")
+
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return (
             on_time_events(stream.where(F.isnotnull("shopper_id")), "shopper_id")

@@ -191,11 +191,11 @@ def test_funnel_steps_need_a_strictly_earlier_step_within_reach(frame):
     assert_rows(steps, [(1, "view", 4, None), (2, "click", 2, 0.5), (3, "buy", 1, 0.5)])
 
 
-@pytest.mark.parametrize("events_per_period", [1, 4, 1000])
-def test_thinning_is_exact_however_few_events_a_pass_sees(frame, monkeypatch, events_per_period):
-    monkeypatch.setattr(thinning, "EVENTS_PER_PERIOD", events_per_period)
+@pytest.mark.parametrize("span", [70, 500, 3000])
+def test_thinning_is_exact_with_and_without_pauses(frame, fine_slices, span):
     rng = random.Random(7)
-    rows = [(rng.choice([0, 0, 0, 1, i]), NOON + MINUTE * rng.randrange(70), i) for i in range(400)]
+    keys = [rng.choice([0, 0, 0, 1, i]) for i in range(400)]
+    rows = [(key, NOON + MINUTE * rng.randrange(span), i) for i, key in enumerate(keys)]
     expected = []
     for row in sorted(rows):
         if not expected or row[0] != expected[-1][0] or row[1] > expected[-1][1] + 10 * MINUTE:
