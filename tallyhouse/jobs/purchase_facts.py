@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_label
 from tallyhouse.functions.timestamps import month_start
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import cached, output_folder
@@ -29,9 +30,11 @@ def line_facts(
     The verdict is the first of 'no_purchase', 'no_product' and 'no_amount' that applies, or 'ok'.
     Shoppers and cities join the purchases first, since those are fewer than the lines.
     """
+    tiers = shoppers.select("shopper_id", "tier")
+    categories = products.select("product_id", "category", F.lit(True).alias("has_product"))
     purchase_facts = (
         purchases.join(cities, "city_id", "left")
-        .join(shoppers.select("shopper_id", "tier"), "shopper_id", "left")
+        .join(broadcast_if_small(tiers), "shopper_id", "left")
         .withColumn("placed_on", F.to_date("placed_ts"))
     )
     faults = {
@@ -43,7 +46,7 @@ def line_facts(
         purchase_lines.select(*LINE_COLUMNS)
         .distinct()
         .join(purchase_facts.withColumn("has_purchase", F.lit(True)), "purchase_id", "left")
-        .join(products.withColumn("has_product", F.lit(True)), "product_id", "left")
+        .join(broadcast_if_small(categories), "product_id", "left")
         .withColumn("verdict", first_label(faults, "ok"))
         .select(*LINE_COLUMNS, "placed_on", "shopper_id", "tier", "province", "category", "verdict")
     )

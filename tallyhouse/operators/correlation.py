@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import record
 from tallyhouse.functions.numeric import clamp, pearson, varies
 from tallyhouse.operators.distribution import cumulative_counts
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, broadcast_if_small
 from tallyhouse.sources.literal import literal_frame
 
 
@@ -36,9 +36,12 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def centred_ranks(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Each distinct value with its mid-rank less the mean of all ranks, in the column `name`."""
+    """Each distinct value with its mid-rank less the mean of all ranks, in the column `name`.
+
+    The result is measured, so that rows need no shuffle to meet the ranks of few values.
+    """
     rank = (2 * F.col("n_through") - F.col("n") - F.col("n_total")) / 2
-    return cumulative_counts(df, [], column).select(column, rank.alias(name))
+    return broadcast_if_small(cumulative_counts(df, [], column).select(column, rank.alias(name)))
 
 
 def rank_correlation(df: DataFrame, x: str, y: str) -> DataFrame:

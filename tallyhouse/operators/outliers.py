@@ -30,7 +30,8 @@ def outside_fences(
         (q1 - whisker * (q3 - q1)).alias("low_fence"),
         (q3 + whisker * (q3 - q1)).alias("high_fence"),
     )
-    return attach(df, fences, keys).where(~value.between(F.col("low_fence"), F.col("high_fence")))
+    fenced = attach(df, broadcast_if_small(fences), keys)
+    return fenced.where(~value.between(F.col("low_fence"), F.col("high_fence")))
 
 
 def winsorize(df: DataFrame, keys: Sequence[str], column: str, tail: float) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNT
 from tallyhouse.functions.columns import first_label, record
 from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.operators.distribution import exact_quantiles
-from tallyhouse.operators.joins import attach, with_group_summary
+from tallyhouse.operators.joins import attach, broadcast_if_small, with_group_summary
 from tallyhouse.sources.literal import literal_frame
 
 
@@ -142,7 +142,8 @@ def fill_with_median(df: DataFrame, keys: Sequence[str], column: str) -> DataFra
     `fill_source` says which it was: 'given', 'group', 'overall', or 'none' if there is no value.
     """
     overall = exact_quantiles(df, [], column, median=0.5).scalar()
-    rows = attach(df, exact_quantiles(df, keys, column, _median=0.5), keys, "left")
+    medians = broadcast_if_small(exact_quantiles(df, keys, column, _median=0.5))
+    rows = attach(df, medians, keys, "left")
     sources = {"given": F.col(column), "group": F.col("_median"), "overall": F.col("_overall")}
     available = {label: value.isNotNull() for label, value in sources.items()}
     return rows.withColumn("_overall", overall).select(

@@ -66,23 +66,37 @@ def chained_price_index(
     """Per key and month: the `n_items` also sold the month before, the Fisher `month_factor` by
     which their prices changed, and the `index` that these factors chain up to from 100.
 
-    Sales without a positive price and quantity are ignored.
+    Every month from a key's first sale to its last has a row. One without such items, as the first
+    is, has no factor and carries the index. Sales without positive price and quantity are ignored.
     """
     by_item = Window.partitionBy(*keys, item).orderBy(month)
-    p0, q0, p1, q1 = map(F.col, ["_p0", "_q0", "_p1", "_q1"])
-    laspeyres, paasche = F.sum(p1 * q0) / F.sum(p0 * q0), F.sum(p1 * q1) / F.sum(p0 * q1)
+    by_key = Window.partitionBy(*keys).orderBy(month)
+    p0, q0, p1, q1 = map(F.col, ["_before.p", "_before.q", "_p1", "_q1"])
+    laspeyres = F.sum(p1 * q0) / F.sum(p0 * q0)
+    paasche = F.sum(F.when(p0.isNotNull(), p1 * q1)) / F.sum(p0 * q1)
     turnover = F.sum(F.col(price).cast("double") * F.col(quantity))
-    chain = F.product("month_factor").over(Window.partitionBy(*keys).orderBy(month))
-    return (
+    follows = F.lag(month).over(by_item) == F.add_months(month, -1)
+    links = (
         sales.where((F.col(price) > 0) & (F.col(quantity) > 0))
         .groupBy(*keys, item, month)
         .agg((turnover / F.sum(quantity)).alias("_p1"), F.sum(quantity).alias("_q1"))
-        .withColumn("_before", F.lag(record(_month=month, _p0=p1, _q0=q1)).over(by_item))
-        .select("*", "_before.*")
-        .where(F.col("_month") == F.add_months(month, -1))
+        .withColumn("_before", F.when(follows, F.lag(record(p=p1, q=q1)).over(by_item)))
         .groupBy(*keys, month)
-        .agg(F.count("*").alias("n_items"), F.sqrt(laspeyres * paasche).alias("month_factor"))
-        .withColumn("index", 100 * chain)
+        .agg(F.count(p0).alias("n_items"), F.sqrt(laspeyres * paasche).alias("month_factor"))
+    )
+    index = 100 * F.coalesce(F.product("month_factor").over(by_key), F.lit(1.0))
+    quiet_months = F.lead(month_number(month)).over(by_key) - month_number(month) - 1
+    has_sales = F.col("_offset") == 0
+    return (
+        links.withColumns({"index": index, "_quiet": F.zeroifnull(quiet_months)})
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_quiet")))
+        .select(
+            *keys,
+            F.add_months(month, "_offset").alias(month),
+            F.when(has_sales, F.col("n_items")).otherwise(0).alias("n_items"),
+            F.when(has_sales, F.col("month_factor")).alias("month_factor"),
+            "index",
+        )
     )
 
 

@@ -14,6 +14,7 @@ from tallyhouse.operators.pairs import member_pairs
 from tallyhouse.sources.scratch import checkpointed
 
 Z_95_PERCENT = 1.96
+MAX_PAIRED_GROUPS = 100_000
 
 
 def independence_test(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -71,14 +72,16 @@ def welch_tests(df: DataFrame, group: str, column: str) -> DataFrame:
     """Welch's t-test between each two groups, `group_a` before `group_b`.
 
     Gives both sides' `n_` and `mean_`, `t_stat` and `dof`; the last two are null if a side has one
-    row or neither side varies. Only the one-row summaries of the groups are paired.
+    row or neither side varies. Only the one-row summaries of the groups are paired. They meet in
+    one row, so more than `MAX_PAIRED_GROUPS`, which would make five billion tests, are refused.
     """
     n = F.col("n")
     error = F.try_divide(F.col("squares") / n, n - 1)
     summary = record(name=group, n=n, mean="mean", offset="offset", error=error)
-    summaries = _group_moments(df, group, column).agg(
-        F.sort_array(F.collect_list(summary)).alias("groups")
-    )
+    moments = _group_moments(df, group, column)
+    if moments.count() > MAX_PAIRED_GROUPS:
+        raise ValueError(f"{group} has more than {MAX_PAIRED_GROUPS} values to compare in pairs")
+    summaries = moments.agg(F.sort_array(F.collect_list(summary)).alias("groups"))
     a, b = F.col("a"), F.col("b")
     spread = a["error"] + b["error"]
     scatter = F.try_divide(a["error"] ** 2, a["n"] - 1) + F.try_divide(b["error"] ** 2, b["n"] - 1)

@@ -59,7 +59,7 @@ def category_key_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 
 def review_phrases(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
-    """Find the reviews' two-word phrases, and how much more often than by chance each occurs."""
+    """Find two-word phrases seen at least five times, and how much more often than by chance."""
     reviews = read_distinct(spark, data_dir, "reviews", "review_text")
     return vocabulary.collocations(reviews, "review_text", min_count).withColumnsRenamed(
         {"first": "first_word", "second": "second_word"}

@@ -1,8 +1,12 @@
-WITH ranked AS (
-    SELECT channel, test_arm, count(*) OVER (PARTITION BY channel, total_cents) AS n_tied,
-           rank() OVER (PARTITION BY channel ORDER BY total_cents) + (n_tied - 1) / 2 AS mid_rank
+WITH means AS (
+    SELECT shopper_id, channel, test_arm, sum(total_cents)::DOUBLE / count(*) AS mean_cents
     FROM purchases JOIN shoppers USING (shopper_id)
     WHERE test_arm IN ('A', 'B') AND total_cents IS NOT NULL
+    GROUP BY ALL
+), ranked AS (
+    SELECT channel, test_arm, count(*) OVER (PARTITION BY channel, mean_cents) AS n_tied,
+           rank() OVER (PARTITION BY channel ORDER BY mean_cents) + (n_tied - 1) / 2 AS mid_rank
+    FROM means
 ), sums AS (
     SELECT channel, count(*) AS n, count(*) FILTER (test_arm = 'B') AS n_b, n - n_b AS n_a,
            coalesce(sum(mid_rank) FILTER (test_arm = 'B'), 0) - n_b * (n_b + 1) / 2 AS u_stat,

@@ -11,7 +11,14 @@ WITH sold AS (
     FROM sold a JOIN sold b
         ON b.product_id = a.product_id AND b.month_start = a.month_start + INTERVAL 1 MONTH
     GROUP BY b.category, b.month_start
+), calendar AS (
+    SELECT category,
+           unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+               AS month_start
+    FROM sold GROUP BY category
 )
-SELECT *, 100 * product(month_factor) OVER (PARTITION BY category ORDER BY month_start)
-              AS price_index
-FROM links
+SELECT c.category, c.month_start, coalesce(n_products, 0) AS n_products, month_factor,
+       100 * product(coalesce(month_factor, 1))
+           OVER (PARTITION BY c.category ORDER BY c.month_start) AS price_index
+FROM calendar c LEFT JOIN links l
+    ON l.category IS NOT DISTINCT FROM c.category AND l.month_start = c.month_start

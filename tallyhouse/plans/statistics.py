@@ -9,6 +9,7 @@ from tallyhouse.domain.readings import METRICS, read_measurements
 from tallyhouse.domain.shop import not_cancelled, was_returned
 from tallyhouse.functions.timestamps import micros_between
 from tallyhouse.operators import correlation, distribution, significance
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.catalog import read_distinct, read_table
 from tallyhouse.sources.scratch import checkpointed
 
@@ -38,10 +39,11 @@ def spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line per product category: how the quantity bought responds to discount."""
+    categories = read_table(spark, data_dir, "products").select("product_id", "category")
     lines = (
         read_distinct(spark, data_dir, "purchase_lines", "product_id", "quantity", "discount_pct")
         .where((F.col("quantity") > 0) & F.col("discount_pct").between(0, 100))
-        .join(read_table(spark, data_dir, "products"), "product_id")
+        .join(broadcast_if_small(categories), "product_id")
     )
     fits = correlation.fit_lines(lines, ["category"], "discount_pct", "quantity")
     return fits.withColumnRenamed("n_rows", "n_lines")
@@ -77,11 +79,19 @@ def kruskal_wallis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test by ranks, per channel, whether arm B of the checkout experiment has larger totals."""
+    """Test by ranks, per channel, whether shoppers in arm B have larger mean purchase totals.
+
+    Arms are assigned to shoppers, so each shopper counts once in a channel, however often they buy.
+    """
     subjects = read_table(spark, data_dir, "shoppers").where(F.col("test_arm").isin("A", "B"))
-    purchases = read_table(spark, data_dir, "purchases").join(subjects, "shopper_id")
+    means = (
+        read_table(spark, data_dir, "purchases")
+        .groupBy("shopper_id", "channel")
+        .agg(F.avg("total_cents").alias("mean_cents"))
+        .join(subjects.select("shopper_id", "test_arm"), "shopper_id")
+    )
     in_b = F.col("test_arm") == "B"
-    test = significance.rank_sum_test(purchases, ["channel"], "total_cents", in_first=in_b)
+    test = significance.rank_sum_test(checkpointed(means), ["channel"], "mean_cents", in_first=in_b)
     return test.withColumnsRenamed({"n_first": "n_b", "n_second": "n_a"})
 
 
