@@ -10,21 +10,22 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain.shop import is_rated
 from tallyhouse.functions.numeric import hashed_uniform, sum_or_zero
-from tallyhouse.models.training import TRAINING_END
-from tallyhouse.operators.joins import attach, with_group_summary
+from tallyhouse.models.training import TRAINING_END, has_settled
+from tallyhouse.operators.joins import attach, broadcast_if_small, broadcast_within_limit, size_of
 from tallyhouse.operators.ordered import accumulate, next_value, running_count
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
-from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals, output_folder
+from tallyhouse.sources.scratch import cached, checkpointed, checkpointed_with_totals, output_folder
 
 INPUT_TABLES = ("purchases", "purchase_lines", "reviews", "products")
-# A shopper's likings are scaled down to this sum, so that a shared account cannot shape a group.
-MAX_SHOPPER_WEIGHT = 30.0
+# The fit ends when a pass gains less log-likelihood per unit of liking than this.
+TOLERANCE = 0.002
 # Each group's likings are smoothed with this share of an average group's, plus a constant.
 # Without them a rare product would tie its only buyer to whichever group they started in.
 SMOOTHING_SHARE = 0.3
@@ -69,60 +70,77 @@ def shopper_likings(
 
 
 def fit_tastes(
-    likings: DataFrame, n_groups: int = 8, n_passes: int = 6, seed: int = 0
+    likings: DataFrame, n_groups: int = 8, saturation: float = 60.0, seed: int = 0
 ) -> TasteModel:
-    """Fit the groups, from a random start. A pass is two joins and two sums over the likings."""
+    """Fit the groups from a random start, until the likelihood of the likings settles.
+
+    Likings that add up to t count for t / (1 + t / `saturation`), so that a shared account cannot
+    shape a group. They are partitioned by shopper once; a shopper has at most one per product.
+    """
     groups = [f"group_{number}" for number in range(1, n_groups + 1)]
-    liked = likings.where(F.col("liking") > 0)
-    scale = F.least(F.lit(1.0), MAX_SHOPPER_WEIGHT / F.col("total"))
-    weighted = checkpointed(
-        with_group_summary(liked, ["shopper_id"], total=F.sum("liking")).select(
-            "shopper_id", "product_id", (F.col("liking") * scale).alias("weight")
+    total = F.sum("liking").over(Window.partitionBy("shopper_id"))
+    weighted = (
+        likings.where(F.col("liking") > 0)
+        .repartition(shuffle_partitions(likings.sparkSession), "shopper_id")
+        .select(
+            "shopper_id",
+            "product_id",
+            (F.col("liking") / (1 + total / saturation)).alias("weight"),
+            (F.col("liking") / total).alias("part"),
         )
     )
     draws = {
         group: -F.log(hashed_uniform(F.lit(f"{seed} {group}"), "shopper_id")) for group in groups
     }
-    shared_out = _normalized(weighted.withColumns(draws), groups)
-    for _ in range(n_passes):
-        shares, sizes = _product_shares(shared_out, groups)
-        memberships = _memberships(attach(weighted, shares, ["product_id"]), groups, sizes)
-        shared_out = attach(weighted, memberships, ["shopper_id"])
-
     likeliest = F.array_position(F.array(*groups), F.greatest(*groups)).cast("int")
-    return TasteModel(
-        shares.select(
-            "product_id", F.posexplode(F.array("everyone", *groups)).alias("taste_group", "score")
-        ),
-        memberships.select("shopper_id", likeliest.alias("taste_group")),
-    )
-
-
-def _product_shares(shared_out: DataFrame, groups: list[str]) -> tuple[DataFrame, list[float]]:
-    """Each product's share of the liking of `everyone` and of each group, and the groups' sizes."""
+    with cached(weighted):
+        shared_out = _normalized(weighted.withColumns(draws | {"fit": F.lit(-math.inf)}), groups)
+        history = []
+        while not has_settled(history, TOLERANCE):
+            shares, sizes, likelihood = _product_shares(shared_out, groups)
+            shared_out = _memberships(attach(weighted, shares, ["product_id"]), groups, sizes)
+            history.append(likelihood)
+        members = shared_out.select("shopper_id", likeliest.alias("taste_group")).distinct()
+        scores = F.posexplode(F.array("everyone", *groups)).alias("taste_group", "score")
+        return TasteModel(checkpointed(shares.select("product_id", scores)), checkpointed(members))
+
+
+def _product_shares(
+    shared_out: DataFrame, groups: list[str]
+) -> tuple[DataFrame, list[float], float]:
+    """Each product's share of the liking of `everyone` and of each group, the groups' sizes, and
+    the log-likelihood per unit of liking of the pass that made `shared_out`.
+    """
     weight = F.col("weight")
     smoothing = F.sum(weight) * (SMOOTHING_SHARE / len(groups)) + SMOOTHING_COUNT
     sums = shared_out.groupBy("product_id").agg(
+        F.sum("fit").alias("fit"),
         F.sum(weight).alias("everyone"),
         *[(F.sum(weight * F.col(group)) + smoothing).alias(group) for group in groups],
     )
     columns = ["everyone", *groups]
-    sums, totals = checkpointed_with_totals(sums, *map(F.sum, columns))
+    sums, (size, fit, *totals) = checkpointed_with_totals(
+        sums, size_of("product_id", *columns), sum_or_zero("fit"), *map(F.sum, columns)
+    )
     totals = [total or 1.0 for total in totals]
-    shares = {column: F.col(column) / total for column, total in zip(columns, totals)}
-    return sums.withColumns(shares), totals[1:]
+    shares = [(F.col(column) / total).alias(column) for column, total in zip(columns, totals)]
+    measured = broadcast_within_limit(sums.select("product_id", *shares), size)
+    return measured, totals[1:], fit / totals[0]
 
 
 def _memberships(scored: DataFrame, groups: list[str], sizes: list[float]) -> DataFrame:
-    """The probability that each shopper belongs to each group, given what they like."""
-
-    def log_odds(group: str, size: float) -> Column:
-        return (F.sum(F.col("weight") * F.log(group)) + math.log(size)).alias(group)
-
-    shoppers = scored.groupBy("shopper_id").agg(*map(log_odds, groups, sizes))
+    """For each liking, the probability that its shopper belongs to each group, and as `fit` its
+    part of that shopper's log-likelihood.
+    """
+    shopper = Window.partitionBy("shopper_id")
+    log_odds = {
+        group: F.sum(F.col("weight") * F.log(group)).over(shopper) + math.log(size / sum(sizes))
+        for group, size in zip(groups, sizes)
+    }
     best = F.greatest(*groups)
     odds = {group: F.exp(F.col(group) - best) for group in groups}
-    return _normalized(shoppers.withColumns(odds), groups)
+    fit = F.col("part") * (best + F.log(sum(odds.values())))
+    return _normalized(scored.withColumns(log_odds).withColumns(odds | {"fit": fit}), groups)
 
 
 def _normalized(df: DataFrame, groups: list[str]) -> DataFrame:
@@ -156,12 +174,15 @@ def recommend(model: TasteModel, shoppers: DataFrame, known: DataFrame, k: int)
     )
     n_taken = F.col("n_marks") - 1
     first, last = F.col("place") + 1, F.least(F.col("next_taken") - 1, n_taken + k)
-    return (
-        marks.where(first <= last)
-        .withColumn("place", F.explode(F.sequence(first, last)))
-        .withColumn("rank_no", (F.col("place") - n_taken).cast("int"))
-        .join(ranking, ["taste_group", "place"])
-        .select("shopper_id", "rank_no", "product_id", "score", "taste_group")
+    gaps = marks.where(first <= last).select(
+        "shopper_id", "taste_group", n_taken.alias("n_taken"), F.sequence(first, last).alias("free")
+    )
+    places = checkpointed(gaps).withColumn("place", F.explode("free"))
+    keys = ["taste_group", "place"]
+    in_use = broadcast_if_small(ranking.join(places.select(*keys).distinct(), keys))
+    rank_no = (F.col("place") - F.col("n_taken")).cast("int").alias("rank_no")
+    return attach(places, in_use, keys).select(
+        "shopper_id", rank_no, "product_id", "score", "taste_group"
     )
 
 

@@ -1,121 +1,170 @@
-"""What the reviews talk about, by latent Dirichlet allocation."""
+"""What the reviews talk about, by latent Dirichlet allocation.
 
-from functools import partial
+The model is a table with one row per word, fitted by expectation maximisation over all texts. In a
+pass, each block of texts is joined to the rows of its own words and shares them out among the
+topics, and Spark sums these shares by word. No machine ever holds the whole vocabulary.
+"""
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numeric import hashed_uniform, sum_or_zero
 from tallyhouse.functions.text import words
-from tallyhouse.session import run_together, shuffle_partitions
+from tallyhouse.models.training import has_settled
+from tallyhouse.operators.joins import attach, broadcast_if_small, broadcast_within_limit
+from tallyhouse.operators.ranking import top_k
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_distinct
-from tallyhouse.sources.literal import literal_frame
-from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals, output_folder
+from tallyhouse.sources.scratch import cached, checkpointed, checkpointed_with_totals, output_folder
 
-VOCABULARY_SIZE = 2**16
-# A word in fewer texts says too little, and one in a larger share is a filler in any language.
+# A word in fewer texts cannot show which words go together.
 MIN_TEXTS_PER_WORD = 3
-MAX_SHARE_PER_WORD = 0.15
+# A word in a share s of the texts counts (1 - s) to this power, which fades out filler words.
+FILLER_DAMPING = 10
+# A single start often merges two topics, so several are fitted side by side in the same passes.
 N_STARTS = 3
-N_UPDATES = 20
-# A large corpus gives more texts to an update, so that the updates add up to one pass over it.
-TEXTS_PER_UPDATE = 2000
-CONCENTRATION = 0.3
-N_LEADING_WORDS = 10
-
-TOPICS_SCHEMA = "topic_no int, leading_words array<string>, word_weights array<double>"
-
-
-def _vocabulary(texts: DataFrame, n_texts: int) -> CountVectorizerModel:
-    """The telling words, or all words if the texts are too few or too alike to have any."""
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    if MAX_SHARE_PER_WORD * n_texts >= MIN_TEXTS_PER_WORD:
-        limits = {counter.minDF: MIN_TEXTS_PER_WORD, counter.maxDF: MAX_SHARE_PER_WORD}
-        telling = counter.fit(texts, limits).vocabulary
-    else:
-        telling = []
-    # Sorted, because words with equal counts come in no fixed order and would change the model.
-    return CountVectorizerModel.from_vocabulary(
-        sorted(telling or counter.fit(texts).vocabulary), inputCol="words", outputCol="features"
+PRIOR_COUNT = 0.1
+MIX_UPDATES = 6
+# The fit ends when a pass gains less log-likelihood per word than this.
+TOLERANCE = 0.004
+ENTRIES_PER_BLOCK = 2**15
+
+
+def discover_topics(
+    df: DataFrame, row_id: str, text: str, n_topics: int, n_leading: int = 10, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Fit topics to all texts, from every word that is in at least `MIN_TEXTS_PER_WORD` of them.
+
+    Returns the topics (`topic_no`, `leading_words`, `word_weights`), and for each text with any
+    words its `row_id`, its main `topic_no` and all its `topic_shares`, which add up to 1. A text
+    whose words are all too rare has even shares and no main topic.
+    """
+    worded = df.select(F.col(row_id).cast("long").alias("text"), words(text).alias("words"))
+    texts, (n_texts,) = checkpointed_with_totals(worded.where(F.size("words") > 0), F.count("*"))
+    # Partitioned once, the texts stay in place, and a pass moves only the model.
+    with (
+        cached(_blocks_of_words(texts, n_texts)) as blocks,
+        cached(blocks.select("block", "word").distinct()) as needed,
+    ):
+        model = _fit(blocks, needed, n_topics, seed)
+        schema = "text long, shares array<double>"
+        mixes = checkpointed(_per_block(blocks, needed, model, _mixes, schema))
+
+    shares = F.col("shares")
+    return _describe(model, n_leading), texts.join(mixes, "text", "left").select(
+        F.col("text").alias(row_id),
+        F.array_position(shares, F.array_max(shares)).cast("int").alias("topic_no"),
+        F.coalesce(shares, F.array_repeat(F.lit(1 / n_topics), n_topics)).alias("topic_shares"),
     )
 
 
-def _fit(counts: DataFrame, n_texts: int, n_topics: int, seed: int) -> LDAModel:
-    return LDA(
-        k=n_topics,
-        maxIter=N_UPDATES,
-        subsamplingRate=min(1.0, max(1 / N_UPDATES, TEXTS_PER_UPDATE / n_texts)),
-        learningOffset=1.0,
-        docConcentration=[CONCENTRATION],
-        topicConcentration=CONCENTRATION,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(counts)
+def _blocks_of_words(texts: DataFrame, n_texts: int) -> DataFrame:
+    """One row per `text` and eligible `word`, with its `weight`, partitioned by `block`."""
+    counts = texts.select("text", F.explode("words").alias("word")).groupBy("text", "word").count()
+    counts, (n_entries,) = checkpointed_with_totals(counts, F.count("*"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_texts"))
+    eligible = broadcast_if_small(spread.where(F.col("n_texts") >= MIN_TEXTS_PER_WORD))
+    weight = (1 + F.log("count")) * (1 - F.col("n_texts") / (n_texts + 1)) ** FILLER_DAMPING
+    n_blocks = max(1, math.ceil(n_entries / ENTRIES_PER_BLOCK))
+    block = F.pmod(F.xxhash64("text"), n_blocks).alias("block")
+    return (
+        attach(counts, eligible, ["word"])
+        .select(block, "text", "word", weight.alias("weight"))
+        .repartition(shuffle_partitions(texts.sparkSession), "block")
+    )
 
 
-def _best_fit(counts: DataFrame, n_texts: int, n_topics: int, seed: int) -> LDAModel:
-    """Fit from the likeliest of `N_STARTS`; a single start often merges two topics.
+def _fit(blocks: DataFrame, needed: DataFrame, n_topics: int, seed: int) -> DataFrame:
+    """Each `word` with its `shares` of the topics, from the likeliest of `N_STARTS`.
 
-    In a large corpus the starts compete on a sample, and the winner is fitted again to all texts.
+    A word's `sums` hold its count in each topic of each start, then each start's log-likelihood.
     """
-    n_tried = min(n_texts, N_UPDATES * TEXTS_PER_UPDATE)
-    tried = checkpointed(counts.drop("words").sample(n_tried / n_texts, seed))
-    scored = tried.sample(min(1.0, TEXTS_PER_UPDATE / n_tried), seed + 1)
+    width = N_STARTS * n_topics
+    summed = F.array(*[sum_or_zero(F.col("sums")[i]) for i in range(width + N_STARTS)])
+    measures = F.count("*"), F.sum(F.octet_length("word") + 8 * width), summed
+
+    def random_count(index: Column) -> Column:
+        return -F.log(hashed_uniform(F.lit(seed), index, "word")) * F.col("total") / n_topics
+
+    start = F.transform(F.sequence(F.lit(1), F.lit(width)), random_count)
+    counts = blocks.groupBy("word").agg(F.sum("weight").alias("total"))
+    counts = counts.select("word", F.concat(start, F.lit([-math.inf] * N_STARTS)).alias("sums"))
+    history = []
+    while True:
+        counts, (n_words, n_bytes, sums) = checkpointed_with_totals(counts, *measures)
+        totals = F.lit([total + PRIOR_COUNT * n_words for total in sums[:width]])
+        shares = F.zip_with(F.slice("sums", 1, width), totals, lambda n, of: (n + PRIOR_COUNT) / of)
+        history.append(max(sums[width:]) * N_STARTS / (sum(sums[:width]) or 1))
+        if n_words == 0 or has_settled(history, TOLERANCE):
+            first = int(np.argmax(sums[width:])) * n_topics + 1
+            return counts.select("word", F.slice(shares, first, n_topics).alias("shares"))
+        model = broadcast_within_limit(counts.select("word", shares.alias("shares")), n_bytes)
+        shared_out = _per_block(blocks, needed, model, _sums, "word string, sums array<double>")
+        counts = shared_out.groupBy("word").agg(summed.alias("sums"))
+
+
+def _per_block(
+    blocks: DataFrame, needed: DataFrame, model: DataFrame, step: Callable, schema: str
+) -> DataFrame:
+    """Apply `step` to each block's entries and to the model's rows of the words `needed` there."""
+    own_rows = attach(needed.toDF("own_block", "word"), model, ["word"])
+    return blocks.groupBy("block").cogroup(own_rows.groupBy("own_block")).applyInArrow(step, schema)
 
-    def trial(start: int) -> tuple[float, int, LDAModel]:
-        model = _fit(tried, n_tried, n_topics, start)
-        return model.logLikelihood(scored), start, model
 
-    trials = [partial(trial, seed * N_STARTS + offset) for offset in range(N_STARTS)]
-    _, start, model = max(run_together(counts.sparkSession, *trials))
-    return model if n_tried == n_texts else _fit(counts, n_texts, n_topics, start)
+def _sums(entries: pa.Table, model: pa.Table) -> pa.Table:
+    block = _Block(entries, model, N_STARTS)
+    fits = block.weight * np.log(block.likelihood)
+    sums = _sum_by(block.word, np.hstack([block.counts.reshape(len(entries), -1), fits[:, :, 0]]))
+    return pa.table({"word": model["word"], "sums": _as_lists(sums)})
 
 
-def _describe(model: LDAModel, vocabulary: list[str]) -> list[tuple]:
-    return [
-        (topic + 1, [vocabulary[index] for index in indices], weights)
-        for topic, indices, weights in model.describeTopics(N_LEADING_WORDS).collect()
-    ]
+def _mixes(entries: pa.Table, model: pa.Table) -> pa.Table:
+    block = _Block(entries, model, 1)
+    return pa.table({"text": block.text_ids, "shares": _as_lists(block.mixes[:, 0])})
 
 
-def discover_topics(
-    df: DataFrame, row_id: str, text: str, n_topics: int, seed: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """Fit topics to the texts that have any words.
+class _Block:
+    """A block's words shared out among the topics. Arrays have axes for start and topic last."""
 
-    Returns the topics (`topic_no`, `leading_words`, `word_weights`) and the mixes (`row_id`,
-    `topic_no`, `topic_share`). A text's shares add up to 1; they are even if none of its words is
-    in the vocabulary.
-    """
-    spark = df.sparkSession
-    texts, (n_texts,) = checkpointed_with_totals(
-        df.repartition(shuffle_partitions(spark), row_id)
-        .sortWithinPartitions(row_id)
-        .select(row_id, words(text).alias("words"))
-        .where(F.size("words") > 0),
-        F.count("*"),
-    )
-    if n_texts == 0:
-        no_mixes = texts.select(row_id, F.lit(0).alias("topic_no"), F.lit(0.0).alias("topic_share"))
-        return literal_frame(spark, [], TOPICS_SCHEMA), no_mixes
-
-    vocabulary = _vocabulary(texts, n_texts)
-    counts = vocabulary.transform(texts)
-    model = _best_fit(counts, n_texts, n_topics, seed)
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("index", "share")
-    mixes = (
-        model.transform(counts)
-        .select(row_id, shares)
-        .select(
-            row_id,
-            (F.col("index") + 1).alias("topic_no"),
-            F.coalesce(F.nullifzero("share"), F.lit(1 / n_topics)).alias("topic_share"),
-        )
+    def __init__(self, entries: pa.Table, model: pa.Table, n_starts: int):
+        entries = entries.sort_by("text")
+        self.text_ids, firsts, _, sizes = np.unique_all(entries["text"].to_numpy())
+        self.word = pc.index_in(entries["word"], model["word"]).to_numpy()
+        self.weight = entries["weight"].to_numpy()[:, None, None]
+        word_shares = pc.list_flatten(model["shares"]).to_numpy().reshape(len(model), n_starts, -1)
+        entry_shares = word_shares[self.word]
+
+        self.mixes = np.full((len(sizes), *word_shares.shape[1:]), 1 / word_shares.shape[2])
+        for _ in range(MIX_UPDATES):
+            self.counts = entry_shares * np.repeat(self.mixes, sizes, axis=0)
+            self.likelihood = self.counts.sum(axis=2, keepdims=True)
+            self.counts *= self.weight / self.likelihood
+            self.mixes = np.add.reduceat(self.counts, firsts) + PRIOR_COUNT
+            self.mixes /= self.mixes.sum(axis=2, keepdims=True)
+
+
+def _sum_by(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(group, column) for column in values.T])
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _describe(model: DataFrame, n_leading: int) -> DataFrame:
+    weights = model.select("word", F.posexplode("shares").alias("index", "weight"))
+    leading = top_k(weights, ["index"], [F.desc("weight"), F.asc("word")], n_leading)
+    ranked = F.sort_array(F.collect_list(F.struct("rank_no", "word", "weight")))
+    return leading.groupBy((F.col("index") + 1).alias("topic_no")).agg(
+        ranked["word"].alias("leading_words"), ranked["weight"].alias("word_weights")
     )
-    return literal_frame(spark, _describe(model, vocabulary.vocabulary), TOPICS_SCHEMA), mixes
 
 
 def review_topics(
@@ -123,9 +172,11 @@ def review_topics(
 ) -> DataFrame:
     """Discover the topics of the reviews, with their leading words and each review's mix of them.
 
-    The topics are also stored on their own, with the weights of their words, in the table `topics`.
+    A review's row has its share of every topic and the leading words of its main one. All topics
+    are stored, with the weights of their words, in the table `topics`.
     """
     reviews = read_distinct(spark, data_dir, "reviews", "review_text")
     topics, mixes = discover_topics(reviews, "review_id", "review_text", n_topics)
-    save_table(topics, f"{output_folder(spark, out_dir, 'review_topics')}/topics")
-    return mixes.join(topics, "topic_no").select(*mixes.columns, "leading_words")
+    topics = save_table(topics, f"{output_folder(spark, out_dir, 'review_topics')}/topics")
+    described = mixes.join(F.broadcast(topics), "topic_no", "left")
+    return described.select(*mixes.columns, "leading_words")

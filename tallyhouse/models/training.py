@@ -1,6 +1,7 @@
-"""What the predictive models share: the split in time, and evaluating a classifier."""
+"""What the models share: the split in time, when a fit ends, and evaluating a classifier."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,17 @@ TRAINING_END = date(2024, 10, 1)
 LEAST_PROBABILITY = 1e-15
 
 
+def has_settled(likelihoods: Sequence[float], tolerance: float) -> bool:
+    """Whether the last pass gained less than `tolerance`, and no more than the pass before.
+
+    Near a random start the gains are small too, but they grow.
+    """
+    if len(likelihoods) < 3 or likelihoods[-3] == -math.inf:
+        return False
+    oldest, previous, latest = likelihoods[-3:]
+    return latest - previous <= min(tolerance, abs(previous - oldest))
+
+
 def classifier_metrics(scored: DataFrame) -> DataFrame:
     """One row with the class sizes, `log_loss` and exact `roc_auc` of the rows with a `label`."""
     label, probability = F.col("label"), F.col("probability")
