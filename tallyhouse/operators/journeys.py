@@ -86,6 +86,21 @@ def transitions(events: DataFrame, timeline: Timeline, gap: timedelta, kind: str
     return counted.withColumn("transition_share", F.col("n_transitions") / leaving)
 
 
+def moves(events: DataFrame, timeline: Timeline, gap: timedelta, place: str) -> DataFrame:
+    """`origin` and `destination` of each two neighbouring events of a key whose `place` differs
+    and that lie at most `gap` apart.
+    """
+    time, before = timeline.time, F.col("_before")
+    linked = accumulate(
+        timeline.placed(events).select(*timeline.columns, place),
+        timeline.keys,
+        [time, timeline.event_id],
+        _before=previous_value(F.struct(time, place)),
+    )
+    has_moved = (F.col(time) <= before[time] + gap) & (F.col(place) != before[place])
+    return linked.where(has_moved).select(before[place], place).toDF("origin", "destination")
+
+
 def preceded_by(
     events: DataFrame, earlier: DataFrame, timeline: Timeline, within: timedelta
 ) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tallyhouse.domain.shop import CLICK_SPAN, SESSION_GAP, SHOPPER_TIMELINE, is_kind, not_cancelled
 from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.functions.text import clean_label
-from tallyhouse.operators import baskets, engagement, journeys
+from tallyhouse.operators import baskets, centrality, engagement, journeys
+from tallyhouse.operators.joins import attach, broadcast_if_small
 from tallyhouse.operators.ordered import accumulate, running_count, running_sum
 from tallyhouse.operators.ranking import tile_scores, top_k
 from tallyhouse.operators.timeline import Timeline, match_as_of, trailing_totals, with_next_time
 from tallyhouse.sources.catalog import read_distinct, read_table
+from tallyhouse.sources.scratch import checkpointed
 
 FUNNEL_STEPS = ("view", "click", "purchase")
 
@@ -30,7 +32,8 @@ def _line_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     brands = read_table(spark, data_dir, "products").select(
         "product_id", clean_label("brand").alias("brand")
     )
-    return read_table(spark, data_dir, "purchase_lines").join(brands, "product_id")
+    lines = read_table(spark, data_dir, "purchase_lines")
+    return attach(lines, broadcast_if_small(brands), ["product_id"])
 
 
 def rolling_mean(
@@ -74,6 +77,18 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.transitions(events, SHOPPER_TIMELINE, SESSION_GAP, "event_kind")
 
 
+def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the products that browsing leads to, by PageRank over moves from view to view.
+
+    A move is two neighbouring views of different products by one shopper within 30 minutes.
+    """
+    events = _events(spark, data_dir, "event_kind", "product_id")
+    views = checkpointed(events.where(is_kind("view") & F.isnotnull("product_id")))
+    moves = journeys.moves(views, SHOPPER_TIMELINE, SESSION_GAP, "product_id")
+    ranks = centrality.pagerank(views.select("product_id"), moves)
+    return ranks.withColumnRenamed("node", "product_id")
+
+
 def funnel(spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=6)) -> DataFrame:
     """Count the shoppers who get from view to click to purchase, each step within six hours.
 
@@ -178,9 +193,10 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shopper_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the change feed into account versions, each with the time span in which it held.
+    """Turn the accounts and their change feed into versions, each with the span in which it held.
 
-    The current version has no end. A deletion ends a version without starting one, and a version
+    An account's starting version has neither edit nor start, so any older fact joins to it, and
+    the current version has no end. A deletion ends a version without starting one, and a version
     that was replaced in the same instant is left out.
     """
     values = ["city_id", "tier", "balance_cents"]
@@ -189,9 +205,13 @@ def shopper_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     versions = with_next_time(edits, Timeline(("shopper_id",), "edited_ts", "edit_id"), "valid_to")
     held = ~F.col("is_delete") & ~F.col("valid_to").eqNullSafe(F.col("edited_ts"))
-    return versions.where(held).select(
+    edited = versions.where(held).select(
         "shopper_id", "edit_id", F.col("edited_ts").alias("valid_from"), "valid_to", *values
     )
+    first_edits = edits.groupBy("shopper_id").agg(F.min("edited_ts").alias("valid_to"))
+    accounts = read_table(spark, data_dir, "shoppers").select("shopper_id", *values)
+    starting = accounts.join(first_edits, "shopper_id", "left")
+    return edited.unionByName(starting, allowMissingColumns=True)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

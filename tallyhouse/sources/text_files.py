@@ -1,8 +1,10 @@
 """Text files as numbered lines, so that a bad line can be reported by its place."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import attach, broadcast_if_small
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import checkpointed
 
 
@@ -28,3 +30,45 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     line_no = (F.col("counter") + F.col("offset")).cast("int").alias("line_no")
     return lines.join(offsets, ["file_name", "block"]).select("file_name", line_no, "raw_line")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and `file_version` of the files in and below a folder, without reading them."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return listing.select("_metadata.file_name", _file_version().alias("file_version"))
+
+
+def read_files(spark: SparkSession, folder: str, versions: list[str]) -> DataFrame:
+    """The `raw_line`s of the given versions from `list_files`. No other file is opened."""
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    raw_line = F.regexp_replace("value", r"\r\z", "").alias("raw_line")
+    return lines.where(_file_version().isin(versions)).select(raw_line)
+
+
+def restore_files(lines: DataFrame, folder: str) -> None:
+    """Write numbered lines back into a folder as files, leaving out those that are there already.
+
+    The reverse of `read_lines`. A file's name begins with a digest of its lines, so one whose lines
+    have changed arrives as a new file.
+    """
+    spark, target = lines.sparkSession, Folder(lines.sparkSession, folder)
+    target.create()
+    digest = F.hex(F.bit_xor(F.xxhash64("file_name", "line_no", "raw_line")))
+    plain_name = F.right(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(100))
+    names = lines.groupBy("file_name").agg(F.concat_ws("-", digest, plain_name).alias("entry"))
+    present = list_files(spark, folder).select(F.col("file_name").alias("entry"))
+    absent = broadcast_if_small(names.join(present, "entry", "left_anti"))
+    missing = attach(lines, absent, ["file_name"])
+
+    draft = Folder(spark, target.new_draft())
+    in_order = missing.repartition("entry").sortWithinPartitions("entry", "line_no")
+    in_order.select("entry", "raw_line").write.partitionBy("entry").text(draft.path, lineSep="\r\n")
+    for name in draft.names():
+        (part,) = Folder(spark, f"{draft.path}/{name}").names()
+        target.move_in(f"{draft.path}/{name}/{part}", name.removeprefix("entry="))
+
+
+def _file_version() -> Column:
+    """Names a file with its size and time, so that one replaced under its name counts as new."""
+    changed = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)

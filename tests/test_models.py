@@ -1,5 +1,6 @@
 """The models against direct NumPy solutions, and their accuracy on held-out rows."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -24,7 +25,9 @@ from tallyhouse.models.logistic import fit_logistic
 from tallyhouse.models.returns import return_risk_model
 from tallyhouse.models.segments import shopper_segments
 from tallyhouse.models.sentiment import review_sentiment
+from tallyhouse.models.tiers import cross_validate, shopper_tier_model
 from tallyhouse.models.topics import discover_topics, review_topics
+from tallyhouse.models.training import has_settled
 from tests.support import assert_rows, at, sample_tables, sql_rows, stored_rows, write_tables
 
 OLD, NEW = at("2024-09-30 23:59:59"), at("2024-10-01")
@@ -313,26 +316,69 @@ def test_backtest_counts_only_new_products_of_known_shoppers(spark, tmp_path):
     assert_rows(report, [("taste_groups", 2, 1, 0.5), ("best_sellers", 2, 1, 0.5)])
 
 
-@pytest.mark.parametrize("texts_per_update", [2000, 25], ids=["small corpus", "large corpus"])
-def test_topics_recover_planted_vocabularies(frame, monkeypatch, texts_per_update):
-    monkeypatch.setattr("tallyhouse.models.topics.TEXTS_PER_UPDATE", texts_per_update)
+@pytest.mark.parametrize(
+    ("likelihoods", "settled"),
+    [
+        ([-5.0, -5.0], False),
+        ([-math.inf, -5.0, -5.0], False),
+        ([-5.0, -4.999, -4.997], False),
+        ([-5.0, -4.0, -3.9], False),
+        ([-5.0, -4.0, -3.999], True),
+        ([-5.0, -5.0, -5.0], True),
+    ],
+)
+def test_a_fit_ends_once_its_gains_are_small_and_falling(likelihoods, settled):
+    assert has_settled(likelihoods, tolerance=0.01) == settled
+
+
+def test_taste_groups_converge_on_planted_tastes(frame):
+    rng = np.random.default_rng(0)
+    rows = [
+        (shopper, 100 * (shopper % 2) + int(product), 1.0)
+        for shopper in range(2000)
+        for product in rng.choice(20, 5, replace=False)
+    ]
+    likings = frame(rows, "shopper_id long, product_id long, liking double")
+    members = recommendations.fit_tastes(likings, n_groups=2).members.collect()
+    assert len({(shopper % 2, group) for shopper, group in members}) == 2
+    assert {group for _, group in members} == {1, 2}
+
+
+def test_topics_recover_planted_vocabularies_however_the_texts_are_blocked(frame, monkeypatch):
     rng = np.random.default_rng(0)
     themes = [[theme + letter for letter in "abcdefghijklmnopqrstuvwxyz"] for theme in "xyz"]
     texts = [(i, " ".join(rng.choice(themes[i % 3], 9))) for i in range(600)]
-    texts += [(600, None), (601, "42 !"), (602, "unheard")]
-    topics, mixes = discover_topics(frame(texts, "id long, text string"), "id", "text", 3)
+    texts = frame(texts + [(600, None), (601, "42 !"), (602, "unheard")], "id long, text string")
+    topics, mixes = discover_topics(texts, "id", "text", 3)
 
     initials = [{word[0] for word in topic.leading_words} for topic in topics.collect()]
     assert sorted(map(sorted, initials)) == [["x"], ["y"], ["z"]]
-    shares = mixes.toPandas().pivot(index="id", columns="topic_no", values="topic_share")
-    assert list(shares.index) == [*range(600), 602]
-    np.testing.assert_allclose(shares.sum(axis=1), 1)
-    assert len(Counter((i % 3, shares.loc[i].idxmax()) for i in range(600))) == 3
+    ids, main_topics, shares = zip(*sorted(mixes.collect()))
+    assert ids == (*range(600), 602) and main_topics[-1] is None
+    np.testing.assert_allclose(np.sum(shares, axis=1), 1)
+    assert len(Counter((i % 3, main_topics[i]) for i in range(600))) == 3
+
+    monkeypatch.setattr("tallyhouse.models.topics.ENTRIES_PER_BLOCK", 200)
+    _, in_blocks = discover_topics(texts, "id", "text", 3)
+    np.testing.assert_allclose([row.topic_shares for row in sorted(in_blocks.collect())], shares)
+
+
+def test_a_topic_of_rare_words_is_found_behind_a_large_vocabulary(frame):
+    def texts(initial, n_words, n_uses):
+        spellings = itertools.islice(itertools.product("abcdefghijklmnopq", repeat=4), n_words)
+        vocabulary = [initial + "".join(letters) for letters in spellings]
+        for use in range(n_uses):
+            shuffled = np.random.default_rng(use).permutation(vocabulary)
+            yield from map(" ".join, shuffled.reshape(-1, 500))
+
+    corpus = enumerate([*texts("x", 66_000, 4), *texts("z", 40_000, 3)])
+    topics, _ = discover_topics(frame(corpus, "id long, text string"), "id", "text", 2)
+    initials = [{word[0] for word in topic.leading_words} for topic in topics.collect()]
+    assert sorted(map(sorted, initials)) == [["x"], ["z"]]
 
 
 def test_review_topics_follow_the_product_categories(spark, sample_dir):
-    mixes = review_topics(spark, sample_dir).drop("leading_words").toPandas()
-    main = mixes.loc[mixes.groupby("review_id").topic_share.idxmax()]
+    main = review_topics(spark, sample_dir).select("review_id", "topic_no").toPandas()
     sql = "SELECT review_id, category FROM reviews JOIN products USING (product_id)"
     categories = dict(sql_rows(sample_dir, sql))
     table = pd.crosstab(main.topic_no, main.review_id.map(categories))
@@ -340,5 +386,32 @@ def test_review_topics_follow_the_product_categories(spark, sample_dir):
 
 
 def test_review_topics_cope_with_few_words(spark, awkward_dir):
-    totals = review_topics(spark, awkward_dir).groupBy("review_id").sum("topic_share").collect()
-    assert totals and all(total == pytest.approx(1) for _, total in totals)
+    mixes = review_topics(spark, awkward_dir).collect()
+    assert mixes and all(sum(row.topic_shares) == pytest.approx(1) for row in mixes)
+
+
+def test_tiers_are_predicted_better_than_by_the_commonest(spark, tmp_path):
+    scored = shopper_tier_model(spark, sample_tables("sf0.1"), str(tmp_path)).toPandas()
+    assert scored.shopper_id.is_unique and scored.tier_probability.between(0, 1).all()
+    assert scored.fold_no.isna().equals(scored.tier.isna())
+    known = scored.dropna().assign(right=lambda rows: rows.tier == rows.predicted_tier)
+    assert np.ptp(pd.crosstab(known.tier, known.fold_no).to_numpy(), axis=1).max() <= 1
+    assert known.right.mean() > known.tier.value_counts(normalize=True).max() + 0.05
+
+    recall, precision = (known.groupby(by).right.mean() for by in ("tier", "predicted_tier"))
+    cells = known.groupby(["tier", "predicted_tier"]).size()
+    expected = [(*cell, n, precision[cell[0]], recall[cell[0]]) for cell, n in cells.items()]
+    assert sorted(stored_rows(spark, tmp_path / "confusion")) == sorted(expected)
+    for fold_no, *measures in stored_rows(spark, tmp_path / "folds"):
+        fold = known[known.fold_no == fold_no]
+        baseline = (fold.tier == known.tier.mode()[0]).mean()
+        assert measures == pytest.approx([len(fold), fold.right.mean(), baseline])
+
+
+def test_no_shopper_is_scored_by_a_model_that_saw_them(frame):
+    schema = "shopper_id long, tier string, bins array<long>"
+    rows = [(i, "basic", [0, None]) for i in range(5)] + [(5, "gold", [0, 9]), (6, None, [0, 7])]
+    scored = {row.shopper_id: row[2:] for row in cross_validate(frame(rows, schema)).collect()}
+    assert scored[5] == (1, "basic", 1.0)
+    assert scored[6] == (None, "basic", pytest.approx(5 / 6))
+    assert_rows(cross_validate(frame(rows[5:6], schema)), [(5, "gold", 1, None, None)])

@@ -1,6 +1,7 @@
 """Jobs and streams give the same result when they are stopped, resumed or run twice."""
 
 import itertools
+import os
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -9,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.jobs.air_quality import air_quality_report, clean_readings
 from tallyhouse.jobs.daily_activity import DailyActivity, refresh_daily_activity
-from tallyhouse.jobs.offers import load_offer_files, offer_price_study
+from tallyhouse.jobs.offer_prices import PriceTracker, track_offer_prices
+from tallyhouse.jobs.offers import OfferStore, load_offer_files, offer_price_study
 from tallyhouse.jobs.purchase_facts import ReconciliationError, build_purchase_facts, reconcile
 from tallyhouse.jobs.shoppers import ShopperAccounts, build_shopper_profiles, upsert_shoppers
 from tallyhouse.sources.catalog import SCHEMAS, SchemaMismatch, read_table
@@ -19,8 +21,19 @@ from tallyhouse.streaming.attribution import stream_interval_match
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.landing import stream_activity_to_table
 from tallyhouse.streaming.repeats import stream_drop_duplicates
-from tallyhouse.streaming.windows import stream_session_counts, stream_tumbling_counts
-from tests.support import assert_matches_definition, assert_rows, at, sql_rows, stored_rows
+from tallyhouse.streaming.windows import (
+    stream_session_counts,
+    stream_sliding_counts,
+    stream_tumbling_counts,
+)
+from tests.support import (
+    assert_matches_definition,
+    assert_rows,
+    at,
+    sql_rows,
+    stored_rows,
+    write_tables,
+)
 
 
 class Stopped(Exception):
@@ -43,6 +56,7 @@ def stop_at_call(monkeypatch, owner, method, number):
     ("job", "failing_commit"),
     [
         (load_offer_files, 2),
+        (track_offer_prices, 5),
         (build_purchase_facts, 2),
         (upsert_shoppers, 3),
         (refresh_daily_activity, 6),
@@ -68,6 +82,45 @@ def test_a_stop_with_unread_files_in_the_inbox(spark, awkward_dir, tmp_path, mon
     assert_matches_definition(job(spark, awkward_dir, str(tmp_path)), job, awkward_dir)
 
 
+def feeds_with(folder, arrival_minutes):
+    """Tables in which every arrival brings a click, a purchase, an edit and a high reading."""
+    rows = []
+    for number, minutes in enumerate(arrival_minutes):
+        arrived = at("2024-11-05 12:00") + timedelta(minutes=minutes)
+        for kind, delay in (("click", 10), ("purchase", 0)):
+            happened = arrived - timedelta(minutes=delay)
+            rows.append(
+                dict.fromkeys(["event_id", "edit_id", "reading_id"], len(rows))
+                | dict.fromkeys(["shopper_id", "station_id", "product_id"], number)
+                | dict.fromkeys(["logged_ts", "arrived_ts", "received_ts"], arrived)
+                | dict.fromkeys(["event_ts", "edited_ts", "measured_ts"], happened)
+                | {"event_kind": kind, "is_delete": False, "pm25": 99.0}
+            )
+    feeds = dict.fromkeys(["activity", "shopper_edits", "readings"], rows)
+    return write_tables(folder, shoppers=[], cities=[], **feeds)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        refresh_daily_activity,
+        upsert_shoppers,
+        stream_activity_to_table,
+        stream_reading_alerts,
+        stream_tumbling_counts,
+        stream_sliding_counts,
+        stream_session_counts,
+        stream_drop_duplicates,
+        stream_interval_match,
+    ],
+)
+def test_rows_that_join_a_feed_later_are_not_lost(spark, tmp_path, job):
+    # The feed first gains rows with its latest arrival time, and then rows from the day before.
+    for arrivals in ([0], [0, 0], [0, 0, -1440]):
+        data_dir = feeds_with(tmp_path / f"feeds{len(arrivals)}", arrivals)
+        assert_matches_definition(job(spark, data_dir, str(tmp_path / "out")), job, data_dir)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -86,7 +139,36 @@ def test_a_second_run_leaves_the_same_rows(spark, awkward_dir, tmp_path, job):
 @pytest.mark.parametrize("job", [offer_price_study, air_quality_report])
 def test_a_second_run_replaces_the_report(spark, awkward_dir, sample_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
-    assert_rows(job(spark, sample_dir, str(tmp_path)), stored_rows(spark, tmp_path / "report"))
+    report = job(spark, sample_dir, str(tmp_path))
+    exported = spark.read.csv(str(tmp_path / "report"), report.schema, header=True)
+    assert_rows(exported, report.collect())
+
+
+def test_a_corrected_file_never_doubles_a_line(spark, frame, tmp_path):
+    store = OfferStore(spark, str(tmp_path))
+    first = ["s,k,2024-11-01,N/A,", "s,k,2024-11-01,1,"]
+    corrected = ["s,k,2024-11-01,2,", "s,k,2024-12-01,1,", "s,k,2024-12-02,3,"]
+    for lines in (first, corrected):
+        numbered = [("a.csv", *line) for line in enumerate(lines, 2)]
+        store.load(frame(numbered, "file_name string, line_no int, raw_line string"))
+    assert_rows(store.read().select("line_no", "verdict"), [(2, "bad_price"), (3, "ok"), (4, "ok")])
+
+
+def test_a_late_file_adds_changes_and_removes_price_changes(spark, tmp_path):
+    files, tracker = tmp_path / "files", PriceTracker(spark, str(tmp_path))
+    files.mkdir()
+
+    def changes_after(name, **prices):
+        lines = [f"s,k,2024-11-0{day[1]},{price}," for day, price in prices.items()]
+        (files / name).write_text("\n".join(["seller,sku,seen_on,price,remark", *lines]))
+        os.utime(files / name, (1, 1))
+        tracker.catch_up(str(files))
+        return sorted((row.seen_on.day, *row[3:]) for row in tracker.read().collect())
+
+    assert changes_after("m.csv", d1=5, d2=5, d4=7) == [(1, 500, None), (4, 700, 500)]
+    assert changes_after("a [1].csv", d3=7, d1=9) == [(1, 500, None), (3, 700, 500)]
+    assert changes_after("m.csv", d3=5) == [(1, 500, None), (4, 700, 500)]
+    assert tracker.loaded.read().count() == 3
 
 
 def test_quarantined_lines_keep_their_text(spark, awkward_dir, tmp_path):

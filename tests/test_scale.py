@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.models.recommendations import TasteModel, recommend
 from tallyhouse.operators import joins
 from tallyhouse.operators.quality import orphans
 from tallyhouse.plans.behaviour import running_total, sessionize
-from tallyhouse.plans.statistics import ab_conversion_test, group_describe
+from tallyhouse.plans.quality import impute_group_median, iqr_outliers
+from tallyhouse.plans.statistics import ab_conversion_test, group_describe, kruskal_wallis, spearman
 from tallyhouse.plans.summaries import top_k_per_group
+from tallyhouse.sinks.merges import merge_latest
+from tallyhouse.sinks.stored import StoredTable
 from tests.support import final_plan
 
 
@@ -49,6 +53,39 @@ def test_only_a_frame_measured_as_small_is_broadcast(skewed, monkeypatch, limit,
     assert join in final_plan(joins.attach(skewed, sizes, ["key"]).agg(F.sum("count")))
 
 
+@pytest.mark.parametrize(
+    ("analysis", "key"),
+    [
+        (iqr_outliers, "event_kind"),
+        (impute_group_median, "city_id"),
+        (spearman, "distance_km"),
+        (kruskal_wallis, "income"),
+    ],
+)
+def test_rows_are_not_shuffled_to_meet_a_small_summary(skewed, sample_dir, analysis, key):
+    plan = final_plan(analysis(skewed.sparkSession, sample_dir))
+    assert "BroadcastHashJoin" in plan and f"hashpartitioning(coalesce({key}" not in plan
+
+
+def test_recommendations_get_their_products_without_a_shuffle(skewed):
+    ids = skewed.sparkSession.range(30)
+    affinities = ids.selectExpr("id AS product_id", "0 AS taste_group", "id / 30 AS score")
+    known = ids.selectExpr("id AS shopper_id", "id AS product_id")
+    model = TasteModel(affinities, ids.selectExpr("id AS shopper_id", "0 AS taste_group"))
+    plan = final_plan(recommend(model, known.select("shopper_id"), known, 3))
+    assert "hashpartitioning" not in plan
+
+
+def test_a_merge_copies_untouched_rows_without_a_shuffle(skewed, tmp_path, monkeypatch):
+    table = StoredTable(skewed.sparkSession, str(tmp_path), "id long, key long, part long", "part")
+    rows = skewed.withColumn("part", F.col("id") % 2)
+    table.replace(rows)
+    copied = []
+    monkeypatch.setattr(StoredTable, "replace", lambda *_, carried: copied.append(carried))
+    merge_latest(table, rows.where("id < 5"), ["id"], ["key"])
+    assert "hashpartitioning" not in final_plan(copied[0])
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(top_k_per_group(spark, sample_dir)))
 

@@ -2,7 +2,6 @@
 
 import csv
 from datetime import date, timedelta
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -11,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import default_settings
 from tallyhouse.sinks.merges import append_new, merge_latest
-from tallyhouse.sinks.stored import StoredTable, export_csv
+from tallyhouse.sinks.reports import export_csv
+from tallyhouse.sinks.stored import StoredTable
 from tallyhouse.sources import feeds
 from tallyhouse.sources.catalog import SchemaMismatch, check_schema
 from tallyhouse.sources.scratch import checkpoint_root
-from tallyhouse.sources.text_files import read_lines
+from tallyhouse.sources.text_files import list_files, read_files, read_lines, restore_files
 from tests.support import assert_rows, at
 
 SCHEMA = "id long, day date, value string"
@@ -85,9 +85,11 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(frame, table):
 
 def test_an_export_is_standard_csv(frame, tmp_path):
     export_csv(frame([("old", 0)], "name string, n int"), str(tmp_path))
-    folder = export_csv(frame([(' a,"b" \\', 1)], "name string, n int"), str(tmp_path))
-    (part,) = Path(folder).glob("*.csv")
+    export_csv(frame([(' a,"b" \\', 1)], "name string, n int"), str(tmp_path))
+    (part,) = (tmp_path / "report").glob("*.csv")
     assert list(csv.reader(part.read_text().splitlines())) == [["name", "n"], [' a,"b" \\', "1"]]
+    (earlier,) = tmp_path.glob("earlier_reports/*/*.csv")
+    assert "old" in earlier.read_text()
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
@@ -99,6 +101,17 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     assert_rows(result, [(name, *line) for name in files for line in enumerate(files[name], 1)])
 
 
+def test_restored_files_are_listed_once_and_read_by_choice(spark, frame, tmp_path):
+    rows = [("_a/[1].csv", 2, "two"), ("_a/[1].csv", 1, "one"), ("b.csv", 1, "other")]
+    for _ in range(2):
+        restore_files(frame(rows, "file_name string, line_no int, raw_line string"), str(tmp_path))
+    first, second = sorted(list_files(spark, str(tmp_path)).collect(), key=lambda f: f[0][-5:])
+    assert (tmp_path / first.file_name).read_bytes() == b"one\r\ntwo\r\n"
+    lines = read_files(spark, str(tmp_path), [second.file_version])
+    assert lines.rdd.getNumPartitions() == 1
+    assert_rows(lines, [("other",)])
+
+
 def test_a_schema_mismatch_names_every_problem(frame):
     with pytest.raises(SchemaMismatch, match="id should be bigint but is int.*day .* is missing"):
         check_schema(frame([], "id int, value string"), SCHEMA, "things")
@@ -107,13 +120,17 @@ def test_a_schema_mismatch_names_every_problem(frame):
 def test_deliveries_follow_arrival_and_grow_in_number(spark, frame, tmp_path):
     rows = [(i, at("1969-12-31 23:50") + timedelta(minutes=i // 3)) for i in range(100)]
     feed = frame(reversed(rows), "id int, arrived timestamp_ntz")
-    deliveries = feeds.cut_deliveries(feed, "arrived", str(tmp_path), max_rows=20)
-    loads = [sorted(spark.read.parquet(delivery.path).collect()) for delivery in deliveries]
+    staged = feeds.stage_deliveries(feed, "arrived", str(tmp_path), max_rows=20)
+    loads = [sorted(spark.read.parquet(folder).collect()) for folder in staged]
     assert len(loads) == 5 and sum(loads, []) == rows
 
-    rest = feeds.cut_deliveries(feed, "arrived", str(tmp_path), after=deliveries[3].through)
-    assert_rows(spark.read.parquet(*[delivery.path for delivery in rest]), loads[4])
-    assert feeds.cut_deliveries(feed, "arrived", str(tmp_path), after=deliveries[4].through) == []
+    inbox = feeds.open_inbox(spark, str(tmp_path))
+    inbox.deliver(*staged[:4])
+    tied, older = (100, loads[3][-1].arrived), (101, rows[0][1])
+    grown = frame([*rows, tied, older], "id int, arrived timestamp_ntz")
+    new, overtaken = inbox.undelivered(grown, "id", "arrived")
+    assert_rows(new, [*loads[4], tied, older])
+    assert_rows(overtaken, [older])
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
