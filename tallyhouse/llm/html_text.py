@@ -21,7 +21,8 @@ from tallyhouse.llm.tasks import decoded, over_texts
 
 # A longer line juts out of its cell. Padding every other row to it could multiply a page's size.
 MAX_COLUMN_WIDTH = 80
-MAX_COLUMN_SPAN = 64
+# So could a cell that claims a huge number of rows or columns. Neither limit loses any text.
+MAX_SPAN = 100
 COLUMN_GAP = "  "
 
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
@@ -50,7 +51,7 @@ def extract_text(pages: DataFrame, html: str = "html", output: str = "text") ->
 
 def render_page(html: str) -> str:
     """The visible text of one page."""
-    body = build_tree(html.removeprefix("﻿"))
+    body = build_tree(html.removeprefix("\ufeff"))
     return "\n".join(_Flow().lay_out(body)).replace("\xa0", " ")
 
 
@@ -179,8 +180,8 @@ class _Grid:
         first = next(reversed(row.values()))[0] + 1 if row else 0
         while self._taken_until_row.get(first, 0) >= len(self.rows):
             first += 1
-        columns = range(first, first + min(max(n_columns, 1), MAX_COLUMN_SPAN))
-        self._taken_until_row |= dict.fromkeys(columns, len(self.rows) + n_rows - 1)
+        columns = range(first, first + min(max(n_columns, 1), MAX_SPAN))
+        self._taken_until_row |= dict.fromkeys(columns, len(self.rows) + min(n_rows, MAX_SPAN) - 1)
         row[first] = columns[-1], lines
 
     def lines(self) -> list[str]:

@@ -13,7 +13,7 @@ WORDS_AT_ONCE = 128
 _IDS = pa.list_(pa.uint32())
 # Stands between words that are encoded in one call; a control character that texts hardly use.
 _SEPARATOR = "\x07"
-_PROBE = "One  word,\tthen\r\nmore: 12 3\x0b\x0c'll ́É \n"
+_PROBE = "One  word,\tthen\r\nmore: 12 3\x0b\x0c'll \u0301É \n"
 
 
 def tokenizer_file(name: str) -> str:

@@ -7,7 +7,6 @@ from the start of their file, and pointer jumping finds those in logarithmically
 within each split, and then from split to split by joins.
 """
 
-import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -21,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import decoded
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.chains import follow_chains
+from tallyhouse.operators.joins import attach, broadcast_if_small
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals
+from tallyhouse.sources.scratch import checkpointed
 
 MAX_HEADER_BYTES = 2**20
 
@@ -34,6 +34,9 @@ _HEADER = re.compile(_PLAIN_MAGIC.pattern + rb"(?:(?:[\w.-]++:|[ \t])[^\r\n]*+\r
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECASE)
 _HTTP_BLOCK = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _INFLATE_STEP = 2**13
+_CANDIDATES = """
+    path string, size long, start long, end long,
+    offsets array<long>, successors array<long>, exits array<long>"""
 
 
 def read_archives(
@@ -55,20 +58,13 @@ def read_archives(
         .withColumn("end", F.least(F.col("start") + split_bytes, "size"))
     )
     n_tasks = shuffle_partitions(spark)
-    candidates, (largest,) = checkpointed_with_totals(
-        splits.repartition(n_tasks, "path", "start").mapInArrow(
-            _find_candidates,
-            "path string, size long, start long, end long, "
-            "offsets array<long>, successors array<long>, exits array<long>",
-        ),
-        F.max("size"),
-    )
-    entries = _reachable_entries(candidates, math.ceil((largest or 1) / split_bytes))
+    scanned = splits.repartition(n_tasks, "path", "start").mapInArrow(_find_candidates, _CANDIDATES)
+    candidates = checkpointed(scanned)
     start = F.col("entry") - F.col("entry") % split_bytes
     return (
         candidates.drop("exits")
         .repartition(n_tasks, "path", "start")
-        .join(entries.withColumn("start", start), ["path", "start"])
+        .join(_reachable_entries(candidates).withColumn("start", start), ["path", "start"])
         .mapInArrow(
             partial(_read_chains, strict=strict),
             "path string, offset long, header string, payload binary",
@@ -97,27 +93,16 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return revisits.unionByName(records.where(F.isnull("refers_to")), allowMissingColumns=True)
 
 
-def _reachable_entries(candidates: DataFrame, most_splits: int) -> DataFrame:
+def _reachable_entries(candidates: DataFrame) -> DataFrame:
     """`path` and `entry` of the first true record in each split in which one begins."""
     hops = candidates.select("path", "size", F.inline(F.arrays_zip("offsets", "exits")))
-    hops = hops.where(F.col("exits") < F.col("size")).drop("size").toDF("path", "entry", "target")
+    hops = hops.where(F.col("exits") < F.col("size")).drop("size").toDF("path", "node", "target")
     file_starts = candidates.where(F.col("start") == 0).select("path", "start")
-    entries = file_starts.union(hops.select("path", "target")).distinct().toDF("path", "entry")
-    pointers = entries.join(hops, ["path", "entry"], "left")
-    pointers = pointers.withColumn("reached", F.col("entry") == 0)
-
-    # After n passes a pointer spans 2^n hops, and the first 2^n entries of each file are reached.
-    for _ in range((most_splits - 1).bit_length()):
-        pointers = checkpointed(pointers)
-        onward = pointers.select("path", "entry", "target").toDF("path", "target", "further")
-        hit = pointers.where("reached").select("path", "target", "reached")
-        pointers = (
-            pointers.join(onward, ["path", "target"], "left")
-            .join(hit.toDF("path", "entry", "hit"), ["path", "entry"], "left")
-            .select("path", "entry", "further", F.coalesce("hit", "reached"))
-            .toDF("path", "entry", "target", "reached")
-        )
-    return pointers.where("reached").select("path", "entry")
+    # A split can only be entered where another is left, which rules out nearly all candidates.
+    entries = file_starts.union(hops.select("path", "target")).distinct().toDF("path", "node")
+    links = hops.join(broadcast_if_small(entries), ["path", "node"])
+    reached = follow_chains(links.withColumn("reached", F.col("node") == 0), ["path"])
+    return file_starts.union(reached).toDF("path", "entry")
 
 
 class _Split:

@@ -1,9 +1,13 @@
 """Cutting many texts into words at once, as arrays of positions and hashes."""
 
+import re
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+SLAB_CHARACTERS = 2**19
+
 # What a character can be. A word is a run of the first three.
 LOWER, UPPER, DIGIT = 1, 2, 4
 SPACE, NEWLINE, STOP, COMMA, ASSIGN, DASH, AT, BRACKET, SYMBOL = (2**bit for bit in range(3, 12))
@@ -22,6 +26,7 @@ _PUNCTUATION = {
 }
 # Kana and Han are written without spaces, so each of their characters counts as a word.
 _UNSPACED_SCRIPTS = (slice(0x3041, 0x3100), slice(0x3400, 0xA000))
+_BEFORE_WORD = re.compile(r"\s(?=[^\W_])")
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -62,20 +67,27 @@ class WordScanner:
         self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
     def scan(self, texts: list[str]) -> Words:
-        """All words of the texts. Needs about 40 bytes per character."""
-        codes = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
-        classes = self._classes.take(codes)
-        inside, alone = (classes & IN_WORD) > 0, classes > _ALONE
-        joined = inside[1:] & inside[:-1] & ~(alone[1:] | alone[:-1])
-        start = np.flatnonzero(inside[1:] & ~joined) + 1
-        end = np.flatnonzero(inside[:-1] & ~joined) + 1
+        """All words of the texts. Arrays by character cover only one slab of them at a time."""
+        joined, cuts = "\n".join([*texts, ""]), [0]
+        while space := _BEFORE_WORD.search(joined, cuts[-1] + SLAB_CHARACTERS):
+            cuts.append(space.end())
+        slabs = [self._scan_slab(joined, *bounds) for bounds in pairwise([*cuts, len(joined)])]
+        start, end, *details = map(np.concatenate, zip(*slabs))
 
-        text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, text_starts)))
-        origin = text_starts[text]
-        all_classes = np.bitwise_or.reduceat(classes, start)
-        keys = self._hashes(codes, start)
-        return Words(text, start - origin, end - origin, keys, classes[start], all_classes)
+        return Words(text, start - text_starts[text], end - text_starts[text], *details)
+
+    def _scan_slab(self, joined: str, first: int, last: int) -> tuple[np.ndarray, ...]:
+        # A line break before the slab lets its first word begin after a gap, like all others.
+        codes = np.frombuffer(f"\n{joined[first:last]}".encode("utf-32-le"), np.uint32)
+        classes = self._classes.take(codes)
+        inside, alone = (classes & IN_WORD) > 0, classes > _ALONE
+        continued = inside[1:] & inside[:-1] & ~(alone[1:] | alone[:-1])
+        start = np.flatnonzero(inside[1:] & ~continued) + 1
+        end = np.flatnonzero(inside[:-1] & ~continued) + 1
+        keys, all_classes = self._hashes(codes, start), np.bitwise_or.reduceat(classes, start)
+        return start + first - 1, end + first - 1, keys, classes[start], all_classes
 
     def _hashes(self, codes: np.ndarray, start: np.ndarray) -> np.ndarray:
         """A polynomial in each word's characters: a sum by position, shifted back to its start."""

@@ -23,7 +23,8 @@ SPACING = [
     ("<select><option>a<option>b</select>", "a\nb"),
 ]
 LISTS = [
-    ("<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li></ul>f", "- a\n- b\n  9. c\n     d\n  10. e\n\nf"),
+    ("<ul><li>a<li>b<li></ul>c", "- a\n- b\n\nc"),
+    ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e", "- a\n  9. b\n     c\n  10. d\n- e"),
     ("<ol reversed><li>a<li hidden>b<li>c</ol>", "2. a\n1. c"),
     ("<ol><li><p>a<p>b<li value=5>c<li>d</ol>", "1. a\n\n   b\n5. c\n6. d"),
     ("<dl><dt>a<dd>b<dt>c</dl>", "a\nb\nc"),
@@ -39,9 +40,11 @@ TABLES = [
 ]
 VISIBILITY = [
     ("<title>t</title><script>'</p><p>x'</SCRIPT ><style>p{}</style>a<noscript>b</noscript>", "a"),
-    ("<p hidden>a<p>b<p style='color:red; DISPLAY : none'>c</p><template><p>d</template>e", "b\n\ne"),
+    ("<p hidden>a<p>b<p style='color:red; DISPLAY : none'>c</p>d", "b\n\nd"),
+    ("<template><p>a</template>b", "b"),
     ("<div style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</div>d", "b\nd"),
-    ("<style>.x, #y{display:none} @media print{b{display:none}}</style><i class='w x'>a</i><b>b", "b"),
+    ("<style>.x, #y{display:none}</style><i class='w x'>a</i><i id=y>b</i>c", "c"),
+    ("<style>@media print{b{display:none}}</style><b>a", "a"),
     ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     ("<b hidden>a<p>b</b></p>c", "c"),
     ("<svg><defs/><desc>a</desc><text>b</text></svg><img alt=c><input value=d>", "b"),

@@ -56,12 +56,13 @@ def layout(lengths, tiers):
 def test_known_words_are_encoded_as_the_tokenizer_would(monkeypatch, name):
     monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 1500)
     rng = random.Random(0)
-    alphabet = [*"abJΣσ İ'sll 12.,!  \t\n\x0b\x1c\x85\xa0́̌\x07漢😀", "<|endoftext|>"]
+    alphabet = [*"abJΣσ İ'sll 12.,!  \t\n\x0b\x1c\x85\xa0\u0301\u030c\x07漢😀", "<|endoftext|>"]
     encoder = tokens.Encoder(Path(tokens.tokenizer_file(name)).read_text(encoding="utf-8"))
     for batch in range(6):
         letters = [letter for letter in alphabet if batch % 2 or letter != "\x07"]
         texts = ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(200)]
-        assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == plain_ids(texts, name)
+        encoded = encoder.encode(pa.array(["skipped", *texts])[1:])
+        assert encoded.to_pylist() == plain_ids(texts, name)
 
 
 def test_documents_go_to_their_tier_and_shorter_ones_fill_the_gaps():

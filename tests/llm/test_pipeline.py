@@ -1,6 +1,7 @@
 """The corpus pipeline from end to end. The insult and the email address are made up."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.llm.support import DOCUMENTS, odd_texts, prose
 
 
 def write_corpus(frame, folder, texts, labels):
-    rows = [(doc_id, text, None, [None, "a", "b"][(doc_id or 0) % 3], None) for doc_id, text in texts]
+    rows = [(*row, None, source, None) for row, source in zip(texts, cycle([None, "a", "b"]))]
     extras = {name: F.lit("extra") for name in ("score", "spans", "rate", "copy", "id")}
     docs = frame(rows, DOCUMENTS).withColumns(extras)
     docs.write.parquet(str(folder / "documents.parquet"))
@@ -41,7 +42,8 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, frame, tmp_pat
     first_pieces = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     assert first_pieces == Counter(row.doc_id for row in mixed)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    cannot_run = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", cannot_run)
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == len(pieces)
 
 

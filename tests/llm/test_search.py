@@ -53,7 +53,7 @@ def test_blocks_merge_to_the_overall_best_with_a_third_copies(frame):
 def test_odd_rows(frame):
     usable = [(1, [1, 2]), (2, [0, 0]), (3, [5]), (4, []), (5, [-1, 1, 9])]
     others = [(1, [1, 2]), (1, [0, 9]), (None, [9, 9]), (6, None), (7, [1, None]), (8, [2**62, 1])]
-    rows = frame([(*row, "x", "y") for row in usable + others], VECTORS + ", id string, rank string")
+    rows = frame([(*row, 0, 0) for row in usable + others], VECTORS + ", id int, rank int")
     assert_rows(threshold_top_k(rows, rows, 9), brute_force(usable, usable, 9))
 
 

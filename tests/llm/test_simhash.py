@@ -20,14 +20,16 @@ def fingerprint(text, length=3):
     lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
     words = re.findall("[^\x20\x09-\x0d]+", lowered)
     starts = range(max(len(words) - length + 1, 1) if words else 0)
-    hashes = [f"{xxh64_intdigest(' '.join(words[i : i + length]).encode(), 42):064b}" for i in starts]
+    shingles = [" ".join(words[start : start + length]) for start in starts]
+    hashes = [f"{xxh64_intdigest(shingle.encode(), 42):064b}" for shingle in shingles]
     bits = ["01"[2 * column.count("1") > len(hashes)] for column in zip(*hashes)]
     return int("".join(bits) or "0", 2)
 
 
 def close_pairs(prints, max_distance):
-    pairs = combinations(prints, 2)
-    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
+    for a, b in combinations(prints, 2):
+        if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance:
+            yield a, b
 
 
 @pytest.mark.parametrize("length", [1, 3, 5])

@@ -55,7 +55,9 @@ def test_the_learner_equals_the_algorithm_written_out():
     np.testing.assert_allclose(fitted, list(map(weight, range(40))), atol=1e-12)
 
 
-def test_words_ignore_case_and_keep_their_places():
+@pytest.mark.parametrize("slab", [1, 1000])
+def test_words_ignore_case_and_keep_their_places(monkeypatch, slab):
+    monkeypatch.setattr("tallyhouse.llm.words.SLAB_CHARACTERS", slab)
     texts = ["", "Élan, éLAN 😀 x1", "...", "漢字 élan"]
     words = WordScanner().scan(texts)
     found = [texts[text][start:end] for text, start, end in zip(*words[:3])]
@@ -100,5 +102,6 @@ def test_held_out_documents(spark):
     folder = sample_tables("sf0.1")
     labels = dict(sql_rows(folder, "SELECT doc_id, toxic FROM labels"))
     held_out = toxicity_scores(spark, folder).where("held_out").collect()
-    toxic, clean = ([row.predicted for row in held_out if labels.get(row.doc_id) == y] for y in (1, 0))
+    toxic = [row.predicted for row in held_out if labels.get(row.doc_id) == 1]
+    clean = [row.predicted for row in held_out if labels.get(row.doc_id) == 0]
     assert np.mean(toxic) > 0.85 and np.mean(clean) < 0.01

@@ -70,7 +70,8 @@ def test_damage_is_reported_or_ends_the_file(spark, tmp_path, name, wrap):
     (tmp_path / name).write_bytes(first + wrap(b"second" * 9)[:-30] + wrap(b"third"))
     with pytest.raises(PythonException, match=f"no valid WARC record at offset {len(first)}"):
         read_archives(spark, str(tmp_path)).collect()
-    assert_rows(read_archives(spark, str(tmp_path), 150, strict=False).select("payload"), [(b"first",)])
+    before_damage = read_archives(spark, str(tmp_path), 150, strict=False)
+    assert_rows(before_damage.select("payload"), [(b"first",)])
 
 
 @pytest.mark.parametrize("compress", [False, True])
@@ -84,7 +85,7 @@ def test_written_archives_follow_the_format(spark, frame, tmp_path, compress):
 
     names = ["Type", "Target-URI", "Date", "Payload-Digest", "Record-ID", "Refers-To"]
     fields = [header_field(f"warc-{name}") for name in names]
-    found = read_archives(spark, str(tmp_path)).orderBy("offset").select("payload", *fields).collect()
+    found = read_archives(spark, str(tmp_path)).sort("offset").select("payload", *fields).collect()
     date, long_digest = "2024-05-01T12:00:00Z", f"sha1:{digest('é' * 9)}"
     assert [row[:5] for row in found] == [
         (b"", "revisit", "http://a/", date, long_digest),
