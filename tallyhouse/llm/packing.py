@@ -32,7 +32,7 @@ from tallyhouse.operators.ordered import accumulate, running_count
 from tallyhouse.sources.scratch import checkpointed
 
 TIERS = (512, 1024, 2048, 4096)
-POOL_BYTES = 8 * 2**20
+POOL_BYTES = 4 * 2**20
 
 _PIECES = """
     doc_id long, doc_tokens long, start long, length long, token_ids binary,
@@ -89,6 +89,7 @@ def pack_documents(
             for pool in chunks(batch["text"], POOL_BYTES):
                 pieces = _pieces(batch[pool], shared.value["encoder"], end_id, tiers[-1])
                 full, unfilled = pack_pool([*unfilled, *pieces], tiers)
+                pa.default_memory_pool().release_unused()
                 if full:
                     yield _as_rows(full, sequence_ids, schema)
         if unfilled:

@@ -42,18 +42,28 @@ class Encoder:
         """The ids of each text."""
         if not self._by_word:
             return pa.array(self._tokenize(texts.to_pylist()), _IDS)
+        words = pc.ascii_split_whitespace(texts)
+        numbered = pc.dictionary_encode(words.values)
+        by_word = self._ids_of(numbered.dictionary).take(numbered.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+
+    def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
         if len(self._words) > MAX_CACHED_WORDS:
             self._forget_words()
-        words = pc.ascii_split_whitespace(texts)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words.values]))
-        n_known, self._words = len(self._words), numbered.dictionary
+        # Seeking the known words among these few, not the reverse, keeps the hash table small.
+        found = pc.index_in(self._words, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
         new_ids = [
-            self._encode_words(self._words[first : first + WORDS_AT_ONCE].to_pylist())
-            for first in range(n_known, len(self._words), WORDS_AT_ONCE)
+            self._encode_words(new[first : first + WORDS_AT_ONCE].to_pylist())
+            for first in range(0, len(new), WORDS_AT_ONCE)
         ]
+        self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
-        by_word = self._ids.take(numbered.indices[n_known:])
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        return self._ids.take(rows)
 
     def _forget_words(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
