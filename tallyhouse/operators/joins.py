@@ -43,9 +43,14 @@ def size_of(*columns: str) -> Column:
     return F.sum(F.octet_length(F.to_json(F.struct(*columns))))
 
 
+def fits_broadcast(size: int | None) -> bool:
+    """Whether a measured `size_of`, which is null for no rows, is within `MAX_BROADCAST_BYTES`."""
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_within_limit(df: DataFrame, size: int | None) -> DataFrame:
-    """Mark `df` for broadcast if its measured `size_of` is within `MAX_BROADCAST_BYTES`."""
-    return F.broadcast(df) if (size or 0) <= MAX_BROADCAST_BYTES else df
+    """Mark `df` for broadcast if its measured size allows."""
+    return F.broadcast(df) if fits_broadcast(size) else df
 
 
 def with_group_summary(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach, broadcast_within_limit, size_of
+from tallyhouse.operators.joins import attach, fits_broadcast, size_of
 from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.session import run_together
 from tallyhouse.sinks.stored import StoredTable
@@ -53,10 +53,12 @@ def merge_latest(
     incoming, (partitions, size) = checkpointed_with_totals(
         keep_latest(df, keys, order), F.collect_set(table.partition_name()), size_of(*keys)
     )
-    stored, touched = table.read(partitions), broadcast_within_limit(incoming.select(*keys), size)
-    rivals = attach(stored, touched, keys, "left_semi").unionByName(incoming)
-    untouched = attach(stored, touched, keys, "left_anti")
-    table.replace(keep_latest(rivals, keys, order), partitions, carried=untouched, **notes)
+    rivals, untouched = table.read(partitions), None
+    if fits_broadcast(size):
+        touched = F.broadcast(incoming.select(*keys))
+        rivals, untouched = (attach(rivals, touched, keys, how) for how in ("semi", "anti"))
+    merged = keep_latest(rivals.unionByName(incoming), keys, order)
+    table.replace(merged, partitions, carried=untouched, **notes)
     return set(partitions)
 
 

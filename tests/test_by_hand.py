@@ -49,10 +49,11 @@ def test_trailing_totals_include_the_far_end_and_the_near_one_on_request(frame):
 
 def test_a_pause_of_exactly_the_gap_stays_in_the_session(frame):
     rows = [(1, NOON, 2, "b"), (1, NOON, 1, "a"), (1, NOON + HOUR, 3, "a")]
-    events = frame([*rows, (1, NOON + 2 * HOUR + TICK, 4, "b")], EVENTS + ", kind string")
+    too_late = NOON + 2 * HOUR + TICK
+    events = frame([*rows, (1, too_late, 4, "b")], EVENTS + ", kind string")
     assert_rows(
         journeys.sessions(events, TIMELINE, HOUR, "kind", {"n": F.lit(True)}),
-        [(1, 1, NOON, NOON + HOUR, 3, "a", "a"), (1, 2, *[NOON + 2 * HOUR + TICK] * 2, 1, "b", "b")],
+        [(1, 1, NOON, NOON + HOUR, 3, "a", "a"), (1, 2, too_late, too_late, 1, "b", "b")],
     )
     pairs = [(None, "a"), (None, "b"), ("a", "b"), ("a", None), ("b", "a"), ("b", None)]
     transitions = journeys.transitions(events, TIMELINE, HOUR, "kind")
@@ -101,7 +102,8 @@ def test_gaps_lags_and_runs_follow_the_steps_and_not_the_rows(frame):
 
 def test_a_price_index_starts_at_100_and_is_carried_through_quiet_months(frame):
     sales = [(1, JAN, 1, 2), (2, JAN, 2, 1), (1, FEB, 3, 1), (2, FEB, 2, 1), (3, FEB, 9, 9)]
-    df = frame([(0, *row) for row in [*sales, (1, APR, 7, 1)]], "k int, i int, m date, p int, q int")
+    sales.append((1, APR, 7, 1))
+    df = frame([(0, *row) for row in sales], "k int, i int, m date, p int, q int")
     fisher = math.sqrt(8 / 4 * 5 / 3)
     carried = [(0, month, 0, None, 100 * fisher) for month in (MAR, APR)]
     assert_rows(
@@ -111,7 +113,7 @@ def test_a_price_index_starts_at_100_and_is_carried_through_quiet_months(frame):
 
 
 def test_an_item_counts_once_in_a_basket(frame):
-    rows = [(number, item) for number, items in enumerate(["aab", "ab", "a", "c"]) for item in items]
+    rows = [(no, item) for no, items in enumerate(["aab", "ab", "a", "c"]) for item in items]
     pairs = baskets.pair_associations(frame(rows, "basket int, item string"), "basket", "item")
     assert_rows(pairs, [("a", "b", 2, 0.5, 2 / 3, 1.0, 4 / 3)])
 
@@ -187,9 +189,9 @@ def test_a_frequent_buyer_counts_once_in_the_experiment(spark, tmp_path):
 def test_an_account_starts_with_the_version_before_its_edits(spark, tmp_path):
     edit = {"edit_id": 9, "shopper_id": 1, "edited_ts": NOON, "is_delete": False, "tier": "gold"}
     shoppers = [{"shopper_id": number, "tier": "basic"} for number in (1, 2)]
-    history = shopper_history(spark, write_tables(tmp_path, shoppers=shoppers, shopper_edits=[edit]))
+    tables = write_tables(tmp_path, shoppers=shoppers, shopper_edits=[edit])
     assert_rows(
-        history.select("shopper_id", "valid_from", "valid_to", "tier"),
+        shopper_history(spark, tables).select("shopper_id", "valid_from", "valid_to", "tier"),
         [(1, None, NOON, "basic"), (1, NOON, None, "gold"), (2, None, None, "basic")],
     )
 
