@@ -1,6 +1,8 @@
 """Token ids of many texts, from a `tokenizers` vocabulary."""
 
 import os
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +10,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_CACHED_WORDS = 2_000_000
-WORDS_AT_ONCE = 128
+WORDS_AT_ONCE = 4096
 
 _IDS = pa.list_(pa.uint32())
-# Stands between words that are encoded in one call; a control character that texts hardly use.
-_SEPARATOR = "\x07"
-_PROBE = "One  word,\tthen\r\nmore: 12 3\x0b\x0c'll \u0301É \n"
+# The Latin letters, which never combine with one another, but for İ: in lower case it is two.
+_LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+_SIMPLE_WORD = re.compile(rf"([{_LATIN}]+)([{re.escape(string.punctuation)}]*)")
+_PROBE = "One  Élan,\tthen?!\r\nmore: 12 3\x0b\x0c'll \u0301É \n"
 
 
 def tokenizer_file(name: str) -> str:
@@ -34,8 +37,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator, whole, *parts = self._tokenize([_SEPARATOR, _PROBE, *_PROBE.split()])
-        self._by_word = len(self._separator) == 1 and whole == sum(parts, [])
+        self._spelling = self._learn_spelling()
+        by_word = self._encode_words(_PROBE.split()).values.to_pylist()
+        self._by_word = [by_word] == self._tokenize([_PROBE])
         self._forget_words()
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
@@ -69,12 +73,32 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        (joined,) = self._tokenize([f" {_SEPARATOR} ".join(["", *words, ""])])
-        ids = np.array(joined, np.uint32)
-        marks = np.flatnonzero(ids == self._separator[0])
-        if len(marks) != len(words) + 1:
-            return pa.array(self._tokenize(words), _IDS)
-        return pa.ListArray.from_arrays(marks - np.arange(len(marks)), np.delete(ids, marks))
+        """The letters of a simple word go straight to the model, which saves most of the time."""
+        matches = [self._spelling and _SIMPLE_WORD.fullmatch(word) for word in words]
+        parts = [match.groups() if match else ("", word) for word, match in zip(words, matches)]
+        rests = list({rest for _, rest in parts})
+        rest_ids, tokenize = dict(zip(rests, self._tokenize(rests))), self._tokenizer.model.tokenize
+        ids = [
+            [token.id for token in tokenize(letters.translate(self._spelling))] + rest_ids[rest]
+            for letters, rest in parts
+        ]
+        return pa.array(ids, _IDS)
+
+    def _learn_spelling(self) -> dict[int, str]:
+        """What the model sees of each Latin letter; empty if that depends on more than it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if None in (normalizer, splitter) or any(_SIMPLE_WORD.match(t.content) for t in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        letters = "".join(filter(_SIMPLE_WORD.match, map(chr, range(ord(_LATIN[-1]) + 1))))
+        spelling = {ord(letter): "".join(pieces(letter)) for letter in letters}
+        spelt = letters.translate(spelling)
+        holds = all(pieces(letters + mark) == [spelt, *pieces(mark)] for mark in string.punctuation)
+        return spelling if holds else {}
 
     def _tokenize(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -58,8 +58,8 @@ def test_known_words_are_encoded_as_the_tokenizer_would(monkeypatch, name):
     rng = random.Random(0)
     alphabet = [*"abJΣσ İ'sll 12.,!  \t\n\x0b\x1c\x85\xa0\u0301\u030c\x07漢😀", "<|endoftext|>"]
     encoder = tokens.Encoder(Path(tokens.tokenizer_file(name)).read_text(encoding="utf-8"))
-    for batch in range(6):
-        letters = [letter for letter in alphabet if batch % 2 or letter != "\x07"]
+    latin = [*map(chr, range(0x21, 0x260)), *" " * 150, *".,'" * 20]
+    for letters in [alphabet, latin] * 3:
         texts = ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(200)]
         encoded = encoder.encode(pa.array(["skipped", *texts])[1:])
         assert encoded.to_pylist() == plain_ids(texts, name)
