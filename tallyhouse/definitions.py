@@ -4,12 +4,12 @@ The Spark form of an analysis is shaped by scale. Its definition, in the `sql` f
 states the same result in the most direct DuckDB SQL, and the tests hold the two equal.
 """
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def sql_definition(analysis: Callable) -> str | None:
     """The SQL that defines the result of `analysis`, or None where SQL cannot state it."""
-    package = analysis.__module__.rpartition(".")[0]
-    source = files(package) / "sql" / f"{analysis.__name__}.sql"
+    source = Path(inspect.getfile(analysis)).parent / "sql" / f"{analysis.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None
