@@ -107,16 +107,21 @@ def next_value(value: ColumnOrName) -> Running:
 
 
 def accumulate(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sample_all: bool = False,
+    **values: Running,
 ) -> DataFrame:
     """Add one column per entry of `values`, taken within `keys` along ascending `order`.
 
     `keys` may be empty for one order over all rows. The last `order` column must break all ties.
     Rows are sampled by that column alone, which lets Spark apply the sample at the scan, below any
     grouping or exploding that keeps the column. The sample is taken at once; the rest is lazy, and
-    needs `df` to give the same rows every time that it is computed.
+    needs `df` to give the same rows every time that it is computed. If `df` is cheap to read,
+    `sample_all` draws from all of it, which gives even slices also where there are few rows.
     """
-    hot_keys, cuts = _choose_cuts(df, keys, order)
+    hot_keys, cuts = _choose_cuts(df, keys, order, 1 if sample_all else SAMPLE_ONE_IN)
     sliced = _with_slices(df, keys, order, hot_keys, cuts)
     rows = sliced.withColumns(
         {f"_local_{name}": value.within_slice(keys, order) for name, value in values.items()}
@@ -156,12 +161,12 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _choose_cuts(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str]
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], one_in: int
 ) -> tuple[set[int], list[str]]:
     """The hashes of the keys that outgrow a slice, and the ascending cuts within them, as JSON."""
     n_slices = min(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
     size = SAMPLES_PER_SLICE * n_slices
-    is_sampled = F.pmod(F.xxhash64(F.lit("sample"), order[-1]), SAMPLE_ONE_IN) == 0
+    is_sampled = F.pmod(F.xxhash64(F.lit("sample"), order[-1]), one_in) == 0
     draw = F.xxhash64(F.lit("draw"), *keys, *order)
     drawn = record(position=F.struct(*keys, *order), key=_key_hash(keys))
     # One row from each of `size` random buckets is an even sample that needs no row count.
