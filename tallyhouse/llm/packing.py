@@ -110,7 +110,8 @@ def balance_steps(pieces: DataFrame, tokens_per_step: int = 2**15) -> DataFrame:
     rows = wrapped(checkpointed(pieces), sequence_id="sequence_id", tier="tier", length="length")
     cost = F.sum(F.col("length") * F.col("length")).alias("cost")
     sequences = checkpointed(rows.groupBy("tier", "sequence_id").agg(cost))
-    ranked = accumulate(sequences, ["tier"], ["cost", "sequence_id"], position=running_count())
+    by_cost = ["cost", "sequence_id"]
+    ranked = accumulate(sequences, ["tier"], by_cost, sample_all=True, position=running_count())
     per_step = F.greatest(whole_quotient(F.lit(tokens_per_step), F.col("tier")), F.lit(1))
     steps = ranked.select(
         "sequence_id",
