@@ -121,7 +121,7 @@ def accumulate(
     needs `df` to give the same rows every time that it is computed. If `df` is cheap to read,
     `sample_all` draws from all of it, which gives even slices also where there are few rows.
     """
-    hot_keys, cuts = _choose_cuts(df, keys, order, 1 if sample_all else SAMPLE_ONE_IN)
+    hot_keys, cuts = _choose_cuts(df, keys, order, sample_all)
     sliced = _with_slices(df, keys, order, hot_keys, cuts)
     rows = sliced.withColumns(
         {f"_local_{name}": value.within_slice(keys, order) for name, value in values.items()}
@@ -161,11 +161,12 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _choose_cuts(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], one_in: int
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], sample_all: bool = False
 ) -> tuple[set[int], list[str]]:
     """The hashes of the keys that outgrow a slice, and the ascending cuts within them, as JSON."""
     n_slices = min(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
     size = SAMPLES_PER_SLICE * n_slices
+    one_in = 1 if sample_all else SAMPLE_ONE_IN
     is_sampled = F.pmod(F.xxhash64(F.lit("sample"), order[-1]), one_in) == 0
     draw = F.xxhash64(F.lit("draw"), *keys, *order)
     drawn = record(position=F.struct(*keys, *order), key=_key_hash(keys))
