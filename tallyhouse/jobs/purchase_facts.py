@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_label
 from tallyhouse.functions.timestamps import month_start
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import look_up
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import cached, output_folder
 
 INPUT_TABLES = ("purchase_lines", "purchases", "shoppers", "products", "cities")
 LINE_COLUMNS = ("line_id", "purchase_id", "product_id", "quantity", "amount_cents")
+PURCHASE_COLUMNS = ("purchase_id", "shopper_id", "city_id", "placed_ts")
 
 
 class ReconciliationError(RuntimeError):
@@ -33,9 +34,9 @@ def line_facts(
     tiers = shoppers.select("shopper_id", "tier")
     categories = products.select("product_id", "category", F.lit(True).alias("has_product"))
     purchase_facts = (
-        purchases.join(cities, "city_id", "left")
-        .join(broadcast_if_small(tiers), "shopper_id", "left")
-        .withColumn("placed_on", F.to_date("placed_ts"))
+        look_up(purchases.select(*PURCHASE_COLUMNS), tiers, "shopper_id", "left")
+        .join(cities.select("city_id", "province"), "city_id", "left")
+        .withColumns({"placed_on": F.to_date("placed_ts"), "has_purchase": F.lit(True)})
     )
     faults = {
         "no_purchase": F.isnull("has_purchase"),
@@ -43,10 +44,8 @@ def line_facts(
         "no_amount": F.isnull("quantity") | F.isnull("amount_cents"),
     }
     return (
-        purchase_lines.select(*LINE_COLUMNS)
-        .distinct()
-        .join(purchase_facts.withColumn("has_purchase", F.lit(True)), "purchase_id", "left")
-        .join(broadcast_if_small(categories), "product_id", "left")
+        look_up(purchase_lines.select(*LINE_COLUMNS).distinct(), categories, "product_id", "left")
+        .join(purchase_facts, "purchase_id", "left")
         .withColumn("verdict", first_label(faults, "ok"))
         .select(*LINE_COLUMNS, "placed_on", "shopper_id", "tier", "province", "category", "verdict")
     )

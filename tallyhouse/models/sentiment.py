@@ -11,7 +11,7 @@ from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.functions.text import words
 from tallyhouse.models.logistic import probability_of
 from tallyhouse.models.training import classify_newer
-from tallyhouse.operators.joins import attach, broadcast_if_small
+from tallyhouse.operators.joins import look_up
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_distinct
 from tallyhouse.sources.scratch import checkpointed_with_totals, output_folder
@@ -59,7 +59,7 @@ def score_texts(reviews: DataFrame, weights: DataFrame) -> DataFrame:
     """`review_id`, `label` and the `probability` of being positive. Unknown terms weigh nothing."""
     log_odds = sum_or_zero("weight").cast("double")
     return (
-        attach(_terms(reviews), broadcast_if_small(weights), ["term"], "left")
+        look_up(_terms(reviews), weights, "term", "left")
         .groupBy("review_id", "label")
         .agg(probability_of(log_odds).alias("probability"))
     )

@@ -1,4 +1,4 @@
-"""Joins that bring a group's summary back to its rows."""
+"""Joins that bring one row per key to many rows, of which one key may hold a large share."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpointed_with_totals
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# Bounds both the number of keys that count as frequent and the tasks over which each is dealt.
+MAX_SALTS = 1000
 
 
 def attach(
@@ -28,6 +31,28 @@ def attach(
     return rows.join(per_group.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join on `key` in which no task gets all rows of a frequent key.
+
+    `table` is broadcast if its measured size allows. Otherwise one more pass over `rows` finds the
+    keys that would fill a task. Their rows are dealt over many tasks by a hash of all columns, and
+    their partners copied to each, whatever the session's skew settings. Null keys match nothing.
+    Spark cannot prune columns through this join, so select those of both sides first.
+    """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"look_up cannot do a {how} join")
+    saved, (size,) = checkpointed_with_totals(table, size_of("*"))
+    if fits_broadcast(size):
+        return rows.join(F.broadcast(saved), key, how)
+
+    n_salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    (frequent,) = rows.freqItems([key], support=1 / n_salts).first()
+    spread = F.when(F.isnull(key) | F.col(key).isin(frequent), n_salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), spread))
+    copies = saved.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Checkpoint `df`, measure it, and mark it for broadcast if it is within `MAX_BROADCAST_BYTES`.
 

@@ -11,7 +11,7 @@ from tallyhouse.domain.shop import CLICK_SPAN, SESSION_GAP, SHOPPER_TIMELINE, is
 from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.functions.text import clean_label
 from tallyhouse.operators import baskets, centrality, engagement, journeys
-from tallyhouse.operators.joins import attach, broadcast_if_small
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordered import accumulate, running_count, running_sum
 from tallyhouse.operators.ranking import tile_scores, top_k
 from tallyhouse.operators.timeline import Timeline, match_as_of, trailing_totals, with_next_time
@@ -32,8 +32,8 @@ def _line_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     brands = read_table(spark, data_dir, "products").select(
         "product_id", clean_label("brand").alias("brand")
     )
-    lines = read_table(spark, data_dir, "purchase_lines")
-    return attach(lines, broadcast_if_small(brands), ["product_id"])
+    lines = read_table(spark, data_dir, "purchase_lines").select("purchase_id", "product_id")
+    return look_up(lines, brands, "product_id")
 
 
 def rolling_mean(

@@ -7,7 +7,7 @@ from tallyhouse.domain.shop import is_rated
 from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.functions.parsing import json_int, json_members
 from tallyhouse.operators import vocabulary
-from tallyhouse.operators.joins import with_group_summary
+from tallyhouse.operators.joins import look_up, with_group_summary
 from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.sources.catalog import read_distinct, read_table
 from tallyhouse.sources.scratch import checkpointed
@@ -47,7 +47,8 @@ def category_key_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     """Find the words that best characterise the reviews of each product category, by TF-IDF."""
     products = read_table(spark, data_dir, "products").where(F.isnotnull("category"))
     reviews = read_distinct(spark, data_dir, "reviews", "product_id", "review_text")
-    terms = vocabulary.key_terms(reviews.join(products, "product_id"), "category", "review_text", k)
+    texts = look_up(reviews, products.select("product_id", "category"), "product_id")
+    terms = vocabulary.key_terms(texts, "category", "review_text", k)
     return terms.select(
         "category",
         "rank_no",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain.shop import is_rated
 from tallyhouse.operators import sampling, sketches
+from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.catalog import read_distinct, read_table
 
 DWELL_PERCENTS = (25, 50, 75, 95, 99)
@@ -43,11 +44,9 @@ def stratified_sample(
 
 def bootstrap_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% bootstrap confidence interval on the mean star rating of each product category."""
-    ratings = (
-        read_distinct(spark, data_dir, "reviews", "product_id", "stars")
-        .where(is_rated())
-        .join(read_table(spark, data_dir, "products"), "product_id")
-    )
+    categories = read_table(spark, data_dir, "products").select("product_id", "category")
+    rated = read_distinct(spark, data_dir, "reviews", "product_id", "stars").where(is_rated())
+    ratings = look_up(rated, categories, "product_id")
     return sampling.bootstrap_mean(ratings, ["category"], "stars").withColumnsRenamed(
         {"n_rows": "n_reviews", "mean": "mean_stars"}
     )

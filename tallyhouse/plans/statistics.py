@@ -9,7 +9,7 @@ from tallyhouse.domain.readings import METRICS, read_measurements
 from tallyhouse.domain.shop import not_cancelled, was_returned
 from tallyhouse.functions.timestamps import micros_between
 from tallyhouse.operators import correlation, distribution, significance
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.catalog import read_distinct, read_table
 from tallyhouse.sources.scratch import checkpointed
 
@@ -40,11 +40,10 @@ def spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line per product category: how the quantity bought responds to discount."""
     categories = read_table(spark, data_dir, "products").select("product_id", "category")
-    lines = (
-        read_distinct(spark, data_dir, "purchase_lines", "product_id", "quantity", "discount_pct")
-        .where((F.col("quantity") > 0) & F.col("discount_pct").between(0, 100))
-        .join(broadcast_if_small(categories), "product_id")
-    )
+    columns = ["product_id", "quantity", "discount_pct"]
+    is_sale = (F.col("quantity") > 0) & F.col("discount_pct").between(0, 100)
+    sales = read_distinct(spark, data_dir, "purchase_lines", *columns).where(is_sale)
+    lines = look_up(sales, categories, "product_id")
     fits = correlation.fit_lines(lines, ["category"], "discount_pct", "quantity")
     return fits.withColumnRenamed("n_rows", "n_lines")
 

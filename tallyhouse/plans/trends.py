@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain.readings import PM25_LIMIT, read_hourly_pm25
 from tallyhouse.functions.timestamps import HOUR, month_start, period_start
 from tallyhouse.operators import series
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.catalog import read_distinct, read_table
 from tallyhouse.sources.scratch import checkpointed
 
@@ -87,12 +87,13 @@ def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     before discount. The index starts from 100; a month without such products leaves it as it is.
     """
     columns = ["purchase_id", "product_id", "quantity", "unit_cents"]
-    lines = (
-        read_distinct(spark, data_dir, "purchase_lines", *columns)
+    lines = read_distinct(spark, data_dir, "purchase_lines", *columns)
+    categories = read_table(spark, data_dir, "products").select("product_id", "category")
+    sales = (
+        look_up(lines, categories, "product_id")
         .join(read_table(spark, data_dir, "purchases"), "purchase_id")
         .withColumn("month_start", month_start("placed_ts"))
     )
-    sales = attach(lines, read_table(spark, data_dir, "products"), ["product_id"])
     index = series.chained_price_index(
         sales, ["category"], "product_id", "month_start", "unit_cents", "quantity"
     )

@@ -5,16 +5,23 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.purchase_facts import build_purchase_facts
 from tallyhouse.models.recommendations import TasteModel, recommend
 from tallyhouse.operators import joins
 from tallyhouse.operators.quality import orphans
-from tallyhouse.plans.behaviour import running_total, sessionize
+from tallyhouse.plans.behaviour import market_basket, running_total, sessionize
 from tallyhouse.plans.quality import impute_group_median, iqr_outliers
-from tallyhouse.plans.statistics import ab_conversion_test, group_describe, kruskal_wallis, spearman
+from tallyhouse.plans.statistics import (
+    ab_conversion_test,
+    group_describe,
+    group_ols,
+    kruskal_wallis,
+    spearman,
+)
 from tallyhouse.plans.summaries import top_k_per_group
 from tallyhouse.sinks.merges import merge_latest
 from tallyhouse.sinks.stored import StoredTable
-from tests.support import final_plan
+from tests.support import assert_matches_definition, assert_rows, final_plan
 
 
 @pytest.fixture
@@ -53,6 +60,31 @@ def test_only_a_frame_measured_as_small_is_broadcast(skewed, monkeypatch, limit,
     assert join in final_plan(joins.attach(skewed, sizes, ["key"]).agg(F.sum("count")))
 
 
+@pytest.mark.parametrize("hot", ["key", "nullif(key, 0)"])
+def test_a_large_lookup_spreads_the_hot_key_without_adaptive_execution(skewed, monkeypatch, hot):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    skewed.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    table = skewed.selectExpr("id AS key", "-id AS value")
+    joined = joins.look_up(skewed.withColumn("key", F.expr(hot)), table, "key", "left")
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100_000 and max(per_task) < 10_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("keys", [[], [None, 0, 0, 0, 1, 1] * 30 + list(range(40))])
+def test_a_salted_lookup_equals_the_plain_join(frame, monkeypatch, how, keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rows = frame([(number % 50, key) for number, key in enumerate(keys)], "id long, key long")
+    table = frame([(key, str(key)) for key in [None, 0, *range(0, 60, 2)]], "key int, value string")
+    assert_rows(joins.look_up(rows, table, "key", how), rows.join(table, "key", how).collect())
+
+
+@pytest.mark.parametrize("analysis", [build_purchase_facts, group_ols, market_basket])
+def test_results_hold_when_no_table_can_be_broadcast(spark, awkward_dir, monkeypatch, analysis):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_definition(analysis(spark, awkward_dir), analysis, awkward_dir)
+
+
 @pytest.mark.parametrize(
     ("analysis", "key"),
     [
