@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.vectors import as_matrix, longest, one_per_id
+from tallyhouse.llm.vectors import as_matrix, longest, one_per_id, rows_per_block
 from tallyhouse.sources.scratch import checkpointed_with_totals
 
 QUERIES_AT_ONCE = 128
@@ -28,12 +28,13 @@ def threshold_top_k(
     k: int,
     row_id: str = "vec_id",
     vector: str = "embedding",
-    block_rows: int = 8192,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `match_id` and `score` of each query's `k` best candidates.
 
     The vectors hold integers (see `vectors.quantized`), so scores are exact. Ties go to the smaller
     id, a query never matches its own id, and with fewer than `k` candidates it gets them all.
+    `block_rows` defaults to a size that suits the data and the cluster, and changes no result.
 
     Rows with the same id count once, with their greatest vector. Missing trailing components are
     zeros. A row takes no part if its id, its vector or a component is null, or if its product with
@@ -41,8 +42,10 @@ def threshold_top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked, n_query_blocks = _in_blocks(one_per_id(queries, row_id, vector), block_rows)
-    offered, n_blocks = _in_blocks(one_per_id(candidates, row_id, vector), block_rows)
+    n_cores = candidates.sparkSession.sparkContext.defaultParallelism
+    eligible = _possible_winners(one_per_id(candidates, row_id, vector), k)
+    asked, n_query_blocks = _in_blocks(one_per_id(queries, row_id, vector), 1, block_rows)
+    offered, n_blocks = _in_blocks(eligible, n_cores, block_rows)
     asked = asked.withColumnRenamed("block", "query_block").withColumn("block", _each(n_blocks))
     offered = offered.withColumn("query_block", _each(n_query_blocks))
     winners = (
@@ -55,12 +58,21 @@ def threshold_top_k(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "match_id", "score")
 
 
-def _in_blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+def _possible_winners(candidates: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors only the `k` smallest ids can win, and one more if a query is among them.
+
+    Spark applies this limit in each task before it shuffles, so a flood of copies never meets.
+    """
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return candidates.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
+def _in_blocks(vectors: DataFrame, n_wanted: int, block_rows: int | None) -> tuple[DataFrame, int]:
     """The usable vectors, each with its `block`, and the number of blocks."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = vectors.where(square < 2.0**63).select("id", F.col("vector").cast("array<bigint>"))
-    saved, (n_rows,) = checkpointed_with_totals(usable, F.count("*"))
-    n_blocks = max(1, math.ceil(n_rows / block_rows))
+    saved, (n_rows, width) = checkpointed_with_totals(usable, F.count("*"), F.max(F.size("vector")))
+    n_blocks = max(1, math.ceil(n_rows / (block_rows or rows_per_block(n_rows, width, n_wanted))))
     return saved.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks).cast("int")), n_blocks
 
 

@@ -1,5 +1,7 @@
 """What the operators on embeddings share."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.numeric import finite
 
+# A smaller block would not repay its task. The largest takes 32 MB as doubles.
+MIN_BLOCK_ROWS = 8192
+MAX_BLOCK_VALUES = 2**22
+
 
 def is_finite(vector: ColumnOrName) -> Column:
     """Whether there is a vector and none of its components is null, NaN or infinite."""
@@ -27,6 +33,16 @@ def one_per_id(df: DataFrame, row_id: str, vector: str) -> DataFrame:
     return rows.where(F.isnotnull("id")).groupBy("id").agg(F.max("vector").alias("vector"))
 
 
+def rows_per_block(n_rows: int, width: int | None, n_blocks: int) -> int:
+    """The block size that cuts vectors of `width` into about `n_blocks`, as far as memory allows.
+
+    A vector is shuffled once for each block that it meets, so blocks are as large as they can be
+    while all cores have work.
+    """
+    wanted = max(math.ceil(n_rows / n_blocks), MIN_BLOCK_ROWS)
+    return min(wanted, math.ceil(MAX_BLOCK_VALUES / (width or 1)))
+
+
 def longest(vectors: pa.Array | pa.ChunkedArray) -> int:
     """The most components that one of the vectors has."""
     return pc.max(pc.list_value_length(vectors)).as_py() or 0

@@ -50,6 +50,12 @@ def test_blocks_merge_to_the_overall_best_with_a_third_copies(frame):
     assert_rows(result, brute_force(rows[::4], rows, 7))
 
 
+def test_a_query_among_its_own_copies_still_gets_k_of_them(frame):
+    rows = [(vec_id, [2, 1]) for vec_id in range(50)]
+    result = threshold_top_k(frame(rows, VECTORS), frame(rows, VECTORS), 3)
+    assert_rows(result, brute_force(rows, rows, 3))
+
+
 def test_odd_rows(frame):
     usable = [(1, [1, 2]), (2, [0, 0]), (3, [5]), (4, []), (5, [-1, 1, 9])]
     others = [(1, [1, 2]), (1, [0, 9]), (None, [9, 9]), (6, None), (7, [1, None]), (8, [2**62, 1])]
