@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import whole_quotient
 from tallyhouse.llm.forest import Forest
-from tallyhouse.llm.vectors import as_matrix, is_finite, longest, one_per_id
+from tallyhouse.llm.vectors import as_matrix, is_finite, longest, one_per_id, rows_per_block
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.linking import connected_components
 from tallyhouse.operators.ordered import accumulate, running_count
@@ -40,13 +40,14 @@ def near_duplicate_vectors(
     row_id: str = "vec_id",
     vector: str = "embedding",
     grid_axes: int = 8,
-    block_rows: int = 8192,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Per id: `n_links`, `component_id` (the smallest id that links lead to) and `kept`.
 
     Two vectors are linked if their cosine, in double precision, is at least `min_cosine`. The
     smallest id of each component is kept. Equal vectors are joined as one point with a weight, and
     tasks report counts and a spanning forest, so no group is ever expanded into its pairs.
+    `block_rows` defaults to a size that suits the data and the cluster, and changes no result.
 
     A vector that is null, zero or has a null or non-finite component links with nothing. Missing
     trailing components are zeros. Rows with the same id count once, with their greatest vector.
@@ -63,6 +64,9 @@ def near_duplicate_vectors(
         F.max(F.size("vector")),
     )
 
+    # This many blocks make about two pairs for each core.
+    n_blocks = math.ceil(2 * math.sqrt(df.sparkSession.sparkContext.defaultParallelism))
+    block_rows = block_rows or rows_per_block(n_points, width, n_blocks)
     epsilon = math.sqrt(2 - 2 * min_cosine) + _ROUNDING_MARGIN
     axes = _principal_axes(points, width or 1)[:, :grid_axes]
     sequence = _in_grid_order(points, axes, epsilon, block_rows)
@@ -71,9 +75,9 @@ def near_duplicate_vectors(
 
     degrees = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select("point", "root")).toDF("point", "root")
-    linked = points.join(degrees, "point", "left").join(roots, "point", "left")
+    linked = _digested(points).join(degrees, "point", "left").join(roots, "point", "left")
     component = F.coalesce("root", "point", "id")
-    return attach(rows, linked, ["vector"], "left").select(
+    return attach(_digested(rows), linked, ["digest"], "left").select(
         F.col("id").alias(row_id),
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("weight") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -81,6 +85,12 @@ def near_duplicate_vectors(
     )
 
 
+def _digested(rows: DataFrame) -> DataFrame:
+    """Replace `vector` by a 128-bit `digest`, which is far cheaper to shuffle and sort."""
+    digest = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)])
+    return rows.withColumn("digest", F.when(F.isnotnull("vector"), digest)).drop("vector")
+
+
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = as_matrix(vectors, width).astype(np.float64)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
@@ -180,9 +190,15 @@ def _links_within(blocks: pa.Table, min_cosine: float, epsilon: float) -> pa.Tab
     first_block = range(np.searchsorted(block, block[0], "right"))
     last_block = range(np.searchsorted(block, block[-1]), len(block))
 
+    outlines = _outlines(units)
+    # Lower than `min_cosine` by more than single precision can move a product of outlines.
+    screen = min_cosine - units.shape[1] * 2.0**-20
+
     n_links, forest = np.zeros(len(point), np.int64), Forest(len(point))
     for left, right in close_intervals(places, first_block, last_block, epsilon):
         a, b = slice(left.start, left.stop), slice(right.start, right.stop)
+        if (outlines[a] @ outlines[b].T).max() < screen:
+            continue
         linked = units[a] @ units[b].T >= min_cosine
         if left == right:
             linked = np.triu(linked, 1)
@@ -195,6 +211,16 @@ def _links_within(blocks: pa.Table, min_cosine: float, epsilon: float) -> pa.Tab
     return found.filter(n_links > 0)
 
 
+def _outlines(units: np.ndarray) -> np.ndarray:
+    """The rows in single precision, with their second half replaced by its length.
+
+    By Cauchy-Schwarz the product of two outlines is at least their cosine, at a quarter of its
+    cost. It rules out most pairs of leaves whose boxes touch but whose vectors are far apart.
+    """
+    head, tail = np.hsplit(units, [units.shape[1] // 2])
+    return np.column_stack([head, np.linalg.norm(tail, axis=1)]).astype(np.float32)
+
+
 def close_intervals(
     places: np.ndarray, left: range, right: range, epsilon: float
 ) -> Iterator[tuple[range, range]]:

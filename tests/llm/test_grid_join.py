@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.llm import grid_join
 from tallyhouse.llm.forest import Forest
 from tallyhouse.llm.queries import embedding_duplicates
+from tallyhouse.llm.vectors import rows_per_block
 from tests.llm.support import lowest_connected
 from tests.support import assert_matches_definition, assert_rows, sql_rows
 
@@ -45,6 +46,22 @@ def test_distant_intervals_are_skipped(monkeypatch):
     assert sorted((a.start, b.start) for a, b in pairs) == neighbours
 
 
+@pytest.mark.parametrize("plane", [(0, 1), (1, 6), (6, 7)])
+def test_cosines_that_single_precision_cannot_tell_apart(frame, monkeypatch, plane):
+    monkeypatch.setattr(grid_join, "LEAF_ROWS", 1)
+    angles = np.cumsum(np.arccos([0.95 + 1e-12, 0.95 - 1e-12] * 8))
+    vectors = np.zeros((16, 8))
+    vectors[:, plane] = np.column_stack([np.cos(angles), np.sin(angles)])
+    result = grid_join.near_duplicate_vectors(frame(enumerate(vectors.tolist()), VECTORS), 0.95)
+    assert_rows(result, brute_force(vectors, 0.95))
+
+
+def test_blocks_grow_with_the_data_until_memory_bounds_them():
+    sizes = [rows_per_block(n_rows, 64, n_blocks=10) for n_rows in (0, 200_000, 10**9)]
+    assert sizes == [8192, 20_000, 65_536]
+    assert rows_per_block(10**9, 4096, n_blocks=10) == 1024
+
+
 def test_odd_rows(frame):
     unlinked = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [math.nan], [math.inf, 0.0]]
     linked = [[1.0, 0.0], [1.0, 0.0], [1e300, 1e299], [1e-300]]
