@@ -7,6 +7,9 @@ words settle, and the L1 penalty leaves most weights at exactly zero.
 A feature says that a word, a word pair or a pair with one word skipped occurs in the text. It is
 not divided by the length, so that one abusive sentence in a long text counts in full. Features are
 named by 64-bit hashes, among which even a very long clean text meets no weight by collision.
+
+Abuse also comes in families of inflections and compounds, each too rare to be learnt alone. So a
+stem is a feature too, and a second one where enough different words of the text begin with it.
 """
 
 import math
@@ -23,11 +26,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.frames import collapse_repeats
 from tallyhouse.llm.tasks import TextFunction, decoded, over_texts
 from tallyhouse.llm.training import averaged_weights
-from tallyhouse.llm.words import WordScanner, scrambled
+from tallyhouse.llm.words import Words, WordScanner, scrambled
 from tallyhouse.sources.scratch import checkpointed_with_totals
 
 # The word positions that make up each kind of feature: unigram, bigram and skip-gram.
 GRAMS = ((0,), (0, 1), (0, 2))
+# A family is two or more different words with one stem. A long text meets such words by chance, so
+# it needs one member for every `WORDS_PER_MEMBER` of its words.
+STEM_CHARACTERS = 5
+WORDS_PER_MEMBER = 200
 # A gram is offered to the learner if its counts are e^4 times likelier under a higher share of
 # toxic texts than under that of all examples. The millions of others could only memorise texts.
 MIN_EVIDENCE = 4.0
@@ -137,7 +144,7 @@ def drop_toxic(
 
 def _common_toxic_grams(examples: DataFrame, limit: int) -> np.ndarray:
     def prepare() -> TextFunction:
-        scanner = WordScanner()
+        scanner = WordScanner(STEM_CHARACTERS)
         return lambda texts: _distinct_per_text(list(_grams(scanner, texts)), len(texts))
 
     counts = (
@@ -192,7 +199,7 @@ def _probability(spark: SparkSession, model: ToxicityModel, text: str) -> Column
 
 
 def _gram_finder(wanted: np.ndarray) -> TextFunction:
-    scanner = WordScanner()
+    scanner = WordScanner(STEM_CHARACTERS)
     # Most grams are not wanted; a small table turns them away before the binary search.
     may_be_wanted = np.zeros(_FILTER_SIZE, bool)
     may_be_wanted[wanted & (_FILTER_SIZE - 1)] = True
@@ -219,6 +226,19 @@ def _grams(scanner: WordScanner, texts: list[bytes]) -> Iterator[tuple[np.ndarra
             hashes = scrambled(hashes + position) + words.key[position:][:n]
         within_text = words.text[:n] == words.text[positions[-1] :]
         yield words.text[:n][within_text], hashes[within_text].view(np.int64)
+    stemmed = np.flatnonzero(words.end - words.start >= STEM_CHARACTERS)
+    for kind, chosen in enumerate([stemmed, _families(words, stemmed)]):
+        yield words.text[chosen], scrambled(words.stem[chosen] + kind).view(np.int64)
+
+
+def _families(words: Words, stemmed: np.ndarray) -> np.ndarray:
+    """Of the indices `stemmed`, one for each family in each text, ascending."""
+    text = words.text.astype(np.uint64)
+    forms = stemmed[np.unique((words.key + text)[stemmed], return_index=True)[1]]
+    _, first, size = np.unique((words.stem + text)[forms], return_index=True, return_counts=True)
+    members = forms[first]
+    needed = np.maximum(np.bincount(words.text) / WORDS_PER_MEMBER, 2)
+    return np.sort(members[size >= needed[words.text[members]]])
 
 
 def _distinct_per_text(

@@ -1,6 +1,7 @@
 """Cutting many texts into words at once, as arrays of positions and hashes."""
 
 import re
+import unicodedata
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,6 +27,10 @@ _PUNCTUATION = {
 }
 # Kana and Han are written without spaces, so each of their characters counts as a word.
 _UNSPACED_SCRIPTS = (slice(0x3041, 0x3100), slice(0x3400, 0xA000))
+# The letters with accents of Latin, Greek and Cyrillic lie in this range.
+_ACCENTED = range(0xC0, 0x2000)
+# A final s is taken for a plural or genitive only in words this long; "does" is no form of "Doe".
+_INFLECTED_CHARACTERS = 5
 _BEFORE_WORD = re.compile(r"\s(?=[^\W_])")
 _BASE = 0x9E3779B97F4A7C15
 
@@ -37,6 +42,7 @@ class Words(NamedTuple):
     start: np.ndarray  # in code points from the start of that text
     end: np.ndarray
     key: np.ndarray  # a 64-bit hash that ignores case
+    stem: np.ndarray  # the same of its beginning, without a final s
     initial: np.ndarray  # the class of the first character
     classes: np.ndarray  # all classes in the word and in the gap after it
 
@@ -49,9 +55,13 @@ def scrambled(keys: np.ndarray) -> np.ndarray:
 
 
 class WordScanner:
-    """Holds the character tables, which are worth building once per task."""
+    """Holds the character tables, which are worth building once per task.
 
-    def __init__(self):
+    A stem has at most `stem_characters`. With `ignore_accents`, é hashes like e.
+    """
+
+    def __init__(self, stem_characters: int = 2**31, ignore_accents: bool = False):
+        self._stem_characters = stem_characters
         codes = np.arange(0x110000, dtype=np.uint32)
         characters = codes.view("U1")
         capitals = np.flatnonzero(np.strings.isupper(characters))
@@ -64,6 +74,9 @@ class WordScanner:
             self._classes[script] = LOWER | _ALONE
         self._folded = np.where(self._classes & IN_WORD, codes, 0)
         self._folded[capitals] = [ord(chr(code).lower()[0]) for code in capitals]
+        if ignore_accents:
+            bare = [ord(unicodedata.normalize("NFD", chr(code))[0]) for code in _ACCENTED]
+            self._folded[_ACCENTED] = self._folded[bare]
         self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
     def scan(self, texts: list[str]) -> Words:
@@ -86,13 +99,18 @@ class WordScanner:
         continued = inside[1:] & inside[:-1] & ~(alone[1:] | alone[:-1])
         start = np.flatnonzero(inside[1:] & ~continued) + 1
         end = np.flatnonzero(inside[:-1] & ~continued) + 1
-        keys, all_classes = self._hashes(codes, start), np.bitwise_or.reduceat(classes, start)
-        return start + first - 1, end + first - 1, keys, classes[start], all_classes
-
-    def _hashes(self, codes: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """A polynomial in each word's characters: a sum by position, shifted back to its start."""
+        folded = self._folded.take(codes)
+        is_inflected = (folded[end - 1] == ord("s")) & (end - start >= _INFLECTED_CHARACTERS)
+        stem_end = np.minimum(end - is_inflected, start + self._stem_characters)
+        hashes = self._hashes(folded, start, end, stem_end)
+        all_classes = np.bitwise_or.reduceat(classes, start)
+        return start + first - 1, end + first - 1, *hashes, classes[start], all_classes
+
+    def _hashes(self, codes: np.ndarray, start: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+        """Polynomials in the characters up to each end: sums by position, shifted to the start."""
         if len(codes) > len(self._powers):
             self._powers = np.full(len(codes), _BASE, np.uint64).cumprod()
             self._inverse_powers = np.full(len(codes), pow(_BASE, -1, 2**64), np.uint64).cumprod()
-        terms = self._folded.take(codes) * self._powers[: len(codes)]
-        return scrambled(np.add.reduceat(terms, start) * self._inverse_powers[start])
+        sums = np.cumsum(codes * self._powers[: len(codes)])
+        before, shift = sums[start - 1], self._inverse_powers[start]
+        return [scrambled((sums[end - 1] - before) * shift) for end in ends]

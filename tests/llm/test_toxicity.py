@@ -73,6 +73,18 @@ def test_words_pairs_and_skip_grams_are_learnt_with_few_weights(frame, model):
     assert len(model.weights) < 30
 
 
+def test_unseen_members_of_a_family_are_caught_unless_a_long_text_dilutes_them(frame):
+    # A made-up insult, no form of which occurs twice.
+    def forms(number):
+        return f"gronk{number}er Gronk{number}ish" if number % 4 == 0 else f"gronk{number}"
+
+    rows = [(i, f"{prose(i, 30)} {forms(i)}", int(i % 4 == 0)) for i in range(400)]
+    labelled = frame(rows, LABELLED)
+    clean = ["gronkly", "gronkly gronkly", f"gronkly {prose(1, 2000)} gronkest"]
+    docs = frame(zip(["gronkly and GRONKEST", *clean]), "text string").coalesce(1)
+    assert_rows(drop_toxic(docs, fit_toxicity(labelled, labelled)), zip(clean))
+
+
 def test_several_shards_give_a_model_that_ignores_the_layout(examples, monkeypatch):
     monkeypatch.setattr(toxicity, "FEATURES_PER_SHARD", 600)
     one = fit_toxicity(examples.coalesce(1), examples)
