@@ -2,8 +2,9 @@
 
 A word is a node if it could be personal data: it has a capital or a digit, or somewhere in its text
 it stands near a cue. All other words are fixed as ordinary. Chain edges join neighbouring nodes.
-Skip edges join each mention of a word to the next one in the text, ignoring case, and all mentions
-share the potential of the clearest cue that any of them has.
+Skip edges join each mention of a word to the next one in the text, and all mentions share the
+potential of the clearest cue that any of them has. Mentions may differ in case, in accents and by a
+final s, as Müller, MULLER and Müllers do.
 """
 
 import math
@@ -54,7 +55,7 @@ class GraphBuilder:
     """Holds the lookup tables, which are worth building once per task."""
 
     def __init__(self):
-        self._scanner = WordScanner()
+        self._scanner = WordScanner(ignore_accents=True)
         cues = self._scanner.scan(list(CUES.values()))
         self._cue_kinds = dict(zip(cues.key.tolist(), cues.text.tolist()))
         self._cue_keys = cues.key
@@ -65,7 +66,7 @@ class GraphBuilder:
         words = self._scanner.scan(texts)
         gap_after = self._gap_kinds.take(words.classes >> 3)
         context = self._contexts(words, gap_after)
-        mention = words.key + words.text.astype(np.uint64)
+        mention = words.stem + words.text.astype(np.uint64)
         is_node = (words.classes & (classes.UPPER | classes.DIGIT)) > 0
         is_node[_places_among(mention, mention[context > 0])] = True
 

@@ -101,6 +101,17 @@ def test_one_introduction_reveals_distant_mentions_in_its_own_text_only(frame, w
     ]
 
 
+def test_similar_spellings_share_their_label(frame, weights):
+    later = "Then Muller left. It was Müllers car."
+    cases = {
+        f"We met Dr. Müller. {later}": "We met Dr. [NAME]. Then [NAME] left. It was [NAME] car.",
+        "rene.nunez@example.com is how René Núñez signs": "[EMAIL] is how [NAME] signs",
+        "We met Dr. Doe. Does it matter?": "We met Dr. [NAME]. Does it matter?",
+        later: later,
+    }
+    assert redacted(frame, weights, *cases) == list(cases.values())
+
+
 def test_each_kind_is_redacted_and_look_alikes_stay(frame, weights):
     cases = {
         "😀 from 10.0.0.1, card 4111-1111-1111-1111": "😀 from [IP], card [CARD]",
