@@ -9,7 +9,7 @@ not divided by the length, so that one abusive sentence in a long text counts in
 named by 64-bit hashes, among which even a very long clean text meets no weight by collision.
 
 Abuse also comes in families of inflections and compounds, each too rare to be learnt alone. So a
-stem is a feature too, and a second one where enough different words of the text begin with it.
+stem is a feature too, and a second one where two different words of a passage begin with it.
 """
 
 import math
@@ -31,10 +31,10 @@ from tallyhouse.sources.scratch import checkpointed_with_totals
 
 # The word positions that make up each kind of feature: unigram, bigram and skip-gram.
 GRAMS = ((0,), (0, 1), (0, 2))
-# A family is two or more different words with one stem. A long text meets such words by chance, so
-# it needs one member for every `WORDS_PER_MEMBER` of its words.
+# A family is two different words with one stem. A long text meets such words by chance, so they
+# must lie within one passage of `FAMILY_WINDOW` words, which may be anywhere in the text.
 STEM_CHARACTERS = 5
-WORDS_PER_MEMBER = 200
+FAMILY_WINDOW = 400
 # A gram is offered to the learner if its counts are e^4 times likelier under a higher share of
 # toxic texts than under that of all examples. The millions of others could only memorise texts.
 MIN_EVIDENCE = 4.0
@@ -232,13 +232,12 @@ def _grams(scanner: WordScanner, texts: list[bytes]) -> Iterator[tuple[np.ndarra
 
 
 def _families(words: Words, stemmed: np.ndarray) -> np.ndarray:
-    """Of the indices `stemmed`, one for each family in each text, ascending."""
-    text = words.text.astype(np.uint64)
-    forms = stemmed[np.unique((words.key + text)[stemmed], return_index=True)[1]]
-    _, first, size = np.unique((words.stem + text)[forms], return_index=True, return_counts=True)
-    members = forms[first]
-    needed = np.maximum(np.bincount(words.text) / WORDS_PER_MEMBER, 2)
-    return np.sort(members[size >= needed[words.text[members]]])
+    """Of the indices `stemmed`, those that closely follow another form of their stem, ascending."""
+    # If a window holds two forms of a stem, it also holds two that are neighbours in this order.
+    order = stemmed[np.argsort(words.stem[stemmed], kind="stable")]
+    stem, text, key = words.stem[order], words.text[order], words.key[order]
+    are_relatives = (stem[1:] == stem[:-1]) & (text[1:] == text[:-1]) & (key[1:] != key[:-1])
+    return np.sort(order[1:][are_relatives & (np.diff(order) < FAMILY_WINDOW)])
 
 
 def _distinct_per_text(

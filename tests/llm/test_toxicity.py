@@ -85,6 +85,21 @@ def test_unseen_members_of_a_family_are_caught_unless_a_long_text_dilutes_them(f
     assert_rows(drop_toxic(docs, fit_toxicity(labelled, labelled)), zip(clean))
 
 
+def test_a_family_is_caught_anywhere_in_a_long_clean_text(frame):
+    # A made-up insult, no form of which occurs twice.
+    def forms(number):
+        return f"gronk{number}er gronk{number}ish" if number % 4 == 0 else f"gronk{number}"
+
+    rows = [(i, f"{prose(i, 30)} {forms(i)}", int(i % 4 == 0)) for i in range(400)]
+    labelled = frame(rows, LABELLED)
+    places = [(0, 2000), (399, 2000), (10_000, 10_000), (20_000, 0)]
+    toxic = [f"{prose(1, lead)} gronkly and gronkest {prose(2, trail)}" for lead, trail in places]
+    toxic.append(f"gronkly {prose(1, 2000)} gronkest {prose(2, 2000)} gronkly and gronkest")
+    clean = [prose(1, 20_000), "gronkly", "gronkest"]
+    docs = frame(zip(toxic + clean), "text string").coalesce(1)
+    assert_rows(drop_toxic(docs, fit_toxicity(labelled, labelled)), zip(clean))
+
+
 def test_several_shards_give_a_model_that_ignores_the_layout(examples, monkeypatch):
     monkeypatch.setattr(toxicity, "FEATURES_PER_SHARD", 600)
     one = fit_toxicity(examples.coalesce(1), examples)
