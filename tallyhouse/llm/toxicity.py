@@ -43,6 +43,7 @@ FEATURES_PER_SHARD = 4_000_000
 
 _INTERCEPT = -1
 _FILTER_SIZE = 2**21
+_SIEVE_CELLS = 2**20
 
 
 @dataclass(frozen=True)
@@ -86,15 +87,16 @@ def fit_toxicity(
     labels: DataFrame,
     learner: Ftrl = Ftrl(),
     max_examples: int = 50_000,
-    max_features: int = 2**18,
+    max_features: int | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that `labels` marks with 1 or 0.
 
-    At most `max_examples` labelled ids are used, chosen by hash. Features are drawn from the
-    `max_features` grams that most toxic examples hold. These two bound all that is broadcast.
+    At most `max_examples` labelled ids are used, chosen by hash. Every gram that leans to the toxic
+    ones with `MIN_EVIDENCE` is a feature, and is broadcast. If `max_features` is given, only so
+    many are kept, those with the most evidence.
 
     Null ids and null labels are ignored, and an id with both labels is toxic. Repeated rows count
     once, and a null text is empty. Without a toxic example, nothing will be called toxic.
@@ -115,7 +117,7 @@ def fit_toxicity(
     if not toxic_share:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
 
-    grams = _telling_grams(examples, _common_toxic_grams(examples, max_features), toxic_share)
+    grams = _telling_grams(examples, toxic_share, max_features)
     features = F.array_prepend(_indices_among(docs.sparkSession, grams), _INTERCEPT)
     rows = examples.select("id", "label", features.alias("features"))
     learn = partial(_learn, learner=learner)
@@ -142,36 +144,67 @@ def drop_toxic(
     return docs.where(_probability(docs.sparkSession, model, text) < threshold)
 
 
-def _common_toxic_grams(examples: DataFrame, limit: int) -> np.ndarray:
-    def prepare() -> TextFunction:
-        scanner = WordScanner(STEM_CHARACTERS)
-        return lambda texts: _distinct_per_text(list(_grams(scanner, texts)), len(texts))
+def _candidate_sieve(examples: DataFrame) -> np.ndarray:
+    """A Bloom filter of the grams in `MIN_TOXIC_EXAMPLES` toxic texts: two bits of one cell each.
 
-    counts = (
+    It only spares the shuffle grams that cannot be telling. However full, it loses no candidate.
+    """
+    bits = "shiftleft(1L, int(gram >> 58 & 63)) | shiftleft(1L, int(gram >> 52 & 63))"
+    cells = (
         examples.where("label")
-        .select(F.explode(over_texts("text", "array<bigint>", prepare)).alias("gram"))
+        .select(F.explode(_sieved_grams(examples.sparkSession, None)).alias("gram"))
         .groupBy("gram")
         .count()
+        .where(F.col("count") >= MIN_TOXIC_EXAMPLES)
+        .groupBy(F.pmod("gram", _SIEVE_CELLS).alias("cell"))
+        .agg(F.bit_or(F.expr(bits)).alias("bits"))
+        .toArrow()
     )
-    common = counts.where(F.col("count") >= MIN_TOXIC_EXAMPLES).orderBy(F.desc("count"), "gram")
-    return np.sort(common.limit(limit).toArrow()["gram"].to_numpy())
+    sieve = np.zeros(_SIEVE_CELLS, np.int64)
+    sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return sieve
 
 
-def _telling_grams(examples: DataFrame, grams: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Those of the ascending `grams` that lean to toxic examples with `MIN_EVIDENCE`."""
+def _sieved_grams(spark: SparkSession, sieve: np.ndarray | None) -> Column:
+    """The distinct grams of `text` that pass the sieve, or all of them if there is none."""
+    shared = spark.sparkContext.broadcast(sieve)
+
+    def prepare() -> TextFunction:
+        scanner, cells = WordScanner(STEM_CHARACTERS), shared.value
+
+        def passing(owner: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if cells is None:
+                return owner, gram
+            cell = cells.take(gram & (len(cells) - 1))
+            passed = np.flatnonzero((cell >> (gram >> 58 & 63)) & (cell >> (gram >> 52 & 63)) & 1)
+            return owner[passed], gram[passed]
+
+        return lambda texts: _distinct_per_text(
+            [passing(*kind) for kind in _grams(scanner, texts)], len(texts)
+        )
+
+    return over_texts("text", "array<bigint>", prepare)
+
+
+def _telling_grams(examples: DataFrame, toxic_share: float, limit: int | None) -> np.ndarray:
+    """The grams that lean to toxic examples with `MIN_EVIDENCE`, or the `limit` best, ascending."""
 
     def log_ratio(observed: Column, share: float) -> Column:
         return F.zeroifnull(observed * F.log(F.try_divide(observed, F.col("n") * share)))
 
+    candidates = _sieved_grams(examples.sparkSession, _candidate_sieve(examples))
     counts = (
-        examples.select("label", F.explode(_indices_among(examples.sparkSession, grams)))
-        .groupBy("col")
+        examples.select("label", F.explode(candidates).alias("gram"))
+        .groupBy("gram")
         .agg(F.count("*").alias("n"), F.count_if("label").alias("n_toxic"))
     )
     toxic, clean = F.col("n_toxic"), F.col("n") - F.col("n_toxic")
     evidence = log_ratio(toxic, toxic_share) + log_ratio(clean, 1 - toxic_share)
-    telling = counts.where((toxic > F.col("n") * toxic_share) & (evidence >= MIN_EVIDENCE))
-    return np.sort(grams[telling.toArrow()["col"].to_numpy()])
+    leans = (toxic >= MIN_TOXIC_EXAMPLES) & (toxic > F.col("n") * toxic_share)
+    telling = counts.where(leans & (evidence >= MIN_EVIDENCE))
+    if limit is not None:
+        telling = telling.orderBy(evidence.desc(), "gram").limit(limit)
+    return np.sort(telling.select("gram").toArrow()["gram"].to_numpy())
 
 
 def _learn(shard: pa.Table, *, learner: Ftrl) -> tuple[np.ndarray, np.ndarray]:

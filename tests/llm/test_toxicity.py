@@ -100,6 +100,22 @@ def test_a_family_is_caught_anywhere_in_a_long_clean_text(frame):
     assert_rows(drop_toxic(docs, fit_toxicity(labelled, labelled)), zip(clean))
 
 
+@pytest.mark.parametrize(("n_common", "settings"), [(100_000, {}), (50, {"max_features": 1})])
+def test_common_grams_do_not_crowd_out_a_rare_insult(frame, n_common, settings):
+    # A made-up insult in two texts, and harmless words that are in more toxic texts than that.
+    common = " ".join(f"w{number}" for number in range(n_common))
+    texts = [("zib", 1)] * 2 + [(common, 1)] * 3 + [(common, 0)] * 12 + [("fine", 0)] * 43
+    labelled = frame([(i, *row) for i, row in enumerate(texts)], LABELLED)
+    docs = frame(zip(["zib", "new"]), "text string")
+    scores = dict(score_toxicity(docs, fit_toxicity(labelled, labelled, **settings)).collect())
+    assert scores["zib"] > scores["new"]
+
+
+def test_a_full_sieve_gives_the_same_model(examples, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "_SIEVE_CELLS", 1)
+    np.testing.assert_equal(vars(fit_toxicity(examples, examples)), vars(model))
+
+
 def test_several_shards_give_a_model_that_ignores_the_layout(examples, monkeypatch):
     monkeypatch.setattr(toxicity, "FEATURES_PER_SHARD", 600)
     one = fit_toxicity(examples.coalesce(1), examples)
