@@ -4,7 +4,7 @@ A word is a node if it could be personal data: it has a capital or a digit, or s
 it stands near a cue. All other words are fixed as ordinary. Chain edges join neighbouring nodes.
 Skip edges join each mention of a word to the next one in the text, and all mentions share the
 potential of the clearest cue that any of them has. Mentions may differ in case, in accents and by a
-final s, as Müller, MULLER and Müllers do.
+final s, as Müller, MULLER and Müllers do. Short words are joined only as `_is_linked` says.
 """
 
 import math
@@ -75,7 +75,8 @@ class GraphBuilder:
         # The first word takes the gap after the last, which is a line break like that before it.
         gap_before, gap_after, context = gap_after[index - 1], gap_after[index], context[index]
         chained = np.flatnonzero((np.diff(index) == 1) & (gap_after[:-1] < _COMMA))
-        skips, clearest = _repeats(mention[index], context, nodes.end - nodes.start > 2)
+        is_linked = _is_linked(nodes, mention[index], context, gap_before)
+        skips, clearest = _repeats(mention[index], context, is_linked)
         features = _features(nodes, gap_before, gap_after, context, clearest, chained)
         return nodes, Graph(features, [(chained, chained + 1), skips])
 
@@ -121,6 +122,25 @@ def _places_among(hashes: np.ndarray, few: np.ndarray) -> np.ndarray:
     return places[np.isin(hashes[places], few)]
 
 
+def _is_linked(
+    nodes: Words, mention: np.ndarray, context: np.ndarray, gap_before: np.ndarray
+) -> np.ndarray:
+    """Which nodes are joined to the other mentions of their word.
+
+    Most words of two characters are function words, so they need a cue and a capital: "Dr. He"
+    reaches "He" but not "he". In a mailbox, or as the value in "user: jo", small letters introduce
+    a word too. A single character or a two-digit number says too little about what it stands for.
+    """
+    length = nodes.end - nodes.start
+    has_capital, has_cue = (nodes.classes & classes.UPPER) > 0, context > 0
+    in_mailbox = has_cue & ((context - 1) % (len(CUES) + 1) == _MAILBOX)
+    is_value = has_cue & (gap_before == _ASSIGN) & ~has_capital
+    is_short = (length == 2) & ((nodes.classes & (classes.LOWER | classes.UPPER)) > 0)
+    may_be_name = is_short & (has_capital | in_mailbox)
+    is_introduced = may_be_name & np.isin(mention, mention[may_be_name & has_cue])
+    return (length > 2) | is_introduced | np.isin(mention, mention[is_short & is_value])
+
+
 def _repeats(
     mention: np.ndarray, context: np.ndarray, is_distinctive: np.ndarray
 ) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:

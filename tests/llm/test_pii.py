@@ -112,6 +112,19 @@ def test_similar_spellings_share_their_label(frame, weights):
     assert redacted(frame, weights, *cases) == list(cases.values())
 
 
+def test_names_of_two_letters_are_found_again_after_their_introduction(frame, weights):
+    later = "Then Li left. It was Wu who stayed."
+    cases = {
+        f"We met Dr. Li. {later}": "We met Dr. [NAME]. Then [NAME] left. It was Wu who stayed.",
+        f"We met Mr. Wu. {later}": "We met Mr. [NAME]. Then Li left. It was [NAME] who stayed.",
+        "We met Dr. He, and he left. Ask He.": "We met Dr. [NAME], and he left. Ask [NAME].",
+        "li.wu@example.com is how Li Wu signs": "[EMAIL] is how [NAME] signs",
+        "username: jo, and then jo left": "username: [USERNAME], and then [USERNAME] left",
+    }
+    harmless = [later, "Her name is long. Is it?", "It is the name of a town. Of course."]
+    assert redacted(frame, weights, *cases, *harmless) == [*cases.values(), *harmless]
+
+
 def test_each_kind_is_redacted_and_look_alikes_stay(frame, weights):
     cases = {
         "😀 from 10.0.0.1, card 4111-1111-1111-1111": "😀 from [IP], card [CARD]",
