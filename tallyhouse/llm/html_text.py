@@ -1,7 +1,7 @@
 """The visible text of web pages, laid out as on a text terminal."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from itertools import zip_longest
 from unicodedata import combining, east_asian_width
 
@@ -23,6 +23,9 @@ from tallyhouse.llm.tasks import decoded, over_texts
 MAX_COLUMN_WIDTH = 80
 # So could a cell that claims a huge number of rows or columns. Neither limit loses any text.
 MAX_SPAN = 100
+# Every list item, cell or preformatted block copies the lines within it, and may indent them.
+# Inside this many, further ones are plain blocks. That changes the layout, not what is shown.
+MAX_NESTED_BOXES = 128
 COLUMN_GAP = "  "
 
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
@@ -30,6 +33,9 @@ _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row")
 _SPACES = re.compile("  +")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# A piece of layout work. It yields the pieces that must be finished before it can go on.
+_Steps = Generator["_Steps", None, list[str] | None]
+
 
 def extract_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
     """Add all the visible text of each page as `output`, replacing any column of that name.
@@ -52,13 +58,32 @@ def extract_text(pages: DataFrame, html: str = "html", output: str = "text") ->
 def render_page(html: str) -> str:
     """The visible text of one page."""
     body = build_tree(html.removeprefix("\ufeff"))
-    return "\n".join(_Flow().lay_out(body)).replace("\xa0", " ")
+    return "\n".join(_finished(_Flow().lay_out(body))).replace("\xa0", " ")
+
+
+def _finished(steps: _Steps) -> list[str]:
+    """The result of the steps. Pages nest deeper than Python's calls can, so keep a stack here."""
+    pending = [steps]
+    while pending:
+        try:
+            pending.append(next(pending[-1]))
+        except StopIteration as done:
+            pending.pop()
+            result = done.value
+    return result
 
 
 class _Flow:
     """The lines of one box: the page, or a list item, cell or preformatted block within it."""
 
-    def __init__(self, visible: bool = True, preformatted: bool = False, in_list: bool = False):
+    def __init__(
+        self,
+        depth: int = 0,
+        visible: bool = True,
+        preformatted: bool = False,
+        in_list: bool = False,
+    ):
+        self.depth = depth
         self.visible, self.preformatted, self.in_list = visible, preformatted, in_list
         self.lines: list[str] = []
         self.inline: list[str] = []
@@ -66,23 +91,23 @@ class _Flow:
         self.next_number: int | None = None
         self.number_step = 1
 
-    def lay_out(self, box: Element) -> list[str]:
+    def lay_out(self, box: Element) -> _Steps:
         """The lines of the box's content, without blank ones at either end."""
-        self._add_children(box)
+        yield from self._add_children(box)
         self._end_line()
         filled = [index for index, line in enumerate(self.lines) if line and not line.isspace()]
         return self.lines[filled[0] : filled[-1] + 1] if filled else []
 
-    def _add_children(self, parent: Element) -> None:
+    def _add_children(self, parent: Element) -> _Steps:
         is_folded = parent.tag == "details" and "open" not in parent.attributes
         for child in parent.children:
             if isinstance(child, str):
                 if self.visible and not is_folded:
                     self.inline.append(child)
             elif not is_folded or child.tag == "summary":
-                self._add_element(child)
+                yield self._add_element(child)
 
-    def _add_element(self, element: Element) -> None:
+    def _add_element(self, element: Element) -> _Steps:
         tag, style = element.tag, element.style
         is_block = style["display"] in _BLOCK_DISPLAYS if "display" in style else tag in _OWN_LINE
         is_spaced = tag in PARAGRAPHS and not (self.in_list and tag in LISTS)
@@ -93,44 +118,48 @@ class _Flow:
         if tag == "br":
             if not self._end_line():
                 self._add_lines([""])
+        elif self.depth >= MAX_NESTED_BOXES:
+            yield from self._add_children(element)
         elif tag == "table":
-            self._add_table(element)
+            yield from self._add_table(element)
         elif tag in LISTS:
-            self._add_list(element)
+            yield from self._add_list(element)
         elif tag == "li" and is_block:
-            self._add_item(element)
+            yield from self._add_item(element)
         elif keeps_spaces and is_block:
-            self._add_lines(_Flow(self.visible, True, self.in_list).lay_out(element))
+            block = _Flow(self.depth + 1, self.visible, True, self.in_list)
+            self._add_lines((yield from block.lay_out(element)))
         else:
-            self._add_children(element)
+            yield from self._add_children(element)
         if is_block:
             self._end_line(is_spaced)
         self.visible = was_visible
 
-    def _add_list(self, element: Element) -> None:
+    def _add_list(self, element: Element) -> _Steps:
         outer = self.next_number, self.number_step
         n_items = sum(getattr(child, "tag", None) == "li" for child in element.children)
         first, self.number_step = (n_items, -1) if "reversed" in element.attributes else (1, 1)
         self.next_number = _number(element, "start", first) if element.tag == "ol" else None
-        self._add_children(element)
+        yield from self._add_children(element)
         self.next_number, self.number_step = outer
 
-    def _add_item(self, item: Element) -> None:
+    def _add_item(self, item: Element) -> _Steps:
         marker = "- "
         if self.next_number is not None:
             number = _number(item, "value", self.next_number)
             marker, self.next_number = f"{number}. ", number + self.number_step
-        if lines := _Flow(self.visible, self.preformatted, in_list=True).lay_out(item):
+        content = _Flow(self.depth + 1, self.visible, self.preformatted, in_list=True)
+        if lines := (yield from content.lay_out(item)):
             indent = " " * len(marker)
             self._add_lines([marker + lines[0], *(line and indent + line for line in lines[1:])])
 
-    def _add_table(self, table: Element) -> None:
+    def _add_table(self, table: Element) -> _Steps:
         grid = _Grid()
-        self._fill_grid(table, grid)
+        yield self._fill_grid(table, grid)
         self._end_line()
         self._add_lines(grid.lines())
 
-    def _fill_grid(self, part: Element, grid: "_Grid") -> None:
+    def _fill_grid(self, part: Element, grid: "_Grid") -> _Steps:
         """Put the cells into the grid. The caption and any stray content go before the table."""
         was_visible, self.visible = self.visible, _is_visible(part, self.visible)
         if part.tag == "tr":
@@ -139,12 +168,13 @@ class _Flow:
             if isinstance(child, str):
                 self.inline.append(child if self.visible else "")
             elif child.tag in CELLS and part.tag == "tr":
-                lines = _Flow(_is_visible(child, self.visible), self.preformatted).lay_out(child)
+                cell = _Flow(self.depth + 1, _is_visible(child, self.visible), self.preformatted)
+                lines = yield from cell.lay_out(child)
                 grid.add(lines, _number(child, "colspan", 1), _number(child, "rowspan", 1))
             elif child.tag in ROW_GROUPS or child.tag == "tr":
-                self._fill_grid(child, grid)
+                yield self._fill_grid(child, grid)
             else:
-                self._add_element(child)
+                yield self._add_element(child)
         self.visible = was_visible
 
     def _end_line(self, then_blank_line: bool = False) -> bool:

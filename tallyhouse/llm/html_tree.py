@@ -4,9 +4,6 @@ import re
 from collections.abc import Collection, Iterator
 from html import unescape
 
-# Like browsers, stop nesting at some depth. Deeper content stays in the deepest element.
-MAX_DEPTH = 128
-
 # Groups of elements, as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -129,7 +126,10 @@ class _Builder:
 
     def __init__(self, rules: dict[str, dict[str, str]]):
         self.rules = rules
-        self.open = [Element("body", {}, {})]
+        # None holds the place of an element that ended before those within it. It is never last.
+        self.open: list[Element | None] = [Element("body", {}, {})]
+        # Where each tag is open, so that no search has to walk a deep stack.
+        self._depths: dict[str, list[int]] = {}
 
     def start(self, tag: str, source: str = "") -> None:
         """Open an element; `source` is the text of its attributes."""
@@ -145,7 +145,8 @@ class _Builder:
         # Only in embedded SVG and MathML does a slash close an element.
         closes_itself = source.endswith("/") and (tag == "svg" or self._find(("svg", "math"), ()))
         has_content = tag not in _VOID and not closes_itself
-        if tag in _RAW_TEXT or has_content and len(self.open) < MAX_DEPTH:
+        if tag in _RAW_TEXT or has_content:
+            self._depths.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def end(self, tag: str) -> None:
@@ -160,7 +161,8 @@ class _Builder:
             self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPE)
         elif not self._close((tag,), _INLINE_SCOPE) and (depth := self._find((tag,), _SCOPE)):
             # The element is misnested: it ends, but the blocks that were opened in it go on.
-            del self.open[depth]
+            self.open[depth] = None
+            self._forget(tag)
 
     def _make_room_in_table(self, tag: str) -> bool:
         """Close and imply what a table part needs to sit in its parent; False outside a table."""
@@ -169,7 +171,7 @@ class _Builder:
             return False
         row = tag in CELLS and self._find(("tr",), ("table",))
         group = (tag in CELLS or tag == "tr") and self._find(ROW_GROUPS, ("table",))
-        del self.open[(row or group or table) + 1 :]
+        self._close_from((row or group or table) + 1)
         if tag in CELLS and not row:
             self.start("tr")
         return True
@@ -189,15 +191,25 @@ class _Builder:
 
     def _find(self, tags: Collection[str], barriers: Collection[str]) -> int:
         """The depth of the innermost open element among `tags`, or 0 if a barrier comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in barriers:
-                break
-        return 0
+        if self.open[-1].tag in tags:
+            return len(self.open) - 1
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(barriers) else 0
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if tag in self._depths], default=0)
 
     def _close(self, tags: Collection[str], barriers: Collection[str]) -> bool:
         if depth := self._find(tags, barriers):
-            del self.open[depth:]
+            self._close_from(depth)
         return depth > 0
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth or self.open[-1] is None:
+            if element := self.open.pop():
+                self._forget(element.tag)
+
+    def _forget(self, tag: str) -> None:
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]

@@ -62,6 +62,33 @@ def test_deep_nesting_loses_no_text(opening):
     assert render_page(f"{opening}x" * 3000).count("x") == 3000
 
 
+@pytest.mark.parametrize("unclosed", ["<font>", "<span>", "<div>"])
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div hidden><div>a</div>b</div>c", "c"),
+        ("<span style='display:none'>a</span><template><p>b</template>c", "c"),
+        ("<p style='visibility:hidden'>a</p><details><summary>b</summary>c</details>", "b"),
+        ("<ul><li>a<li hidden>b<li>c</ul><pre>d  e</pre>", "- a\n- c\n\nd  e"),
+        ("<table><tr><td>aaa<td>b<tr><td>c<td>d</table>", "aaa  b\nc    d"),
+    ],
+)
+def test_unclosed_tags_change_neither_visibility_nor_layout(unclosed, html, text):
+    assert [render_page(unclosed * n + html) for n in (0, 200, 5000)] == [text] * 3
+
+
+@pytest.mark.parametrize("opening", ["<ul><li>", "<table><td>", "<pre>"])
+def test_hidden_text_stays_hidden_in_deeply_nested_boxes(opening):
+    assert render_page(opening * 200 + "<div hidden><div>a</div>b</div>c").strip("- ") == "c"
+
+
+def test_end_tags_in_a_deep_page_take_no_quadratic_time():
+    # A deliberately broken page, made up for this test.
+    start = time.process_time()
+    assert render_page("<b>" * 30_000 + "<div>" * 30_000 + "</i></b>" * 30_000 + "a") == "a"
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("part", ["<", "<a ", '<a b="', "<!--", "<style>/*", "&#1", "<p>a", "9"])
 def test_hostile_markup_takes_no_quadratic_time(part):
     # Deliberately broken pages, made up for this test.
