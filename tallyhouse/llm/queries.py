@@ -1,22 +1,27 @@
 """Each operator applied to a whole table of a corpus, with the settings used in production.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic),
-`embeddings` (vec_id, embedding) and `pages` (page_id, url, html). Where an operator's output is
-bulky, the query reports checksums of it, by which two runs can be compared.
+`embeddings` (vec_id, embedding, label), `pages` (page_id, url, html) and `benchmark` (text). Where
+an operator's output is bulky, the query reports checksums of it, by which two runs can be compared.
 """
 
+import hashlib
 from datetime import UTC, datetime
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bpe import read_vocabulary, round_trip
 from tallyhouse.llm.grid_join import near_duplicate_vectors
 from tallyhouse.llm.html_text import extract_text
+from tallyhouse.llm.importance import draw_by_weight, importance_weights
 from tallyhouse.llm.mixing import mix_sources, tempered_weights
 from tallyhouse.llm.packing import balance_steps, pack_documents
 from tallyhouse.llm.pii import find_personal_data, fit_tagger
 from tallyhouse.llm.pii_examples import planted_examples
 from tallyhouse.llm.pii_patterns import PATTERN_KINDS
+from tallyhouse.llm.quantization import compress_vectors
 from tallyhouse.llm.search import threshold_top_k
 from tallyhouse.llm.sharding import minimax_shards
 from tallyhouse.llm.simhash import near_duplicate_texts
@@ -26,11 +31,13 @@ from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tallyhouse.llm.vectors import quantized
 from tallyhouse.llm.warc_reader import header_field, read_archives, resolve_revisits
 from tallyhouse.llm.warc_writer import base32_digest, page_records, write_archives
+from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.scratch import output_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 # What a shard stores beside each text: its length as a long.
 RECORD_HEADER_BYTES = 8
 # Shares by the square root of size lift small sources without repeating them very often.
@@ -143,3 +150,40 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to eight codebook entries, and sum what is lost for each label."""
+    codes, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    # As JSON, a null label is a key like any other.
+    codes = codes.withColumn("label", F.to_json(F.array("label")))
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    components = ",".join(map(str, codebooks.entries.flat))
+    return look_up(codes, by_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and draw a twentieth of them."""
+    docs, target = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return draw_by_weight(importance_weights(docs, target), Fraction(5, 100)).drop("n_words")
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, ranks_path: str | None = None
+) -> DataFrame:
+    """Encode every document with a multilingual byte-level vocabulary, and decode it again."""
+    vocabulary = read_vocabulary(ranks_path or tokenizer_file(BYTE_RANKS))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return round_trip(docs, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

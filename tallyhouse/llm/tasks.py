@@ -28,11 +28,16 @@ def utf8(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text).cast("binary"), F.lit(b""))
 
 
-def over_texts(text: ColumnOrName, result_type: str, prepare: Callable[[], TextFunction]) -> Column:
+def over_texts(
+    text: ColumnOrName,
+    result_type: str,
+    prepare: Callable[[], TextFunction],
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """A column computed from `text` in Python.
 
     Each task calls `prepare` once. The function that it returns gets the texts as UTF-8 in lists
-    of about `CHUNK_BYTES`, and gives one value of `result_type` for each.
+    of about `chunk_bytes`, and gives one value of `result_type` for each.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -40,7 +45,7 @@ def over_texts(text: ColumnOrName, result_type: str, prepare: Callable[[], TextF
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            for chunk in chunks(batch):
+            for chunk in chunks(batch, chunk_bytes):
                 yield pa.array(list(compute(batch[chunk].to_pylist())), arrow_type)
 
     return F.arrow_udf(evaluate, spark_type)(utf8(text))

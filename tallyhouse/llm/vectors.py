@@ -54,3 +54,15 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), values.dtype)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = values
     return matrix
+
+
+def magnitude(numbers: np.ndarray) -> int:
+    """The largest absolute value among whole numbers of any type; 0 for none."""
+    return max(int(numbers.max(initial=0)), -int(numbers.min(initial=0)))
+
+
+def as_exact(numbers: np.ndarray, largest: float) -> np.ndarray:
+    """Whole numbers in the fastest type whose arithmetic is exact for results up to `largest`."""
+    if largest < 2**63:
+        return numbers.astype(np.float64 if largest < 2**53 else np.int64, copy=False)
+    return np.frompyfunc(int, 1, 1)(numbers)
