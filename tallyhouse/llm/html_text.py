@@ -3,14 +3,17 @@
 import re
 from collections.abc import Generator, Iterator
 from itertools import zip_longest
+from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.llm.html_style import apply_styles
 from tallyhouse.llm.html_tree import (
     BLOCKS,
     CELLS,
     LISTS,
+    NEVER_SHOWN,
     PARAGRAPHS,
     PREFORMATTED,
     ROW_GROUPS,
@@ -19,208 +22,299 @@ from tallyhouse.llm.html_tree import (
 )
 from tallyhouse.llm.tasks import decoded, over_texts
 
-# A longer line juts out of its cell. Padding every other row to it could multiply a page's size.
-MAX_COLUMN_WIDTH = 80
-# So could a cell that claims a huge number of rows or columns. Neither limit loses any text.
-MAX_SPAN = 100
-# Every list item, cell or preformatted block copies the lines within it, and may indent them.
-# Inside this many, further ones are plain blocks. That changes the layout, not what is shown.
-MAX_NESTED_BOXES = 128
+# The limits that the HTML standard sets for a cell's spans.
+MAX_COLSPAN = 1000
+MAX_ROWSPAN = 65534
 COLUMN_GAP = "  "
 
-_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
-_BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row")
+# How a browser displays each element unless a style says otherwise. All others are inline.
+_DISPLAYS = {
+    **dict.fromkeys([*BLOCKS, "html", "body", "caption", "option"], "block"),
+    **dict.fromkeys(CELLS, "table-cell"),
+    **dict.fromkeys(ROW_GROUPS, "table-row-group"),
+    "li": "list-item",
+    "table": "table",
+    "tr": "table-row",
+}
+_GROUPS = {"table-row-group", "table-header-group", "table-footer-group"}
+_TABLE_PARTS = {*_GROUPS, "table-row", "table-cell"}
+_OWN_LINE = set("block flex flow-root grid list-item table inline-table table-caption".split())
+_VISIBILITIES = {"visible": True, "initial": True, "hidden": False, "collapse": False}
+# The white space that is kept. Until the end it is held as characters that nothing collapses.
+_KEPT = {"pre-line": "\n", "normal": "", "nowrap": ""}
+_KEPT |= dict.fromkeys(["pre", "pre-wrap", "break-spaces"], "\n \t")
+_HARD_SPACE, _HARD_TAB = "\xa0", "\0"
 _SPACES = re.compile("  +")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+_Nodes = list[Element | str]
 # A piece of layout work. It yields the pieces that must be finished before it can go on.
 _Steps = Generator["_Steps", None, list[str] | None]
 
 
-def extract_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
+def extract_text(
+    pages: DataFrame, html: str = "html", output: str = "text", max_column_width: int | None = None
+) -> DataFrame:
     """Add all the visible text of each page as `output`, replacing any column of that name.
 
     Blocks begin a new line, and paragraphs, headings, lists and tables stand between blank lines.
     List items get bullets or numbers and are indented, table cells line up in columns, and
-    preformatted text keeps its spacing. Scripts, styles, the head and hidden elements are left out;
-    menus and footers are visible and stay.
+    preformatted text keeps its spacing. Scripts, styles, the head and what attributes or the page's
+    own styles hide are left out; menus and footers are visible and stay.
 
-    Each row stands alone, so nothing is shuffled and repeated rows stay. Null or empty html gives
-    an empty text. Broken markup of any length or depth is mended and never rejected.
+    One very long cell pads every row of its table. If `max_column_width` is given, a longer line
+    juts out of its column instead.
+
+    Each row stands alone, so nothing is shuffled, repeated rows stay and an empty table stays
+    empty. Null or empty html gives an empty text. Broken markup of any length or depth is mended.
     """
 
     def render(texts: list[bytes]) -> Iterator[str]:
-        return (render_page(decoded(text)) for text in texts)
+        return (render_page(decoded(text), max_column_width) for text in texts)
 
     return pages.withColumn(output, over_texts(html, "string", lambda: render))
 
 
-def render_page(html: str) -> str:
+def render_page(html: str, max_column_width: int | None = None) -> str:
     """The visible text of one page."""
-    body = build_tree(html.removeprefix("\ufeff"))
-    return "\n".join(_finished(_Flow().lay_out(body))).replace("\xa0", " ")
-
-
-def _finished(steps: _Steps) -> list[str]:
-    """The result of the steps. Pages nest deeper than Python's calls can, so keep a stack here."""
-    pending = [steps]
+    root, sheets = build_tree(html.removeprefix("\ufeff"))
+    apply_styles(root, sheets)
+    page = _Flow(max_column_width)
+    # Pages nest deeper than Python's calls can, so the work in progress is kept on a stack here.
+    pending = [page.add_children([root], _Inherited())]
     while pending:
-        try:
-            pending.append(next(pending[-1]))
-        except StopIteration as done:
+        if (inner := next(pending[-1], None)) is None:
             pending.pop()
-            result = done.value
-    return result
+        else:
+            pending.append(inner)
+    return "\n".join(page.finish()).replace(_HARD_SPACE, " ").replace(_HARD_TAB, "\t")
+
+
+class _Inherited(NamedTuple):
+    """What an element passes on to its content."""
+
+    visible: bool = True
+    kept: str = ""
+
+    def within(self, element: Element) -> "_Inherited":
+        """What holds inside a child."""
+        style = element.style
+        if not style and element.tag not in PREFORMATTED:
+            return self
+        spacing = style.get("white-space", "pre" if element.tag in PREFORMATTED else None)
+        visible = _VISIBILITIES.get(style.get("visibility"), self.visible)
+        return _Inherited(visible, _KEPT.get(spacing, self.kept))
 
 
 class _Flow:
-    """The lines of one box: the page, or a list item, cell or preformatted block within it."""
-
-    def __init__(
-        self,
-        depth: int = 0,
-        visible: bool = True,
-        preformatted: bool = False,
-        in_list: bool = False,
-    ):
-        self.depth = depth
-        self.visible, self.preformatted, self.in_list = visible, preformatted, in_list
-        self.lines: list[str] = []
-        self.inline: list[str] = []
-        self.wants_blank_line = False
-        self.next_number: int | None = None
-        self.number_step = 1
-
-    def lay_out(self, box: Element) -> _Steps:
-        """The lines of the box's content, without blank ones at either end."""
-        yield from self._add_children(box)
+    """The lines of one box: the page, or a cell or flex item within it."""
+
+    def __init__(self, max_column_width: int | None):
+        self._max_column_width = max_column_width
+        self._lines: list[str] = []
+        self._inline: list[str] = []
+        # The blank lines that are due if more text follows: from line breaks, or from a margin.
+        self._n_breaks, self._has_margin = 0, False
+        # What the next line begins with, markers of list items included, and what later ones do.
+        self._lead = self._indent = ""
+        self._next_number: int | None = None
+        self._number_step = 1
+
+    def finish(self) -> list[str]:
+        """The lines, without blank ones at either end."""
         self._end_line()
-        filled = [index for index, line in enumerate(self.lines) if line and not line.isspace()]
-        return self.lines[filled[0] : filled[-1] + 1] if filled else []
-
-    def _add_children(self, parent: Element) -> _Steps:
-        is_folded = parent.tag == "details" and "open" not in parent.attributes
-        for child in parent.children:
-            if isinstance(child, str):
-                if self.visible and not is_folded:
-                    self.inline.append(child)
-            elif not is_folded or child.tag == "summary":
-                yield self._add_element(child)
-
-    def _add_element(self, element: Element) -> _Steps:
-        tag, style = element.tag, element.style
-        is_block = style["display"] in _BLOCK_DISPLAYS if "display" in style else tag in _OWN_LINE
-        is_spaced = tag in PARAGRAPHS and not (self.in_list and tag in LISTS)
-        keeps_spaces = tag in PREFORMATTED or style.get("white-space") in ("pre", "pre-wrap")
-        was_visible, self.visible = self.visible, _is_visible(element, self.visible)
-        if is_block:
+        return self._lines
+
+    def add_children(self, children: _Nodes, inherited: _Inherited) -> _Steps:
+        """Lay out content. Rows or cells that stand together outside a table form one."""
+        loose: _Nodes = []
+        for child in children:
+            display = _display(child)
+            if display == "none" or loose and display is None and child.isspace():
+                continue
+            if display in _TABLE_PARTS:
+                loose.append(child)
+                continue
+            if loose:
+                yield self._add_table(loose, inherited)
+                loose = []
+            if display is None:
+                self._add_text(child, inherited)
+            else:
+                yield self._add_element(child, display, inherited.within(child))
+        if loose:
+            yield self._add_table(loose, inherited)
+
+    def _add_element(self, element: Element, display: str, inherited: _Inherited) -> _Steps:
+        tag, content = element.tag, _content(element)
+        is_spaced = tag in PARAGRAPHS and not (self._indent and tag in LISTS)
+        if display in _OWN_LINE:
             self._end_line(is_spaced)
         if tag == "br":
-            if not self._end_line():
-                self._add_lines([""])
-        elif self.depth >= MAX_NESTED_BOXES:
-            yield from self._add_children(element)
-        elif tag == "table":
-            yield from self._add_table(element)
+            self._break_line()
+        elif display in ("table", "inline-table"):
+            yield from self._add_table(content, inherited)
+        elif display in ("flex", "inline-flex", "grid", "inline-grid"):
+            in_a_row = "flex" in display and "column" not in element.style.get("flex-direction", "")
+            yield from self._add_boxes(content, inherited, in_a_row)
+        elif display == "list-item":
+            yield from self._add_item(element, inherited)
         elif tag in LISTS:
-            yield from self._add_list(element)
-        elif tag == "li" and is_block:
-            yield from self._add_item(element)
-        elif keeps_spaces and is_block:
-            block = _Flow(self.depth + 1, self.visible, True, self.in_list)
-            self._add_lines((yield from block.lay_out(element)))
+            yield from self._add_list(element, inherited)
         else:
-            yield from self._add_children(element)
-        if is_block:
+            yield from self.add_children(content, inherited)
+        if display in _OWN_LINE:
             self._end_line(is_spaced)
-        self.visible = was_visible
-
-    def _add_list(self, element: Element) -> _Steps:
-        outer = self.next_number, self.number_step
-        n_items = sum(getattr(child, "tag", None) == "li" for child in element.children)
-        first, self.number_step = (n_items, -1) if "reversed" in element.attributes else (1, 1)
-        self.next_number = _number(element, "start", first) if element.tag == "ol" else None
-        yield from self._add_children(element)
-        self.next_number, self.number_step = outer
-
-    def _add_item(self, item: Element) -> _Steps:
-        marker = "- "
-        if self.next_number is not None:
-            number = _number(item, "value", self.next_number)
-            marker, self.next_number = f"{number}. ", number + self.number_step
-        content = _Flow(self.depth + 1, self.visible, self.preformatted, in_list=True)
-        if lines := (yield from content.lay_out(item)):
-            indent = " " * len(marker)
-            self._add_lines([marker + lines[0], *(line and indent + line for line in lines[1:])])
-
-    def _add_table(self, table: Element) -> _Steps:
+
+    def _add_list(self, element: Element, inherited: _Inherited) -> _Steps:
+        outer = self._next_number, self._number_step
+        n_items = sum(_display(child) == "list-item" for child in element.children)
+        first, self._number_step = (n_items, -1) if "reversed" in element.attributes else (1, 1)
+        self._next_number = _number(element, "start", first) if element.tag == "ol" else None
+        yield from self.add_children(element.children, inherited)
+        self._next_number, self._number_step = outer
+
+    def _add_item(self, item: Element, inherited: _Inherited) -> _Steps:
+        marker, next_number = "- ", None
+        if self._next_number is not None:
+            number = _number(item, "value", self._next_number)
+            marker, next_number = f"{number}. ", number + self._number_step
+        self._lead, self._indent = self._lead + marker, self._indent + " " * len(marker)
+        self._next_number, n_before = None, len(self._lines)
+        yield from self.add_children(_content(item), inherited)
+        self._end_line()
+        if len(self._lines) > n_before:
+            self._n_breaks, self._has_margin = 0, False
+        self._lead, self._indent = self._lead[: -len(marker)], self._indent[: -len(marker)]
+        self._next_number = next_number
+
+    def _add_boxes(self, items: _Nodes, inherited: _Inherited, in_a_row: bool) -> _Steps:
+        """Items of one line stand side by side. Taller ones follow each other, to stay legible."""
+        boxes = []
+        for item in items:
+            if _display(item) != "none" and (lines := (yield from self._boxed(item, inherited))):
+                boxes.append(lines)
+        if in_a_row and all(len(lines) == 1 for lines in boxes):
+            row = COLUMN_GAP.join(line for (line,) in boxes)
+            self._inline.append(row.replace(" ", _HARD_SPACE))
+        else:
+            self._end_line()
+            for lines in boxes:
+                self._add_lines(lines)
+
+    def _boxed(self, item: Element | str, inherited: _Inherited) -> _Steps:
+        """The lines of something that is laid out by itself."""
+        box = _Flow(self._max_column_width)
+        if isinstance(item, str):
+            box._add_text(item, inherited)
+        else:
+            yield box._add_element(item, _display(item), inherited.within(item))
+        return box.finish()
+
+    def _add_table(self, parts: _Nodes, inherited: _Inherited) -> _Steps:
         grid = _Grid()
-        yield self._fill_grid(table, grid)
         self._end_line()
-        self._add_lines(grid.lines())
+        yield self._fill_grid(parts, inherited, grid)
+        self._end_line()
+        self._add_lines(grid.lines(self._max_column_width))
 
-    def _fill_grid(self, part: Element, grid: "_Grid") -> _Steps:
+    def _fill_grid(self, parts: _Nodes, inherited: _Inherited, grid: "_Grid") -> _Steps:
         """Put the cells into the grid. The caption and any stray content go before the table."""
-        was_visible, self.visible = self.visible, _is_visible(part, self.visible)
-        if part.tag == "tr":
-            grid.rows.append({})
-        for child in part.children:
-            if isinstance(child, str):
-                self.inline.append(child if self.visible else "")
-            elif child.tag in CELLS and part.tag == "tr":
-                cell = _Flow(self.depth + 1, _is_visible(child, self.visible), self.preformatted)
-                lines = yield from cell.lay_out(child)
-                grid.add(lines, _number(child, "colspan", 1), _number(child, "rowspan", 1))
-            elif child.tag in ROW_GROUPS or child.tag == "tr":
-                yield self._fill_grid(child, grid)
+        for part in parts:
+            display = _display(part)
+            if display == "table-cell" or display not in (None, "none") and part.tag in CELLS:
+                lines = yield from self._boxed(part, inherited)
+                grid.add(lines, _number(part, "colspan", 1), _number(part, "rowspan", 1))
+            elif display in _TABLE_PARTS:
+                grid.end_row(ends_group=display in _GROUPS)
+                if display == "table-row":
+                    grid.start_row()
+                yield self._fill_grid(part.children, inherited.within(part), grid)
+                grid.end_row(ends_group=display in _GROUPS)
             else:
-                yield self._add_element(child)
-        self.visible = was_visible
-
-    def _end_line(self, then_blank_line: bool = False) -> bool:
+                yield self.add_children([part], inherited)
+
+    def _add_text(self, text: str, inherited: _Inherited) -> None:
+        if not inherited.visible:
+            return
+        if " " in inherited.kept:
+            text = text.replace(" ", _HARD_SPACE).replace("\t", _HARD_TAB)
+        *ended, rest = text.split("\n") if inherited.kept else [text]
+        for line in ended:
+            self._inline.append(line)
+            self._break_line()
+        self._inline.append(rest)
+
+    def _break_line(self) -> None:
+        if not self._end_line() and self._lead == self._indent:
+            self._n_breaks += 1
+
+    def _end_line(self, has_margin: bool = False) -> bool:
         """Finish the current line; False if it had no text."""
-        text = "".join(self.inline)
-        self.inline.clear()
-        if text and not self.preformatted:
+        text = "".join(self._inline)
+        self._inline.clear()
+        if has_text := bool(text) and not text.isspace():
             text = text.replace("\n", " ").replace("\t", " ").replace("\f", " ").strip(" ")
-            text = _SPACES.sub(" ", text) if "  " in text else text
-        if text:
-            self._add_lines(text.split("\n"))
-        self.wants_blank_line |= then_blank_line
-        return bool(text)
+            self._add_lines([_SPACES.sub(" ", text) if "  " in text else text])
+        self._has_margin |= has_margin and self._lead == self._indent
+        return has_text
 
     def _add_lines(self, lines: list[str]) -> None:
-        if lines:
-            if self.wants_blank_line and self.lines and self.lines[-1] and lines[0]:
-                self.lines.append("")
-            self.lines += lines
-            self.wants_blank_line = False
+        if not lines:
+            return
+        if self._lines:
+            self._lines += [""] * max(self._n_breaks, self._has_margin)
+        if self._indent:
+            lines = [self._lead + lines[0], *(line and self._indent + line for line in lines[1:])]
+        self._lines += lines
+        self._lead, self._n_breaks, self._has_margin = self._indent, 0, False
 
 
 class _Grid:
-    """The cells of a table. Each row maps a cell's first column to its last and to its lines."""
+    """The cells of a table, by row: each one's first column, the column after it, and its lines."""
 
     def __init__(self):
-        self.rows: list[dict[int, tuple[int, list[str]]]] = []
-        self._taken_until_row: dict[int, int] = {}
+        self._rows: list[list[tuple[int, int, list[str]]]] = []
+        self._column: int | None = None
+        # The columns and last row of the cells that span rows, and those still ahead in this row.
+        self._spanning: list[tuple[int, int, int]] = []
+        self._ahead: list[tuple[int, int, int]] = []
+
+    def start_row(self) -> None:
+        """Begin a row, which counts for the spans even if it stays empty."""
+        self._rows.append([])
+        self._spanning = [span for span in self._spanning if span[2] >= len(self._rows)]
+        self._column, self._ahead = 0, sorted(self._spanning, reverse=True)
+
+    def end_row(self, ends_group: bool) -> None:
+        """Let the next cell begin a new row. No cell reaches beyond its group of rows."""
+        self._column = None
+        if ends_group:
+            self._spanning = []
 
     def add(self, lines: list[str], n_columns: int, n_rows: int) -> None:
-        """Put a cell into the next free column of the last row."""
-        row = self.rows[-1]
-        first = next(reversed(row.values()))[0] + 1 if row else 0
-        while self._taken_until_row.get(first, 0) >= len(self.rows):
-            first += 1
-        columns = range(first, first + min(max(n_columns, 1), MAX_SPAN))
-        self._taken_until_row |= dict.fromkeys(columns, len(self.rows) + min(n_rows, MAX_SPAN) - 1)
-        row[first] = columns[-1], lines
-
-    def lines(self) -> list[str]:
+        """Put a cell into the next free column. With 0 rows it spans the rest of its group."""
+        if self._column is None:
+            self.start_row()
+        first = self._column
+        while self._ahead and self._ahead[-1][0] <= first:
+            first = max(first, self._ahead.pop()[1])
+        self._column = first + min(max(n_columns, 1), MAX_COLSPAN)
+        self._rows[-1].append((first, self._column, lines))
+        if n_rows == 0 or n_rows > 1:
+            last_row = len(self._rows) + min(n_rows or MAX_ROWSPAN, MAX_ROWSPAN) - 1
+            self._spanning.append((first, self._column, last_row))
+
+    def lines(self, max_column_width: int | None) -> list[str]:
         """The rows, with the cells of a column beginning at the same place."""
-        margins, result = self._margins(), []
-        for row in self.rows:
-            for texts in zip_longest(*(lines for _, lines in row.values())):
+        margins, result = self._margins(max_column_width), []
+        for row in self._rows:
+            if len(row) == 1 and margins[row[0][0]] == 0:
+                result += row[0][2]
+                continue
+            for texts in zip_longest(*(lines for _, _, lines in row)):
                 parts, position = [], 0
-                for first, text in zip(row, texts):
+                for (first, _, _), text in zip(row, texts):
                     if text:
                         padding = " " * (margins[first] - position)
                         parts.append(padding + text)
@@ -228,23 +322,37 @@ class _Grid:
                 result.append(COLUMN_GAP.join(parts))
         return result
 
-    def _margins(self) -> list[int]:
-        """Where each column begins: after every cell that ends before it."""
-        ending: dict[int, list[tuple[int, int]]] = {}
-        for row in self.rows:
-            for first, (last, lines) in row.items():
-                width = min(max(map(_width, lines), default=0), MAX_COLUMN_WIDTH)
-                ending.setdefault(last, []).append((first, width and width + len(COLUMN_GAP)))
-        margins = [0]
-        for column in range(max(ending, default=0)):
-            ends = [margins[first] + width for first, width in ending.get(column, [])]
-            margins.append(max([margins[-1], *ends]))
+    def _margins(self, max_column_width: int | None) -> dict[int, int]:
+        """Where each column begins in which a cell does: after every cell that ends before it."""
+        cells = sorted((cell for row in self._rows for cell in row), key=lambda cell: -cell[1])
+        margins, margin = {}, 0
+        for column in sorted({first for first, _, _ in cells}):
+            while cells[-1][1] <= column:
+                first, _, lines = cells.pop()
+                if width := max(map(_width, lines), default=0):
+                    width = min(width, max_column_width or width)
+                    margin = max(margin, margins[first] + width + len(COLUMN_GAP))
+            margins[column] = margin
         return margins
 
 
-def _is_visible(element: Element, inherited: bool) -> bool:
-    stated = {"visible": True, "hidden": False, "collapse": False}
-    return stated.get(element.style.get("visibility"), inherited)
+def _display(node: Element | str) -> str | None:
+    """The kind of box that an element makes; None for text."""
+    if isinstance(node, str):
+        return None
+    if node.tag in NEVER_SHOWN:
+        return "none"
+    stated = node.style.get("display", "revert")
+    if stated not in ("revert", "inherit"):
+        return stated
+    is_closed = node.tag == "dialog" and "open" not in node.attributes
+    return "none" if is_closed or "hidden" in node.attributes else _DISPLAYS.get(node.tag, "inline")
+
+
+def _content(element: Element) -> _Nodes:
+    if element.tag == "details" and "open" not in element.attributes:
+        return [child for child in element.children if getattr(child, "tag", "") == "summary"][:1]
+    return element.children
 
 
 def _number(element: Element, attribute: str, default: int) -> int:

@@ -1,7 +1,7 @@
-"""Building the tree of what a browser would show of a page, however loosely it is written."""
+"""Building the tree that a browser would build of a page, however loosely it is written."""
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from html import unescape
 
 # Groups of elements, as the HTML standard defines them.
@@ -15,11 +15,15 @@ BLOCKS = PARAGRAPHS | set(
     """address article aside center dd details dialog div dt fieldset figcaption footer form header
     hgroup legend li main nav search section summary""".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
-_NEVER_SHOWN = (_RAW_TEXT - PREFORMATTED) | set(
+NEVER_SHOWN = (_RAW_TEXT - PREFORMATTED) | set(
     "audio canvas datalist defs desc metadata rp template video".split()
 )
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_FOREIGN = ("svg", "math")
+_HTML_IN_FOREIGN = ("foreignobject", "desc", "title", "mtext")
+_ENDS_FOREIGN = BLOCKS | (_FORMATTING - {"a", "font"}) | {"br", "img", "span"}
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
 _SCOPE = CELLS | {"caption", "object", "table", "template"}
 _INLINE_SCOPE = _SCOPE | BLOCKS
@@ -27,7 +31,6 @@ _ITEM_SCOPE = _INLINE_SCOPE - {"address", "div", "p"}
 
 # For a start tag: the open elements that it ends, and those past which it does not look for them.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _INLINE_SCOPE),
     "li": ({"li"}, _ITEM_SCOPE),
     "option": ({"option"}, {"select"}),
     "optgroup": ({"option", "optgroup"}, {"select"}),
@@ -35,6 +38,10 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(["rp", "rt"], ({"rp", "rt"}, {"ruby"})),
     **dict.fromkeys(HEADINGS, (HEADINGS, _INLINE_SCOPE)),
 }
+# The standard's numbers for mending misnested formatting: how many open elements an end tag can
+# pass, and how many of a kind are opened again after a block has cut them off.
+_ADOPTION_REACH = 8
+_REOPENED_OF_A_KIND = 3
 
 _MARKUP = re.compile(
     r"""<(?: (/?)([A-Za-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) (?:>|\Z)
@@ -45,8 +52,6 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _RAW_TEXT}
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_CSS_PROPERTY = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]+)")
 
 
 class Element:
@@ -54,53 +59,31 @@ class Element:
 
     __slots__ = ("tag", "attributes", "style", "children")
 
-    def __init__(self, tag: str, attributes: dict[str, str], style: dict[str, str]):
-        self.tag, self.attributes, self.style = tag, attributes, style
+    def __init__(self, tag: str, attributes: dict[str, str]):
+        self.tag, self.attributes = tag, attributes
+        self.style: dict[str, str] = {}
         self.children: list[Element | str] = []
 
-    def is_displayed(self) -> bool:
-        """Whether the element takes part in the layout at all."""
-        if self.tag in _NEVER_SHOWN:
-            return False
-        if "display" in self.style:
-            return self.style["display"] != "none"
-        is_closed = self.tag == "dialog" and "open" not in self.attributes
-        return not is_closed and "hidden" not in self.attributes
-
-
-def build_tree(html: str) -> Element:
-    """The body of a page, without the elements that are not displayed.
-
-    Style attributes count, and so do the page's own rules for one tag, class or id.
-    """
-    tokens = list(_tokens(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")))
-    sheets = [text for text, is_end, tag, _ in tokens if is_end and tag == "style"]
-    builder = _Builder(_style_rules("".join(sheets)))
-    for text, is_end, tag, attributes in tokens:
-        if text:
-            builder.open[-1].children.append(_unescaped(text))
-        # There is one body whether or not it is written, and all that belongs in a head is hidden.
-        if tag in ("", "html", "head", "body"):
-            continue
-        if is_end:
-            builder.end(tag)
-        else:
-            builder.start(tag, attributes)
-    return builder.open[0]
 
-
-def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each piece of markup: the text before it, whether it ends a tag, the tag, its attributes."""
-    text_start = position = 0
+def build_tree(html: str) -> tuple[Element, list[Element]]:
+    """A page's `html` element, whose one child is the body, and its `style` elements in order."""
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    builder, position = _Builder(), 0
     while markup := _MARKUP.search(html, position):
+        if markup.start() > position:
+            builder.add_text(_unescaped(html[position : markup.start()]))
         slash, name, attributes = markup.groups("")
-        tag = name.lower()
-        yield html[text_start : markup.start()], bool(slash), tag, attributes
-        text_start = position = markup.end()
-        if tag in _RAW_TEXT and not slash:
+        tag, position = name.lower(), markup.end()
+        if slash:
+            builder.end(tag)
+        elif tag and builder.start(tag, attributes) and tag in _RAW_TEXT:
             closing = _RAW_TEXT_END[tag].search(html, position)
-            position = closing.start() if closing else len(html)
-    yield html[text_start:], False, "", ""
+            text = html[position : closing and closing.start()]
+            builder.open[-1].children.append(_unescaped(text) if tag == "textarea" else text)
+            position += len(text)
+    if position < len(html):
+        builder.add_text(_unescaped(html[position:]))
+    return builder.root, builder.sheets
 
 
 def _unescaped(text: str) -> str:
@@ -108,61 +91,108 @@ def _unescaped(text: str) -> str:
     return unescape(_HUGE_REFERENCE.sub("\ufffd", text) if "&#" in text else text)
 
 
-def _style_rules(sheet: str) -> dict[str, dict[str, str]]:
-    """The properties of each selector, outside conditional blocks such as `@media`."""
-    rules: dict[str, dict[str, str]] = {}
-    parts = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet))
-    depth = 0
-    for before, brace, after in zip(parts[::2], parts[1::2], parts[2::2]):
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-        if brace == "{" and depth == 1 and (properties := _CSS_PROPERTY.findall(after.lower())):
-            for selector in before.rpartition(";")[2].split(","):
-                rules.setdefault(selector.strip(), {}).update(properties)
-    return rules
+def _attributes(source: str) -> dict[str, str]:
+    found = reversed(_ATTRIBUTE.findall(source)) if source else ()
+    return {name.lower(): "".join(value) for name, *value in found}
 
 
 class _Builder:
     """The stack of open elements, with the tags that the standard lets a page leave out."""
 
-    def __init__(self, rules: dict[str, dict[str, str]]):
-        self.rules = rules
-        # None holds the place of an element that ended before those within it. It is never last.
-        self.open: list[Element | None] = [Element("body", {}, {})]
+    def __init__(self):
+        self.root, self.open = Element("html", {}), [Element("body", {})]
+        self.root.children.append(self.open[0])
+        self.sheets: list[Element] = []
         # Where each tag is open, so that no search has to walk a deep stack.
         self._depths: dict[str, list[int]] = {}
+        # For the body and each open scope: the formatting that was closed without its end tag.
+        self._cut_off: list[list[Element]] = [[]]
 
-    def start(self, tag: str, source: str = "") -> None:
-        """Open an element; `source` is the text of its attributes."""
-        if tag in _TABLE_PARTS and not self._make_room_in_table(tag):
-            return
+    def add_text(self, text: str) -> None:
+        """Put text into the innermost element."""
+        self._reopen_formatting()
+        self.open[-1].children.append(text)
+
+    def start(self, tag: str, source: str = "") -> bool:
+        """Add an element, and say whether it stays open. `source` is the text of its attributes."""
+        # There is one body whether or not it is written, and all that belongs in a head is hidden.
+        if tag in ("html", "body"):
+            only = self.root if tag == "html" else self.open[0]
+            only.attributes = _attributes(source) | only.attributes
+            return False
+        while tag in _ENDS_FOREIGN and (depth := self._foreign_depth()):
+            self._close_from(depth)
+        if tag == "head" or tag in _TABLE_PARTS and not self._make_room_in_table(tag):
+            return False
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
+        elif tag == "a":
+            self._end_formatting(tag)
         if tag in BLOCKS:
             self._close(("p",), _SCOPE)
-        element = self._element(tag, source)
-        if element.is_displayed():
-            self.open[-1].children.append(element)
+        elif tag not in _TABLE_PARTS:
+            self._reopen_formatting()
+
+        element = Element(tag, _attributes(source))
+        if tag == "style" and "template" not in self._depths:
+            self.sheets.append(element)
         # Only in embedded SVG and MathML does a slash close an element.
-        closes_itself = source.endswith("/") and (tag == "svg" or self._find(("svg", "math"), ()))
-        has_content = tag not in _VOID and not closes_itself
-        if tag in _RAW_TEXT or has_content:
-            self._depths.setdefault(tag, []).append(len(self.open))
-            self.open.append(element)
+        if tag in _VOID or source.endswith("/") and (tag in _FOREIGN or self._foreign_depth()):
+            self.open[-1].children.append(element)
+            return False
+        self._push(element)
+        return True
 
     def end(self, tag: str) -> None:
         """Close an element. An end tag that matches nothing within reach is ignored."""
         if tag == "br" or tag == "p" and not self._find(("p",), _SCOPE):
             self.start(tag)
-        if tag in _TABLE_PARTS or tag == "table":
+        if tag in _FORMATTING:
+            self._end_formatting(tag)
+        elif tag in _TABLE_PARTS or tag == "table":
             self._close((tag,), ("table", "template"))
-        elif tag in _NEVER_SHOWN:
+        elif tag in NEVER_SHOWN:
             self._close((tag,), ())
         elif tag in BLOCKS:
             self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPE)
-        elif not self._close((tag,), _INLINE_SCOPE) and (depth := self._find((tag,), _SCOPE)):
-            # The element is misnested: it ends, but the blocks that were opened in it go on.
-            self.open[depth] = None
-            self._forget(tag)
+        else:
+            self._close((tag,), _SCOPE if tag in ("button", "object", "svg") else _INLINE_SCOPE)
+
+    def _end_formatting(self, tag: str) -> None:
+        """Blocks that were opened within the element go on, and only their text so far is in it."""
+        for element in reversed(self._cut_off[-1]):
+            if element.tag == tag:
+                self._cut_off[-1].remove(element)
+                return
+        depth = self._find((tag,), _SCOPE)
+        if not depth:
+            return
+        is_misnested = depth < len(self.open) - 1 and self._innermost(BLOCKS) > depth
+        if is_misnested and len(self.open) - depth - 1 > _ADOPTION_REACH:
+            return
+        ended, *inner = self._pop_from(depth)
+        parent = ended
+        for element in inner:
+            if element.tag in BLOCKS:
+                self._reopen_formatting()
+                self._push(parent.children.pop())
+                parent = Element(ended.tag, ended.attributes)
+                parent.children, element.children = element.children, [parent]
+            else:
+                parent = element
+                if element.tag in _FORMATTING:
+                    self._cut(element)
+
+    def _cut(self, element: Element) -> None:
+        alike = [other for other in self._cut_off[-1] if other.tag == element.tag]
+        if len(alike) == _REOPENED_OF_A_KIND:
+            self._cut_off[-1].remove(alike[0])
+        self._cut_off[-1].append(element)
+
+    def _reopen_formatting(self) -> None:
+        while self._cut_off[-1]:
+            element = self._cut_off[-1].pop(0)
+            self._push(Element(element.tag, element.attributes))
 
     def _make_room_in_table(self, tag: str) -> bool:
         """Close and imply what a table part needs to sit in its parent; False outside a table."""
@@ -174,20 +204,13 @@ class _Builder:
         self._close_from((row or group or table) + 1)
         if tag in CELLS and not row:
             self.start("tr")
+        elif tag == "tr" and not group:
+            self.start("tbody")
         return True
 
-    def _element(self, tag: str, source: str) -> Element:
-        found = reversed(_ATTRIBUTE.findall(source)) if source else ()
-        attributes = {name.lower(): "".join(value) for name, *value in found}
-        style: dict[str, str] = {}
-        if self.rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            own = [*classes, *(tag + name for name in classes), f"#{attributes.get('id', '')}"]
-            for selector in [tag, *own]:
-                style |= self.rules.get(selector, {})
-        if "style" in attributes:
-            style.update(_CSS_PROPERTY.findall(attributes["style"].lower()))
-        return Element(tag, attributes, style)
+    def _foreign_depth(self) -> int:
+        is_possible = "svg" in self._depths or "math" in self._depths
+        return self._find(_FOREIGN, _HTML_IN_FOREIGN) if is_possible else 0
 
     def _find(self, tags: Collection[str], barriers: Collection[str]) -> int:
         """The depth of the innermost open element among `tags`, or 0 if a barrier comes first."""
@@ -199,17 +222,31 @@ class _Builder:
     def _innermost(self, tags: Collection[str]) -> int:
         return max([self._depths[tag][-1] for tag in tags if tag in self._depths], default=0)
 
-    def _close(self, tags: Collection[str], barriers: Collection[str]) -> bool:
+    def _close(self, tags: Collection[str], barriers: Collection[str]) -> None:
         if depth := self._find(tags, barriers):
             self._close_from(depth)
-        return depth > 0
 
     def _close_from(self, depth: int) -> None:
-        while len(self.open) > depth or self.open[-1] is None:
-            if element := self.open.pop():
-                self._forget(element.tag)
-
-    def _forget(self, tag: str) -> None:
-        self._depths[tag].pop()
-        if not self._depths[tag]:
-            del self._depths[tag]
+        for element in self._pop_from(depth):
+            if element.tag in _SCOPE:
+                break
+            if element.tag in _FORMATTING:
+                self._cut(element)
+
+    def _push(self, element: Element) -> None:
+        self.open[-1].children.append(element)
+        self._depths.setdefault(element.tag, []).append(len(self.open))
+        self.open.append(element)
+        if element.tag in _SCOPE:
+            self._cut_off.append([])
+
+    def _pop_from(self, depth: int) -> list[Element]:
+        closed = self.open[depth:]
+        del self.open[depth:]
+        for element in closed:
+            self._depths[element.tag].pop()
+            if not self._depths[element.tag]:
+                del self._depths[element.tag]
+            if element.tag in _SCOPE:
+                self._cut_off.pop()
+        return closed

@@ -50,13 +50,120 @@ VISIBILITY = [
     ("<svg><defs/><desc>a</desc><text>b</text></svg><img alt=c><input value=d>", "b"),
     ("a<script>never closed <p>b", "a"),
 ]
+BOXES = [
+    ("<b style='display:table-cell'>one</b> <b style='display:table-cell'>two</b>", "one  two"),
+    ("a<div style='display:flex'><b>one</b><p>two</p>three</div>", "a\none  two  three"),
+    ("<div style='display:flex'><b>one</b><b>two<br>three</b></div>", "one\ntwo\nthree"),
+    ("<div style='display:flex;flex-direction:column'><b>one</b><b>two</b></div>", "one\ntwo"),
+    ("<table style='display:block'><tr><td>aa<td>b<tr><td>c<td>d", "aa  b\nc   d"),
+    ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d", "a  b\n   c\nd"),
+    ("a <i style='white-space:pre'>b  c</i>", "a b  c"),
+    ("<p style='white-space:pre-line'>d  e\nf", "d e\nf"),
+]
+MENDED = [
+    ("<svg><title/><style/><text>a</text></svg><p>b", "a\n\nb"),
+    ("<svg hidden><g><p>a", "a"),
+    ("<b hidden>a<p>b</b>shown</p>", "shown"),
+    ("<p><b hidden>a</p><p>b</b>c", "c"),
+    ("<b><i hidden>a</b>b</i>c", "c"),
+    ("<table><td><b hidden>a<td>b</table>c", "b\n\nc"),
+    ("<a hidden>a<div>b<a>c</div>d", "c\nd"),
+    ("<body hidden>a", ""),
+    ("<html style='visibility:hidden'>a<b style='visibility:visible'>b", "b"),
+]
+STYLED = [
+    (".tab{display:none} .tab.on{display:block}", "<p class=tab>a<p class='tab on'>b", "b"),
+    (".a{display:none} .b{display:block}", "<p class='b a'>a", "a"),
+    (".menu .sub{display:none}", "<p class=menu>a<b><i class=sub>b</i></b></p><i class=sub>", "a"),
+    ("b{display:none!important}", "<b style='display:inline'>a</b>c", "c"),
+    ("#x{display:none} b.y.z{display:inline}", "<b id=x class='y z'>a</b>c", "c"),
+    ("@media (max-width:40em){b{display:none}} @media screen{i{display:none}}", "<b>a<i>b", "a"),
+    ("b{display:none} @media (min-width: 992px) {b{display:inline}}", "<b>a", "a"),
+    ("b:hover, b::before, i:not(.on){display:none}", "<b>a</b><i>b</i><i class=on>c", "ac"),
+    ("[data-x^='a,']{content:'}';display:none}", "<b data-x='a,b'>a</b><b data-x=a>b", "b"),
+    ("li:nth-child(2n+1), li:last-child{display:none}", "<ul><li>a<li>b<li>c<li>d", "- b"),
+    ("@import 'x.css'; :root>body>:is(b,u){display:none}", "<b>a</b><i><u>b", "b"),
+    ("[hidden]{display:inline} .sm\\:off{display:none}", "<b hidden>a<i class=sm:off>b", "a"),
+]
 
 
-@pytest.mark.parametrize(("html", "text"), [*SPACING, *LISTS, *TABLES, *VISIBILITY])
+@pytest.mark.parametrize(("html", "text"), SPACING + LISTS + TABLES + VISIBILITY + BOXES + MENDED)
 def test_layout(html, text):
     assert render_page(html) == text
 
 
+@pytest.mark.parametrize(("sheet", "html", "text"), STYLED)
+def test_the_cascade_applies_on_screen_only(sheet, html, text):
+    assert render_page(f"<style>{sheet}</style>{html}") == text
+    assert render_page(f"<style media=print>{sheet}</style>{html}") == render_page(html)
+
+
+def plainly_matches(selector, node):
+    """Search back from the end of a selector, in which compounds and combinators alternate."""
+    if not set(selector[-1]) <= node["keys"]:
+        return False
+    if len(selector) == 1:
+        return True
+    above, before = node["ancestors"], node["siblings"]
+    related = {" ": above, ">": above[-1:], "~": before, "+": before[-1:]}[selector[-2]]
+    return any(plainly_matches(selector[:-2], other) for other in related)
+
+
+def random_rule(rng):
+    selector = []
+    for _ in range(rng.randint(1, 3)):
+        keys = rng.sample(["div", "span"], rng.randint(0, 1))
+        keys += rng.sample([".a", ".b", "#x"], rng.randint(not keys, 2))
+        selector += [keys, rng.choice("  >+~")]
+    values = {"display": ["none", "block"], "visibility": ["hidden", "visible"]}
+    name = rng.choice(list(values))
+    return selector[:-1], name, rng.choice(values[name]), rng.choice(["", "", "!important"])
+
+
+def random_content(rng, rules, ancestors, shown, is_displayed=True, visibility="visible"):
+    """Random elements as html. The words that a plain cascade leaves visible go to `shown`."""
+    html, siblings = "", []
+    for _ in range(rng.randint(0, 3) * (len(ancestors) < 4)):
+        tag, classes, name = rng.choice(["div", "span"]), rng.sample("abcd", 2), rng.choice("xyz")
+        keys = {tag, f"#{name}", *(f".{own}" for own in classes)}
+        node = {"keys": keys, "ancestors": ancestors, "siblings": siblings}
+        siblings = [*siblings, node]
+        inline = rng.choice([[]] * 6 + [[("display", "block")], [("visibility", "visible")]])
+        ranked = [("", [99], 0, *declaration) for declaration in inline]
+        for order, (selector, *declaration, mark) in enumerate(rules):
+            kinds = [key[0] if key[0] in "#." else "t" for keys in selector[::2] for key in keys]
+            if plainly_matches(selector, node):
+                ranked.append((mark, list(map(kinds.count, "#.t")), order, *declaration))
+        style = dict(entry[3:] for entry in sorted(ranked))
+        state = is_displayed and style.get("display") != "none", style.get("visibility", visibility)
+        word = f"w{rng.getrandbits(40)}"
+        shown += [word] * (state == (True, "visible"))
+        declared = "".join(map(":".join, inline))
+        attributes = f"id={name} class='{' '.join(classes)}' style='{declared}'"
+        inside = random_content(rng, rules, [*ancestors, node], shown, *state)
+        html += f"<{tag} {attributes}> {word} {inside}</{tag}>"
+    return html
+
+
+def test_random_pages_show_what_a_plain_cascade_shows():
+    rng = random.Random(0)
+    for _ in range(400):
+        rules, shown = [random_rule(rng) for _ in range(10)], []
+        body = random_content(rng, rules, [], shown)
+        sheet = [f"{''.join(map(''.join, s))}{{{name}:{v}{mark}}}" for s, name, v, mark in rules]
+        html = f"<style>{' '.join(sheet)}</style>{body}"
+        assert render_page(html).split() == shown, html
+
+
+def test_large_tables_and_deep_boxes_are_laid_out_exactly():
+    spanned = render_page("<table><tr><td rowspan=150>a<td>b" + "<tr><td>c" * 150)
+    assert spanned.split("\n") == ["a  b", *["   c"] * 149, "c"]
+    wide = render_page(f"<table><tr><td>{'x' * 90}<td>y<tr><td>a<td>b")
+    assert wide.split("\n") == ["x" * 90 + "  y", "a".ljust(92) + "b"]
+    deep = "<table><td>" * 300 + "<table><tr><td>aa<td>b<tr><td>c<td><pre>d  e"
+    assert render_page(deep) == "aa  b\nc   d  e"
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<pre>"])
 def test_deep_nesting_loses_no_text(opening):
     assert render_page(f"{opening}x" * 3000).count("x") == 3000
@@ -97,6 +204,14 @@ def test_hostile_markup_takes_no_quadratic_time(part):
     assert time.process_time() - start < 10
 
 
+@pytest.mark.parametrize("part", ["a ", "(", ":not(", "[", "'", "{", "a,", "@media a{"])
+def test_hostile_styles_take_no_quadratic_time(part):
+    # Deliberately broken style sheets, made up for this test.
+    start = time.process_time()
+    assert render_page(f"<style>{part * 30_000}{{display:none}}</style><p>a") == "a"
+    assert time.process_time() - start < 10
+
+
 def test_random_tags_never_lose_or_repeat_a_word():
     tags = "p div b a li ul ol table tr td th tbody caption h1 pre br dd select option".split()
     rng = random.Random(0)
@@ -106,9 +221,9 @@ def test_random_tags_never_lose_or_repeat_a_word():
         assert sorted(re.findall(r"w\d+w", render_page(html))) == sorted(words), html
 
 
-def test_a_long_cell_does_not_pad_the_other_rows():
-    text = render_page(f"<table><td>{'x' * 100_000}<td>y" + "<tr><td>a<td>b" * 1000)
-    assert len(text) < 200_000
+def test_a_long_cell_need_not_pad_the_other_rows():
+    html = f"<table><td>{'x' * 100_000}<td>y" + "<tr><td>a<td>b" * 1000
+    assert len(render_page(html, max_column_width=80)) < 200_000
 
 
 def test_odd_rows(frame):
