@@ -21,13 +21,17 @@ def unwrapped(df: DataFrame, *results: str) -> DataFrame:
     return df.select(row.alias("row")).select("row.*")
 
 
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """Each `id` that several rows have, marked for broadcast if there are few."""
+    return broadcast_if_small(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
+
+
 def collapse_repeats(rows: DataFrame) -> DataFrame:
     """One of the wrapped rows for each `id` and `digest`, and `n_rows`, how many there were.
 
     A pass over the ids alone finds those that repeat, so only their rows are grouped.
     """
-    counts = rows.groupBy("id").count()
-    repeated = broadcast_if_small(counts.where(F.col("count") > 1).select("id"))
+    repeated = repeated_ids(rows)
     single = rows.withColumn("n_rows", F.lit(1).cast("bigint"))
     if repeated.isEmpty():
         return single

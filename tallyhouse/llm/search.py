@@ -13,12 +13,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.vectors import as_matrix, longest, one_per_id, rows_per_block
+from tallyhouse.llm.vectors import (
+    as_exact,
+    as_matrix,
+    is_finite,
+    longest,
+    one_per_id,
+    rows_per_block,
+)
 from tallyhouse.sources.scratch import checkpointed_with_totals
 
 QUERIES_AT_ONCE = 128
 
 _NO_SCORE = np.iinfo(np.int64).min
+# Stands for every score from here on, and its negative for every score from there down.
+_OVERFLOW = np.iinfo(np.int64).max
 _MATCH_COLUMNS = ["query_id", "match_id", "score"]
 
 
@@ -32,13 +41,14 @@ def threshold_top_k(
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `match_id` and `score` of each query's `k` best candidates.
 
-    The vectors hold integers (see `vectors.quantized`), so scores are exact. Ties go to the smaller
-    id, a query never matches its own id, and with fewer than `k` candidates it gets them all.
+    The vectors hold whole numbers of any size (see `vectors.quantized`), and scores are exact. The
+    job fails only if a score that it would return does not fit a long. Ties go to the smaller id, a
+    query never matches its own id, and with fewer than `k` candidates it gets them all.
     `block_rows` defaults to a size that suits the data and the cluster, and changes no result.
 
     Rows with the same id count once, with their greatest vector. Missing trailing components are
-    zeros. A row takes no part if its id, its vector or a component is null, or if its product with
-    itself would not fit 64 bits. An empty side gives no rows; other columns are ignored.
+    zeros. A row takes no part if its id or its vector is null, or a component is null or not
+    finite. An empty side gives no rows; other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -55,7 +65,10 @@ def threshold_top_k(
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
     ranked = winners.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "match_id", "score")
+    problem = F.format_string("the score of %d and %d does not fit a long", "query_id", "match_id")
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(problem))
+    best = ranked.where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "match_id", score.alias("score"))
 
 
 def _possible_winners(candidates: DataFrame, k: int) -> DataFrame:
@@ -69,8 +82,7 @@ def _possible_winners(candidates: DataFrame, k: int) -> DataFrame:
 
 def _in_blocks(vectors: DataFrame, n_wanted: int, block_rows: int | None) -> tuple[DataFrame, int]:
     """The usable vectors, each with its `block`, and the number of blocks."""
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = vectors.where(square < 2.0**63).select("id", F.col("vector").cast("array<bigint>"))
+    usable = vectors.where(is_finite("vector"))
     saved, (n_rows, width) = checkpointed_with_totals(usable, F.count("*"), F.max(F.size("vector")))
     n_blocks = max(1, math.ceil(n_rows / (block_rows or rows_per_block(n_rows, width, n_wanted))))
     return saved.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks).cast("int")), n_blocks
@@ -109,8 +121,6 @@ class SortedLists:
         """
         upward, downward = np.maximum(queries, 0.0), np.minimum(queries, 0.0)
         magnitude = (upward - downward) @ np.abs(self.values[[0, -1]]).max(axis=0)
-        # Doubles multiply far faster than integers, and are exact while the sums stay this small.
-        exact_type = np.float64 if magnitude.max() < 2**53 else np.int64
 
         best = np.empty((3, 0), np.int64)
         kth_score = np.full(len(queries), _NO_SCORE)
@@ -123,8 +133,7 @@ class SortedLists:
             met = met[unmet[met]]
             unmet[met] = False
 
-            products = queries[active].astype(exact_type) @ self.vectors[met].T.astype(exact_type)
-            scores = products.astype(np.int64)
+            scores = _exact_scores(queries[active], self.vectors[met])
             scores[query_ids[active, None] == self.ids[met]] = _NO_SCORE
             self.n_scored += scores.size
             query, match = _contenders(scores, kth_score[active], k)
@@ -133,10 +142,20 @@ class SortedLists:
             kth_score[best[0, places == k - 1]] = best[2, places == k - 1]
 
             threshold = upward @ self.values[-depth] + downward @ self.values[depth - 1]
-            active = active[(kth_score <= threshold + 1e-12 * magnitude)[active]]
+            active = active[~(kth_score > threshold + 1e-12 * magnitude)[active]]
         return np.stack([query_ids[best[0]], best[1], best[2]])
 
 
+def _exact_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """All inner products as longs. Only huge vectors and those met with them take a slow path."""
+    reaches = [np.abs(side.astype(float)).max(axis=0, initial=1) for side in (queries, candidates)]
+    largest = 1.01 * np.dot(*reaches)
+    products = as_exact(queries, largest) @ as_exact(candidates, largest).T
+    if products.dtype == object:
+        products = products.clip(-_OVERFLOW, _OVERFLOW)
+    return products.astype(np.int64)
+
+
 def _contenders(scores: np.ndarray, kth_score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Row and column of the scores that could still be among the best `k` of their row."""
     floor = np.maximum(kth_score, _NO_SCORE + 1)

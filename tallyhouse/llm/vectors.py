@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.numeric import finite
+from tallyhouse.llm.frames import repeated_ids
+from tallyhouse.operators.joins import attach
 
 # A smaller block would not repay its task. The largest takes 32 MB as doubles.
 MIN_BLOCK_ROWS = 8192
@@ -22,15 +24,30 @@ def is_finite(vector: ColumnOrName) -> Column:
 
 
 def quantized(vector: ColumnOrName, scale: float) -> Column:
-    """Each component times `scale`, rounded down; null unless the vector `is_finite`."""
-    steps = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    return F.when(is_finite(vector), steps)
+    """Each component times `scale`, rounded down; null unless the vector `is_finite`.
+
+    The whole numbers stay doubles, which hold them exactly also beyond the range of a long.
+    """
+
+    def rounded_down(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.when(is_finite(vector), F.transform(vector, rounded_down))
 
 
 def one_per_id(df: DataFrame, row_id: str, vector: str) -> DataFrame:
-    """`id` and `vector` of the rows that have an id; the greatest vector if an id repeats."""
+    """`id` and `vector` of the rows that have an id; the greatest vector if an id repeats.
+
+    A pass over the ids alone finds those that repeat, so only their vectors are shuffled.
+    """
     rows = df.select(F.col(row_id).cast("bigint").alias("id"), F.col(vector).alias("vector"))
-    return rows.where(F.isnotnull("id")).groupBy("id").agg(F.max("vector").alias("vector"))
+    rows = rows.where(F.isnotnull("id"))
+    repeated = repeated_ids(rows)
+    if repeated.isEmpty():
+        return rows
+    greatest = attach(rows, repeated, ["id"], "left_semi").groupBy("id").agg(F.max("vector"))
+    return attach(rows, repeated, ["id"], "left_anti").union(greatest)
 
 
 def rows_per_block(n_rows: int, width: int | None, n_blocks: int) -> int:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.llm.queries import top_inner_products
 from tallyhouse.llm.search import SortedLists, threshold_top_k
@@ -58,11 +59,22 @@ def test_a_query_among_its_own_copies_still_gets_k_of_them(frame):
 
 def test_odd_rows(frame):
     usable = [(1, [1, 2]), (2, [0, 0]), (3, [5]), (4, []), (5, [-1, 1, 9])]
-    others = [(1, [1, 2]), (1, [0, 9]), (None, [9, 9]), (6, None), (7, [1, None]), (8, [2**62, 1])]
+    others = [(1, [1, 2]), (1, [0, 9]), (None, [9, 9]), (6, None), (7, [1, None])]
     rows = frame([(*row, 0, 0) for row in usable + others], VECTORS + ", id int, rank int")
     assert_rows(threshold_top_k(rows, rows, 9), brute_force(usable, usable, 9))
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_must_fit(frame):
+    vectors = [[1.0, 0.0, 0.0], [2e7, 0.0, 0.0], [-1e30, 1.0, 0.0], [1.0, 0.0, 1e30], [0.0, 2.0]]
+    rows = frame(enumerate(vectors), "vec_id long, v array<double>")
+    rows = rows.select("vec_id", quantized("v", 256).alias("embedding")).coalesce(1)
+    large = 1_310_720_000_000
+    expected = [(0, 1, 1, large), (0, 2, 3, 65_536), (1, 1, 0, large), (1, 2, 3, large)]
+    assert_rows(threshold_top_k(rows.where("vec_id < 2"), rows, 2), expected)
+    with pytest.raises(SparkRuntimeException, match="0 and 2 does not fit a long"):
+        threshold_top_k(rows.where("vec_id = 0"), rows, 4).collect()
+
+
 def test_an_empty_side(frame):
     one, none = frame([(1, [1])], VECTORS), frame([], VECTORS)
     for queries, candidates in ((one, none), (none, one), (one, one)):
