@@ -5,19 +5,28 @@ Extraction" (2004). The skip edges close loops, so marginals come from loopy bel
 arrays have one row per label and cover the words of many texts at once.
 """
 
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-N_SWEEPS = 4
 EDGE_KINDS = CHAIN, SKIP = range(2)
+# `fit` leaves this feature without weight, for nodes that take their label from their neighbours.
+NO_FEATURE = 0
+# Messages have settled when none changes its logarithm by more. A gradient needs less precision.
+TOLERANCE = 1e-4
+FITTING_TOLERANCE = 0.05
+# Messages can circle a loop for ever. After this many sweeps, each is damped more than the last.
+UNDAMPED_SWEEPS = 30
+DAMPING = 0.97
 
 
 class Graph(NamedTuple):
-    """Nodes with their features, and the edges of each kind as arrays of earlier and later nodes.
+    """Nodes with their features, and the edges of each kind as arrays of their heads and tails.
 
-    Within a kind, a node has at most one earlier and one later neighbour.
+    Within a kind, a node is the tail of at most one edge. It may be the head of many, and then
+    hears the mean of its tails' messages: saying a word again and again is no new evidence.
     """
 
     features: np.ndarray  # one row per feature template, one column per node
@@ -33,9 +42,13 @@ class SkipChainCrf:
         self.unary = self.weights[:n_unary].reshape(n_labels, n_features)
         self.pairwise = self.weights[n_unary:].reshape(len(EDGE_KINDS), n_labels, n_labels)
 
-    def marginals(self, graph: Graph) -> np.ndarray:
+    def potentials(self, features: np.ndarray) -> np.ndarray:
+        """The score of each label at each node, by the node's own features alone."""
+        return sum(self.unary.take(template, axis=1) for template in features)
+
+    def marginals(self, graph: Graph, tolerance: float = TOLERANCE) -> np.ndarray:
         """The probability of each label at each node."""
-        return _softmax(self._propagate(graph)[0])
+        return _softmax(self._propagate(graph, tolerance)[0])
 
     def fit(
         self,
@@ -46,50 +59,71 @@ class SkipChainCrf:
     ) -> None:
         """Raise the penalised likelihood of graphs with known labels, by AdaGrad.
 
-        A skip edge may only penalise labels that differ. A reward for agreeing on an entity would
-        make one of any word that is repeated often enough.
+        A skip edge has one weight, a penalty for labels that differ. A reward for agreeing on an
+        entity would make one of any word that is repeated. A neighbour with label 0 weighs nothing,
+        just like the ordinary words that are left out of the graph.
         """
         squares = np.full_like(self.weights, 0.01)
         for _ in range(epochs):
             for graph, labels in batches:
-                gradient = self.gradient(graph, labels) - l2 * self.weights
+                gradient = self.gradient(graph, labels, FITTING_TOLERANCE) - l2 * self.weights
                 squares += gradient**2
                 self.weights += rate * gradient / np.sqrt(squares)
+                self.unary[:, NO_FEATURE] = 0
+                self.pairwise[CHAIN, 0] = self.pairwise[CHAIN, :, 0] = 0
                 np.fill_diagonal(self.pairwise[SKIP], 0)
-                np.minimum(self.pairwise[SKIP], 0, out=self.pairwise[SKIP])
+                self.pairwise[SKIP] = self.pairwise[SKIP].min() * (1 - np.eye(len(self.unary)))
 
-    def gradient(self, graph: Graph, labels: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, graph: Graph, labels: np.ndarray, tolerance: float = TOLERANCE
+    ) -> np.ndarray:
         """How often each weight's case occurs, less how often the model expects it to."""
-        beliefs, messages = self._propagate(graph)
+        beliefs, messages = self._propagate(graph, tolerance)
         n_labels, n_features = self.unary.shape
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
         parts = [
             np.bincount(graph.features.ravel(), np.tile(errors, len(graph.features)), n_features)
             for errors in truth - _softmax(beliefs)
         ]
-        for (earlier, later), (forward, backward), potential in zip(
+        for (heads, tails), (forward, backward), potential in zip(
             graph.edges, messages, np.exp(self.pairwise)
         ):
-            left = _softmax(beliefs[:, earlier] - backward)
-            right = _softmax(beliefs[:, later] - forward)
+            left = _softmax(beliefs[:, heads] - backward)
+            right = _softmax(beliefs[:, tails] - forward)
             normaliser = (left * (potential @ right)).sum(axis=0)
             expected = potential * (left / normaliser @ right.T)
-            parts.append((truth[:, earlier] @ truth[:, later].T - expected).ravel())
+            parts.append((truth[:, heads] @ truth[:, tails].T - expected).ravel())
         return np.concatenate(parts)
 
-    def _propagate(self, graph: Graph) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Sum-product in logarithms: the beliefs, and each edge's forward and backward message."""
-        beliefs = sum(self.unary.take(template, axis=1) for template in graph.features)
+    def _propagate(self, graph: Graph, tolerance: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Sum-product in logarithms: the beliefs, and each edge's forward and backward message.
+
+        A node sends again only after it has heard news. The parts of the graph that have settled
+        thus cost nothing more, and a text's result does not depend on the texts beside it.
+        """
+        beliefs = self.potentials(graph.features)
         messages = [np.zeros((2, len(beliefs), len(ends[0])), np.float32) for ends in graph.edges]
-        for _ in range(N_SWEEPS):
-            for ends, sent, potential in zip(graph.edges, messages, np.exp(self.pairwise)):
-                for way, matrix in enumerate((potential.T, potential)):
-                    without_reply = beliefs.take(ends[way], axis=1) - sent[1 - way]
-                    message = np.log(matrix @ _softmax(without_reply))
-                    for row, change in zip(beliefs, message - sent[way]):
-                        row[ends[1 - way]] += change
-                    sent[way] = message
-        return beliefs, messages
+        routes = []
+        for (heads, tails), (forward, backward), potential in zip(
+            graph.edges, messages, np.exp(self.pairwise)
+        ):
+            shares = 1 / np.bincount(heads)[heads].astype(np.float32)
+            routes.append((tails, heads, backward, forward, potential, shares))
+            routes.append((heads, tails, forward, backward, potential.T, np.ones_like(shares)))
+
+        heard_in_sweep = np.zeros(beliefs.shape[1], np.int32)
+        for sweep in itertools.count(1):
+            step = DAMPING ** max(sweep - UNDAMPED_SWEEPS, 0)
+            for senders, receivers, sent, replies, matrix, shares in routes:
+                due = np.flatnonzero(heard_in_sweep.take(senders) >= sweep - 1)
+                without_reply = beliefs.take(senders[due], axis=1) - replies.take(due, axis=1)
+                change = step * (np.log(matrix @ _softmax(without_reply)) - sent.take(due, axis=1))
+                sent[:, due] += change
+                for row, heard in zip(beliefs, change * shares[due]):
+                    np.add.at(row, receivers[due], heard)
+                heard_in_sweep[receivers[due[np.abs(change).max(axis=0) > tolerance]]] = sweep
+            if heard_in_sweep.max(initial=0) < sweep:
+                return beliefs, messages
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

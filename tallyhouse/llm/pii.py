@@ -5,7 +5,8 @@ each text as a whole: a name that is introduced once, as in "Dr. Okafor", is als
 later stands alone.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,60 +18,86 @@ from tallyhouse.llm.crf import CHAIN, SkipChainCrf
 from tallyhouse.llm.pii_features import N_FEATURES, GraphBuilder
 from tallyhouse.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from tallyhouse.llm.tasks import TextFunction, chunks, decoded, over_texts
-from tallyhouse.llm.training import averaged_weights
+from tallyhouse.llm.training import fitted_weights
 from tallyhouse.llm.words import Words
+from tallyhouse.sources.scratch import checkpointed_with_totals
 
 LEARNED_KINDS = ("name", "username", "secret", "telephone", "address")
 KINDS = (*PATTERN_KINDS, *LEARNED_KINDS)
-SHARD_BYTES = 2**20
 BATCH_BYTES = 2**16
+# A word is common if it is one in so many of the examples' words in lower case, which also bounds
+# the number of such words.
+COMMON_ONE_IN = 20_000
+MIN_COMMON_EXAMPLES = 5
 
 # Label 0 is an ordinary word.
 _LABELS = (None, *LEARNED_KINDS)
+_LOWER_CASE_WORD = r"(?<= )\p{Ll}{2,20}(?= )"
 
 
-def fit_tagger(examples: DataFrame) -> np.ndarray:
-    """The weights of the random field, a vector of fixed size, from rows of `text` and `spans`.
+@dataclass(frozen=True)
+class Tagger:
+    """The random field's weights, and the words that its examples often write in lower case."""
+
+    weights: np.ndarray
+    common_words: Sequence[str]
+
+    def field(self) -> SkipChainCrf:
+        """A random field with these weights."""
+        field = SkipChainCrf(len(_LABELS), N_FEATURES)
+        field.weights[:] = self.weights
+        return field
+
+
+def fit_tagger(examples: DataFrame, max_examples: int = 20_000, n_shards: int = 1) -> Tagger:
+    """Learn from at most `max_examples` rows of `text` and `spans`, chosen by hash.
 
     Spans of other than the `LEARNED_KINDS` are ignored. For a corpus without annotations,
-    `pii_examples.planted_examples` makes such rows. With no examples only patterns will match.
+    `pii_examples.planted_examples` makes such rows. With no examples only patterns will match. See
+    `training.fitted_weights` for `n_shards`.
     """
     known = examples.select("text", "spans").dropna()
-    learnt = averaged_weights(known, _learn, F.octet_length("text"), SHARD_BYTES).toArrow()
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(_LOWER_CASE_WORD), 0))
+    sample, (n_words,) = checkpointed_with_totals(
+        known.orderBy(F.xxhash64("text", "spans")).limit(max_examples), F.sum(F.size(words))
+    )
+    counts = sample.select(F.explode(words).alias("word")).groupBy("word").count()
+    is_common = F.col("count") >= max((n_words or 0) / COMMON_ONE_IN, MIN_COMMON_EXAMPLES)
+    common_words = sorted(row.word for row in counts.where(is_common).collect())
+
+    learnt = fitted_weights(sample, partial(_learn, common_words=common_words), n_shards).toArrow()
     weights = SkipChainCrf(len(_LABELS), N_FEATURES).weights
     weights[learnt["feature"].to_numpy()] = learnt["weight"].to_numpy()
-    return weights
+    return Tagger(weights, common_words)
 
 
 def find_personal_data(
-    docs: DataFrame, weights: np.ndarray, text: str = "text", output: str = "spans"
+    docs: DataFrame, tagger: Tagger, text: str = "text", output: str = "spans"
 ) -> DataFrame:
     """Add each whole text's spans, ordered as `KINDS` and then by start, replacing any `output`.
 
     A span has `kind`, `start` and `end` in code points. All spans of `pattern_spans` are there, and
-    the learned ones overlap none of them. Each row stands alone, so nothing is shuffled and
-    repeated rows stay. A null or empty text has no spans.
+    the learned ones overlap none of them. Each row stands alone, so nothing is shuffled, repeated
+    rows stay and an empty table stays empty. A null or empty text has no spans.
     """
     spans_type = "array<struct<kind: string, start: long, end: long>>"
-    return docs.withColumn(output, _from_spans(text, weights, spans_type, lambda _, spans: spans))
+    return docs.withColumn(output, _from_spans(text, tagger, spans_type, lambda _, spans: spans))
 
 
-def redact_personal_data(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
+def redact_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     """Replace each span of `find_personal_data` by its kind, as in `[EMAIL]`; null stays null.
 
     Overlapping spans become one placeholder. All rows and all other columns stay as they are.
     """
-    redacted = _from_spans(text, weights, "string", _redacted)
+    redacted = _from_spans(text, tagger, "string", _redacted)
     return docs.withColumn(text, F.when(F.isnotnull(text), redacted))
 
 
 def _from_spans(
-    text: str, weights: np.ndarray, result_type: str, result: Callable[[str, list[Span]], object]
+    text: str, tagger: Tagger, result_type: str, result: Callable[[str, list[Span]], object]
 ) -> Column:
     def prepare() -> TextFunction:
-        field = SkipChainCrf(len(_LABELS), N_FEATURES)
-        field.weights[:] = weights
-        find = partial(_spans, GraphBuilder(), field)
+        find = partial(_spans, GraphBuilder(tagger.common_words), tagger.field())
 
         def compute(encoded: list[bytes]) -> Iterator:
             texts = list(map(decoded, encoded))
@@ -83,7 +110,7 @@ def _from_spans(
 
 def _spans(builder: GraphBuilder, field: SkipChainCrf, texts: list[str]) -> list[list[Span]]:
     spans = [list(pattern_spans(text)) for text in texts]
-    nodes, graph = builder.build(texts)
+    nodes, graph = builder.build(texts, field)
     labels = field.marginals(graph).argmax(axis=0)
     for _, covered in _covered_nodes(nodes, spans):
         labels[covered] = 0
@@ -117,16 +144,16 @@ def _redacted(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[position:]])
 
 
-def _learn(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    builder, batches = GraphBuilder(), []
+def _learn(shard: pa.Table, *, common_words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    field = SkipChainCrf(len(_LABELS), N_FEATURES)
+    builder, batches = GraphBuilder(common_words), []
     for chunk in chunks(shard["text"], BATCH_BYTES):
-        nodes, graph = builder.build(shard["text"][chunk].to_pylist())
+        nodes, graph = builder.build(shard["text"][chunk].to_pylist(), field)
         spans = [[Span(**span) for span in own] for own in shard["spans"][chunk].to_pylist()]
         labels = np.zeros(len(nodes.key), np.int64)
         for kind, covered in _covered_nodes(nodes, spans):
             labels[covered] = _LABELS.index(kind) if kind in _LABELS else 0
         batches.append((graph, labels))
-    field = SkipChainCrf(len(_LABELS), N_FEATURES)
     field.fit(batches)
     used = np.flatnonzero(field.weights)
     return used, field.weights[used]

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numeric import hashed_uniform
-from tallyhouse.llm.pii_features import CUES
+from tallyhouse.llm.pii_features import CUES, EVERYDAY_WORDS, ORDINARY_ENDINGS
 
 PASSAGE_CHARACTERS = 600
 EXAMPLES_SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
@@ -29,11 +29,15 @@ _MENTIONS = (
     ("{Title}. <name|{Last}>", "<name|{Last}>'s"),
     ("{Title} <name|{Last}>", "<name|{LAST}>"),
     ("{Title}. <name|{First} {Word}-{Last}>", "<name|{First}>"),
+    ("{Title}. <name|{Last:.2}>", "<name|{Last:.2}>"),
+    ("{Title}. <name|{Common}>", "<name|{Common}>"),
+    ("{Title}. <name|{Abstract}>", "<name|{Abstract}>"),
     ("{Greeting} <name|{First}>,", "<name|{First}>"),
     ("{Greeting} <name|{First} {Last}>,", "<name|{First} {Last}>"),
     ("{Greeting}, <name|{First} {Last}>", "<name|{Last}>"),
     ("{Greeting} {Title}. <name|{Last}>,", "<name|{Last}>"),
     ("{Role}: <name|{First} {Last}>", "<name|{Last}>"),
+    ("{Role} <name|{Last}>", "<name|{Last}>"),
     ("{role} <name|{First} {Last}>", "<name|{First}>"),
     ("my name is <name|{First} {Last}>", "<name|{Last}>"),
     ("<name|{first}.{last}>@example.org", "<name|{First} {Last}>"),
@@ -72,8 +76,23 @@ _DECOYS = (
     "{n3} of {n4}",
     "{n2} {n3} {m3}",
     "commit {hex}",
+    "{Greeting}, {Common} {word}",
+    "{Greeting} {Common},",
+    "{Role}: {Common} {Other}",
+    "{role} {Common} {word}",
+    "{Role} {Common}",
+    "{Role} {Abstract}",
+    "{Role} {Common} {Word}",
+    "{Heading} {Common} {Other}",
+    "{Heading} {Abstract} {Common}",
+    "{heading} {common} {other}",
+    "{heading}: {common} {other}",
+    "{Secret} {Word}",
+    "{Account} {Word}",
 )
+_REPEATS = (0, 0, 0, 1, 1, 1, 1, 2, 2, 3, 5, 20)
 _SEPARATORS = (" ", " ", " ", ". ", ", ", "\n")
+_SYLLABLES = [first + vowel for first in "bcdfghjklmnprstvwz" for vowel in "aeiou"]
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _MARKED = re.compile(r"<(\w+)\|([^>]*)>")
 
@@ -108,18 +127,22 @@ def planted_examples(
 
 
 def _example(random: Random, passage: str | None) -> dict:
-    phrases = [_filled(random, decoy)[0] for decoy in random.sample(_DECOYS, 2)]
-    for mention in random.sample(_MENTIONS, random.randint(0, 3)):
-        introduction, repeat = _filled(random, *mention)
-        phrases += [introduction, *[repeat] * random.choice((0, 1, 1, 2, 5))]
+    phrases = []
+    for introduction, repeat in random.sample(_MENTIONS, random.randint(0, 3)):
+        introduction, repeat = _filled(random, introduction, repeat)
+        phrases += [introduction, *[repeat] * random.choice(_REPEATS)]
     # Capitalised words that nothing introduces, standing just as the later mentions do.
-    phrases += [_word(random).title() for _ in range(3)] * random.choice((1, 1, 2))
+    for decoy in random.sample(_DECOYS, 3):
+        decoy, repeat = _filled(random, decoy, random.choice(("{Word}", "{Common}")))
+        phrases += [decoy, *[repeat] * random.randint(1, 2)]
 
     ordinary = passage.split(" ") if passage else [_word(random) for _ in range(80)]
     # Each part alternates ordinary text, a kind and a span's text, as splitting at marks does.
     parts = [[f"{word} "] for word in ordinary]
     for phrase in phrases:
         before, after = random.choices(_SEPARATORS, k=2)
+        if random.random() < 0.2:
+            before = f". {_word(random).title()} "
         framed = f"{_word(random)}{before}{phrase}{after}{_word(random)} "
         parts.insert(random.randint(0, len(parts)), _MARKED.split(framed))
 
@@ -136,6 +159,12 @@ def _filled(random: Random, *templates: str) -> list[str]:
     """The templates, all with the same cues and invented values."""
     values = {kind: random.choice(words.split()) for kind, words in CUES.items()}
     values |= {name: _word(random) for name in ("first", "last", "word")}
+    values |= {
+        "common": random.choice(EVERYDAY_WORDS),
+        "other": random.choice(EVERYDAY_WORDS),
+        "abstract": values["word"].ljust(4, "a") + random.choice(ORDINARY_ENDINGS),
+        "heading": values[random.choice(("greeting", "role", "account", "secret", "phone"))],
+    }
     values |= {name.title(): value.title() for name, value in values.items()}
     values |= {
         "LAST": values["last"].upper(),
@@ -148,5 +177,4 @@ def _filled(random: Random, *templates: str) -> list[str]:
 
 
 def _word(random: Random) -> str:
-    letters = [random.choice(group) for _ in range(6) for group in ("bcdfghjklmnprstvwz", "aeiou")]
-    return "".join(letters[: random.randint(3, 11)])
+    return "".join(random.choices(_SYLLABLES, k=6))[: random.randint(3, 11)]

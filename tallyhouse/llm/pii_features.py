@@ -2,17 +2,20 @@
 
 A word is a node if it could be personal data: it has a capital or a digit, or somewhere in its text
 it stands near a cue. All other words are fixed as ordinary. Chain edges join neighbouring nodes.
-Skip edges join each mention of a word to the next one in the text, and all mentions share the
-potential of the clearest cue that any of them has. Mentions may differ in case, in accents and by a
-final s, as Müller, MULLER and Müllers do. Short words are joined only as `_is_linked` says.
+
+Of a word that has a cue somewhere, the mention that looks most like personal data is its
+introduction. A skip edge ties every other mention to that one, whose potentials they share in place
+of their own. Mentions may differ in case, in accents and by a final s, as Müller, MULLER and
+Müllers do. Short and common words are tied only as `_is_linked` says.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 
 from tallyhouse.llm import words as classes
-from tallyhouse.llm.crf import Graph
+from tallyhouse.llm.crf import NO_FEATURE, Graph, SkipChainCrf
 from tallyhouse.llm.words import Words, WordScanner
 
 # Words that announce personal data, by what they announce, in English, German, French and Spanish.
@@ -25,6 +28,24 @@ CUES = {
     "phone": "phone telephone tel call mobile fax telefon téléphone teléfono",
     "street": "street avenue road lane boulevard straße rue calle avenida",
 }
+# Ordinary words that often follow a cue with a capital, as in "Hello, The" and "Customer Service".
+# They add to the common words of the training texts, which may hold few letters and headings.
+EVERYDAY_WORDS = """
+    about access account address advice again agent all also an and any are area at base benefit
+    board book but by can card care center centre chain change class code colleague control data day
+    design desk detail email error event everyone experience fact factor feature feedback field file
+    first folks for form friend from group guest guide guideline health help here history home how
+    id idea if in index info input insight interface is issue it item journey key last level line
+    link list log login loyalty manager manual map me member menu message method model my name need
+    network new no not note now number of office on online or order our outcome overview page people
+    person plan please point policy portal privacy profile program reader record report request
+    required reset result review right role rule safety search service setting sir staff status step
+    story success summary support survey system table takeaway team term thank that the then there
+    these they this time to today tool topic type update us value was we welcome what when who with
+    work world you your
+""".split()
+# Endings of nouns and adjectives that names seldom have, in the four languages of the cues.
+ORDINARY_ENDINGS = "tion sion ment ness ship ity ance ence able ive ung heit keit ción".split()
 
 # A context is a kind of cue (or the @ of an email) and a distance after or before it; 0 is none.
 _MAILBOX = len(CUES)
@@ -35,6 +56,9 @@ _LENGTH_BOUNDS = (2, 3, 4, 5, 8, 12, 20)
 # The kinds of gap between two words. Those from `_COMMA` on end an entity.
 _SPACE, _DASH, _DOT, _GLUE, _BRACKET, _COMMA, _ASSIGN, _STOP, _NEWLINE, _OTHER = range(10)
 _N_SHAPES, _N_LENGTHS, _N_GAPS, _N_DIGITS = 16, len(_LENGTH_BOUNDS) + 1, 10, 6
+# What is known of a word itself: nothing, that it has an ordinary ending, or that it is common.
+_FAMILIARITIES = _UNKNOWN, _ORDINARY_ENDING, _COMMON = range(3)
+_ENDINGS = (*ORDINARY_ENDINGS, *(f"{ending}s" for ending in ORDINARY_ENDINGS))
 
 # The number of values of each part of each feature template, in the order of `_features`.
 _TEMPLATES = (
@@ -44,41 +68,59 @@ _TEMPLATES = (
     (_N_SHAPES, _N_GAPS),
     (_N_CONTEXTS, _N_SHAPES),
     (_N_CONTEXTS, _N_GAPS),
-    (_N_CONTEXTS, _N_SHAPES, 2),
     (_N_CONTEXTS, _N_GAPS, 2),
+    (len(_FAMILIARITIES), 2),
+    (_N_CONTEXTS, len(_FAMILIARITIES), 2),
     (_N_DIGITS, _N_DIGITS, _N_DIGITS),
 )
-N_FEATURES = sum(map(math.prod, _TEMPLATES))
+N_FEATURES = 1 + sum(map(math.prod, _TEMPLATES))
 
 
 class GraphBuilder:
     """Holds the lookup tables, which are worth building once per task."""
 
-    def __init__(self):
+    def __init__(self, common_words: Sequence[str] = ()):
         self._scanner = WordScanner(ignore_accents=True)
         cues = self._scanner.scan(list(CUES.values()))
         self._cue_kinds = dict(zip(cues.key.tolist(), cues.text.tolist()))
         self._cue_keys = cues.key
+        self._common_stems = self._scanner.scan([*EVERYDAY_WORDS, *common_words]).stem
         self._gap_kinds = np.array([_gap_kind(bits) for bits in range(0, 2**13, 8)], np.int8)
 
-    def build(self, texts: list[str]) -> tuple[Words, Graph]:
-        """The words that are nodes, and their graph."""
+    def build(self, texts: list[str], field: SkipChainCrf) -> tuple[Words, Graph]:
+        """The words that are nodes, and their graph. The `field` picks the introductions."""
         words = self._scanner.scan(texts)
         gap_after = self._gap_kinds.take(words.classes >> 3)
         context = self._contexts(words, gap_after)
         mention = words.stem + words.text.astype(np.uint64)
-        is_node = (words.classes & (classes.UPPER | classes.DIGIT)) > 0
-        is_node[_places_among(mention, mention[context > 0])] = True
+        is_introduced = np.zeros(len(mention), bool)
+        is_introduced[_places_among(mention, mention[context > 0])] = True
+        stands_out = (words.classes & (classes.UPPER | classes.DIGIT)) > 0
+        index = np.flatnonzero(is_introduced | stands_out)
 
-        index = np.flatnonzero(is_node)
-        nodes = Words(*(field[index] for field in words))
+        nodes = Words(*(column[index] for column in words))
         # The first word takes the gap after the last, which is a line break like that before it.
         gap_before, gap_after, context = gap_after[index - 1], gap_after[index], context[index]
         chained = np.flatnonzero((np.diff(index) == 1) & (gap_after[:-1] < _COMMA))
-        is_linked = _is_linked(nodes, mention[index], context, gap_before)
-        skips, clearest = _repeats(mention[index], context, is_linked)
-        features = _features(nodes, gap_before, gap_after, context, clearest, chained)
-        return nodes, Graph(features, [(chained, chained + 1), skips])
+        familiarity = self._familiarity(texts, nodes, context)
+        features = _features(nodes, gap_before, gap_after, context, familiarity, chained)
+
+        is_linked = _is_linked(nodes, mention[index], context, gap_before, familiarity)
+        linked = np.flatnonzero(is_introduced[index] & is_linked)
+        scores = field.potentials(features[:, linked])
+        evidence = scores[1:].max(axis=0) - scores[0]
+        heads, tails = _skip_edges(mention[index[linked]], evidence, context[linked])
+        features[:, linked[tails]] = NO_FEATURE
+        return nodes, Graph(features, [(chained, chained + 1), (linked[heads], linked[tails])])
+
+    def _familiarity(self, texts: list[str], nodes: Words, context: np.ndarray) -> np.ndarray:
+        familiarity = np.full(len(context), _UNKNOWN)
+        for node in np.flatnonzero((context > 0) & (nodes.end - nodes.start > 6)):
+            word = texts[nodes.text[node]][nodes.start[node] : nodes.end[node]]
+            if word.lower().endswith(_ENDINGS):
+                familiarity[node] = _ORDINARY_ENDING
+        familiarity[_places_among(nodes.stem, self._common_stems)] = _COMMON
+        return familiarity
 
     def _contexts(self, words: Words, gap_after: np.ndarray) -> np.ndarray:
         """Each word's nearest cue within an unbroken stretch; lower numbers are clearer."""
@@ -123,38 +165,35 @@ def _places_among(hashes: np.ndarray, few: np.ndarray) -> np.ndarray:
 
 
 def _is_linked(
-    nodes: Words, mention: np.ndarray, context: np.ndarray, gap_before: np.ndarray
+    nodes: Words,
+    mention: np.ndarray,
+    context: np.ndarray,
+    gap_before: np.ndarray,
+    familiarity: np.ndarray,
 ) -> np.ndarray:
-    """Which nodes are joined to the other mentions of their word.
+    """Which nodes are tied to the other mentions of their word.
 
-    Most words of two characters are function words, so they need a cue and a capital: "Dr. He"
-    reaches "He" but not "he". In a mailbox, or as the value in "user: jo", small letters introduce
-    a word too. A single character or a two-digit number says too little about what it stands for.
+    Common words and those of two characters need a capital: "Dr. He" reaches "He" but not "he". In
+    a mailbox, or as the value in "user: jo", small letters introduce a word too. A single character
+    or a number below 1000 says too little about what it stands for.
     """
     length = nodes.end - nodes.start
     has_capital, has_cue = (nodes.classes & classes.UPPER) > 0, context > 0
+    has_letter = has_capital | (nodes.classes & classes.LOWER > 0)
     in_mailbox = has_cue & ((context - 1) % (len(CUES) + 1) == _MAILBOX)
-    is_value = has_cue & (gap_before == _ASSIGN) & ~has_capital
-    is_short = (length == 2) & ((nodes.classes & (classes.LOWER | classes.UPPER)) > 0)
-    may_be_name = is_short & (has_capital | in_mailbox)
-    is_introduced = may_be_name & np.isin(mention, mention[may_be_name & has_cue])
-    return (length > 2) | is_introduced | np.isin(mention, mention[is_short & is_value])
-
-
-def _repeats(
-    mention: np.ndarray, context: np.ndarray, is_distinctive: np.ndarray
-) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """The skip edges, and for each node the mention of its word that has the clearest context."""
-    order = np.flatnonzero(is_distinctive)
-    order = order[np.argsort(mention[order], kind="stable")]
-    repeats = mention[order[1:]] == mention[order[:-1]]
-    clearest = np.arange(len(mention))
-    if len(order):
-        opens_word = np.append(True, ~repeats)
-        ranked = (context[order].astype(np.int64) - 1) % _N_CONTEXTS * len(mention) + order
-        best = np.minimum.reduceat(ranked, np.flatnonzero(opens_word)) % len(mention)
-        clearest[order] = best[np.cumsum(opens_word) - 1]
-    return (order[:-1][repeats], order[1:][repeats]), clearest
+    is_value = has_cue & (gap_before == _ASSIGN) & ~has_capital & (length == 2)
+    is_distinctive = (familiarity != _COMMON) & ((length > 2) | np.isin(mention, mention[is_value]))
+    return (length >= np.where(has_letter, 2, 4)) & (has_capital | in_mailbox | is_distinctive)
+
+
+def _skip_edges(
+    mention: np.ndarray, evidence: np.ndarray, context: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From each word's mention with the most evidence, or else the clearest cue, to its others."""
+    order = np.lexsort(((context - 1) % _N_CONTEXTS, -evidence, mention))
+    _, firsts, word = np.unique(mention[order], return_index=True, return_inverse=True)
+    introduction = order[firsts[word]]
+    return introduction[order != introduction], order[order != introduction]
 
 
 def _features(
@@ -162,7 +201,7 @@ def _features(
     gap_before: np.ndarray,
     gap_after: np.ndarray,
     context: np.ndarray,
-    clearest: np.ndarray,
+    familiarity: np.ndarray,
     chained: np.ndarray,
 ) -> np.ndarray:
     is_capitalised = nodes.initial == classes.UPPER
@@ -178,10 +217,11 @@ def _features(
         (shape, gap_after),
         (context, shape),
         (context, gap_before),
-        (context[clearest], shape[clearest], is_capitalised),
-        (context[clearest], gap_before[clearest], is_capitalised),
+        (context, gap_before, is_capitalised),
+        (familiarity, is_capitalised),
+        (context, familiarity, is_capitalised),
         (digits_before, digits, digits_after),
     )
-    firsts = np.cumsum([0, *map(math.prod, _TEMPLATES)])
+    firsts = np.cumsum([NO_FEATURE + 1, *map(math.prod, _TEMPLATES)])
     numbers = [np.ravel_multi_index(parts, sizes) for parts, sizes in zip(values, _TEMPLATES)]
     return np.stack(numbers) + firsts[:-1, None]

@@ -4,18 +4,21 @@ The learner is that of McMahan et al., "Ad Click Prediction: a View from the Tre
 coordinate has its own learning rate, so a rare insult is learnt from a few examples while common
 words settle, and the L1 penalty leaves most weights at exactly zero.
 
-A feature says that a word, a word pair or a pair with one word skipped occurs in the text. It is
-not divided by the length, so that one abusive sentence in a long text counts in full. Features are
-named by 64-bit hashes, among which even a very long clean text meets no weight by collision.
+A feature says that a word, a word pair or a pair with one word skipped occurs. Features are named
+by 64-bit hashes, among which even a very long clean text meets no weight by collision. A text
+scores as its worst passage does, wherever that lies: one abusive sentence in a long text counts in
+full, while weak signs that are scattered over it do not add up.
 
 Abuse also comes in families of inflections and compounds, each too rare to be learnt alone. So a
-stem is a feature too, and a second one where two different words of a passage begin with it.
+stem is a feature too, and a second one where different words near each other begin with it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +28,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import collapse_repeats
 from tallyhouse.llm.tasks import TextFunction, decoded, over_texts
-from tallyhouse.llm.training import averaged_weights
+from tallyhouse.llm.training import fitted_weights
 from tallyhouse.llm.words import Words, WordScanner, scrambled
 from tallyhouse.sources.scratch import checkpointed_with_totals
 
 # The word positions that make up each kind of feature: unigram, bigram and skip-gram.
 GRAMS = ((0,), (0, 1), (0, 2))
-# A family is two different words with one stem. A long text meets such words by chance, so they
-# must lie within one passage of `FAMILY_WINDOW` words, which may be anywhere in the text.
 STEM_CHARACTERS = 5
-FAMILY_WINDOW = 400
-# A gram is offered to the learner if its counts are e^4 times likelier under a higher share of
-# toxic texts than under that of all examples. The millions of others could only memorise texts.
+PASSAGE_WORDS = 400
+PHRASE_WORDS = 5
+# A gram is offered to the learner if its counts are e^4 times likelier under another share of toxic
+# texts than under that of all examples. The millions of others could only memorise texts.
 MIN_EVIDENCE = 4.0
 MIN_TOXIC_EXAMPLES = 2
-FEATURES_PER_SHARD = 4_000_000
 
 _INTERCEPT = -1
 _FILTER_SIZE = 2**21
 _SIEVE_CELLS = 2**20
 
+# Picks from the hashes of some grams, and gives the indices of those picked and a value for each.
+_Choice = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -52,7 +56,7 @@ class Ftrl:
 
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 2.0
     l2: float = 0.01
     epochs: int = 2
 
@@ -87,16 +91,18 @@ def fit_toxicity(
     labels: DataFrame,
     learner: Ftrl = Ftrl(),
     max_examples: int = 50_000,
-    max_features: int | None = None,
+    max_features: int = 2**22,
+    n_shards: int = 1,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that `labels` marks with 1 or 0.
 
-    At most `max_examples` labelled ids are used, chosen by hash. Every gram that leans to the toxic
-    ones with `MIN_EVIDENCE` is a feature, and is broadcast. If `max_features` is given, only so
-    many are kept, those with the most evidence.
+    At most `max_examples` labelled ids are used, chosen by hash. Every gram of the toxic ones that
+    leans to either side with `MIN_EVIDENCE` is a feature. These are broadcast, so only the
+    `max_features` with the most evidence are kept, 32 MB by default. One learner sees all examples,
+    unless `n_shards` asks for the mean of several.
 
     Null ids and null labels are ignored, and an id with both labels is toxic. Repeated rows count
     once, and a null text is empty. Without a toxic example, nothing will be called toxic.
@@ -121,7 +127,7 @@ def fit_toxicity(
     features = F.array_prepend(_indices_among(docs.sparkSession, grams), _INTERCEPT)
     rows = examples.select("id", "label", features.alias("features"))
     learn = partial(_learn, learner=learner)
-    learnt = averaged_weights(rows, learn, F.size("features"), FEATURES_PER_SHARD)
+    learnt = fitted_weights(rows, learn, n_shards)
     index, weights = (column.to_numpy() for column in learnt.toArrow().sort_by("feature").columns)
     is_gram = index != _INTERCEPT
     return ToxicityModel(grams[index[is_gram]], weights[is_gram], float(weights[~is_gram].sum()))
@@ -132,7 +138,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the probability that each whole text is toxic, replacing any column named `output`.
 
-    Each row stands alone, so nothing is shuffled. A null or empty text gets the intercept's score.
+    That is the highest score of any `PASSAGE_WORDS` consecutive words. Each row stands alone, so
+    nothing is shuffled, repeated rows stay and an empty table stays empty. A null or empty text
+    gets the intercept's score.
     """
     return docs.withColumn(output, _probability(docs.sparkSession, model, text))
 
@@ -172,22 +180,20 @@ def _sieved_grams(spark: SparkSession, sieve: np.ndarray | None) -> Column:
     def prepare() -> TextFunction:
         scanner, cells = WordScanner(STEM_CHARACTERS), shared.value
 
-        def passing(owner: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def passing(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             if cells is None:
-                return owner, gram
-            cell = cells.take(gram & (len(cells) - 1))
-            passed = np.flatnonzero((cell >> (gram >> 58 & 63)) & (cell >> (gram >> 52 & 63)) & 1)
-            return owner[passed], gram[passed]
+                return np.arange(len(grams)), grams
+            cell = cells.take(grams & (len(cells) - 1))
+            passed = np.flatnonzero((cell >> (grams >> 58 & 63)) & (cell >> (grams >> 52 & 63)) & 1)
+            return passed, grams[passed]
 
-        return lambda texts: _distinct_per_text(
-            [passing(*kind) for kind in _grams(scanner, texts)], len(texts)
-        )
+        return lambda texts: (_distinct(own.values) for own in _hits(scanner, passing, texts))
 
     return over_texts("text", "array<bigint>", prepare)
 
 
-def _telling_grams(examples: DataFrame, toxic_share: float, limit: int | None) -> np.ndarray:
-    """The grams that lean to toxic examples with `MIN_EVIDENCE`, or the `limit` best, ascending."""
+def _telling_grams(examples: DataFrame, toxic_share: float, limit: int) -> np.ndarray:
+    """The grams that lean to one label with `MIN_EVIDENCE`, at most the `limit` best, ascending."""
 
     def log_ratio(observed: Column, share: float) -> Column:
         return F.zeroifnull(observed * F.log(F.try_divide(observed, F.col("n") * share)))
@@ -200,9 +206,10 @@ def _telling_grams(examples: DataFrame, toxic_share: float, limit: int | None) -
     )
     toxic, clean = F.col("n_toxic"), F.col("n") - F.col("n_toxic")
     evidence = log_ratio(toxic, toxic_share) + log_ratio(clean, 1 - toxic_share)
-    leans = (toxic >= MIN_TOXIC_EXAMPLES) & (toxic > F.col("n") * toxic_share)
-    telling = counts.where(leans & (evidence >= MIN_EVIDENCE))
-    if limit is not None:
+    telling, (n_telling,) = checkpointed_with_totals(
+        counts.where((toxic >= MIN_TOXIC_EXAMPLES) & (evidence >= MIN_EVIDENCE)), F.count("*")
+    )
+    if n_telling > limit:
         telling = telling.orderBy(evidence.desc(), "gram").limit(limit)
     return np.sort(telling.select("gram").toArrow()["gram"].to_numpy())
 
@@ -217,7 +224,12 @@ def _learn(shard: pa.Table, *, learner: Ftrl) -> tuple[np.ndarray, np.ndarray]:
 def _indices_among(spark: SparkSession, grams: np.ndarray) -> Column:
     """The places in the ascending `grams` of those that `text` holds."""
     shared = spark.sparkContext.broadcast(grams)
-    return over_texts("text", "array<bigint>", lambda: _gram_finder(shared.value))
+
+    def prepare() -> TextFunction:
+        find = _gram_finder(shared.value)
+        return lambda texts: (_distinct(own.values) for own in find(texts))
+
+    return over_texts("text", "array<bigint>", prepare)
 
 
 def _probability(spark: SparkSession, model: ToxicityModel, text: str) -> Column:
@@ -226,62 +238,96 @@ def _probability(spark: SparkSession, model: ToxicityModel, text: str) -> Column
     def prepare() -> TextFunction:
         grams, weights, intercept = shared.value
         find = _gram_finder(grams)
-        return lambda texts: (_sigmoid(intercept + weights[held].sum()) for held in find(texts))
+        return lambda texts: (_sigmoid(intercept + own.worst(weights)) for own in find(texts))
 
     return over_texts(text, "double", prepare)
 
 
-def _gram_finder(wanted: np.ndarray) -> TextFunction:
-    scanner = WordScanner(STEM_CHARACTERS)
+class _Hits(NamedTuple):
+    """The chosen grams of one text: the number of the word at which each stands, and its value."""
+
+    n_words: int
+    places: np.ndarray
+    values: np.ndarray
+
+    def worst(self, weights: np.ndarray) -> float:
+        """The highest sum of the `weights` at the distinct values of one passage."""
+        if self.n_words <= PASSAGE_WORDS or len(self.values) == 0:
+            return weights[_distinct(self.values)].sum()
+        order = np.lexsort((self.places, self.values))
+        gram, enters = self.values[order], self.places[order]
+        # A gram counts for the passages that end from here on, until it drops out or occurs again.
+        leaves = enters + PASSAGE_WORDS
+        np.minimum(leaves[:-1], enters[1:], out=leaves[:-1], where=gram[1:] == gram[:-1])
+        changes = np.bincount(np.r_[enters, leaves], np.r_[weights[gram], -weights[gram]])
+        return changes.cumsum()[PASSAGE_WORDS - 1 : self.n_words].max()
+
+
+def _gram_finder(wanted: np.ndarray) -> Callable[[list[bytes]], Iterator[_Hits]]:
     # Most grams are not wanted; a small table turns them away before the binary search.
     may_be_wanted = np.zeros(_FILTER_SIZE, bool)
     may_be_wanted[wanted & (_FILTER_SIZE - 1)] = True
 
-    def find(texts: list[bytes]) -> list[np.ndarray]:
-        hits = []
-        for owner, gram in _grams(scanner, texts):
-            passed = np.flatnonzero(may_be_wanted.take(gram & (_FILTER_SIZE - 1)))
-            index = np.searchsorted(wanted, gram[passed], "right") - 1
-            found = wanted[index] == gram[passed]
-            hits.append((owner[passed[found]], index[found]))
-        return _distinct_per_text(hits, len(texts))
+    def among_wanted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        passed = np.flatnonzero(may_be_wanted.take(grams & (_FILTER_SIZE - 1)))
+        index = np.searchsorted(wanted, grams[passed], "right") - 1
+        found = wanted[index] == grams[passed]
+        return passed[found], index[found]
 
-    return find
+    return partial(_hits, WordScanner(STEM_CHARACTERS), among_wanted)
 
 
-def _grams(scanner: WordScanner, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of gram, the text number and the hash of every occurrence."""
+def _hits(scanner: WordScanner, choose: _Choice, texts: list[bytes]) -> Iterator[_Hits]:
     words = scanner.scan(list(map(decoded, texts)))
+    firsts = np.searchsorted(words.text, np.arange(len(texts) + 1))
+    by_kind = []
+    for places, grams in _grams(words, np.diff(firsts)):
+        chosen, values = choose(grams)
+        found = np.stack([places[chosen], values])
+        by_kind.append([found[:, a:b] for a, b in pairwise(np.searchsorted(found[0], firsts))])
+    for (first, after), parts in zip(pairwise(firsts), zip(*by_kind)):
+        places, values = np.concatenate(parts, axis=1)
+        yield _Hits(after - first, places - first, values)
+
+
+def _grams(words: Words, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of gram, the ascending index of the first word and the hash of each one."""
     for positions in GRAMS:
         n = max(len(words.key) - positions[-1], 0)
         hashes = words.key[:n]
         for position in positions[1:]:
             hashes = scrambled(hashes + position) + words.key[position:][:n]
-        within_text = words.text[:n] == words.text[positions[-1] :]
-        yield words.text[:n][within_text], hashes[within_text].view(np.int64)
+        within_text = np.flatnonzero(words.text[:n] == words.text[positions[-1] :])
+        yield within_text, hashes[within_text].view(np.int64)
     stemmed = np.flatnonzero(words.end - words.start >= STEM_CHARACTERS)
-    for kind, chosen in enumerate([stemmed, _families(words, stemmed)]):
-        yield words.text[chosen], scrambled(words.stem[chosen] + kind).view(np.int64)
+    for kind, chosen in enumerate([stemmed, _families(words, stemmed, lengths)]):
+        yield chosen, scrambled(words.stem[chosen] + kind).view(np.int64)
+
 
+def _families(words: Words, stemmed: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Of the indices `stemmed`, those that complete a family of their stem, ascending.
 
-def _families(words: Words, stemmed: np.ndarray) -> np.ndarray:
-    """Of the indices `stemmed`, those that closely follow another form of their stem, ascending."""
-    # If a window holds two forms of a stem, it also holds two that are neighbours in this order.
+    Three different forms in a row within half a passage are a family, and so are two within a
+    passage. But a text of n passages has n times the chance that two meet by accident, so there
+    they must stand n times as close, or in one phrase.
+    """
     order = stemmed[np.argsort(words.stem[stemmed], kind="stable")]
     stem, text, key = words.stem[order], words.text[order], words.key[order]
-    are_relatives = (stem[1:] == stem[:-1]) & (text[1:] == text[:-1]) & (key[1:] != key[:-1])
-    return np.sort(order[1:][are_relatives & (np.diff(order) < FAMILY_WINDOW)])
-
-
-def _distinct_per_text(
-    occurrences: list[tuple[np.ndarray, np.ndarray]], n_texts: int
-) -> list[np.ndarray]:
-    by_kind = [
-        np.split(values, np.searchsorted(owner, np.arange(1, n_texts)))
-        for owner, values in occurrences
-    ]
-    ascending = (np.sort(np.concatenate(parts)) for parts in zip(*by_kind))
-    return [np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]) for own in ascending]
+    same_stem = (stem[1:] == stem[:-1]) & (text[1:] == text[:-1])
+    # The places in this order at which one form gives way to another.
+    turns = np.flatnonzero(same_stem & (key[1:] != key[:-1]))
+    before, after = order[turns], order[turns + 1]
+    reach = np.clip(PASSAGE_WORDS**2 / lengths[text[turns]], PHRASE_WORDS, PASSAGE_WORDS)
+    completes = after - before < reach
+    goes_on = (stem[turns[1:]] == stem[turns[:-1]]) & (text[turns[1:]] == text[turns[:-1]])
+    is_third = goes_on & (words.key[after[1:]] != words.key[before[:-1]])
+    completes[1:] |= is_third & (after[1:] - before[:-1] < PASSAGE_WORDS / 2)
+    return np.sort(after[completes])
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ascending = np.sort(values)
+    return np.concatenate([ascending[:1], ascending[1:][ascending[1:] != ascending[:-1]]])
 
 
 def _sigmoid(logit: float) -> float:

@@ -1,39 +1,32 @@
-"""Fitting a linear model on many tasks at once, by averaging."""
+"""Fitting a linear model on a bounded sample of examples, inside Spark tasks."""
 
-import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import sum_or_zero
-from tallyhouse.sources.scratch import checkpointed_with_totals
-
 # Gives the numbers of the features that a shard of examples has set, and their weights.
 Learner = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def averaged_weights(
-    examples: DataFrame, learn: Learner, size: Column, shard_size: int
-) -> DataFrame:
-    """`feature` and `weight` of the mean of the models that `learn` fits on random shards.
+def fitted_weights(examples: DataFrame, learn: Learner, n_shards: int = 1) -> DataFrame:
+    """`feature` and `weight` of the model that `learn` fits on the examples.
 
-    See Mann et al., "Efficient Large-Scale Distributed Training of Conditional Maximum Entropy
-    Models" (2009). The `size` of a shard's examples adds up to about `shard_size`. Hashes choose
-    the shards and the order within them, so the result does not depend on the input's layout.
+    For a sample that outgrows a task, ask for `n_shards`: each gets a model of its own, and these
+    are averaged, as in Mann et al., "Efficient Large-Scale Distributed Training of Conditional
+    Maximum Entropy Models" (2009). Hashes choose the shards and the order within them, so the
+    result does not depend on the input's layout.
     """
-    drawn = examples.withColumn("draw", F.xxhash64(*examples.columns))
-    saved, (total,) = checkpointed_with_totals(drawn, sum_or_zero(size))
-    n_shards = max(1, math.ceil(total / shard_size))
 
     def fit(shard: pa.Table) -> pa.Table:
         features, weights = learn(shard.sort_by("draw"))
         return pa.table({"feature": features, "weight": weights.astype(np.float64)})
 
     return (
-        saved.withColumn("shard", F.pmod("draw", n_shards).cast("int"))
+        examples.withColumn("draw", F.xxhash64(*examples.columns))
+        .withColumn("shard", F.pmod("draw", n_shards).cast("int"))
         .repartitionById(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(fit, "feature long, weight double")

@@ -101,6 +101,34 @@ def test_one_introduction_reveals_distant_mentions_in_its_own_text_only(frame, w
     ]
 
 
+def test_messages_travel_as_far_as_they_matter():
+    field, chain = SkipChainCrf(n_labels=2, n_features=2), np.arange(19)
+    field.unary[1, 1], field.pairwise[0] = 5, -12 * (1 - np.eye(2))
+    graph = Graph(np.eye(1, 20, dtype=int), [(chain, chain + 1), (chain[:0], chain[:0])])
+    assert field.marginals(graph)[1].min() > 0.99
+
+
+@pytest.mark.parametrize("n_repeats", [1, 12, 50, 5000])
+def test_all_mentions_share_the_label_of_their_introduction(frame, weights, n_repeats):
+    later = " Then Okafor left. Please call Okafor." * n_repeats
+    named = [f"{opening}{later}" for opening in ("Customer Okafor left.", "Dear Okafor, hi.")]
+    named.append(f"{later} That was Dr. Amara Okafor")
+    expected = [text.replace("Amara ", "").replace("Okafor", "[NAME]") for text in named]
+    assert redacted(frame, weights, *named, later) == [*expected, later]
+
+
+def test_ordinary_words_after_a_cue_stay(frame, weights):
+    harmless = [
+        "Hello, The weather is fine. The end.",
+        "Customer Service is closed." + " Service matters." * 50,
+        "Contact Information\nInformation is free.",
+        "Patient Safety comes first. Safety is all.",
+        "Key Features\nFeatures are listed below.",
+        "Customer Satisfaction, Patient Education and the User Guide",
+    ]
+    assert redacted(frame, weights, *harmless) == harmless
+
+
 def test_similar_spellings_share_their_label(frame, weights):
     later = "Then Muller left. It was Müllers car."
     cases = {

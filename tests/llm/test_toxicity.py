@@ -2,6 +2,8 @@
 
 import math
 import random
+from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from tallyhouse.llm import toxicity
 from tallyhouse.llm.queries import toxicity_scores
 from tallyhouse.llm.toxicity import Ftrl, drop_toxic, fit_toxicity, score_toxicity
 from tallyhouse.llm.words import WordScanner
+from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.literal import literal_frame
 from tests.llm.support import odd_texts, prose
 from tests.support import assert_rows, sample_tables, sql_rows
@@ -116,15 +119,65 @@ def test_a_full_sieve_gives_the_same_model(examples, model, monkeypatch):
     np.testing.assert_equal(vars(fit_toxicity(examples, examples)), vars(model))
 
 
-def test_several_shards_give_a_model_that_ignores_the_layout(examples, monkeypatch):
-    monkeypatch.setattr(toxicity, "FEATURES_PER_SHARD", 600)
-    one = fit_toxicity(examples.coalesce(1), examples)
-    other = fit_toxicity(examples.repartition(5), examples.repartition(3))
+def test_several_shards_give_a_model_that_ignores_the_layout(examples):
+    one = fit_toxicity(examples.coalesce(1), examples, n_shards=3)
+    other = fit_toxicity(examples.repartition(5), examples.repartition(3), n_shards=3)
     np.testing.assert_equal(vars(one), vars(other))
     scored = score_toxicity(examples.where("doc_id BETWEEN 1 AND 799"), one)
     assert scored.where((F.col("score") >= 0.5) != (F.col("toxic") == 1)).count() < 8
 
 
+def plain_grams(text, passage):
+    """Every feature of a text of plain words, with the number of the word at which it stands."""
+    words = text.split()
+    found = [(i, (word,)) for i, word in enumerate(words)]
+    for gap in (1, 2):
+        found += [(i, (a, gap, b)) for i, (a, b) in enumerate(zip(words, words[gap:]))]
+    reach = min(max(passage**2 / len(words), toxicity.PHRASE_WORDS), passage)
+    for stem in {word[:5] for word in words if len(word) >= 5}:
+        places = [i for i, word in enumerate(words) if word.startswith(stem)]
+        found += [(i, ("stem", stem)) for i in places]
+        runs = [list(run) for _, run in groupby(places, words.__getitem__)]
+        ends = [b[0] for a, b in zip(runs, runs[1:]) if b[0] - a[-1] < reach]
+        thirds = [(a[-1], c[0]) for a, c in zip(runs, runs[2:]) if words[a[0]] != words[c[0]]]
+        ends += [last for first, last in thirds if last - first < passage / 2]
+        found += [(i, ("family", stem)) for i in ends]
+    return found
+
+
+def test_features_screen_and_scores_equal_their_plain_forms(frame, monkeypatch):
+    def text(n_words, words=("aaaaa", "aaaaab", "aaaaac", *"defghijk")):
+        return " ".join(rng.choices(words, k=n_words))
+
+    def learn_by_counting(_, rows, labels, n_coordinates):
+        signs = np.repeat(np.where(labels, 0.01, -0.003), list(map(len, rows)))
+        return np.bincount(np.concatenate(rows), signs, n_coordinates)
+
+    monkeypatch.setattr(toxicity, "PASSAGE_WORDS", 20)
+    monkeypatch.setattr(Ftrl, "fit", learn_by_counting)
+    rng = random.Random(0)
+    rows = [(i, text(12) if i < 60 else text(9, "dddddefgz"), int(i < 60)) for i in range(240)]
+    bags = [{gram for _, gram in plain_grams(row[1], 20)} for row in rows]
+    toxic, clean = (Counter(g for bag in part for g in bag) for part in (bags[:60], bags[60:]))
+
+    def evidence(t, c):
+        return sum(n * math.log(n / (t + c) / share) for n, share in ((t, 0.25), (c, 0.75)) if n)
+
+    telling = [gram for gram, n in toxic.items() if n >= 2 and evidence(n, clean[gram]) >= 4]
+    weight = {gram: 0.01 * toxic[gram] - 0.003 * clean[gram] for gram in telling}
+
+    def score(text):
+        grams, starts = plain_grams(text, 20), range(max(len(text.split()) - 19, 1))
+        passages = [{gram for i, gram in grams if start <= i < start + 20} for start in starts]
+        worst = max(sum(weight.get(gram, 0) for gram in passage) for passage in passages)
+        return 1 / (1 + math.exp(-(0.01 * 60 - 0.003 * 180 + worst)))
+
+    labelled, texts = frame(rows, LABELLED), [text(n_words) for n_words in range(1, 120, 2)]
+    scored = score_toxicity(frame(zip(texts), "text string"), fit_toxicity(labelled, labelled))
+    assert min(weight.values()) < 0 < weight["family", "aaaaa"]
+    assert_rows(scored, zip(texts, map(score, texts)))
+
+
 def test_odd_rows(frame, model):
     docs = frame([(*row, "old") for row in odd_texts()], "doc_id long, text string, score string")
     scored = score_toxicity(docs, model).collect()
@@ -148,3 +201,20 @@ def test_held_out_documents(spark):
     toxic = [row.predicted for row in held_out if labels.get(row.doc_id) == 1]
     clean = [row.predicted for row in held_out if labels.get(row.doc_id) == 0]
     assert np.mean(toxic) > 0.85 and np.mean(clean) < 0.01
+
+
+def test_length_neither_raises_false_alarms_nor_hides_toxic_passages(spark, frame):
+    folder, rng = sample_tables("sf0.1"), random.Random(0)
+    docs, labels = (read_table(spark, folder, table) for table in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(docs, labels.where(~held_out))
+    unseen = sorted(docs.join(labels, "doc_id").where(held_out).select("toxic", "text").collect())
+    clean, toxic = ([text for label, text in unseen if label == wanted] for wanted in (0, 1))
+
+    def clean_text(n_words):
+        return " ".join(" ".join(rng.sample(clean, n_words // 200)).split()[:n_words])
+
+    rows = [(0, clean_text(20_000)) for _ in range(100)]
+    rows += [(1, f"{clean_text(2500)} {text} {clean_text(2500)}") for text in toxic]
+    kept = drop_toxic(frame(rows, "toxic int, text string"), model).select("toxic").collect()
+    assert kept.count((0,)) >= 98 and kept.count((1,)) < 0.15 * len(toxic)
