@@ -2,12 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import record
 from tallyhouse.functions.numeric import sum_or_zero
-from tallyhouse.operators.joins import attach, broadcast_within_limit
-from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals
+from tallyhouse.operators.joins import MAX_SALTS, fits_broadcast, salts_needed
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import cached, checkpointed, checkpointed_with_totals
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,8 @@ def pagerank(
     `nodes` has one column and `moves` two, from and to; both may repeat rows, and a repeated move
     weighs more. A walker follows a move with probability `damping`. Otherwise, and where there is
     none, it jumps to any node. Passes go on until no rank changes by over `tolerance` of itself.
+
+    The routes are partitioned once, those of a hub over many tasks, and a pass moves only ranks.
     """
     routes = checkpointed(moves.toDF("node", "target").groupBy("node", "target").count())
     ends = nodes.toDF("node")
@@ -35,18 +39,31 @@ def pagerank(
     rank, leads_on = F.col("rank"), F.col("n_out") > 0
     largest_change = F.max(F.abs(F.col("last") / rank - 1))
     measures = F.count("*"), sum_or_zero(F.when(leads_on, rank)), largest_change
-    while True:
-        ranks, (n_nodes, moving, change) = checkpointed_with_totals(ranks, *measures)
-        log.info("ranks changed by up to %s", change)
-        if n_nodes == 0 or change <= tolerance:
-            return ranks.select("node", "n_in", "n_out", (rank / max(n_nodes, 1)).alias("pagerank"))
-        per_move = ranks.where(leads_on).select("node", (rank / F.col("n_out")).alias("share"))
-        per_move = broadcast_within_limit(per_move, n_nodes * _BYTES_PER_NODE)
-        flows = attach(routes, per_move, ["node"])
-        inflows = flows.select("target", F.col("count") * F.col("share")).toDF("node", "inflow")
-        new_rank = damping * sum_or_zero("inflow") + (1 - damping * moving / n_nodes)
-        ranks = (
-            ranks.unionByName(inflows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*degrees, new_rank.alias("rank"), F.max(rank).alias("last"))
-        )
+    n_salts = salts_needed(routes, "node")
+    slot = record(node="node", salt=F.pmod(F.hash("target"), n_salts)).alias("slot")
+    slotted = routes.select(slot, "target", "count")
+    with cached(slotted.repartition(shuffle_partitions(moves.sparkSession), "slot")) as placed:
+        placed.count()
+        while True:
+            ranks, (n_nodes, moving, change) = checkpointed_with_totals(ranks, *measures)
+            log.info("ranks changed by up to %s", change)
+            if n_nodes == 0 or change <= tolerance:
+                break
+            inflows = _inflows(placed, ranks.where(leads_on), n_nodes, n_salts)
+            new_rank = damping * sum_or_zero("inflow") + (1 - damping * moving / n_nodes)
+            ranks = (
+                ranks.unionByName(inflows, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(*degrees, new_rank.alias("rank"), F.max(rank).alias("last"))
+            )
+    return ranks.select("node", "n_in", "n_out", (rank / max(n_nodes, 1)).alias("pagerank"))
+
+
+def _inflows(placed: DataFrame, ranks: DataFrame, n_nodes: int, n_salts: Column) -> DataFrame:
+    """What each route carries to its target `node`."""
+    copies = ranks.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    shares = copies.select(F.struct("node", "salt"), F.col("rank") / F.col("n_out"))
+    n_copies = min(shuffle_partitions(ranks.sparkSession), MAX_SALTS) ** 2
+    way = "broadcast" if fits_broadcast((n_nodes + n_copies) * _BYTES_PER_NODE) else "shuffle_hash"
+    flows = placed.join(shares.toDF("slot", "share").hint(way), "slot")
+    return flows.select("target", F.col("count") * F.col("share")).toDF("node", "inflow")

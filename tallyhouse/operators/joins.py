@@ -45,14 +45,19 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     if fits_broadcast(size):
         return rows.join(F.broadcast(saved), key, how)
 
-    n_salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    (frequent,) = rows.freqItems([key], support=1 / n_salts).first()
-    spread = F.when(F.isnull(key) | F.col(key).isin(frequent), n_salts).otherwise(1)
+    spread = salts_needed(rows, key)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), spread))
     copies = saved.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def salts_needed(rows: DataFrame, key: str) -> Column:
+    """Over how many tasks to deal the rows of a `key` of any type: many if they would fill one."""
+    n_salts, hashed = min(shuffle_partitions(rows.sparkSession), MAX_SALTS), F.xxhash64(key)
+    (frequent,) = rows.select(hashed.alias("key")).freqItems(["key"], support=1 / n_salts).first()
+    return F.when(F.isnull(key) | hashed.isin(frequent), n_salts).otherwise(1)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Checkpoint `df`, measure it, and mark it for broadcast if it is within `MAX_BROADCAST_BYTES`.
 
