@@ -3,23 +3,24 @@
 import math
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.offers import parse_offers
-from tallyhouse.sinks.merges import merge_latest
+from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.reports import export_csv
 from tallyhouse.sinks.stored import StoredTable
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.feeds import MIN_DELIVERIES
-from tallyhouse.sources.scratch import checkpointed_with_totals, output_folder
+from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals, output_folder
 from tallyhouse.sources.text_files import list_files, read_files, restore_files
 
-DAY_KEY = ("seller", "sku", "seen_on")
-# The price is negated, so that the last in order, which a merge keeps, is the lowest.
-LOWEST_SCHEMA = "seller string, sku string, seen_on date, negated_cents bigint, bucket int"
-CHANGES_SCHEMA = """
-    seller string, sku string, seen_on date, price_cents bigint, prev_cents bigint, bucket int"""
+PAIR = ["seller", "sku"]
+# A seller and sku have one entry per day, so the calendar bounds these lists.
+HISTORY_SCHEMA = """
+    seller string, sku string, revision bigint,
+    days array<struct<seen_on: date, price_cents: bigint>>,
+    changes array<struct<seen_on: date, price_cents: bigint, prev_cents: bigint>>"""
 MAX_FILES_PER_LOAD = 10_000
 
 
@@ -27,22 +28,21 @@ class PriceTracker:
     """Keeps a table of the days on which a seller's lowest price for a sku was new or changed.
 
     A late file can alter any day, and with it the change after that day. So each day's lowest price
-    is kept too, and a load derives the changes anew for the hash buckets that it touches. Files are
+    is kept too, and a load derives the changes anew for its own pairs of seller and sku. Files are
     recorded last, and loading one again changes nothing, so a stopped load is simply repeated.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 8):
-        """`n_buckets` applies to a new folder; choose it so that a bucket holds a few gigabytes."""
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.lowest = StoredTable(spark, f"{folder}/lowest_prices", LOWEST_SCHEMA, "bucket")
-        self.changes = StoredTable(spark, f"{folder}/price_changes", CHANGES_SCHEMA, "bucket")
+        self.histories = KeyedTable(
+            spark, f"{folder}/price_histories", HISTORY_SCHEMA, PAIR, order=["revision"]
+        )
         self.loaded = StoredTable(spark, f"{folder}/loaded_files", "file_version string")
-        self.n_buckets = self.lowest.notes().get("n_buckets", n_buckets)
 
     def catch_up(self, csv_dir: str) -> None:
-        """Load every file in or below `csv_dir` that is not recorded yet, however old it is.
+        """Load every file in or below `csv_dir` that is not recorded yet, whatever its name or age.
 
-        As everywhere in Spark, a name that begins with `_` or `.` marks an unfinished upload.
+        A file that has grown or been replaced since is loaded again.
         """
         files = list_files(self.spark, csv_dir)
         unseen = files.join(self.loaded.read(), "file_version", "left_anti")
@@ -57,23 +57,33 @@ class PriceTracker:
     def apply(self, lines: DataFrame) -> None:
         """Take in the valid offers among some `raw_line`s."""
         offers = parse_offers(lines).where(F.col("verdict") == "ok")
-        prices = offers.select(
-            *DAY_KEY,
-            (-F.col("price_cents")).alias("negated_cents"),
-            F.pmod(F.xxhash64("seller", "sku"), self.n_buckets).cast("int").alias("bucket"),
-        )
-        touched = merge_latest(
-            self.lowest, prices, DAY_KEY, ["negated_cents"], n_buckets=self.n_buckets
+        new = checkpointed(
+            offers.groupBy(*PAIR, "seen_on")
+            .agg(F.min("price_cents").alias("price_cents"))
+            .groupBy(*PAIR)
+            .agg(F.collect_list(F.struct("seen_on", "price_cents")).alias("new_days"))
         )
-        # A seller and sku have one row per day, so the calendar bounds this window.
-        price = -F.col("negated_cents")
-        before = F.lag(price).over(Window.partitionBy("seller", "sku").orderBy("seen_on"))
-        days = self.lowest.read(touched).withColumns({"price_cents": price, "prev_cents": before})
-        self.changes.replace(days.where(~F.equal_null("price_cents", "prev_cents")), touched)
+        both = new.join(self.histories.rows_of(new), PAIR, "left")
+        ascending = F.sort_array(F.concat("new_days", F.coalesce("days", F.array())))
+        first_of_day = _changes_of(ascending, "seen_on")
+        lowest = F.transform(first_of_day, lambda day: day.dropFields("prev_cents"))
+        revision = (F.zeroifnull("revision") + 1).alias("revision")
+        days = both.select(*PAIR, revision, lowest.alias("days"))
+        self.histories.merge(days.withColumn("changes", _changes_of(F.col("days"), "price_cents")))
 
     def read(self) -> DataFrame:
         """The price changes in all files loaded so far."""
-        return self.changes.read().drop("bucket")
+        return self.histories.read().select(*PAIR, F.inline("changes"))
+
+
+def _changes_of(days: Column, field: str) -> Column:
+    """The entries that differ in `field` from the one before, with its price as `prev_cents`."""
+
+    def if_changed(day: Column, before: Column) -> Column:
+        differs = ~day[field].eqNullSafe(before[field])
+        return F.when(differs, day.withField("prev_cents", before["price_cents"]))
+
+    return F.array_compact(F.zip_with(days, F.concat(F.array(F.lit(None)), days), if_changed))
 
 
 def track_offer_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,7 +93,8 @@ def track_offer_prices(spark: SparkSession, data_dir: str, out_dir: str | None =
     to it first, and others may be put there at any time.
     """
     folder = output_folder(spark, out_dir, "track_offer_prices")
-    restore_files(read_checked(spark, data_dir, "offer_lines"), f"{folder}/files")
+    lines = read_checked(spark, data_dir, "offer_lines")
+    restore_files(lines, f"{folder}/files", f"{folder}/staging")
     tracker = PriceTracker(spark, folder)
     tracker.catch_up(f"{folder}/files")
     export_csv(tracker.read(), folder)

@@ -1,15 +1,14 @@
 """Stored tables with one row per shopper."""
 
-import math
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain.shop import is_rated, not_cancelled
 from tallyhouse.functions.columns import record
-from tallyhouse.sinks.merges import merge_latest
-from tallyhouse.sinks.stored import StoredTable, save_table
+from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.feeds import loads_after
 from tallyhouse.sources.scratch import output_folder
@@ -17,9 +16,7 @@ from tallyhouse.sources.scratch import output_folder
 ACCOUNT_VALUES = ("city_id", "tier", "balance_cents")
 ACCOUNTS_SCHEMA = """
     shopper_id bigint, city_id bigint, tier string, balance_cents bigint,
-    edited_ts timestamp_ntz, last_edit_id bigint, is_deleted boolean, bucket int"""
-MIN_BUCKETS = 4
-SHOPPERS_PER_BUCKET = 5_000_000
+    edited_ts timestamp_ntz, last_edit_id bigint, is_deleted boolean"""
 
 
 def _buying(purchases: DataFrame) -> DataFrame:
@@ -88,25 +85,24 @@ class ShopperAccounts:
     """A stored shopper table that follows a change feed.
 
     Each row remembers the edit that made it, and a deleted shopper stays as a tombstone. An edit
-    that arrives late or twice can therefore never undo a newer one. The table is split into hash
-    buckets, of which a batch rewrites only those that it touches.
+    that arrives late or twice can therefore never undo a newer one. A batch writes only its own
+    shoppers' rows; see `KeyedTable`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/shoppers", ACCOUNTS_SCHEMA, "bucket")
+        order = ["edited_ts", "last_edit_id"]
+        self.table = KeyedTable(spark, f"{folder}/shoppers", ACCOUNTS_SCHEMA, ["shopper_id"], order)
 
     def start_from(self, shoppers: DataFrame) -> None:
         """Write the starting rows, unless the table has been started before."""
-        if "n_buckets" in self.table.notes():
+        if self.table.stored.notes():
             return
-        n_buckets = max(MIN_BUCKETS, math.ceil(shoppers.count() / SHOPPERS_PER_BUCKET))
         unedited = {
             "edited_ts": F.lit(None).cast("timestamp_ntz"),
             "last_edit_id": F.lit(None).cast("long"),
             "is_deleted": F.lit(False),
-            "bucket": self._bucket(n_buckets),
         }
-        self.table.replace(shoppers.withColumns(unedited), n_buckets=n_buckets)
+        self.table.merge(shoppers.select("shopper_id", *ACCOUNT_VALUES).withColumns(unedited))
 
     def apply(self, edits: DataFrame, **progress: Any) -> None:
         """Merge a batch of edits, and save `progress` in the same step."""
@@ -116,19 +112,14 @@ class ShopperAccounts:
             "edited_ts",
             F.col("edit_id").alias("last_edit_id"),
             F.col("is_delete").alias("is_deleted"),
-            self._bucket(self.table.notes()["n_buckets"]).alias("bucket"),
         )
-        merge_latest(self.table, rows, ["shopper_id"], ["edited_ts", "last_edit_id"], **progress)
+        self.table.merge(rows, **progress)
 
     def read(self) -> DataFrame:
         """The shoppers that exist now, each with the id of its deciding edit."""
         present = self.table.read().where(~F.col("is_deleted"))
         return present.select("shopper_id", *ACCOUNT_VALUES, "last_edit_id")
 
-    @staticmethod
-    def _bucket(n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64("shopper_id"), n_buckets).cast("int")
-
 
 def upsert_shoppers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a stored shopper table current from a feed of inserts, updates and deletes.

@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +13,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._hadoop_path(self.path).getFileSystem(self._settings)
 
     def uri(self) -> str:
         """The folder's full address, with the file system that Spark takes it to be on."""
@@ -34,6 +36,32 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The relative path, size and time of change of every file in or below the folder."""
+        pending = [""]
+        while pending:
+            within = pending.pop()
+            for entry in self._file_system.listStatus(self._hadoop_path(f"{self.path}/{within}")):
+                name = within + entry.getPath().getName()
+                if entry.isDirectory():
+                    pending.append(f"{name}/")
+                else:
+                    yield name, entry.getLen(), entry.getModificationTime()
+
+    def read_start(self, name: str, n_bytes: int) -> bytes:
+        """The first bytes of a file."""
+        with closing(self._open_unchecked(name)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
+    def copy_out(self, name: str, target: str) -> None:
+        """Copy a file to a new one on any file system, as a stream."""
+        path = self._hadoop_path(target)
+        with (
+            closing(self._open_unchecked(name)) as source,
+            closing(path.getFileSystem(self._settings).create(path, False)) as sink,
+        ):
+            source.transferTo(sink)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path(self.path, name))
@@ -63,3 +91,9 @@ class Folder:
         target = self._hadoop_path(self.path, name)
         if not self._file_system.rename(self._hadoop_path(source), target):
             raise OSError(f"could not rename {source} to {self.path}/{name}")
+
+    def _open_unchecked(self, name: str):
+        # The local file system cannot even name the checksum file of a name with a colon.
+        is_local = self._file_system.getUri().getScheme() == "file"
+        file_system = self._file_system.getRawFileSystem() if is_local else self._file_system
+        return file_system.open(self._hadoop_path(f"{self.path}/{name}"))

@@ -1,11 +1,22 @@
 """Text files as numbered lines, so that a bad line can be reported by its place."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, broadcast_if_small
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.literal import literal_frame
+from tallyhouse.sources.scratch import checkpointed, output_folder
+
+# Names that Spark hides, or takes for a pattern or an address.
+_TROUBLESOME_NAME = re.compile(r"(?:^|/)[_.]|\._COPYING_|[][{}*?\\:]")
+# The endings by which Spark decides to decompress a file.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+# Compressed data begins with bzip2's mark, or soon has a control character.
+_NOT_TEXT = re.compile(rb"^BZh\d1AY|[\x00-\x08\x0e-\x1f]")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,42 +44,54 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `file_version` of the files in and below a folder, without reading them."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return listing.select("_metadata.file_name", _file_version().alias("file_version"))
+    """`file_name` and `file_version` of the files in and below a folder, hidden ones included.
+
+    A version names a file with its size and time, so that one replaced under its name counts as
+    new.
+    """
+    files = Folder(spark, folder).files()
+    rows = ((name, f"{size} {changed} {name}") for name, size, changed in files)
+    return literal_frame(spark, rows, "file_name string, file_version string")
 
 
 def read_files(spark: SparkSession, folder: str, versions: list[str]) -> DataFrame:
-    """The `raw_line`s of the given versions from `list_files`. No other file is opened."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    raw_line = F.regexp_replace("value", r"\r\z", "").alias("raw_line")
-    return lines.where(_file_version().isin(versions)).select(raw_line)
+    """The `raw_line`s of the given versions from `list_files`. No other file is touched."""
+    source = Folder(spark, folder)
+    paths = [_readable_path(spark, source, version.split(" ", 2)[2]) for version in versions]
+    lines = spark.read.text(paths, lineSep="\n")
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("raw_line"))
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write numbered lines back into a folder as files, leaving out those that are there already.
+def _readable_path(spark: SparkSession, source: Folder, name: str) -> str:
+    """The file's path, or that of a copy if Spark would skip or misread it because of its name."""
+    suffix = next((suffix for suffix in _COMPRESSED if name.lower().endswith(suffix)), "")
+    is_mislabelled = suffix and not _NOT_TEXT.search(source.read_start(name, 64))
+    if not is_mislabelled and not _TROUBLESOME_NAME.search(name):
+        return f"{source.path}/{name}"
+    copy = f"{output_folder(spark, None, 'renamed')}/file{'' if is_mislabelled else suffix}"
+    source.copy_out(name, copy)
+    return copy
+
+
+def restore_files(lines: DataFrame, folder: str, staging_dir: str) -> None:
+    """Write numbered lines back into a folder as CSV files, but for those that are there already.
 
     The reverse of `read_lines`. A file's name begins with a digest of its lines, so one whose lines
-    have changed arrives as a new file.
+    have changed arrives as a new file. Each is finished under `staging_dir` and then moved in.
     """
     spark, target = lines.sparkSession, Folder(lines.sparkSession, folder)
     target.create()
     digest = F.hex(F.bit_xor(F.xxhash64("file_name", "line_no", "raw_line")))
-    plain_name = F.right(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(100))
-    names = lines.groupBy("file_name").agg(F.concat_ws("-", digest, plain_name).alias("entry"))
+    stem = F.regexp_replace(F.regexp_replace("file_name", r"\.csv\z", ""), r"[^\w.-]", "_")
+    entry = F.format_string("%s-%s.csv", digest, F.right(stem, F.lit(100)))
+    names = lines.groupBy("file_name").agg(entry.alias("entry"))
     present = list_files(spark, folder).select(F.col("file_name").alias("entry"))
     absent = broadcast_if_small(names.join(present, "entry", "left_anti"))
     missing = attach(lines, absent, ["file_name"])
 
-    draft = Folder(spark, target.new_draft())
+    draft = Folder(spark, f"{staging_dir}/{uuid.uuid4().hex}")
     in_order = missing.repartition("entry").sortWithinPartitions("entry", "line_no")
     in_order.select("entry", "raw_line").write.partitionBy("entry").text(draft.path, lineSep="\r\n")
     for name in draft.names():
         (part,) = Folder(spark, f"{draft.path}/{name}").names()
         target.move_in(f"{draft.path}/{name}/{part}", name.removeprefix("entry="))
-
-
-def _file_version() -> Column:
-    """Names a file with its size and time, so that one replaced under its name counts as new."""
-    changed = F.unix_millis("_metadata.file_modification_time")
-    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)

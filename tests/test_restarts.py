@@ -1,5 +1,6 @@
 """Jobs and streams give the same result when they are stopped, resumed or run twice."""
 
+import gzip
 import itertools
 import os
 from datetime import date, timedelta
@@ -22,7 +23,14 @@ from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.landing import stream_activity_to_table
 from tallyhouse.streaming.repeats import stream_drop_duplicates
 from tallyhouse.streaming.windows import stream_session_counts, stream_tumbling_counts
-from tests.support import assert_matches_definition, assert_rows, at, sql_rows, stored_rows
+from tests.support import (
+    assert_matches_definition,
+    assert_rows,
+    at,
+    sql_rows,
+    stored_rows,
+    write_tables,
+)
 
 
 class Stopped(Exception):
@@ -121,6 +129,55 @@ def test_a_late_file_adds_changes_and_removes_price_changes(spark, tmp_path):
     assert tracker.loaded.read().count() == 3
 
 
+def test_no_file_is_missed_because_of_its_name(spark, tmp_path):
+    archived = ["b.csv.gz", "b.csv._COPYING_", "_b.csv", "b" * 300]
+    lines = [{"file_name": n, "line_no": 1, "raw_line": f"{n},k,2024-11-01,1,"} for n in archived]
+    data_dir, out = write_tables(tmp_path / "tables", offer_lines=lines), tmp_path / "out"
+    dropped = ["_late.csv", ".a", "a._COPYING_", "plain.gz", "real.gz", "_real.gz", "10:30.csv"]
+    dropped += ["_new/a.csv", "day=1/a b%20.csv", "{a}*.csv", "价格.csv"]
+    for name in dropped:
+        line = f"{name},k,2024-11-01,1,".encode()
+        (out / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (out / "files" / name).write_bytes(gzip.compress(line) if "real" in name else line)
+    sellers = track_offer_prices(spark, data_dir, str(out)).select("seller")
+    assert_rows(sellers, zip(archived + dropped))
+
+
+def test_a_small_load_reads_and_writes_only_its_own_pairs(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sinks.keyed.BYTES_PER_BUCKET", 4000)
+    tracker, schema = PriceTracker(spark, str(tmp_path)), "raw_line string"
+    tracker.apply(frame([(f"s,k{sku},2024-11-02,5,",) for sku in range(200)], schema))
+    before = set(tracker.histories.stored.folders())
+    own = tracker.histories.rows_of(frame([("s", "k7")], "seller string, sku string"))
+    assert len(before) > 5 and len(own.inputFiles()) == 1
+
+    tracker.apply(frame([("s,k7,2024-11-01,4,",)], schema))
+    assert before < set(tracker.histories.stored.folders())
+    assert_rows(tracker.histories.stored.read().where("is_appended").select("sku"), [("k7",)])
+    changed = tracker.read().where("prev_cents IS NOT NULL")
+    assert_rows(changed, [("s", "k7", date(2024, 11, 2), 500, 400)])
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_edits_are_appended_until_they_outweigh_the_table(
+    spark, frame, tmp_path, monkeypatch, broadcast_limit
+):
+    def edit(first_id, n_shoppers):
+        day = at("2025-01-01")
+        edits = [(first_id + i, i, day, day, False, 1, "gold", 0) for i in range(n_shoppers)]
+        accounts.apply(frame(edits, SCHEMAS["shopper_edits"]))
+        expected = [(i, first_id + i if i < n_shoppers else None) for i in range(100)]
+        assert_rows(accounts.read().select("shopper_id", "last_edit_id"), expected)
+        return accounts.table.stored.read().count()
+
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", broadcast_limit)
+    accounts = ShopperAccounts(spark, str(tmp_path))
+    schema = "shopper_id long, city_id long, tier string, balance_cents long"
+    accounts.start_from(frame([(i, 1, "basic", 0) for i in range(100)], schema))
+    assert edit(1000, n_shoppers=10) == 110 and not accounts.table.stored.unused_folders()
+    assert edit(2000, n_shoppers=90) == 100
+
+
 def test_quarantined_lines_keep_their_text(spark, awkward_dir, tmp_path):
     n_bad = load_offer_files(spark, awkward_dir, str(tmp_path)).where("verdict <> 'ok'").count()
     lines = set(sql_rows(awkward_dir, "SELECT file_name, line_no, raw_line FROM offer_lines"))

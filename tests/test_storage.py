@@ -103,11 +103,12 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
 
 def test_restored_files_are_listed_once_and_read_by_choice(spark, frame, tmp_path):
     rows = [("_a/[1].csv", 2, "two"), ("_a/[1].csv", 1, "one"), ("b.csv", 1, "other")]
+    numbered, files = frame(rows, "file_name string, line_no int, raw_line string"), tmp_path / "in"
     for _ in range(2):
-        restore_files(frame(rows, "file_name string, line_no int, raw_line string"), str(tmp_path))
-    first, second = sorted(list_files(spark, str(tmp_path)).collect(), key=lambda f: f[0][-5:])
-    assert (tmp_path / first.file_name).read_bytes() == b"one\r\ntwo\r\n"
-    lines = read_files(spark, str(tmp_path), [second.file_version])
+        restore_files(numbered, str(files), str(tmp_path / "staging"))
+    first, second = sorted(list_files(spark, str(files)).collect(), key=lambda f: f[0][-5:])
+    assert (files / first.file_name).read_bytes() == b"one\r\ntwo\r\n"
+    lines = read_files(spark, str(files), [second.file_version])
     assert lines.rdd.getNumPartitions() == 1
     assert_rows(lines, [("other",)])
 
