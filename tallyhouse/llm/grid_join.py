@@ -6,7 +6,8 @@ sorted by their cell in a grid of that width, here on the leading principal axes
 this sequence are joined by joining their parts, unless their bounding boxes are too far apart.
 
 Spark runs that recursion down to pairs of blocks, and one task continues it for each pair. How much
-is skipped depends on how far the data spreads along few axes; the result never does.
+is skipped depends on how far the data spreads along few axes; the result never does. Copies are
+found and the order is made without the vectors, which are read again when the blocks are formed.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import whole_quotient
 from tallyhouse.llm.forest import Forest
 from tallyhouse.llm.vectors import as_matrix, is_finite, longest, one_per_id, rows_per_block
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, broadcast_if_small
 from tallyhouse.operators.linking import connected_components
 from tallyhouse.operators.ordered import accumulate, running_count
 from tallyhouse.session import shuffle_partitions
@@ -29,9 +30,12 @@ from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals
 
 FAN_OUT = 16
 LEAF_ROWS = 256
+# Any axes give the same result. They are sought among this many leading components, which bounds
+# the matrix that reaches the driver at 32 MB.
+MAX_AXIS_WIDTH = 2048
 
-# Widens epsilon by more than rounding can move a projection.
-_ROUNDING_MARGIN = 1e-7
+# Widens epsilon by more than rounding to single precision can move a projection.
+_ROUNDING_MARGIN = 1e-6
 
 
 def near_duplicate_vectors(
@@ -53,31 +57,35 @@ def near_duplicate_vectors(
     trailing components are zeros. Rows with the same id count once, with their greatest vector.
     Rows without an id and all other columns are ignored, and no rows give no rows.
     """
-    rows = one_per_id(df, row_id, vector)
     has_direction = is_finite("vector") & F.exists("vector", lambda x: x != 0)
-    rows = checkpointed(rows.withColumn("vector", F.when(has_direction, F.col("vector"))))
-    points, (n_points, width) = checkpointed_with_totals(
-        rows.where(F.isnotnull("vector"))
-        .groupBy("vector")
+    rows = one_per_id(df, row_id, vector)
+    vectors = rows.where(has_direction).withColumnRenamed("id", "point")
+    (width,) = vectors.agg(F.max(F.size("vector"))).first()
+    # 128 bits stand for a vector wherever it is only compared.
+    digest = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)])
+    digests = checkpointed(rows.select("id", F.when(has_direction, digest).alias("digest")))
+    points, (n_points,) = checkpointed_with_totals(
+        digests.where(F.isnotnull("digest"))
+        .groupBy("digest")
         .agg(F.min("id").alias("point"), F.count("*").alias("weight")),
         F.count("*"),
-        F.max(F.size("vector")),
     )
 
     # This many blocks make about two pairs for each core.
     n_blocks = math.ceil(2 * math.sqrt(df.sparkSession.sparkContext.defaultParallelism))
     block_rows = block_rows or rows_per_block(n_points, width, n_blocks)
     epsilon = math.sqrt(2 - 2 * min_cosine) + _ROUNDING_MARGIN
-    axes = _principal_axes(points, width or 1)[:, :grid_axes]
-    sequence = _in_grid_order(points, axes, epsilon, block_rows)
+    axes = _principal_axes(vectors, min(width or 1, MAX_AXIS_WIDTH))[:, :grid_axes]
+    sequence = _in_grid_order(vectors, points, axes, epsilon, block_rows)
     pairs = _close_blocks(sequence, math.ceil(n_points / block_rows), axes.shape[1], epsilon)
-    found = checkpointed(_join_blocks(sequence, pairs, min_cosine, epsilon))
+    placed = vectors.join(sequence.select("point", "weight", "position", "block"), "point")
+    found = checkpointed(_join_blocks(placed, pairs, axes, min_cosine, epsilon))
 
     degrees = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select("point", "root")).toDF("point", "root")
-    linked = _digested(points).join(degrees, "point", "left").join(roots, "point", "left")
+    linked = points.join(degrees, "point", "left").join(roots, "point", "left")
     component = F.coalesce("root", "point", "id")
-    return attach(_digested(rows), linked, ["digest"], "left").select(
+    return attach(digests, linked, ["digest"], "left").select(
         F.col("id").alias(row_id),
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("weight") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -85,14 +93,9 @@ def near_duplicate_vectors(
     )
 
 
-def _digested(rows: DataFrame) -> DataFrame:
-    """Replace `vector` by a 128-bit `digest`, which is far cheaper to shuffle and sort."""
-    digest = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)])
-    return rows.withColumn("digest", F.when(F.isnotnull("vector"), digest)).drop("vector")
-
-
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = as_matrix(vectors, width).astype(np.float64)
+    """The vectors at length 1, with at least `width` components."""
+    matrix = as_matrix(vectors, max(width, longest(vectors))).astype(np.float64)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -105,7 +108,7 @@ def _principal_axes(points: DataFrame, width: int) -> np.ndarray:
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((side, side))
         for batch in batches:
-            extended = np.insert(_unit_rows(batch["vector"], width), 0, 1.0, axis=1)
+            extended = np.insert(_unit_rows(batch["vector"], width)[:, :width], 0, 1.0, axis=1)
             total += extended.T @ extended
         if total[0, 0]:
             yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
@@ -119,20 +122,21 @@ def _principal_axes(points: DataFrame, width: int) -> np.ndarray:
 
 
 def _in_grid_order(
-    points: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int
+    vectors: DataFrame, points: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int
 ) -> DataFrame:
-    """Add each point's `place` on the axes, its `position` in grid order and its `block`."""
+    """Each `point` with its `weight`, `place` on the axes, `position` in grid order and `block`."""
 
-    @F.arrow_udf("array<double>")
-    def project(vectors: pa.Array) -> pa.Array:
-        places = _unit_rows(vectors, len(axes)) @ axes
+    @F.arrow_udf("array<float>")
+    def project(batch: pa.Array) -> pa.Array:
+        places = (_unit_rows(batch, len(axes))[:, : len(axes)] @ axes).astype(np.float32)
         return pa.ListArray.from_arrays(np.arange(len(places) + 1) * axes.shape[1], places.ravel())
 
-    placed = checkpointed(points.withColumn("place", project("vector")))
+    places = vectors.select("point", project("vector").alias("place"))
+    placed = checkpointed(places.join(points.drop("digest"), "point"))
     in_cells = placed.withColumn("cell", F.transform("place", lambda x: F.floor(x / epsilon)))
-    ordered = accumulate(in_cells, [], ["cell", "point"], position=running_count())
+    ordered = accumulate(in_cells, [], ["cell", "point"], sample_all=True, position=running_count())
     block = whole_quotient(F.col("position") - 1, block_rows)
-    return checkpointed(ordered.drop("cell").withColumn("block", block))
+    return broadcast_if_small(ordered.drop("cell").withColumn("block", block))
 
 
 def _close_blocks(sequence: DataFrame, n_blocks: int, n_axes: int, epsilon: float) -> DataFrame:
@@ -166,26 +170,28 @@ def _close_blocks(sequence: DataFrame, n_blocks: int, n_axes: int, epsilon: floa
 
 
 def _join_blocks(
-    sequence: DataFrame, pairs: DataFrame, min_cosine: float, epsilon: float
+    placed: DataFrame, pairs: DataFrame, axes: np.ndarray, min_cosine: float, epsilon: float
 ) -> DataFrame:
     """For each pair of blocks and each `point` with links in it: `n_links` and a `root` there."""
 
     def join(blocks: pa.Table) -> pa.Table:
-        return _links_within(blocks.sort_by("position"), min_cosine, epsilon)
+        return _links_within(blocks.sort_by("position"), axes, min_cosine, epsilon)
 
     members = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     return (
-        sequence.join(members, "block")
+        placed.join(broadcast_if_small(members), "block")
         # A pair is far more work than its bytes suggest, so Spark must not merge small partitions.
-        .repartition(shuffle_partitions(sequence.sparkSession), "left", "right")
+        .repartition(shuffle_partitions(placed.sparkSession), "left", "right")
         .groupBy("left", "right")
         .applyInArrow(join, "point long, n_links long, root long")
     )
 
 
-def _links_within(blocks: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
-    units = _unit_rows(blocks["vector"], longest(blocks["vector"]))
-    places = as_matrix(blocks["place"], longest(blocks["place"]))
+def _links_within(
+    blocks: pa.Table, axes: np.ndarray, min_cosine: float, epsilon: float
+) -> pa.Table:
+    units = _unit_rows(blocks["vector"], len(axes))
+    places = units[:, : len(axes)] @ axes
     point, weight, block = (blocks[name].to_numpy() for name in ("point", "weight", "block"))
     first_block = range(np.searchsorted(block, block[0], "right"))
     last_block = range(np.searchsorted(block, block[-1]), len(block))
