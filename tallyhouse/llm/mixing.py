@@ -61,7 +61,8 @@ def mix_sources(
     A null text is empty, null sources form one source, and a null id is an id like any other. The
     weight of a source without documents goes to the others in proportion. Rows with the same id,
     source and text are drawn as one document with the sum of their rates. No rows, or no positive
-    weight, give no rows.
+    weight, give no rows. A text of any length is copied whole, at the same rate as its source's
+    others.
     """
     size = F.zeroifnull(F.octet_length(text)).cast("bigint") + 1
     digest = F.xxhash64(F.isnull(source), source, text)

@@ -106,10 +106,13 @@ def balance_steps(pieces: DataFrame, tokens_per_step: int = 2**15) -> DataFrame:
     A step has `tokens_per_step` / `tier` sequences, at least one, that are neighbours in attention
     cost: the sum of their pieces' squared lengths. Only a tier's last step can have fewer. Steps
     are numbered by cost, so visit them in a random order when training.
+
+    Equal costs go by sequence id. A piece without a `sequence_id` or `tier` has no step. Existing
+    `step` and `slot` columns are replaced, repeated pieces stay, and no pieces give no rows.
     """
     rows = wrapped(checkpointed(pieces), sequence_id="sequence_id", tier="tier", length="length")
     cost = F.sum(F.col("length") * F.col("length")).alias("cost")
-    sequences = checkpointed(rows.groupBy("tier", "sequence_id").agg(cost))
+    sequences = checkpointed(rows.groupBy("tier", "sequence_id").agg(cost).dropna())
     by_cost = ["cost", "sequence_id"]
     ranked = accumulate(sequences, ["tier"], by_cost, sample_all=True, position=running_count())
     per_step = F.greatest(whole_quotient(F.lit(tokens_per_step), F.col("tier")), F.lit(1))
@@ -118,7 +121,7 @@ def balance_steps(pieces: DataFrame, tokens_per_step: int = 2**15) -> DataFrame:
         whole_quotient(F.col("position") - 1, per_step).alias("step"),
         ((F.col("position") - 1) % per_step).alias("slot"),
     )
-    return unwrapped(rows.join(broadcast_if_small(steps), "sequence_id"), "step", "slot")
+    return unwrapped(rows.join(broadcast_if_small(steps), "sequence_id", "left"), "step", "slot")
 
 
 def pack_pool(

@@ -45,7 +45,11 @@ SOURCE_WEIGHTS = tempered_weights(0.5)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
-    """Deal the documents into shards of nearly equal bytes, keeping equal texts together."""
+    """Deal the documents into shards of nearly equal bytes, keeping equal texts together.
+
+    A null or empty text takes only its header, and the null ones are a group of their own. A text
+    or group that is longer than an even share fills a shard alone. No documents give no rows.
+    """
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(utf8("text")).cast("bigint") + RECORD_HEADER_BYTES).alias("size"),

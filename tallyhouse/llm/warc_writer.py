@@ -44,7 +44,8 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
 
     Null html is an empty payload and a null url is `about:blank`. Line breaks in a url are escaped.
     A null id is the smallest, and its field is left out. Ties go to the largest url; rows that
-    repeat wholly give the same record again. Other columns are ignored.
+    repeat wholly give the same record again. A page of any length is one record, no pages give no
+    records, and other columns are ignored.
     """
     url = F.coalesce("url", F.lit("about:blank"))
     target = F.regexp_replace(F.regexp_replace(url, "\r", "%0D"), "\n", "%0A")

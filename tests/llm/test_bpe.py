@@ -44,7 +44,7 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
 
 def test_random_texts_in_many_scripts(vocabulary):
     rng = random.Random(0)
-    parts = [*" \t\n\r\x00\x1c\x85\xa0 '.-é漢я😀7٣́", "  ", "'s", "'LL", "the", "ing"]
+    parts = [*" \t\n\r\x00\x1c\x85\xa0\u2003'.-é漢я😀7\u0663\u0301", "  ", "'s", "'LL", "the", "ing"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(1500)]
     assert_encodes_like_the_library(vocabulary, texts)
 

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import mixing
@@ -30,6 +31,31 @@ def test_the_quantile_inverts_the_distribution(frame):
     assert_rows(df.withColumn("count", poisson_quantile(df.mean, df.chance)), cases)
 
 
+def chained_hash(*values):
+    """Spark's `xxhash64` of several columns, each given as its bytes."""
+    digest = 42
+    for value in values:
+        digest = xxhash.xxh64_intdigest(value, digest)
+    return digest
+
+
+def test_each_document_gets_the_copies_that_its_hash_draws(frame):
+    rows = [(i, "x" * (i % 50), "abb"[i % 3]) for i in range(300)] + [(300, "y" * 1_000_000, "c")]
+    sizes, shares = Counter(), {"a": 0.01, "b": 0.005, "c": 0.985}
+    for _, text, source in rows:
+        sizes[source] += len(text) + 1
+
+    def n_copies(doc_id, text, source):
+        digest = chained_hash(bytes(4), source.encode(), text.encode())
+        longs = [number.to_bytes(8, "little") for number in (doc_id, digest)]
+        chance = chained_hash(bytes(4), b"copies", *longs) / 2**64
+        mean = 3 * shares[source] * sizes.total() / sizes[source]
+        return sum(mass < chance for mass in accumulate(probability(mean, n) for n in range(60)))
+
+    mixed = mix_sources(frame(rows, DOCS), fixed_weights(shares), epochs=3, details=False)
+    assert_rows(mixed, [row for row in rows for _ in range(n_copies(*row))])
+
+
 def test_copies_are_poisson_at_the_rate_that_meets_the_weights(frame):
     sources = ["hot"] * 6000 + ["small"] * 2000 + [None] * 1000 + ["unwanted"] * 1000
     docs = frame([(i, "text", source) for i, source in enumerate(sources)], DOCS)

@@ -86,6 +86,43 @@ def test_only_a_gap_that_nothing_fits_cuts_a_document():
     ]
 
 
+def plain_layout(lengths, tiers):
+    """The same rules as `pack_pool`, by looking at every piece and every pair for each gap."""
+    waiting, windows = sorted(enumerate(lengths), key=lambda piece: piece[1]), []
+    while waiting:
+        gap = tier = min(size for size in tiers if size >= waiting[-1][1])
+        window = []
+        while gap and waiting:
+            sizes = [length for _, length in waiting]
+            fitting = [i for i, length in enumerate(sizes) if length <= gap]
+            closing = [i for i in fitting if window and gap - sizes[i] in [0, *sizes[:i]]]
+            if fitting:
+                window.append(waiting.pop(max(closing or fitting)))
+            else:
+                window.append((waiting[0][0], gap))
+                waiting[0] = waiting[0][0], sizes[0] - gap
+            gap -= window[-1][1]
+        if gap:
+            return [*windows, (None, window)]
+        windows.append((tier, window))
+    return [*windows, (None, [])]
+
+
+def test_random_pools_are_packed_as_a_plain_packer_packs_them():
+    rng, tiers = random.Random(0), [8, 32, 64]
+    for _ in range(500):
+        lengths = [rng.randint(1, rng.choice(tiers)) for _ in range(rng.randrange(30))]
+        assert layout(lengths, tiers) == plain_layout(lengths, tiers), lengths
+
+
+def test_steps_replace_old_ones_and_a_piece_without_a_sequence_has_none(frame):
+    rows = [(1, 8, 8), (2, 8, 4), (2, 8, 4), (None, 8, 1)]
+    schema = "sequence_id long, tier int, length long, step string, slot string"
+    pieces = frame([(*row, "old", "old") for row in rows], schema)
+    stepped = balance_steps(pieces, tokens_per_step=8)
+    assert_rows(stepped, [(1, 8, 8, 1, 0), *[(2, 8, 4, 0, 0)] * 2, (None, 8, 1, None, None)])
+
+
 def test_odd_rows_come_back_exactly_across_pools_and_partitions(frame, monkeypatch):
     monkeypatch.setattr(packing, "POOL_BYTES", 3000)
     rows = odd_texts() + [(i, prose(i, i)) for i in range(20, 200)]

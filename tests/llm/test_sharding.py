@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.llm import sharding
 from tallyhouse.llm.queries import balanced_shards
+from tests.llm.support import odd_texts
 from tests.support import assert_rows, sql_rows
 
 ROWS = "id long, key int, size long"
@@ -75,6 +76,16 @@ def test_other_columns_pass_through_whatever_their_names(frame):
     assert_rows(result, [(5, 0, *"xyz", 0)])
 
 
+def test_null_empty_and_very_long_texts(spark, frame, tmp_path):
+    frame(odd_texts(), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    result = balanced_shards(spark, str(tmp_path), n_shards=4)
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in odd_texts()]
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in encoded]
+    assert_rows(result.select("doc_id", "size", "text_crc32"), expected)
+    loads = [load for _, load in result.groupBy("shard").sum("size").collect()]
+    assert max(loads) == max(size for _, size, _ in expected)
+
+
 def test_the_sample_documents(spark, sample_dir):
     texts = dict(sql_rows(sample_dir, "SELECT doc_id, encode(text) FROM documents"))
     result = balanced_shards(spark, sample_dir).collect()

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 from datetime import UTC, datetime
 from itertools import accumulate
 
@@ -63,6 +64,30 @@ def test_records_inside_payloads_are_rejected(spark, tmp_path, split_bytes):
     assert_rows(records.select(F.substring_index("path", "/", -1), "offset", "payload"), expected)
 
 
+def read_in_sequence(content):
+    offset = 0
+    while offset < len(content):
+        start = content.index(b"\r\n\r\n", offset) + 4
+        end = start + int(re.search(rb"content-length: (\d+)", content[offset:start])[1])
+        yield offset, content[start:end]
+        offset = end + 4
+
+
+def test_parallel_reading_equals_reading_from_the_start(spark, tmp_path):
+    # Made-up payloads of archives within archives, whole or cut anywhere.
+    def archive(depth):
+        n_blocks = rng.randrange(4)
+        blocks = [archive(depth - 1) if depth else rng.randbytes(9) for _ in range(n_blocks)]
+        cuts = [slice(None), slice(-4), slice(rng.randrange(200)), slice(rng.randrange(200), None)]
+        return b"".join(record(block[rng.choice(cuts)]) for block in blocks)
+
+    rng = random.Random(0)
+    content = b"".join(archive(3) for _ in range(60))
+    (tmp_path / "a.warc").write_bytes(content)
+    records = read_archives(spark, str(tmp_path), 1009)
+    assert_rows(records.select("offset", "payload"), read_in_sequence(content))
+
+
 @pytest.mark.parametrize(("name", "wrap"), [("a.warc", record), ("a.warc.gz", member)])
 def test_damage_is_reported_or_ends_the_file(spark, tmp_path, name, wrap):
     # The second record is cut short on purpose.
