@@ -6,6 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import named
 from tallyhouse.session import shuffle_partitions
@@ -53,9 +54,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
 
 def salts_needed(rows: DataFrame, key: str) -> Column:
     """Over how many tasks to deal the rows of a `key` of any type: many if they would fill one."""
-    n_salts, hashed = min(shuffle_partitions(rows.sparkSession), MAX_SALTS), F.xxhash64(key)
-    (frequent,) = rows.select(hashed.alias("key")).freqItems(["key"], support=1 / n_salts).first()
-    return F.when(F.isnull(key) | hashed.isin(frequent), n_salts).otherwise(1)
+    n_salts, value = min(shuffle_partitions(rows.sparkSession), MAX_SALTS), F.col(key)
+    if isinstance(key_type := rows.schema[key].dataType, StructType):
+        # A struct makes no literal. Its hash does, but depends on the types of its fields.
+        value = F.xxhash64(value.try_cast(key_type.toNullable()))
+    (frequent,) = rows.select(value.alias("key")).freqItems(["key"], support=1 / n_salts).first()
+    return F.when(F.isnull(key) | value.isin(frequent), n_salts).otherwise(1)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
