@@ -33,7 +33,10 @@ FILLER_DAMPING = 10
 # A single start often merges two topics, so several are fitted side by side in the same passes.
 N_STARTS = 3
 PRIOR_COUNT = 0.1
-MIX_UPDATES = 6
+# A text's mix has settled when an update moves no share by more than this. While the topics are
+# still moving themselves, a rough mix will do.
+MIX_TOLERANCE = 1e-7
+FITTING_MIX_TOLERANCE = 0.003
 # The fit ends when a pass gains less log-likelihood per word than this.
 TOLERANCE = 0.004
 ENTRIES_PER_BLOCK = 2**15
@@ -124,35 +127,55 @@ def _per_block(
 
 
 def _sums(entries: pa.Table, model: pa.Table) -> pa.Table:
-    block = _Block(entries, model, N_STARTS)
+    block = _Block(entries, model, N_STARTS, FITTING_MIX_TOLERANCE)
     fits = block.weight * np.log(block.likelihood)
     sums = _sum_by(block.word, np.hstack([block.counts.reshape(len(entries), -1), fits[:, :, 0]]))
     return pa.table({"word": model["word"], "sums": _as_lists(sums)})
 
 
 def _mixes(entries: pa.Table, model: pa.Table) -> pa.Table:
-    block = _Block(entries, model, 1)
+    block = _Block(entries, model, 1, MIX_TOLERANCE)
     return pa.table({"text": block.text_ids, "shares": _as_lists(block.mixes[:, 0])})
 
 
 class _Block:
     """A block's words shared out among the topics. Arrays have axes for start and topic last."""
 
-    def __init__(self, entries: pa.Table, model: pa.Table, n_starts: int):
+    def __init__(self, entries: pa.Table, model: pa.Table, n_starts: int, tolerance: float):
         entries = entries.sort_by("text")
-        self.text_ids, firsts, _, sizes = np.unique_all(entries["text"].to_numpy())
+        self.text_ids, sizes = np.unique(entries["text"].to_numpy(), return_counts=True)
         self.word = pc.index_in(entries["word"], model["word"]).to_numpy()
         self.weight = entries["weight"].to_numpy()[:, None, None]
         word_shares = pc.list_flatten(model["shares"]).to_numpy().reshape(len(model), n_starts, -1)
         entry_shares = word_shares[self.word]
 
-        self.mixes = np.full((len(sizes), *word_shares.shape[1:]), 1 / word_shares.shape[2])
-        for _ in range(MIX_UPDATES):
-            self.counts = entry_shares * np.repeat(self.mixes, sizes, axis=0)
-            self.likelihood = self.counts.sum(axis=2, keepdims=True)
-            self.counts *= self.weight / self.likelihood
-            self.mixes = np.add.reduceat(self.counts, firsts) + PRIOR_COUNT
-            self.mixes /= self.mixes.sum(axis=2, keepdims=True)
+        self.mixes = settled_mixes(entry_shares, self.weight, sizes, tolerance)
+        self.counts = entry_shares * np.repeat(self.mixes, sizes, axis=0)
+        self.likelihood = self.counts.sum(axis=2, keepdims=True)
+        self.counts *= self.weight / self.likelihood
+
+
+def settled_mixes(
+    shares: np.ndarray, weights: np.ndarray, sizes: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Each text's mix of topics, from the `shares` and `weights` of its `sizes` consecutive words.
+
+    A text leaves the loop as soon as it has settled, so the others have no effect on its mix.
+    """
+    mixes = np.full((len(sizes), *shares.shape[1:]), 1 / shares.shape[2])
+    moving = np.arange(len(sizes))
+    while len(moving):
+        counts = shares * np.repeat(mixes[moving], sizes, axis=0)
+        counts *= weights / counts.sum(axis=2, keepdims=True)
+        updated = np.add.reduceat(counts, np.cumsum(sizes) - sizes) + PRIOR_COUNT
+        updated /= updated.sum(axis=2, keepdims=True)
+        goes_on = np.abs(updated - mixes[moving]).max(axis=(1, 2)) > tolerance
+        mixes[moving] = updated
+        if not goes_on.all():
+            own = np.repeat(goes_on, sizes)
+            moving, sizes = moving[goes_on], sizes[goes_on]
+            shares, weights = shares[own], weights[own]
+    return mixes
 
 
 def _sum_by(group: np.ndarray, values: np.ndarray) -> np.ndarray:

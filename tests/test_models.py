@@ -26,7 +26,7 @@ from tallyhouse.models.returns import return_risk_model
 from tallyhouse.models.segments import shopper_segments
 from tallyhouse.models.sentiment import review_sentiment
 from tallyhouse.models.tiers import cross_validate, shopper_tier_model
-from tallyhouse.models.topics import discover_topics, review_topics
+from tallyhouse.models.topics import MIX_TOLERANCE, discover_topics, review_topics, settled_mixes
 from tallyhouse.models.training import has_settled
 from tests.support import assert_rows, at, sample_tables, sql_rows, stored_rows, write_tables
 
@@ -415,3 +415,15 @@ def test_no_shopper_is_scored_by_a_model_that_saw_them(frame):
     assert scored[5] == (1, "basic", 1.0)
     assert scored[6] == (None, "basic", pytest.approx(5 / 6))
     assert_rows(cross_validate(frame(rows[5:6], schema)), [(5, "gold", 1, None, None)])
+
+
+def test_a_topic_mix_is_updated_until_it_has_settled():
+    # The topics are much alike, so the mix of a long text creeps towards its optimum.
+    shares = np.array([[[0.52, 0.48]], [[0.48, 0.52]], [[0.9, 0.1]]])
+    weights = np.array([600.0, 400.0, 1.0])[:, None, None]
+    mixes = settled_mixes(shares, weights, np.array([2, 1]), MIX_TOLERANCE)
+    first = np.linspace(1e-6, 1 - 1e-6, 100_001)
+    fit = 600 * np.log(0.48 + 0.04 * first) + 400 * np.log(0.52 - 0.04 * first)
+    best = first[np.argmax(fit + 0.1 * np.log(first * (1 - first)))]
+    assert mixes[0, 0, 0] == pytest.approx(best, abs=1e-4)
+    assert (mixes[1] == settled_mixes(shares[2:], weights[2:], np.array([1]), MIX_TOLERANCE)).all()
