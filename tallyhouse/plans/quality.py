@@ -13,6 +13,7 @@ from tallyhouse.operators import outliers, quality
 from tallyhouse.operators.linking import link_records
 from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.operators.series import unbroken_runs
+from tallyhouse.operators.spelling import similar_strings
 from tallyhouse.sources.catalog import read_distinct, read_table
 
 
@@ -170,3 +171,10 @@ def duplicate_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts of one person: those linked by any chain of shared emails or phones."""
     shoppers = read_table(spark, data_dir, "shoppers")
     return link_records(shoppers, "shopper_id", [clean_label("email"), clean_phone("phone")])
+
+
+def similar_emails(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Find the accounts whose email may be a mistyping of another's, and name the closest match."""
+    shoppers = read_table(spark, data_dir, "shoppers")
+    emails = shoppers.withColumn("clean_email", clean_label("email"))
+    return similar_strings(emails, "shopper_id", "clean_email", max_edits)
