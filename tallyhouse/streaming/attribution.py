@@ -1,13 +1,13 @@
 """Matching purchase events to the clicks that led to them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.domain.shop import CLICK_SPAN, is_kind
 from tallyhouse.functions.timestamps import period_number
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.streaming.events import on_time_events
+from tallyhouse.streaming.events import is_on_time, on_time_events
 from tallyhouse.streaming.job import StreamJob
 
 PAIRS_SCHEMA = """
@@ -26,6 +26,9 @@ class ClickMatches(StreamJob):
 
     columns = ("event_ts", "event_kind", "shopper_id", "product_id")
 
+    def counts(self) -> Column:
+        return is_on_time() & (is_kind("click") | is_kind("purchase"))
+
     def writers(self) -> dict[str, DataStreamWriter]:
         period = period_number("event_ts", CLICK_SPAN / PERIODS_PER_SPAN)
         in_reach = F.explode(F.sequence(period - PERIODS_PER_SPAN, period))

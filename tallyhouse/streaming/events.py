@@ -1,4 +1,4 @@
-"""Event time for the activity stream."""
+"""Event time for streams."""
 
 from datetime import timedelta
 
@@ -16,20 +16,20 @@ WATERMARK_DELAY = MAX_DELAY + timedelta(seconds=1)
 CLOCK_LEAD = timedelta(days=365 * 2000)
 
 
-def is_on_time() -> Column:
+def is_on_time(time: str = "event_ts", arrival: str = "logged_ts") -> Column:
     """Whether an event is on time; one without a time is not."""
-    happened = F.col("event_ts")
-    return happened.isNotNull() & F.col("logged_ts").between(happened, happened + MAX_DELAY)
+    happened = F.col(time)
+    return happened.isNotNull() & F.col(arrival).between(happened, happened + MAX_DELAY)
 
 
-def to_clock(ts: ColumnOrName) -> Column:
+def to_clock(ts: ColumnOrName, lead: timedelta = CLOCK_LEAD) -> Column:
     """A wall-clock time as the instant that watermarks and windows need, in any time zone."""
-    return F.timestamp_micros(epoch_micros(ts) + CLOCK_LEAD // MICROSECOND)
+    return F.timestamp_micros(epoch_micros(ts) + lead // MICROSECOND)
 
 
-def from_clock(clock: ColumnOrName) -> Column:
+def from_clock(clock: ColumnOrName, lead: timedelta = CLOCK_LEAD) -> Column:
     """The reverse of `to_clock`."""
-    return period_start(F.unix_micros(clock) - CLOCK_LEAD // MICROSECOND, MICROSECOND)
+    return period_start(F.unix_micros(clock) - lead // MICROSECOND, MICROSECOND)
 
 
 def duration(length: timedelta) -> str:

@@ -6,7 +6,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import default_settings
@@ -32,6 +33,13 @@ STREAM_SETTINGS = {
 BACKLOG_SETTINGS = STREAM_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
+def current_folder(spark: SparkSession, folder: str) -> str:
+    """Where the job that was given `folder` keeps its outputs now, however often it was rebuilt."""
+    while Folder(spark, folder).has("rebuilt"):
+        folder = f"{folder}/rebuilt"
+    return folder
+
+
 class StreamJob(ABC):
     """A job that keeps its inbox, checkpoints and outputs under one folder.
 
@@ -59,6 +67,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer for everything that it has processed. Ask between batches."""
 
+    def counts(self) -> Column:
+        """Whether a row of the feed can change any output."""
+        return F.lit(True)
+
     def source(self) -> DataFrame:
         """The inbox as a stream with the table's declared schema."""
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
@@ -106,12 +118,13 @@ class StreamJob(ABC):
         """Play the stored table through the job in order of arrival, and return the result.
 
         A second replay on the same folder finishes what the first one left, and adds every row that
-        has joined the table since. If such a row belongs to a past that the job has closed, the
-        whole table is played anew in the subfolder `rebuilt`, which holds the outputs from then on.
+        has joined the table since. If such a row `counts` and belongs to a past that the job has
+        closed, the whole table is played anew in the subfolder `rebuilt`, which holds the outputs
+        from then on. Readers find them with `current_folder`.
         """
         feed = self.staged(read_checked(self.spark, data_dir, self.table))
         new, overtaken = self.inbox.undelivered(feed, feed.columns[0], self.arrival)
-        if self.closes_the_past and not overtaken.isEmpty():
+        if self.closes_the_past and not overtaken.where(self.counts()).isEmpty():
             log.warning("%s has gained older rows; using %s/rebuilt", self.table, self.folder)
             return type(self)(self.spark, f"{self.folder}/rebuilt").replay(data_dir)
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -38,6 +38,9 @@ class ThinnedEvents(StreamJob):
         self.kept = StoredTable(spark, f"{folder}/kept", EVENTS_SCHEMA)
         self.pending = StoredTable(spark, f"{folder}/pending", EVENTS_SCHEMA)
 
+    def counts(self) -> Column:
+        return is_on_time() & F.isnotnull("shopper_id") & F.isnotnull("event_kind")
+
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"kept": self.source().writeStream.foreachBatch(self.process)}
 

@@ -90,6 +90,9 @@ class SlidingTraffic(WindowedCounts):
 
     columns = ("event_ts", "event_kind")
 
+    def counts(self) -> Column:
+        return is_on_time()
+
     def aggregate(self, stream: DataFrame) -> DataFrame:
         errors = F.sum(F.when(is_kind("error"), 1).otherwise(0))
         return (
@@ -108,6 +111,9 @@ class SessionCounts(WindowedCounts):
 
     columns = ("event_ts", "shopper_id")
 
+    def counts(self) -> Column:
+        return is_on_time() & F.isnotnull("shopper_id")
+
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return (
             on_time_events(stream.where(F.isnotnull("shopper_id")), "shopper_id")

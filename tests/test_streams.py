@@ -1,15 +1,18 @@
 """Stream jobs, fed by hand one small batch at a time and restarted for each."""
 
+import random
 from datetime import timedelta
 from pathlib import Path
 
 from tallyhouse.sources.catalog import SCHEMAS
 from tallyhouse.streaming.alerts import PollutionAlerts
 from tallyhouse.streaming.attribution import ClickMatches
+from tallyhouse.streaming.job import current_folder
 from tallyhouse.streaming.landing import EventLanding
+from tallyhouse.streaming.outages import SilentStations, stream_silent_stations
 from tallyhouse.streaming.repeats import ThinnedEvents
 from tallyhouse.streaming.windows import HourlyCounts, SessionCounts
-from tests.support import assert_rows, at, write_tables
+from tests.support import assert_matches_definition, assert_rows, at, write_tables
 
 
 def minute(number):
@@ -106,3 +109,39 @@ def test_corrections_update_and_withdraw_alerts(spark, frame, tmp_path):
     assert alerts_after(2, received=20, pm25=90.0) == [(2, "Ay")]
     assert alerts_after(3, received=9999, pm25=None) == []
     assert alerts_after(4, received=30, pm25=99.0) == []
+
+
+def sign(station, measured, delay=0):
+    times = {"measured_ts": minute(measured), "received_ts": minute(measured + delay)}
+    return {"reading_id": hash((station, measured, delay)), "station_id": station, **times}
+
+
+def test_a_silence_is_stored_while_it_lasts_and_then_closed_or_withdrawn(spark, tmp_path):
+    def stored_after(*signs):
+        feed(SilentStations(spark, str(tmp_path)), *signs)
+        return sorted(row[:3] for row in job.alerts.read().where("NOT is_withdrawn").collect())
+
+    job = SilentStations(spark, str(tmp_path))
+    assert stored_after(sign(1, 0), sign(2, 0), sign(3, 0), sign(3, 179), sign(3, 999, -820)) == []
+    assert stored_after(sign(3, 186)) == [(1, minute(0), None), (2, minute(0), None)]
+    assert_rows(job.result().select("silent_hours"), [(3.1,), (3.1,)])
+    assert stored_after(sign(2, 180, delay=10), sign(1, 179, delay=11)) == [(1, minute(0), None)]
+    stored_after(sign(1, 360))
+    assert_rows(job.result(), [(1, minute(0), minute(360), 6.0)])
+    stored_after(sign(1, 351, delay=10), sign(3, 361))
+    assert_rows(job.result(), [(1, minute(0), minute(351), 5.85), (2, minute(180), None, 181 / 60)])
+
+
+def test_only_an_older_row_that_counts_rebuilds_a_stream(spark, tmp_path):
+    def folder_after(name, readings):
+        data_dir = write_tables(tmp_path / name, readings=readings)
+        result = stream_silent_stations(spark, data_dir, out)
+        assert_matches_definition(result, stream_silent_stations, data_dir)
+        return current_folder(spark, out)
+
+    rng, out, micro = random.Random(0), str(tmp_path / "out"), 1 / 60_000_000
+    times = [60 * rng.randrange(40) + rng.choice([0, 0, micro, -micro, 7]) for _ in range(300)]
+    signs = [sign(rng.randrange(15), time, rng.choice([0, 3, 10, 11, -1])) for time in times]
+    assert folder_after("first", signs) == out
+    assert folder_after("late", [*signs, sign(1, -500, delay=11)]) == out
+    assert folder_after("on_time", [*signs, sign(1, -500)]) == f"{out}/rebuilt"
