@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import record
 from tallyhouse.functions.timestamps import period_number
 from tallyhouse.operators.joins import attach
-from tallyhouse.operators.ordered import accumulate, previous_value
+from tallyhouse.operators.ordered import accumulate, previous_value, running_count
 from tallyhouse.operators.timeline import Timeline
+from tallyhouse.sources.scratch import checkpointed
 
 
 def sessions(
@@ -53,6 +54,30 @@ def sessions(
     )
 
 
+def session_steps(
+    events: DataFrame, timeline: Timeline, gap: timedelta, *columns: str
+) -> DataFrame:
+    """Each event's keys and `columns`, with its `step_no` from 1 within its session.
+
+    `session_start`, the position of its first event among those of the key, names the session.
+    """
+    keys, time, position = timeline.keys, timeline.time, F.col("_position")
+    linked = accumulate(
+        timeline.placed(events).select(*timeline.columns, *columns),
+        keys,
+        [time, timeline.event_id],
+        _before=previous_value(time),
+        _position=running_count(),
+    )
+    opens = F.when(F.col(time) <= F.col("_before") + gap, None).otherwise(position)
+    marked = checkpointed(linked.select(*keys, *columns, position, opens.alias("_opens")))
+    start = F.coalesce("_opens", "_opened")
+    opened = previous_value("_opens")
+    return accumulate(marked, keys, ["_position"], sample_all=True, _opened=opened).select(
+        *keys, start.alias("session_start"), (position - start + 1).alias("step_no"), *columns
+    )
+
+
 def transitions(events: DataFrame, timeline: Timeline, gap: timedelta, kind: str) -> DataFrame:
     """Count which `to_kind` directly follows which `from_kind` within sessions.
 

@@ -14,7 +14,9 @@ from tallyhouse.operators import baskets, centrality, engagement, journeys
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordered import accumulate, running_count, running_sum
 from tallyhouse.operators.ranking import tile_scores, top_k
+from tallyhouse.operators.sequences import frequent_sequences
 from tallyhouse.operators.timeline import Timeline, match_as_of, trailing_totals, with_next_time
+from tallyhouse.operators.triangles import triangle_counts
 from tallyhouse.sources.catalog import read_distinct, read_table
 from tallyhouse.sources.scratch import checkpointed
 
@@ -27,6 +29,14 @@ def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return SHOPPER_TIMELINE.placed(events)
 
 
+def _browsing_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The product of every view, and the shoppers' moves from one product to the next."""
+    events = _events(spark, data_dir, "event_kind", "product_id")
+    views = checkpointed(events.where(is_kind("view") & F.isnotnull("product_id")))
+    moves = journeys.moves(views, SHOPPER_TIMELINE, SESSION_GAP, "product_id")
+    return views.select("product_id"), moves
+
+
 def _line_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase lines with the cleaned brand of their product."""
     brands = read_table(spark, data_dir, "products").select(
@@ -82,13 +92,32 @@ def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A move is two neighbouring views of different products by one shopper within 30 minutes.
     """
-    events = _events(spark, data_dir, "event_kind", "product_id")
-    views = checkpointed(events.where(is_kind("view") & F.isnotnull("product_id")))
-    moves = journeys.moves(views, SHOPPER_TIMELINE, SESSION_GAP, "product_id")
-    ranks = centrality.pagerank(views.select("product_id"), moves)
+    ranks = centrality.pagerank(*_browsing_graph(spark, data_dir))
     return ranks.withColumnRenamed("node", "product_id")
 
 
+def product_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how tightly knit each product's browsing neighbourhood is, by its triangles.
+
+    Two products are neighbours if any shopper has moved from viewing one to viewing the other.
+    """
+    counts = triangle_counts(*_browsing_graph(spark, data_dir))
+    return counts.withColumnRenamed("node", "product_id")
+
+
+def frequent_event_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    min_share: Fraction = Fraction(1, 20),
+    min_sessions: int = 50,
+) -> DataFrame:
+    """Find all orders of event kinds that at least 5% of the sessions, and 50, go through."""
+    events = _events(spark, data_dir, "event_kind").where(F.isnotnull("event_kind"))
+    steps = journeys.session_steps(events, SHOPPER_TIMELINE, SESSION_GAP, "event_kind")
+    session = ["shopper_id", "session_start"]
+    return frequent_sequences(steps, session, "event_kind", min_share, min_sessions)
+
+
 def funnel(spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=6)) -> DataFrame:
     """Count the shoppers who get from view to click to purchase, each step within six hours.
 
