@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain.readings import PM25_LIMIT, read_hourly_pm25
 from tallyhouse.functions.timestamps import HOUR, month_start, period_start
 from tallyhouse.operators import series
+from tallyhouse.operators.change_points import level_segments
 from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.catalog import read_distinct, read_table
 from tallyhouse.sources.scratch import checkpointed
@@ -145,3 +146,16 @@ def pollution_episodes(spark: SparkSession, data_dir: str, min_hours: int = 3) -
             F.col("mean").alias("mean_pm25"),
         )
     )
+
+
+def pollution_level_shifts(spark: SparkSession, data_dir: str, min_hours: int = 6) -> DataFrame:
+    """Find when each station's pm25 shifted, by the best split into stretches of constant mean."""
+    hourly = read_hourly_pm25(spark, data_dir)
+    return level_segments(hourly, STATION, "hour", "pm25", min_hours).select(
+        "station_id",
+        "segment_no",
+        period_start("first_step", HOUR).alias("first_hour_ts"),
+        period_start("last_step", HOUR).alias("last_hour_ts"),
+        F.col("n_steps").alias("n_hours"),
+        F.col("mean").alias("mean_pm25"),
+    )
