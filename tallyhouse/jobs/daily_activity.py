@@ -92,3 +92,19 @@ def approx_distinct_shoppers(
     folder = output_folder(spark, out_dir, "approx_distinct_shoppers")
     stored = save_table(daily, f"{folder}/daily_shopper_sketches")
     return sketches.distinct_estimates(stored).withColumnRenamed("estimate", "shoppers_estimate")
+
+
+def audience_overlap(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_lag: int = 28
+) -> DataFrame:
+    """Estimate how many of each day's shoppers are back 1 to 28 days later, from stored sketches.
+
+    No shopper is shuffled: the events become one small sketch a day, in the table
+    `daily_audiences`.
+    """
+    activity = read_checked(spark, data_dir, "activity")
+    daily = sketches.daily_samples(activity, "logged_ts", "shopper_id")
+    folder = output_folder(spark, out_dir, "audience_overlap")
+    overlaps = sketches.overlap_estimates(save_table(daily, f"{folder}/daily_audiences"), max_lag)
+    share = F.least(F.col("n_shared") / F.col("n_first"), F.lit(1.0))
+    return overlaps.withColumn("return_share", share)

@@ -12,6 +12,8 @@ from tallyhouse.operators.joins import with_group_summary
 
 # 2^16 registers: at most 64 KB a sketch, for a standard error of 0.4%.
 SKETCH_LOG_SIZE = 16
+# At most 256 KB a sketch, for a standard error of 0.8% in the size of one set.
+THETA_LOG_SIZE = 14
 
 
 def daily_sketches(df: DataFrame, time: str, column: str) -> DataFrame:
@@ -40,6 +42,44 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
+def daily_samples(
+    df: DataFrame, time: str, column: str, log_size: int = THETA_LOG_SIZE
+) -> DataFrame:
+    """One theta `sketch` of the non-null values of `column` per `day`.
+
+    It holds at least the 2^`log_size` lowest hashes. Unlike a HyperLogLog, it can be intersected.
+    """
+    return (
+        df.dropna(subset=[time, column])
+        .groupBy(F.to_date(time).alias("day"))
+        .agg(F.theta_sketch_agg(column, log_size).alias("sketch"))
+    )
+
+
+def overlap_estimates(
+    samples: DataFrame, max_lag: int, log_size: int = THETA_LOG_SIZE
+) -> DataFrame:
+    """Compare each `day` of `daily_samples` with those 1 to `max_lag` `lag_days` later.
+
+    Estimates the values `n_first` and `n_later` of either day and the `n_shared` of both, with the
+    standard error of the last as `shared_error`. That is 0 while both sketches hold all their
+    values.
+    """
+    lags = F.explode(F.sequence(F.lit(1), F.lit(max_lag))).alias("lag_days")
+    pairs = (
+        samples.select("day", "sketch", lags)
+        .withColumn("later_day", F.date_add("day", "lag_days"))
+        .join(samples.select("day", "sketch").toDF("later_day", "later"), "later_day")
+    )
+    sets = F.col("sketch"), F.col("later"), F.theta_intersection("sketch", "later")
+    counts = pairs.select("day", "lag_days", *map(F.theta_sketch_estimate, sets))
+    # Each shared value is in both sketches with the chance that the larger day leaves it.
+    one_in = F.greatest(F.greatest("n_first", "n_later") / 2**log_size, F.lit(1.0))
+    error = F.sqrt(F.greatest("n_shared", one_in) * (one_in - 1))
+    counts = counts.toDF("day", "lag_days", "n_first", "n_later", "n_shared")
+    return counts.withColumn("shared_error", error)
+
+
 def estimate_percentiles(
     df: DataFrame, keys: Sequence[str], column: str, percents: Sequence[int], rank_error: float
 ) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.jobs.daily_activity import approx_distinct_shoppers
 from tallyhouse.operators.sampling import bootstrap_mean, sample_strata
-from tallyhouse.operators.sketches import heavy_hitters
+from tallyhouse.operators.sketches import daily_samples, heavy_hitters, overlap_estimates
 from tallyhouse.plans.estimates import approx_quantiles, bootstrap_mean_interval, stratified_sample
 from tests.support import assert_rows, sql_rows
 
@@ -100,3 +100,16 @@ def test_bootstrap_is_repeatable_and_exact_for_equal_values(frame):
     assert_rows(
         intervals.where("n_rows < 60"), [("equal", 9, 3.0, 3.0, 3.0), (None, 1, 5.0, 5.0, 5.0)]
     )
+
+
+def test_overlaps_are_within_their_stated_error(spark):
+    # Day d has the 20,000 values from 1,500 d on, so days n apart share 20,000 - 1,500 n.
+    visits = spark.range(12 * 20_000).selectExpr(
+        "date_add(DATE '2024-11-01', int(id div 20000)) AS ts",
+        "id % 20000 + 1500 * (id div 20000) AS visitor",
+    )
+    samples = daily_samples(visits.union(visits), "ts", "visitor", log_size=10)
+    rows = overlap_estimates(samples, max_lag=20, log_size=10).collect()
+    misses = [abs(row.n_shared - 20_000 + 1500 * row.lag_days) / row.shared_error for row in rows]
+    assert len(rows) == 66 and 0.3 < max(misses) < 3
+    assert all(row.shared_error < 700 for row in rows)
