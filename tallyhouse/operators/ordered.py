@@ -81,6 +81,19 @@ class Running:
         return F.sum(value) if self.additive else F.last(value, ignorenulls=True)
 
 
+class _Least(Running):
+    """A running value that is the least non-null occurrence."""
+
+    def slice_summary(self, order: Sequence[str]) -> Column:
+        return F.min(self.value)
+
+    def combine(self, local: Column, carry: Column) -> Column:
+        return F.least(local, carry)
+
+    def _fold(self, value: Column) -> Column:
+        return F.min(value)
+
+
 def running_sum(value: ColumnOrName) -> Running:
     """The sum over this row and all before it; null adds nothing."""
     return Running(as_column(value), Reach.THROUGH, additive=True)
@@ -106,6 +119,11 @@ def next_value(value: ColumnOrName) -> Running:
     return Running(as_column(value), Reach.AFTER, additive=False)
 
 
+def least_before(value: ColumnOrName) -> Running:
+    """The least non-null value before this row."""
+    return _Least(as_column(value), Reach.BEFORE, additive=False)
+
+
 def accumulate(
     df: DataFrame,
     keys: Sequence[str],

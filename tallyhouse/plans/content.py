@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain.shop import is_rated
-from tallyhouse.functions.numeric import sum_or_zero
+from tallyhouse.functions.numeric import sum_or_zero, wide_integer
 from tallyhouse.functions.parsing import json_int, json_members
 from tallyhouse.operators import vocabulary
 from tallyhouse.operators.joins import look_up, with_group_summary
 from tallyhouse.operators.ranking import keep_latest
+from tallyhouse.operators.skyline import skyline
 from tallyhouse.sources.catalog import read_distinct, read_table
 from tallyhouse.sources.scratch import checkpointed
 
@@ -94,3 +95,35 @@ def product_ratings(spark: SparkSession, data_dir: str, prior_votes: int = 10) -
         (stars / n).alias("mean_stars"),
         ((stars + prior_votes * F.col("prior")) / (n + prior_votes)).alias("fair_stars"),
     )
+
+
+def unbeaten_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find in each category the products that no other beats on price, rating and size together.
+
+    Only rated products with a price and a carton of three positive sides compete.
+    """
+    ratings = (
+        read_distinct(spark, data_dir, "reviews", "product_id", "stars")
+        .where(is_rated())
+        .groupBy("product_id")
+        .agg(F.count("*").alias("n_reviews"), F.sum("stars").alias("stars"))
+    )
+    price, stars, n = F.col("list_cents"), F.col("stars"), F.col("n_reviews")
+    length, width, height = (F.col(f"carton.{side}_mm") for side in ("length", "width", "height"))
+    products = (
+        read_table(spark, data_dir, "products")
+        .where((price > 0) & (length > 0) & (width > 0) & (height > 0))
+        .withColumn("cubic_mm", wide_integer(length) * width * height)
+        .select("product_id", "category", price, "cubic_mm")
+        .join(ratings, "product_id")
+    )
+    # The quotient has 25 decimals, which tell apart any two means of up to 10^12 ratings.
+    exact_mean = stars.cast("decimal(13, 0)") / n.cast("decimal(24, 0)")
+    return skyline(products, ["category"], [price, F.col("cubic_mm"), -exact_mean]).select(
+        "product_id",
+        "category",
+        price,
+        n,
+        (stars / n).alias("mean_stars"),
+        (F.col("cubic_mm").cast("double") / 1_000_000).alias("litres"),
+    )
