@@ -1,3 +1,3 @@
 """Data analysis on Spark: quality checks, summaries, statistics, streams and models."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
