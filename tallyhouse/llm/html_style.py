@@ -17,15 +17,24 @@ SCREEN_PIXELS = {"width": 1280, "height": 800}
 SCREEN_FEATURES = ("orientation:landscape", "hover:hover", "pointer:fine", "color", "hover")
 PIXELS_PER_EM = 16
 
+# The properties that matter, with their values. A browser skips a declaration of any other value.
+_VALUES = {
+    "display": """none contents block flow-root flex -webkit-box grid list-item inline inline-block
+        inline-flex inline-grid inline-table table table-caption table-cell table-row
+        table-row-group table-header-group table-footer-group""".split(),
+    "visibility": "visible hidden collapse".split(),
+    "white-space": "normal nowrap pre pre-line pre-wrap break-spaces".split(),
+    "flex-direction": "row row-reverse column column-reverse".split(),
+}
+_VALUES_OF_ALL = ("inherit", "initial", "unset", "revert")
 # What each part adds to a selector's specificity. A style attribute outranks every selector.
 _TYPE, _CLASS, _ID, _INLINE = (2 ** (20 * level) for level in range(4))
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->|<!\[CDATA\[|\]\]>", re.DOTALL)
 _QUOTED = r""""[^"\n]*+"|'[^'\n]*+'"""
 _STATEMENT = re.compile(rf"((?:{_QUOTED}|[^{{}};])*+)([{{}};]|\Z)")
 _PRELUDE = re.compile(r"\s*(@[\w-]+)?(.*)", re.DOTALL)
 _DECLARATION = re.compile(
-    r"(?:^|;)\s*+(display|visibility|white-space|flex-direction)\s*+:\s*+([a-z-]++)[a-z\s-]*+"
-    r"(!\s*+important)?\s*+(?=;|\Z)"
+    rf"(?:^|;)\s*+({'|'.join(_VALUES)})\s*+:\s*+([a-z-]++)[a-z\s-]*+(!\s*+important)?\s*+(?=;|\Z)"
 )
 _NAME = r"(?:[\w-]|\\.)++"
 _NESTED = r"(?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+"
@@ -100,8 +109,11 @@ def apply_styles(root: Element, sheets: list[Element]) -> None:
 
 def _declarations(text: str, specificity: int, first: int = 0) -> list[tuple]:
     """Tuples that end in a property and its value, and sort as the cascade ranks them."""
-    found = enumerate(_DECLARATION.findall(text.lower()), first)
-    return [(bool(mark), specificity, order, name, value) for order, (name, value, mark) in found]
+    return [
+        (bool(important), specificity, order, name, value)
+        for order, (name, value, important) in enumerate(_DECLARATION.findall(text.lower()), first)
+        if value in _VALUES[name] or value in _VALUES_OF_ALL
+    ]
 
 
 def _suits_screen(media: str) -> bool:

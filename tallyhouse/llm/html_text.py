@@ -16,7 +16,6 @@ from tallyhouse.llm.html_tree import (
     NEVER_SHOWN,
     PARAGRAPHS,
     PREFORMATTED,
-    ROW_GROUPS,
     Element,
     build_tree,
 )
@@ -29,16 +28,21 @@ COLUMN_GAP = "  "
 
 # How a browser displays each element unless a style says otherwise. All others are inline.
 _DISPLAYS = {
-    **dict.fromkeys([*BLOCKS, "html", "body", "caption", "option"], "block"),
+    **dict.fromkeys([*BLOCKS, "html", "body", "caption", "option", "text"], "block"),
     **dict.fromkeys(CELLS, "table-cell"),
-    **dict.fromkeys(ROW_GROUPS, "table-row-group"),
+    "thead": "table-header-group",
+    "tbody": "table-row-group",
+    "tfoot": "table-footer-group",
     "li": "list-item",
     "table": "table",
     "tr": "table-row",
 }
-_GROUPS = {"table-row-group", "table-header-group", "table-footer-group"}
+# The groups of rows, with their order in a table.
+_GROUPS = {"table-header-group": -1, "table-row-group": 0, "table-footer-group": 1}
 _TABLE_PARTS = {*_GROUPS, "table-row", "table-cell"}
-_OWN_LINE = set("block flex flow-root grid list-item table inline-table table-caption".split())
+_OWN_LINE = set(
+    "block flow-root flex -webkit-box grid list-item table inline-table table-caption".split()
+)
 _VISIBILITIES = {"visible": True, "initial": True, "hidden": False, "collapse": False}
 # The white space that is kept. Until the end it is held as characters that nothing collapses.
 _KEPT = {"pre-line": "\n", "normal": "", "nowrap": ""}
@@ -220,7 +224,7 @@ class _Flow:
 
     def _fill_grid(self, parts: _Nodes, inherited: _Inherited, grid: "_Grid") -> _Steps:
         """Put the cells into the grid. The caption and any stray content go before the table."""
-        for part in parts:
+        for part in sorted(parts, key=lambda part: _GROUPS.get(_display(part), 0)):
             display = _display(part)
             if display == "table-cell" or display not in (None, "none") and part.tag in CELLS:
                 lines = yield from self._boxed(part, inherited)
@@ -345,8 +349,9 @@ def _display(node: Element | str) -> str | None:
     stated = node.style.get("display", "revert")
     if stated not in ("revert", "inherit"):
         return stated
-    is_closed = node.tag == "dialog" and "open" not in node.attributes
-    return "none" if is_closed or "hidden" in node.attributes else _DISPLAYS.get(node.tag, "inline")
+    attributes = node.attributes
+    is_closed = "popover" in attributes or node.tag == "dialog" and "open" not in attributes
+    return "none" if is_closed or "hidden" in attributes else _DISPLAYS.get(node.tag, "inline")
 
 
 def _content(element: Element) -> _Nodes:

@@ -17,7 +17,7 @@ BLOCKS = PARAGRAPHS | set(
 )
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 NEVER_SHOWN = (_RAW_TEXT - PREFORMATTED) | set(
-    "audio canvas datalist defs desc metadata rp template video".split()
+    "annotation audio canvas datalist defs desc metadata rp template video".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
@@ -76,7 +76,10 @@ def build_tree(html: str) -> tuple[Element, list[Element]]:
         tag, position = name.lower(), markup.end()
         if slash:
             builder.end(tag)
-        elif tag and builder.start(tag, attributes) and tag in _RAW_TEXT:
+            continue
+        # The title of a drawing is an ordinary element, which ends with the drawing at the latest.
+        is_raw = tag in _RAW_TEXT and not (tag == "title" and builder.foreign_depth())
+        if tag and builder.start(tag, attributes) and is_raw:
             closing = _RAW_TEXT_END[tag].search(html, position)
             text = html[position : closing and closing.start()]
             builder.open[-1].children.append(_unescaped(text) if tag == "textarea" else text)
@@ -120,7 +123,7 @@ class _Builder:
             only = self.root if tag == "html" else self.open[0]
             only.attributes = _attributes(source) | only.attributes
             return False
-        while tag in _ENDS_FOREIGN and (depth := self._foreign_depth()):
+        while tag in _ENDS_FOREIGN and (depth := self.foreign_depth()):
             self._close_from(depth)
         if tag == "head" or tag in _TABLE_PARTS and not self._make_room_in_table(tag):
             return False
@@ -137,7 +140,7 @@ class _Builder:
         if tag == "style" and "template" not in self._depths:
             self.sheets.append(element)
         # Only in embedded SVG and MathML does a slash close an element.
-        if tag in _VOID or source.endswith("/") and (tag in _FOREIGN or self._foreign_depth()):
+        if tag in _VOID or source.endswith("/") and (tag in _FOREIGN or self.foreign_depth()):
             self.open[-1].children.append(element)
             return False
         self._push(element)
@@ -208,7 +211,8 @@ class _Builder:
             self.start("tbody")
         return True
 
-    def _foreign_depth(self) -> int:
+    def foreign_depth(self) -> int:
+        """The depth of the SVG or MathML element whose rules apply here, or 0."""
         is_possible = "svg" in self._depths or "math" in self._depths
         return self._find(_FOREIGN, _HTML_IN_FOREIGN) if is_possible else 0
 

@@ -56,12 +56,14 @@ BOXES = [
     ("<div style='display:flex'><b>one</b><b>two<br>three</b></div>", "one\ntwo\nthree"),
     ("<div style='display:flex;flex-direction:column'><b>one</b><b>two</b></div>", "one\ntwo"),
     ("<table style='display:block'><tr><td>aa<td>b<tr><td>c<td>d", "aa  b\nc   d"),
+    ("<table><tfoot><td>c<tbody><td>b<thead><td>a", "a\nb\nc"),
     ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d", "a  b\n   c\nd"),
     ("a <i style='white-space:pre'>b  c</i>", "a b  c"),
     ("<p style='white-space:pre-line'>d  e\nf", "d e\nf"),
 ]
 MENDED = [
     ("<svg><title/><style/><text>a</text></svg><p>b", "a\n\nb"),
+    ("<svg><text>a</text><text>b</text><title>never closed</svg>c", "a\nb\nc"),
     ("<svg hidden><g><p>a", "a"),
     ("<b hidden>a<p>b</b>shown</p>", "shown"),
     ("<p><b hidden>a</p><p>b</b>c", "c"),
@@ -75,6 +77,7 @@ STYLED = [
     (".tab{display:none} .tab.on{display:block}", "<p class=tab>a<p class='tab on'>b", "b"),
     (".a{display:none} .b{display:block}", "<p class='b a'>a", "a"),
     (".menu .sub{display:none}", "<p class=menu>a<b><i class=sub>b</i></b></p><i class=sub>", "a"),
+    ("b{display:none} b{display:nonsense} div{display:hidden}", "<div>a</div><b>b</b>c", "a\nc"),
     ("b{display:none!important}", "<b style='display:inline'>a</b>c", "c"),
     ("#x{display:none} b.y.z{display:inline}", "<b id=x class='y z'>a</b>c", "c"),
     ("@media (max-width:40em){b{display:none}} @media screen{i{display:none}}", "<b>a<i>b", "a"),
