@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import whole_quotient
 from tallyhouse.llm.forest import Forest
 from tallyhouse.llm.vectors import as_matrix, is_finite, longest, one_per_id, rows_per_block
-from tallyhouse.operators.joins import attach, broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, look_up
 from tallyhouse.operators.linking import connected_components
 from tallyhouse.operators.ordered import accumulate, running_count
 from tallyhouse.session import shuffle_partitions
@@ -62,7 +62,7 @@ def near_duplicate_vectors(
     vectors = rows.where(has_direction).withColumnRenamed("id", "point")
     (width,) = vectors.agg(F.max(F.size("vector"))).first()
     # 128 bits stand for a vector wherever it is only compared.
-    digest = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)])
+    digest = F.struct(*[F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)])
     digests = checkpointed(rows.select("id", F.when(has_direction, digest).alias("digest")))
     points, (n_points,) = checkpointed_with_totals(
         digests.where(F.isnotnull("digest"))
@@ -85,7 +85,7 @@ def near_duplicate_vectors(
     roots = connected_components(found.select("point", "root")).toDF("point", "root")
     linked = points.join(degrees, "point", "left").join(roots, "point", "left")
     component = F.coalesce("root", "point", "id")
-    return attach(digests, linked, ["digest"], "left").select(
+    return look_up(digests, linked, "digest", "left").select(
         F.col("id").alias(row_id),
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("weight") - 1)).alias("n_links"),
         component.alias("component_id"),
