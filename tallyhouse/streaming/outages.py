@@ -30,8 +30,6 @@ ALERTS_SCHEMA = """
     station_id bigint, last_seen_ts timestamp_ntz, resumed_ts timestamp_ntz, is_withdrawn boolean,
     batch_id bigint, last_seen_on date"""
 
-# The clock passes through pandas, whose times end in 2262. This lead admits the years 1871 to 2161.
-_CLOCK_LEAD = timedelta(days=365 * 100)
 # Times in the state and in its reports are microseconds on the stream's clock.
 _STATE_SCHEMA = "signs array<bigint>, is_silent boolean"
 _REPORT_SCHEMA = "station_id bigint, news string, sign bigint, next_sign bigint"
@@ -61,12 +59,14 @@ class SilentStations(StreamJob):
         return is_on_time("measured_ts", "received_ts")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        sign = F.unix_micros(to_clock("measured_ts", _CLOCK_LEAD)).alias("sign")
+        sign = F.unix_micros(to_clock("measured_ts")).alias("sign")
         signs = self.source().where(self.counts()).select("station_id", sign).dropna()
         reports = (
             signs.mapInPandas(_outer_signs, signs.schema)
             .withColumn("clock", F.timestamp_micros("sign"))
             .withWatermark("clock", duration(WATERMARK_DELAY))
+            # A window carries the watermark too, and is not confined to the years of a pandas time.
+            .withColumn("clock", F.window("clock", duration(MICROSECOND)))
             .groupBy("station_id")
             .applyInPandasWithState(
                 _follow, _REPORT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
@@ -102,7 +102,7 @@ class SilentStations(StreamJob):
 
 
 def _time_of(sign: Column) -> Column:
-    return from_clock(F.timestamp_micros(sign), _CLOCK_LEAD)
+    return from_clock(F.timestamp_micros(sign))
 
 
 def _outer_signs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

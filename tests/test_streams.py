@@ -132,6 +132,13 @@ def test_a_silence_is_stored_while_it_lasts_and_then_closed_or_withdrawn(spark,
     assert_rows(job.result(), [(1, minute(0), minute(351), 5.85), (2, minute(180), None, 181 / 60)])
 
 
+def test_signs_may_lie_centuries_apart(spark, tmp_path):
+    times = [at("1500-03-01"), at("1969-12-31"), at("2500-01-01")]
+    readings = [{"station_id": 1, "measured_ts": ts, "received_ts": ts} for ts in times]
+    result = stream_silent_stations(spark, write_tables(tmp_path, readings=readings))
+    assert_rows(result.select("last_seen_ts", "resumed_ts"), zip(times, times[1:]))
+
+
 def test_only_an_older_row_that_counts_rebuilds_a_stream(spark, tmp_path):
     def folder_after(name, readings):
         data_dir = write_tables(tmp_path / name, readings=readings)
