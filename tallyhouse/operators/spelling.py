@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import record
 from tallyhouse.functions.numeric import whole_quotient
 from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.linking import connected_components
 from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals
 
 # A bucket is crowded if it would take more comparisons than this for each of its rows.
@@ -34,11 +35,10 @@ def similar_strings(df: DataFrame, row_id: str, text: str, max_edits: int) -> Da
     nothing. Equal texts are joined as one, so a common one is never expanded into pairs.
     """
     rows = df.select(row_id, text).toDF("id", "text").where(F.isnotnull("text"))
-    strings = rows.groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("n_rows"))
     both_ways = F.array(record(own="a", other="b"), record(own="b", other="a"))
     nearest = F.min(F.struct("distance", "other.id"))
     summaries = (
-        close_pairs(strings, "text", max_edits)
+        close_pairs(_distinct_texts(rows), "text", max_edits)
         .select(F.inline(both_ways), "distance")
         .groupBy("own.text")
         .agg(F.sum("other.n_rows"), nearest["id"], nearest["distance"])
@@ -48,16 +48,42 @@ def similar_strings(df: DataFrame, row_id: str, text: str, max_edits: int) -> Da
     return found.toDF(row_id, text, *summaries.columns[1:])
 
 
+def spelling_groups(df: DataFrame, row_id: str, text: str, max_edits: int) -> DataFrame:
+    """Each row with a text, and the group that any chain of texts within `max_edits` ties it to.
+
+    `group_id` is the group's lowest row id, `group_size` its number of rows and `n_spellings` that
+    of its texts. `usual_spelling` is the text of most rows, that with the lowest id on a tie.
+    """
+    rows = df.select(row_id, text).toDF("id", "text").where(F.isnotnull("text"))
+    strings = _distinct_texts(rows)
+    links = close_pairs(strings, "text", max_edits).select("a.id", "b.id").toDF("one", "other")
+    roots = connected_components(links)
+    members = checkpointed(
+        strings.join(roots.toDF("id", "root"), "id", "left")
+        .withColumn("group_id", F.coalesce("root", "id"))
+        .drop("root")
+    )
+    groups = members.groupBy("group_id").agg(
+        F.sum("n_rows").alias("group_size"),
+        F.count("*").alias("n_spellings"),
+        F.min_by("text", F.struct(-F.col("n_rows"), "id")).alias("usual_spelling"),
+    )
+    described = look_up(members.select("group_id", "text"), groups, "group_id")
+    found = look_up(rows, described, "text").select("id", "text", *groups.columns)
+    return found.toDF(row_id, text, *groups.columns)
+
+
 def close_pairs(strings: DataFrame, text: str, max_edits: int) -> DataFrame:
     """The rows `a` and `b`, as structs, and the `distance` of each two within `max_edits`.
 
-    The texts must be distinct. `a` has the shorter one, or else the one that sorts first.
+    The texts must be distinct, and are read twice. `a` has the shorter one, or else the one that
+    sorts first.
     """
     length = F.length(text)
     # A string waits in the bucket of its own length, and visits those of up to `max_edits` less.
     roles = [record(visits=F.lit(False), excess=F.lit(0))]
     roles += [record(visits=F.lit(True), excess=F.lit(n)) for n in range(max_edits + 1)]
-    rows = checkpointed(strings).select(
+    rows = strings.select(
         F.struct("*").alias("string"), F.col(text).alias("rest"), length.alias("length")
     )
     rows = rows.select("*", F.inline(F.array(*roles))).where(F.col("excess") <= F.col("length"))
@@ -83,6 +109,11 @@ def close_pairs(strings: DataFrame, text: str, max_edits: int) -> DataFrame:
         rows = _without_common_ends(rows.where(splits_again))
 
 
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    distinct = rows.groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("n_rows"))
+    return checkpointed(distinct)
+
+
 def _by_segment(rows: DataFrame, max_edits: int) -> DataFrame:
     """Put each row in a bucket for every segment that may be whole, and take that out of `rest`."""
     number, shift, excess = F.col("segment"), F.col("shift"), F.col("excess")

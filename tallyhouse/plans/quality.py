@@ -13,7 +13,7 @@ from tallyhouse.operators import outliers, quality
 from tallyhouse.operators.linking import link_records
 from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.operators.series import unbroken_runs
-from tallyhouse.operators.spelling import similar_strings
+from tallyhouse.operators.spelling import similar_strings, spelling_groups
 from tallyhouse.sources.catalog import read_distinct, read_table
 
 
@@ -178,3 +178,10 @@ def similar_emails(spark: SparkSession, data_dir: str, max_edits: int = 2) -> Da
     shoppers = read_table(spark, data_dir, "shoppers")
     emails = shoppers.withColumn("clean_email", clean_label("email"))
     return similar_strings(emails, "shopper_id", "clean_email", max_edits)
+
+
+def mistyped_email_groups(spark: SparkSession, data_dir: str, max_edits: int = 1) -> DataFrame:
+    """Group the accounts whose emails are equal or a typo apart, and name the usual spelling."""
+    shoppers = read_table(spark, data_dir, "shoppers")
+    emails = shoppers.withColumn("clean_email", clean_label("email"))
+    return spelling_groups(emails, "shopper_id", "clean_email", max_edits)

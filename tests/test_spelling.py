@@ -47,6 +47,14 @@ def test_no_match_is_missed_however_far_buckets_are_split(
     assert_rows(result, brute_force(texts, max_edits))
 
 
+def test_groups_follow_chains_of_typos(frame):
+    texts = ["jan@x", "jon@x", "joan@x", "joann@x", "joann@x", "eve@x", "eva@x", "zoe@x", None]
+    groups = [(0, 5, 4, "joann@x")] * 5 + [(5, 2, 2, "eve@x")] * 2 + [(7, 1, 1, "zoe@x")]
+    rows = frame(enumerate(texts), "id int, text string")
+    expected = [(*row, *group) for row, group in zip(enumerate(texts), groups)]
+    assert_rows(spelling.spelling_groups(rows, "id", "text", max_edits=1), expected)
+
+
 def test_a_shared_domain_is_not_compared_pair_by_pair(frame, monkeypatch):
     def count_comparisons(rows, *arguments):
         buckets = rows.select("bucket", "n_waiting", "n_visiting").distinct()
