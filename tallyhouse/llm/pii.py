@@ -5,7 +5,9 @@ each text as a whole: a name that is introduced once, as in "Dr. Okafor", is als
 later stands alone.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,7 +39,7 @@ _LOWER_CASE_WORD = r"(?<= )\p{Ll}{2,20}(?= )"
 
 @dataclass(frozen=True)
 class Tagger:
-    """The random field's weights, and the words that its examples often write in lower case."""
+    """The random field's weights, and the words that are mostly written in lower case."""
 
     weights: np.ndarray
     common_words: Sequence[str]
@@ -49,12 +51,33 @@ class Tagger:
         return field
 
 
-def fit_tagger(examples: DataFrame, max_examples: int = 20_000, n_shards: int = 1) -> Tagger:
+def lower_case_words(ranks: Mapping[bytes, int]) -> list[str]:
+    """The words that a cased BPE vocabulary shows to be written mostly in lower case.
+
+    Ranks follow frequency, so such a word's capital form comes far later, if at all. That holds for
+    "sales", but not for "mark" or "grace". Shorter tokens are mostly fragments and are left out.
+    """
+    return [
+        token.decode().strip()
+        for token, rank in ranks.items()
+        if re.fullmatch(rb" [a-z]{4,}", token) and ranks.get(token.title(), math.inf) > 2.5 * rank
+    ]
+
+
+def fit_tagger(
+    examples: DataFrame,
+    ordinary_words: Sequence[str] = (),
+    max_examples: int = 20_000,
+    n_shards: int = 1,
+) -> Tagger:
     """Learn from at most `max_examples` rows of `text` and `spans`, chosen by hash.
 
     Spans of other than the `LEARNED_KINDS` are ignored. For a corpus without annotations,
-    `pii_examples.planted_examples` makes such rows. With no examples only patterns will match. See
-    `training.fitted_weights` for `n_shards`.
+    `pii_examples.planted_examples` makes such rows. With no examples only patterns will match.
+
+    A common word needs a title before it to be taken for a name. Common are those that the examples
+    often write in lower case, and the `ordinary_words`. See `training.fitted_weights` for
+    `n_shards`.
     """
     known = examples.select("text", "spans").dropna()
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(_LOWER_CASE_WORD), 0))
@@ -63,7 +86,8 @@ def fit_tagger(examples: DataFrame, max_examples: int = 20_000, n_shards: int =
     )
     counts = sample.select(F.explode(words).alias("word")).groupBy("word").count()
     is_common = F.col("count") >= max((n_words or 0) / COMMON_ONE_IN, MIN_COMMON_EXAMPLES)
-    common_words = sorted(row.word for row in counts.where(is_common).collect())
+    frequent = [row.word for row in counts.where(is_common).collect()]
+    common_words = sorted({*frequent, *ordinary_words})
 
     learnt = fitted_weights(sample, partial(_learn, common_words=common_words), n_shards).toArrow()
     weights = SkipChainCrf(len(_LABELS), N_FEATURES).weights

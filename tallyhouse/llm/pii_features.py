@@ -84,7 +84,8 @@ class GraphBuilder:
         cues = self._scanner.scan(list(CUES.values()))
         self._cue_kinds = dict(zip(cues.key.tolist(), cues.text.tolist()))
         self._cue_keys = cues.key
-        self._common_stems = self._scanner.scan([*EVERYDAY_WORDS, *common_words]).stem
+        everyday = [word + ending for word in EVERYDAY_WORDS for ending in ("", "s")]
+        self._common_keys = self._scanner.scan([" ".join([*everyday, *common_words])]).key
         self._gap_kinds = np.array([_gap_kind(bits) for bits in range(0, 2**13, 8)], np.int8)
 
     def build(self, texts: list[str], field: SkipChainCrf) -> tuple[Words, Graph]:
@@ -119,7 +120,7 @@ class GraphBuilder:
             word = texts[nodes.text[node]][nodes.start[node] : nodes.end[node]]
             if word.lower().endswith(_ENDINGS):
                 familiarity[node] = _ORDINARY_ENDING
-        familiarity[_places_among(nodes.stem, self._common_stems)] = _COMMON
+        familiarity[_places_among(nodes.key, self._common_keys)] = _COMMON
         return familiarity
 
     def _contexts(self, words: Words, gap_after: np.ndarray) -> np.ndarray:

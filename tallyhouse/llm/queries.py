@@ -18,7 +18,7 @@ from tallyhouse.llm.html_text import extract_text
 from tallyhouse.llm.importance import draw_by_weight, importance_weights
 from tallyhouse.llm.mixing import mix_sources, tempered_weights
 from tallyhouse.llm.packing import balance_steps, pack_documents
-from tallyhouse.llm.pii import find_personal_data, fit_tagger
+from tallyhouse.llm.pii import Tagger, find_personal_data, fit_tagger, lower_case_words
 from tallyhouse.llm.pii_examples import planted_examples
 from tallyhouse.llm.pii_patterns import PATTERN_KINDS
 from tallyhouse.llm.quantization import compress_vectors
@@ -37,6 +37,7 @@ from tallyhouse.sources.scratch import output_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 # What a shard stores beside each text: its length as a long.
 RECORD_HEADER_BYTES = 8
@@ -137,6 +138,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def corpus_tagger(docs: DataFrame, ranks_path: str | None = None) -> Tagger:
+    """A tagger of personal data that has learnt from mentions planted in passages of the corpus."""
+    english = read_vocabulary(ranks_path or tokenizer_file(ENGLISH_RANKS))
+    return fit_tagger(planted_examples(docs), lower_case_words(english.ranks))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document, and count that which its format gives away."""
 
@@ -148,7 +155,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     docs = read_table(spark, data_dir, "documents")
-    return find_personal_data(docs, fit_tagger(planted_examples(docs))).select(
+    return find_personal_data(docs, corpus_tagger(docs)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -13,7 +13,7 @@ from tallyhouse.llm.crf import Graph, SkipChainCrf
 from tallyhouse.llm.pii import find_personal_data, fit_tagger, redact_personal_data
 from tallyhouse.llm.pii_examples import EXAMPLES_SCHEMA, planted_examples
 from tallyhouse.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from tallyhouse.llm.queries import personal_data
+from tallyhouse.llm.queries import corpus_tagger, personal_data
 from tallyhouse.sources.catalog import read_table
 from tests.llm.support import odd_texts, prose
 from tests.support import assert_rows, final_plan, sql_rows
@@ -44,7 +44,7 @@ def plain_spans(text):
 
 @pytest.fixture(scope="module")
 def weights(spark, sample_dir):
-    return fit_tagger(planted_examples(read_table(spark, sample_dir, "documents")))
+    return corpus_tagger(read_table(spark, sample_dir, "documents"))
 
 
 def redacted(frame, weights, *texts):
@@ -125,8 +125,10 @@ def test_ordinary_words_after_a_cue_stay(frame, weights):
         "Patient Safety comes first. Safety is all.",
         "Key Features\nFeatures are listed below.",
         "Customer Satisfaction, Patient Education and the User Guide",
+        "Author Biography. Patient Monitoring. Please contact Sales. Hello, Nice to see you.",
     ]
-    assert redacted(frame, weights, *harmless) == harmless
+    names = {"Hi Mark, how are you?": "Hi [NAME], how are you?", "Dr. Sales": "Dr. [NAME]"}
+    assert redacted(frame, weights, *harmless, *names) == [*harmless, *names.values()]
 
 
 def test_similar_spellings_share_their_label(frame, weights):
