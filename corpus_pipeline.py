@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.packing import balance_steps, pack_documents
-from tallyhouse.llm.pii import fit_tagger, redact_personal_data
-from tallyhouse.llm.pii_examples import planted_examples
-from tallyhouse.llm.queries import END_ID, SOURCE_WEIGHTS, VOCABULARY
+from tallyhouse.llm.pii import redact_personal_data
+from tallyhouse.llm.queries import END_ID, SOURCE_WEIGHTS, VOCABULARY, corpus_tagger
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.tokens import tokenizer_file
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
@@ -34,7 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put placeholders for personal data and count `n_chars` anew. A null text stays null."""
-    redacted = redact_personal_data(docs, fit_tagger(planted_examples(docs)))
+    redacted = redact_personal_data(docs, corpus_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
