@@ -46,8 +46,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` and `file_version` of the files in and below a folder, hidden ones included.
 
-    A version names a file with its size and time, so that one replaced under its name counts as
-    new.
+    A version includes size and time, so that a file replaced under its name counts as new.
     """
     files = Folder(spark, folder).files()
     rows = ((name, f"{size} {changed} {name}") for name, size, changed in files)
@@ -58,7 +57,7 @@ def read_files(spark: SparkSession, folder: str, versions: list[str]) -> DataFra
     """The `raw_line`s of the given versions from `list_files`. No other file is touched."""
     source = Folder(spark, folder)
     paths = [_readable_path(spark, source, version.split(" ", 2)[2]) for version in versions]
-    lines = spark.read.text(paths, lineSep="\n")
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     return lines.select(F.regexp_replace("value", r"\r\z", "").alias("raw_line"))
 
 
