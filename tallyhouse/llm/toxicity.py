@@ -218,7 +218,7 @@ def _learn(shard: pa.Table, *, learner: Ftrl) -> tuple[np.ndarray, np.ndarray]:
     features, coordinates = np.unique(pc.list_flatten(shard["features"]), return_inverse=True)
     rows = np.split(coordinates, np.cumsum(pc.list_value_length(shard["features"]))[:-1])
     weights = learner.fit(rows, shard["label"].to_numpy(), len(features))
-    return features[weights != 0], weights[weights != 0]
+    return features[weights != 0].astype(np.int64), weights[weights != 0]
 
 
 def _indices_among(spark: SparkSession, grams: np.ndarray) -> Column:
@@ -227,9 +227,9 @@ def _indices_among(spark: SparkSession, grams: np.ndarray) -> Column:
 
     def prepare() -> TextFunction:
         find = _gram_finder(shared.value)
-        return lambda texts: (_distinct(own.values) for own in find(texts))
+        return lambda texts: (_distinct(own.values).astype(np.int32) for own in find(texts))
 
-    return over_texts("text", "array<bigint>", prepare)
+    return over_texts("text", "array<int>", prepare)
 
 
 def _probability(spark: SparkSession, model: ToxicityModel, text: str) -> Column:
