@@ -21,6 +21,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tallyhouse.functions.timestamps import HOUR, MICROSECOND, micros_between
 from tallyhouse.sinks.merges import merge_latest
 from tallyhouse.sinks.stored import StoredTable
+from tallyhouse.sources.catalog import SCHEMAS
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.literal import literal_frame
 from tallyhouse.sources.scratch import checkpointed_with_totals, output_folder
 from tallyhouse.streaming.events import WATERMARK_DELAY, duration, from_clock, is_on_time, to_clock
 from tallyhouse.streaming.job import StreamJob
@@ -76,8 +79,10 @@ class SilentStations(StreamJob):
 
     def store(self, reports: DataFrame, batch_id: int) -> None:
         """Apply one batch of the stations' reports. Doing so again changes nothing."""
-        known = F.lit(self.alerts.notes().get("latest_sign"))
-        reports, (latest,) = checkpointed_with_totals(reports, F.greatest(F.max("sign"), known))
+        reports, (latest,) = checkpointed_with_totals(reports, F.max("sign"))
+        progress = {"batch_id": batch_id}
+        if latest is not None and latest > self.alerts.notes().get("latest_sign", 0):
+            progress |= {"latest_sign": latest, "advanced_in_batch": batch_id}
         last_seen, resumed = _time_of(F.col("sign")), _time_of(F.col("next_sign"))
         changes = reports.where(F.col("news") != "seen").select(
             "station_id",
@@ -88,7 +93,22 @@ class SilentStations(StreamJob):
             F.to_date(last_seen).alias("last_seen_on"),
         )
         key = ["station_id", "last_seen_ts"]
-        merge_latest(self.alerts, changes, key, ["batch_id"], latest_sign=latest)
+        merge_latest(self.alerts, changes, key, ["batch_id"], **progress)
+
+    def catch_up(self) -> None:
+        """Process the inbox, and store every alert that is due by its end.
+
+        Timeouts fire in the batch after the one that moved time on. Spark runs that batch without
+        input too, but not after a restart. If the job stopped just there, an empty delivery does
+        it.
+        """
+        super().catch_up()
+        progress = self.alerts.notes()
+        if progress.get("advanced_in_batch", -1) == progress.get("batch_id"):
+            empty = Folder(self.spark, f"{self.folder}/staging").new_draft()
+            literal_frame(self.spark, [], SCHEMAS[self.table]).write.parquet(empty)
+            self.inbox.deliver(empty)
+            super().catch_up()
 
     def result(self) -> DataFrame:
         """The alerts in force. An open one has lasted until the latest sign of any station."""

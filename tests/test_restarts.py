@@ -21,6 +21,7 @@ from tallyhouse.streaming.alerts import stream_reading_alerts
 from tallyhouse.streaming.attribution import stream_interval_match
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.landing import stream_activity_to_table
+from tallyhouse.streaming.outages import stream_silent_stations
 from tallyhouse.streaming.repeats import stream_drop_duplicates
 from tallyhouse.streaming.windows import stream_session_counts, stream_tumbling_counts
 from tests.support import (
@@ -60,6 +61,7 @@ def stop_at_call(monkeypatch, owner, method, number):
         (stream_activity_to_table, 4),
         (stream_drop_duplicates, 4),
         (stream_reading_alerts, 4),
+        (stream_silent_stations, 2),
     ],
 )
 def test_a_stop_between_two_writes(spark, awkward_dir, tmp_path, monkeypatch, job, failing_commit):

@@ -7,7 +7,7 @@ from pathlib import Path
 from tallyhouse.sources.catalog import SCHEMAS
 from tallyhouse.streaming.alerts import PollutionAlerts
 from tallyhouse.streaming.attribution import ClickMatches
-from tallyhouse.streaming.job import current_folder
+from tallyhouse.streaming.job import BACKLOG_SETTINGS, current_folder
 from tallyhouse.streaming.landing import EventLanding
 from tallyhouse.streaming.outages import SilentStations, stream_silent_stations
 from tallyhouse.streaming.repeats import ThinnedEvents
@@ -132,6 +132,16 @@ def test_a_silence_is_stored_while_it_lasts_and_then_closed_or_withdrawn(spark,
     assert_rows(job.result(), [(1, minute(0), minute(351), 5.85), (2, minute(180), None, 181 / 60)])
 
 
+def test_alerts_that_were_due_when_the_job_stopped_are_stored_after_a_restart(spark, tmp_path):
+    job = SilentStations(spark, str(tmp_path))
+    deliver(job, sign(1, 0), sign(2, 240))
+    with job.running(settings=BACKLOG_SETTINGS, availableNow=True) as (query,):
+        query.awaitTermination()
+    assert job.result().isEmpty()
+    job.catch_up()
+    assert_rows(job.result(), [(1, minute(0), None, 4.0)])
+
+
 def test_signs_may_lie_centuries_apart(spark, tmp_path):
     times = [at("1500-03-01"), at("1969-12-31"), at("2500-01-01")]
     readings = [{"station_id": 1, "measured_ts": ts, "received_ts": ts} for ts in times]
