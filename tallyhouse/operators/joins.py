@@ -6,9 +6,10 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.bloom import MAX_USEFUL_KEYS, BloomFilter
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpointed_with_totals
 
@@ -35,20 +36,55 @@ def attach(
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `key` in which no task gets all rows of a frequent key.
 
-    `table` is broadcast if its measured size allows. Otherwise one more pass over `rows` finds the
-    keys that would fill a task. Their rows are dealt over many tasks by a hash of all columns, and
-    their partners copied to each, whatever the session's skew settings. Null keys match nothing.
-    Spark cannot prune columns through this join, so select those of both sides first.
+    `table` is broadcast if its measured size allows, and otherwise takes part in a `salted_join`.
+    Null keys match nothing. Spark cannot prune columns through this join, so select those of both
+    sides first.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"look_up cannot do a {how} join")
+    _check_kind(how)
     saved, (size,) = checkpointed_with_totals(table, size_of("*"))
     if fits_broadcast(size):
         return rows.join(F.broadcast(saved), key, how)
+    return salted_join(rows, saved, key, how)
+
+
+def look_up_few(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot_keys: bool = True
+) -> DataFrame:
+    """`look_up` for wide rows of which few have a partner. `key` has one type on both sides.
+
+    If `table` is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only
+    the rows that pass it are shuffled. In return a left or anti join reads `rows` once more, so they
+    must be the same each time. Without `hot_keys` no pass looks for frequent keys. All rows are
+    shuffled only if there are more keys than a filter can tell apart.
+    """
+    _check_kind(how)
+    saved, (size, n_keys) = checkpointed_with_totals(table, size_of("*"), F.count(key))
+    if fits_broadcast(size):
+        return rows.join(F.broadcast(saved), key, how)
+
+    def joined(part: DataFrame) -> DataFrame:
+        return salted_join(part, saved, key, how) if hot_keys else part.join(saved, key, how)
 
+    if n_keys > MAX_USEFUL_KEYS:
+        return joined(rows)
+    likely, unmatched = BloomFilter.of(saved, key, n_keys).split(rows, key)
+    if how in ("inner", "semi"):
+        return joined(likely)
+    return joined(likely).unionByName(unmatched, allowMissingColumns=True)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`look_up` for a table that is known to be large, which is neither saved nor measured.
+
+    One more pass over `rows` finds the keys that would fill a task. Their rows are dealt over many
+    tasks by a hash of all columns that Spark can hash, and their partners copied to each, whatever
+    the session's skew settings.
+    """
+    _check_kind(how)
     spread = salts_needed(rows, key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), spread))
-    copies = saved.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    hashable = [field.name for field in rows.schema if _can_hash(field.dataType)]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), spread))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
@@ -92,3 +128,16 @@ def with_group_summary(df: DataFrame, keys: Sequence[str], **aggregates: Column)
     if not keys:
         return df.withColumns({name: df.agg(value).scalar() for name, value in aggregates.items()})
     return attach(df, df.groupBy(*keys).agg(*named(aggregates)), keys)
+
+
+def _check_kind(how: str) -> None:
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a lookup cannot be a {how} join")
+
+
+def _can_hash(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_can_hash(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _can_hash(data_type.elementType)
+    return not isinstance(data_type, MapType | VariantType)

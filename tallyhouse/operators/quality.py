@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNT
 from tallyhouse.functions.columns import first_label, record
 from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.operators.distribution import exact_quantiles
-from tallyhouse.operators.joins import attach, broadcast_if_small, with_group_summary
+from tallyhouse.operators.joins import attach, broadcast_if_small, salted_join, with_group_summary
 from tallyhouse.sources.literal import literal_frame
 
 
@@ -111,11 +111,12 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
 def orphans(df: DataFrame, row_id: str, link: str, partners: DataFrame) -> DataFrame:
     """`row_id` and `sought_id` of the rows whose non-null `link` is absent from `partners`.
 
-    `partners` has a column named like `link` that holds each value once. Copies of a row are
-    merged after the join, where only the few orphans are left.
+    `partners` has a column named like `link` that holds each value once. A value that many rows
+    seek is salted. Copies of a row are merged after the join, where only the few orphans are left.
     """
-    unmatched = attach(df.where(F.isnotnull(link)), partners.select(link), [link], "left_anti")
-    return unmatched.select(row_id, link).toDF("row_id", "sought_id").distinct()
+    seekers = df.where(F.isnotnull(link)).select(row_id, link).toDF("row_id", "sought_id")
+    unmatched = salted_join(seekers, partners.select(link).toDF("sought_id"), "sought_id", "anti")
+    return unmatched.select(*seekers.columns).distinct()
 
 
 def check_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

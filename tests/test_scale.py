@@ -48,9 +48,14 @@ def test_joining_a_summary_back_splits_the_hot_key(skewed):
     assert "skew=true" in final_plan(regrouped)
 
 
-def test_looking_for_orphans_splits_the_hot_key(skewed):
-    partners = skewed.where("key % 2 = 0").select("key").distinct()
-    assert "skew=true" in final_plan(orphans(skewed, "id", "key", partners))
+def test_looking_for_orphans_splits_the_hot_key_without_adaptive_execution(skewed, monkeypatch):
+    skewed.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    partners = skewed.where("key % 2 = 1").select("key")
+    # Without the last merge of copies, the orphans stay in the tasks that joined them.
+    monkeypatch.setattr(type(skewed), "distinct", lambda rows: rows)
+    found = orphans(skewed, "id", "key", partners)
+    per_task = [n for _, n in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100_000 - partners.count() and max(per_task) < 10_000
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10**9, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
