@@ -26,10 +26,11 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import record
 from tallyhouse.functions.numeric import wide_integer
 from tallyhouse.llm.frames import unwrapped, wrapped
 from tallyhouse.llm.tasks import TextFunction, over_texts, stretches
-from tallyhouse.operators.joins import attach, broadcast_if_small
+from tallyhouse.operators.joins import look_up_few
 from tallyhouse.operators.ordered import accumulate, group_total, running_count
 from tallyhouse.sources.scratch import checkpointed
 
@@ -160,11 +161,12 @@ def resample(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, whose id `draw_by_weight` draws."""
+    """The rows of `docs`, unchanged, whose id `draw_by_weight` draws. Few others are shuffled."""
     weights = importance_weights(docs, target, hashing, doc_id, text)
     drawn = draw_by_weight(weights, share, min_words, seed, doc_id).where(F.isnotnull("rank"))
-    ids = broadcast_if_small(drawn.select(doc_id).toDF("id"))
-    return unwrapped(attach(wrapped(docs, id=doc_id), ids, ["id"], "left_semi"))
+    # Inside a struct, a null id matches like any other.
+    key = record(id=doc_id).alias("key")
+    return unwrapped(look_up_few(wrapped(docs, key=key), drawn.select(key), "key", "semi"))
 
 
 def _bag(text: str, hashing: NgramHashing) -> Column:

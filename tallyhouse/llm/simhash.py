@@ -21,7 +21,7 @@ from tallyhouse.functions.columns import ColumnOrName, record
 from tallyhouse.llm.forest import Forest
 from tallyhouse.llm.frames import collapse_repeats, unwrapped, wrapped
 from tallyhouse.llm.tasks import over_texts, stretches
-from tallyhouse.operators.joins import attach, broadcast_if_small, with_group_summary
+from tallyhouse.operators.joins import look_up_few, salted_join
 from tallyhouse.operators.linking import connected_components
 from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals
 
@@ -69,15 +69,16 @@ def drop_near_duplicates(
     """One row, with all its columns, of each component of `near_duplicate_texts`.
 
     It is the row with the smallest id; one without an id stays only if no other can. Exactly one
-    stays also where ids or whole rows repeat.
+    stays also where ids or whole rows repeat. If too many go for a broadcast, only their texts are
+    shuffled, with the few others that a Bloom filter takes for them.
     """
     rows = wrapped(docs, id=doc_id, digest=F.xxhash64(text), print=simhash(text, shingle_words))
     identity = record(unnamed=F.isnull("id"), id="id", digest="digest")
     grouped = _with_first_of_component(rows.select(identity.alias("id"), "print"), max_distance)
     losers = grouped.where(F.col("id") != F.col("first")).select("id.id", "id.digest").distinct()
-    distinct_rows = collapse_repeats(rows.drop("print"))
-    kept = attach(distinct_rows, broadcast_if_small(losers), ["id", "digest"], "left_anti")
-    return unwrapped(kept)
+    key = F.struct("id", "digest").alias("key")
+    distinct_rows = collapse_repeats(rows.drop("print")).select("row", key)
+    return unwrapped(look_up_few(distinct_rows, losers.select(key), "key", "anti", hot_keys=False))
 
 
 def hamming_links(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -96,10 +97,11 @@ def hamming_links(prints: DataFrame, max_distance: int) -> DataFrame:
             F.lit([_finer_masks(mask, n_blocks) for mask in masks]).cast("array<array<bigint>>"),
         )
         filed = waiting.select("print", F.explode(finer[F.col("mask")]).alias("mask"))
-        filed = filed.withColumn("bits", F.col("print").bitwiseAND(F.col("mask")))
-        shared = filed.groupBy("mask", "bits").count().where(F.col("count") > 1)
+        bits = F.col("print").bitwiseAND(F.col("mask"))
+        filed = filed.select("print", record(mask="mask", bits=bits).alias("bucket"))
+        shared = filed.groupBy("bucket").count().where(F.col("count") > 1)
         members, (masks,) = checkpointed_with_totals(
-            attach(filed, shared, ["mask", "bits"]),
+            salted_join(filed, shared, "bucket").select("print", "bucket.*", "count"),
             F.collect_set(F.when(is_crowded, F.col("mask"))),
         )
         settled.append(members.where(~is_crowded))
@@ -112,14 +114,22 @@ def hamming_links(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _with_first_of_component(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add to rows of `id` and `print` the smallest id of their component, as `first`."""
+    """Add to rows of `id` and `print` the smallest id of their component, as `first`.
+
+    Only components of several rows are joined back. A large one, or a frequent print, is salted.
+    """
     prints = checkpointed(prints)
-    distinct = checkpointed(prints.groupBy("print").agg(F.min("id").alias("lowest")))
+    lowest, n_rows = F.min("id").alias("id"), F.count("*").alias("n_rows")
+    distinct = checkpointed(prints.groupBy("print").agg(lowest, n_rows))
     links = hamming_links(distinct.select("print"), max_distance)
     roots = connected_components(links).toDF("print", "root")
     rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    firsts = with_group_summary(rooted, ["root"], first=F.min("lowest"))
-    return attach(prints, firsts.select("print", "first"), ["print"])
+    rooted = checkpointed(rooted)
+    components = rooted.groupBy("root").agg(F.min("id").alias("first"), F.sum("n_rows").alias("n"))
+    shared = components.where(F.col("n") > 1).drop("n")
+    firsts = salted_join(rooted.select("print", "root"), shared, "root").drop("root")
+    grouped = salted_join(prints, firsts, "print", "left")
+    return grouped.withColumn("first", F.coalesce("first", "id"))
 
 
 def _finer_masks(mask: int, n_blocks: int) -> list[int]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import decoded
 from tallyhouse.operators.chains import follow_chains
-from tallyhouse.operators.joins import attach, broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, salted_join
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpointed
 
@@ -81,7 +81,8 @@ def header_field(name: str) -> Column:
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add `original`: the `columns` of the record whose `record_id` a row's `refers_to` names.
 
-    It is null for a row that refers to nothing, or to a record that is not there.
+    It is null for a row that refers to nothing, or to a record that is not there. The revisits of
+    a much-copied record are spread over many tasks.
     """
     records = checkpointed(records)
     originals = (
@@ -89,7 +90,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to"))
         .agg(F.max(F.struct(*columns)).alias("original"))
     )
-    revisits = attach(records.where(F.isnotnull("refers_to")), originals, ["refers_to"], "left")
+    revisits = salted_join(records.where(F.isnotnull("refers_to")), originals, "refers_to", "left")
     return revisits.unionByName(records.where(F.isnull("refers_to")), allowMissingColumns=True)
 
 

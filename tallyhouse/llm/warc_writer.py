@@ -11,9 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.columns import ColumnOrName, record
 from tallyhouse.llm.tasks import utf8
-from tallyhouse.operators.joins import attach, broadcast_if_small
+from tallyhouse.operators.joins import look_up_few
 from tallyhouse.sources.folders import Folder
 
 GZIP_LEVEL = 4
@@ -40,7 +40,8 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
 
     Of the pages with one payload of at least `min_revisit_bytes`, that with the largest id is a
     response, and the others are revisits that refer to it. Smaller payloads are all responses. The
-    id is kept in the field `WARC-Page-ID`. Only payloads that repeat take part in the join.
+    id is kept in the field `WARC-Page-ID`. If too many payloads repeat for a broadcast of their
+    digests, a Bloom filter picks the pages to shuffle, and a much-copied payload is salted.
 
     Null html is an empty payload and a null url is `about:blank`. Line breaks in a url are escaped.
     A null id is the smallest, and its field is left out. Ties go to the largest url; rows that
@@ -51,15 +52,16 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     target = F.regexp_replace(F.regexp_replace(url, "\r", "%0D"), "\n", "%0A")
     rows = pages.select("page_id", target.alias("url"), utf8("html").alias("payload"))
     # Colliding inputs are known for SHA-1, so a second hash joins it in telling payloads apart.
-    rows = rows.withColumns({"sha1": F.sha1("payload"), "check": F.xxhash64("payload")})
+    rows = rows.withColumn("digests", record(sha1=F.sha1("payload"), check=F.xxhash64("payload")))
     page = F.struct("page_id", "url")
     repeated = (
         rows.where(F.octet_length("payload") >= min_revisit_bytes)
-        .groupBy("sha1", "check")
+        .groupBy("digests")
         .agg(F.max(page).alias("original"), F.count("*").alias("n_pages"))
         .where(F.col("n_pages") > 1)
     )
-    rows = attach(rows, broadcast_if_small(repeated), ["sha1", "check"], "left")
+    rows = look_up_few(rows, repeated.drop("n_pages"), "digests", "left")
+    rows = rows.withColumn("sha1", F.col("digests.sha1"))
 
     is_revisit = page != F.col("original")
     date = F.lit(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
@@ -82,8 +84,8 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
     header = F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *lines).cast("binary")
     blank_line = F.lit(2 * _LINE_END.encode())
-    record = F.concat(header, blank_line, "block", blank_line)
-    return rows.withColumn("block", block).select(record.alias("record"))
+    content = F.concat(header, blank_line, "block", blank_line)
+    return rows.withColumn("block", block).select(content.alias("record"))
 
 
 def write_archives(records: DataFrame, folder: str, compress: bool = True) -> None:

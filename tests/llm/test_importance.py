@@ -12,6 +12,7 @@ import pytest
 
 from tallyhouse.llm.importance import NgramHashing, draw_by_weight, importance_weights, resample
 from tallyhouse.llm.queries import benchmark_resample
+from tallyhouse.operators import joins
 from tests.llm.support import odd_texts, prose
 from tests.support import assert_rows, sql_rows
 
@@ -64,7 +65,10 @@ def test_odd_rows(frame, targets):
     assert_rows(drawn, brute_force(rows, targets, Fraction(9, 10)))
 
 
-def test_documents_like_the_target_are_drawn_whole(frame):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_documents_like_the_target_are_drawn_whole(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+
     def text(number):
         return f"{prose(number, 25)} {'solve for x and y ' * 5 * (number % 10 == 0)}"
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -10,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import simhash, tasks
 from tallyhouse.llm.queries import simhash_duplicates
+from tallyhouse.operators import joins
 from tests.llm.support import lowest_connected, odd_texts, prose
 from tests.support import assert_rows, sql_rows
 
@@ -67,7 +69,9 @@ def test_odd_rows(frame):
     assert_rows(result.withColumn("fingerprint", F.hex("fingerprint")), expected)
 
 
-def test_one_row_of_each_group_stays(frame):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_one_row_of_each_group_stays(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     copies = [(i, prose(6).upper().replace("É", "é")) for i in range(20, 30)]
     rows = [*odd_texts(), *copies, (4, prose(4)), (None, prose(11)), (None, prose(12))]
     docs = frame(rows, TEXTS).withColumn("id", F.lit("x"))
@@ -75,6 +79,17 @@ def test_one_row_of_each_group_stays(frame):
     assert_rows(simhash.drop_near_duplicates(docs), [(*row, "x") for row in stayers])
 
 
+def test_a_text_that_fills_a_third_of_the_rows_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    docs = session.range(6000).selectExpr("id AS doc_id", "string(IF(id % 3 = 0, 0, id)) AS text")
+    result = simhash.near_duplicate_texts(docs).withColumn("task", F.spark_partition_id())
+    rows = result.collect()
+    assert {row.doc_id: row.component_id for row in rows} == {i: i % 3 and i for i in range(6000)}
+    assert max(Counter(row.task for row in rows if row.component_id == 0).values()) < 1200
+
+
 def test_no_rows(frame):
     assert simhash.near_duplicate_texts(frame([], TEXTS)).isEmpty()
 

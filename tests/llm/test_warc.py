@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import random
 import re
+from collections import Counter
 from datetime import UTC, datetime
 from itertools import accumulate
 
@@ -13,8 +14,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.queries import warc_round_trip
-from tallyhouse.llm.warc_reader import header_field, read_archives
+from tallyhouse.llm.warc_reader import header_field, read_archives, resolve_revisits
 from tallyhouse.llm.warc_writer import page_records, write_archives
+from tallyhouse.operators import joins
 from tests.support import assert_matches_definition, assert_rows
 
 PAGES = "page_id long, url string, html string"
@@ -124,7 +126,9 @@ def test_written_archives_follow_the_format(spark, frame, tmp_path, compress):
         write_archives(records, str(tmp_path))
 
 
-def test_odd_rows(spark, frame, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_odd_rows(spark, frame, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     long = random.Random(1).randbytes(5_000_000).hex()
     rows = [(1, None, None), (2, "u", ""), (None, "u", "a"), *[(3, "u", "a")] * 2, (4, "u", long)]
     pages = frame(rows, PAGES).withColumns({"payload": F.lit(1), "original": F.lit(2)})
@@ -140,6 +144,25 @@ def test_odd_rows(spark, frame, tmp_path):
     )
 
 
+def test_a_payload_that_fills_a_third_of_the_pages_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    html = "string(IF(id % 3 = 0, 0, id)) AS html"
+    pages = session.range(6000).selectExpr("id AS page_id", "'u' AS url", html)
+    headers = page_records(pages, NOON).select(F.col("record").cast("string").alias("header"))
+    fields = map(header_field, ["WARC-Page-ID", "WARC-Record-ID", "WARC-Refers-To"])
+    records = headers.select(*fields, F.spark_partition_id())
+    records = records.toDF("page_id", "record_id", "refers_to", "writer")
+    resolved = resolve_revisits(records, "page_id").withColumn("reader", F.spark_partition_id())
+    revisits = [row for row in resolved.collect() if row.refers_to]
+    assert Counter(row.original.page_id for row in revisits) == {"5997": 1999}
+    for task in ("writer", "reader"):
+        assert max(Counter(row[task] for row in revisits).values()) < 500
+
+
 def test_no_rows(spark, frame, tmp_path):
     assert round_trip(spark, frame([], PAGES), tmp_path).isEmpty()
 
