@@ -41,7 +41,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     sides first.
     """
     _check_kind(how)
-    saved, (size,) = checkpointed_with_totals(table, size_of("*"))
+    saved, size = _stored_and_measured(table)
     if fits_broadcast(size):
         return rows.join(F.broadcast(saved), key, how)
     return salted_join(rows, saved, key, how)
@@ -53,9 +53,9 @@ def look_up_few(
     """`look_up` for wide rows of which few have a partner. `key` has one type on both sides.
 
     If `table` is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only
-    the rows that pass it are shuffled. In return a left or anti join reads `rows` once more, so they
-    must be the same each time. Without `hot_keys` no pass looks for frequent keys. All rows are
-    shuffled only if there are more keys than a filter can tell apart.
+    the rows that pass it are shuffled. In return a left or anti join reads `rows` once more, so
+    they must be the same each time. Without `hot_keys` no pass looks for frequent keys. All rows
+    are shuffled only if there are more keys than a filter can tell apart.
     """
     _check_kind(how)
     saved, (size, n_keys) = checkpointed_with_totals(table, size_of("*"), F.count(key))
@@ -130,6 +130,21 @@ def with_group_summary(df: DataFrame, keys: Sequence[str], **aggregates: Column)
     return attach(df, df.groupBy(*keys).agg(*named(aggregates)), keys)
 
 
+def _stored_and_measured(table: DataFrame) -> tuple[DataFrame, int | None]:
+    """`table` in a form that is cheap to read again, and its size.
+
+    Columns of stored files need no checkpoint, nor a pass if the files' size already rules out a
+    broadcast. A small size proves nothing, since files are compressed, so then they are measured.
+    """
+    plan = table._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    if source.nodeName() != "LogicalRelation":
+        table, (size,) = checkpointed_with_totals(table, size_of("*"))
+    elif fits_broadcast(size := int(str(plan.stats().sizeInBytes()))):
+        (size,) = table.agg(size_of("*")).first()
+    return table, size
+
+
 def _check_kind(how: str) -> None:
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")

@@ -1,6 +1,7 @@
 """The plans have the shapes that large and skewed data needs."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,25 @@ def test_a_salted_lookup_equals_the_plain_join(frame, monkeypatch, how, keys):
     assert_rows(joins.look_up(rows, table, "key", how), rows.join(table, "key", how).collect())
 
 
+@pytest.mark.parametrize(
+    ("limit", "join", "n_passes"),
+    [(10**9, "BroadcastHashJoin", 1), (10**6, "SortMergeJoin", 1), (100, "SortMergeJoin", 0)],
+)
+def test_a_stored_table_is_looked_up_without_a_copy(
+    skewed, tmp_path, monkeypatch, limit, join, n_passes
+):
+    # Five million bytes, which take a few thousand on disk.
+    padded = skewed.where("id < 100").selectExpr("id", "key", "repeat('x', 50000) AS padding")
+    padded.write.parquet(f"{tmp_path}/table")
+    table = skewed.sparkSession.read.parquet(f"{tmp_path}/table").drop("key")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.delattr(joins, "checkpointed_with_totals")
+    monkeypatch.setattr(joins, "size_of", Mock(wraps=joins.size_of))
+    found = joins.look_up(skewed, table, "id").agg(F.sum(F.length("padding")))
+    assert join in final_plan(found) and joins.size_of.call_count == n_passes
+    assert_rows(found, [(5_000_000,)])
+
+
 @pytest.mark.parametrize("analysis", [build_purchase_facts, group_ols, market_basket])
 def test_results_hold_when_no_table_can_be_broadcast(spark, awkward_dir, monkeypatch, analysis):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
