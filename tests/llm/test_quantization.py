@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallyhouse.llm import quantization
 from tallyhouse.llm.quantization import BoundedSearch, compress_vectors, decompress_vectors
 from tallyhouse.llm.queries import embedding_codes
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_matches_definition, assert_rows, sql_rows
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -79,6 +80,27 @@ def test_with_an_entry_for_each_row_the_codes_give_the_vectors_back(frame):
     assert_rows(decompress_vectors(codes, codebooks).drop("code"), [*rows, (3, None)])
 
 
+def test_losing_the_cached_bounds_changes_nothing(spark, frame, monkeypatch):
+    def after_a_loss(*arguments, reassigned=quantization._reassigned):
+        spark.catalog.clearCache()
+        return reassigned(*arguments)
+
+    monkeypatch.setattr(quantization, "_reassigned", after_a_loss)
+    vectors = np.random.default_rng(0).normal(size=(60, 4)).tolist()
+    result, _ = compress_vectors(frame(enumerate(vectors), VECTORS).coalesce(2), 2, 4, 3)
+    codes, errors, _ = brute_force(vectors, 2, 4, 3)
+    assert_rows(result, zip(range(60), codes, errors))
+
+
+def test_tied_and_unusable_vectors_follow_the_sql_definition(spark, frame, tmp_path):
+    vectors = (np.random.default_rng(1).integers(-3, 3, (120, 16)) / 4096).tolist()
+    vectors[3:6] = None, [None] * 16, [math.nan] * 16
+    rows = [(vec_id, vector, vec_id % 3 or None) for vec_id, vector in enumerate(vectors)]
+    table = frame(rows, VECTORS + ", label int").coalesce(2)
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert_matches_definition(embedding_codes(spark, str(tmp_path)), embedding_codes, str(tmp_path))
+
+
 def test_no_rows(frame):
     codes, codebooks = compress_vectors(frame([(1, None)], VECTORS))
     assert codes.isEmpty() and codebooks.entries.size == 0
