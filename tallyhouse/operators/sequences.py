@@ -1,15 +1,24 @@
 """Sequential patterns: the orders of events that many sessions go through, gaps allowed.
 
-MLlib's PrefixSpan grows the patterns by prefix projection, but needs each session as one array, and
-a shared account's session can hold a large share of all events. Such a session is first condensed,
-piece by piece and in parallel, to a short one that contains exactly the same candidate patterns.
+The patterns grow by prefix projection, as in PrefixSpan, but no projection is ever gathered. In a
+pass, each task counts the extensions of the frequent prefixes in its own sessions, batch by batch,
+and Spark sums these counts. How many prefixes are frequent does not grow with the sessions.
+
+A session must be one array, and a shared account's can hold a large share of all events. Such a
+session is first condensed, piece by piece and in parallel, to a short one that contains exactly the
+same candidate patterns.
 """
 
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial, reduce
 
-from pyspark.ml.fpm import PrefixSpan
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +29,11 @@ from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals
 
 PIECE_EVENTS = 2**16
 PIECES_AT_ONCE = 64
-# The projections of a prefix go to one task only once they hold no more events than this.
-MAX_LOCAL_EVENTS = 4_000_000
+# A pass looks further than one step ahead while that takes no more prefixes than this.
+PREFIXES_AHEAD = 256
+
+# Tasks carry the code that they run, so the executors do not need this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def frequent_sequences(
@@ -54,20 +66,68 @@ def frequent_sequences(
 
     coded = steps.withColumn("code", F.array_position(F.lit(kinds), F.col("kind")).cast("int") - 1)
     codes = _as_arrays(coded.where(F.col("code") >= 0), longest_session, len(kinds), longest)
-    miner = PrefixSpan(
-        # MLlib rounds this share of its input up to a count, which is then exactly the one needed.
-        minSupport=min((needed - 0.5) / codes.count(), 1.0),
-        maxPatternLength=longest,
-        maxLocalProjDBSize=MAX_LOCAL_EVENTS,
-    )
-    singletons = F.transform("codes", lambda code: F.array(code))
-    found = miner.findFrequentSequentialPatterns(codes.select(singletons.alias("sequence")))
+    found = _frequent_patterns(checkpointed(codes.groupBy("codes").count()), len(kinds), needed)
     names = F.lit(kinds).cast(f"array<{kind_type}>")
-    return found.where(F.col("freq") >= needed).select(
-        F.transform("sequence", lambda step: names[step[0]]).alias("kinds"),
-        F.size("sequence").alias("n_steps"),
-        F.col("freq").alias("n_sessions"),
-        (F.col("freq") / n_sessions).alias("support"),
+    return found.select(
+        F.transform("codes", lambda code: names[code]).alias("kinds"),
+        F.size("codes").alias("n_steps"),
+        "n_sessions",
+        (F.col("n_sessions") / n_sessions).alias("support"),
+    )
+
+
+def _frequent_patterns(sessions: DataFrame, n_kinds: int, needed: int) -> DataFrame:
+    """The `codes` and `n_sessions` of each pattern that at least `needed` sessions contain.
+
+    `sessions` has the `codes` of equal sessions once, with their `count`.
+    """
+    found, newest, endings = [], [[]], range(n_kinds)
+    while newest:
+        prefixes = list(newest)
+        while len(prefixes) + len(newest) * len(endings) <= PREFIXES_AHEAD:
+            newest = [[*prefix, code] for prefix in newest for code in endings]
+            prefixes += newest
+        count = partial(_count_extensions, sorted(prefixes), n_kinds)
+        frequent = checkpointed(
+            sessions.mapInArrow(count, "codes array<int>, n_sessions long")
+            .groupBy("codes")
+            .agg(F.sum("n_sessions").alias("n_sessions"))
+            .where(F.col("n_sessions") >= needed)
+        )
+        found.append(frequent)
+        newest = [row.codes for row in frequent.where(F.size("codes") > len(newest[0])).collect()]
+        # A kind that can follow a frequent pattern can also take the place of its last step.
+        endings = {prefix[-1] for prefix in newest}
+    return reduce(DataFrame.union, found)
+
+
+def _count_extensions(
+    prefixes: list[list[int]], n_kinds: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """How many of a task's sessions contain each of the sorted `prefixes` and then each kind."""
+    counts = np.zeros((len(prefixes), n_kinds), np.int64)
+    for batch in batches:
+        codes, copies = pc.list_flatten(batch["codes"]).to_numpy(), batch["count"].to_numpy()
+        owners = pc.list_parent_indices(batch["codes"]).to_numpy()
+        places_of = [np.flatnonzero(codes == code) for code in range(n_kinds)]
+        last_place = np.full((len(batch), n_kinds), -1)
+        np.maximum.at(last_place, (owners, codes), np.arange(len(codes)))
+        # For each beginning of `matched`: the sessions that contain it, and where it first ends.
+        sessions = np.arange(len(batch))
+        matched, projections = [], [(sessions, owners.searchsorted(sessions) - 1)]
+        for prefix, extended in zip(prefixes, counts):
+            while matched != prefix[: len(matched)]:
+                del matched[-1], projections[-1]
+            sessions, ends = projections[-1]
+            for code in prefix[len(matched) :]:
+                goes_on, places = last_place[sessions, code] > ends, places_of[code]
+                sessions, ends = sessions[goes_on], places[places.searchsorted(ends[goes_on] + 1)]
+                matched.append(code)
+                projections.append((sessions, ends))
+            extended += copies[sessions] @ (last_place[sessions] > ends[:, None])
+    patterns = [[*prefixes[number], code] for number, code in np.argwhere(counts).tolist()]
+    yield pa.record_batch(
+        {"codes": pa.array(patterns, pa.list_(pa.int32())), "n_sessions": counts[counts > 0]}
     )
 
 
@@ -103,7 +163,7 @@ def _as_arrays(coded: DataFrame, n_places: int, n_kinds: int, longest: int) -> D
         pieces = grouped.agg(joined).toDF("session", "place", "codes")
         n_places, fan_in = math.ceil(n_places / fan_in), PIECES_AT_ONCE
         if n_places == 1:
-            return checkpointed(pieces.select("codes"))
+            return pieces.select("codes")
         codes = F.col("codes")
         shortened = F.when(F.size(codes) > longest, condensed(codes, n_kinds, longest))
         pieces = pieces.withColumn("codes", shortened.otherwise(codes))

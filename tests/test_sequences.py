@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import sequences
 from tallyhouse.plans.behaviour import frequent_event_sequences
+from tallyhouse.session import default_settings
 from tests.support import assert_rows, at, write_tables
 
 
@@ -40,6 +41,32 @@ def test_supports_are_exact_with_sessions_of_many_pieces(frame, monkeypatch, pie
     assert_rows(result, enumerated(sessions, 7))
 
 
+def test_tasks_hand_on_counts_however_many_sessions_they_hold(spark, frame, monkeypatch):
+    def watched(df, *arguments):
+        counts = map_in_arrow(df, *arguments)
+        repeats.extend(counts.groupBy(F.spark_partition_id(), "codes").count().collect())
+        return counts
+
+    rng = random.Random(2)
+    sessions = [rng.choices("aabc", k=rng.randint(1, 8)) for _ in range(300)]
+    steps = [(i, *step) for i, kinds in enumerate(sessions) for step in enumerate(kinds, 1)]
+    events = frame(steps, "visit int, step_no long, page string")
+    map_in_arrow, repeats = type(events).mapInArrow, []
+    monkeypatch.setattr(type(events), "mapInArrow", watched)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        result = sequences.frequent_sequences(events, ["visit"], "page", Fraction(1, 100))
+    assert_rows(result, enumerated(sessions, 3))
+    assert {row["count"] for row in repeats} == {1}
+
+
+def test_a_pattern_may_be_longer_than_a_pass_looks_ahead(frame):
+    sessions = ["a" * 300, "a" * 310, "bc", "bc"]
+    steps = [(i, *step) for i, kinds in enumerate(sessions) for step in enumerate(kinds, 1)]
+    events = frame(steps, "visit int, step_no long, page string")
+    result = sequences.frequent_sequences(events, ["visit"], "page", Fraction(1, 2))
+    assert_rows(result, enumerated(sessions, 2, longest=999))
+
+
 def test_condensing_keeps_every_short_subsequence_and_little_else(frame):
     rng = random.Random(1)
     sessions = [rng.choices(range(3), [20, 4, 1], k=k) for k in [*range(0, 200, 5), 5000]]
