@@ -1,6 +1,5 @@
 """Following other sellers' price changes from a growing folder of CSV files."""
 
-import math
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +11,7 @@ from tallyhouse.sinks.reports import export_csv
 from tallyhouse.sinks.stored import StoredTable
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.feeds import MIN_DELIVERIES
+from tallyhouse.sources.literal import literal_frame
 from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals, output_folder
 from tallyhouse.sources.text_files import list_files, read_files, restore_files
 
@@ -21,7 +21,7 @@ HISTORY_SCHEMA = """
     seller string, sku string, revision bigint,
     days array<struct<seen_on: date, price_cents: bigint>>,
     changes array<struct<seen_on: date, price_cents: bigint, prev_cents: bigint>>"""
-MAX_FILES_PER_LOAD = 10_000
+MAX_FILES_PER_EARLY_LOAD = 10_000
 
 
 class PriceTracker:
@@ -48,11 +48,10 @@ class PriceTracker:
         unseen = files.join(self.loaded.read(), "file_version", "left_anti")
         unseen, (n_files,) = checkpointed_with_totals(unseen, F.count("*"))
         versions = (row.file_version for row in unseen.toLocalIterator())
-        n_loads = min(n_files, max(MIN_DELIVERIES, math.ceil(n_files / MAX_FILES_PER_LOAD)))
-        for number in range(n_loads):
-            load = list(islice(versions, (n_files + number) // n_loads))
+        for size in load_sizes(n_files):
+            load = list(islice(versions, size))
             self.apply(read_files(self.spark, csv_dir, load))
-            self.loaded.append(unseen.where(F.col("file_version").isin(load)))
+            self.loaded.append(literal_frame(self.spark, zip(load), self.loaded.schema))
 
     def apply(self, lines: DataFrame) -> None:
         """Take in the valid offers among some `raw_line`s."""
@@ -76,6 +75,20 @@ class PriceTracker:
         return self.histories.read().select(*PAIR, F.inline("changes"))
 
 
+def load_sizes(n_files: int) -> list[int]:
+    """How many files each load of a backlog takes.
+
+    A large load reads most of the stored table. So after the early ones each takes as many files as
+    all before it, which keeps that reading in proportion to the backlog.
+    """
+    n_early = min(n_files, MIN_DELIVERIES * MAX_FILES_PER_EARLY_LOAD)
+    n_loads = min(n_files, MIN_DELIVERIES)
+    sizes = [(n_early + number) // n_loads for number in range(n_loads)]
+    while (n_taken := sum(sizes)) < n_files:
+        sizes.append(min(n_taken, n_files - n_taken))
+    return sizes
+
+
 def _changes_of(days: Column, field: str) -> Column:
     """The entries that differ in `field` from the one before, with its price as `prev_cents`."""
 

@@ -4,6 +4,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,18 @@ class Folder:
         """The folder's full address, with the file system that Spark takes it to be on."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    def in_arrow(self) -> tuple[FileSystem, str] | None:
+        """PyArrow's file system and path for the folder, or None if PyArrow does not find it.
+
+        Unlike Spark's, that file system works inside tasks and needs no call to the JVM per file.
+        """
+        try:
+            file_system, path = FileSystem.from_uri(self.uri())
+            is_found = file_system.get_file_info(path).type == FileType.Directory
+        except (ArrowException, ImportError, OSError, ValueError):
+            return None
+        return (file_system, path) if is_found else None
+
     def create(self) -> None:
         """Make the folder if it does not exist."""
         self._file_system.mkdirs(self._hadoop_path(self.path))
@@ -38,6 +52,9 @@ class Folder:
 
     def files(self) -> Iterator[tuple[str, int, int]]:
         """The relative path, size and time of change of every file in or below the folder."""
+        if reached := self.in_arrow():
+            yield from _files_below(*reached)
+            return
         pending = [""]
         while pending:
             within = pending.pop()
@@ -97,3 +114,11 @@ class Folder:
         is_local = self._file_system.getUri().getScheme() == "file"
         file_system = self._file_system.getRawFileSystem() if is_local else self._file_system
         return file_system.open(self._hadoop_path(f"{self.path}/{name}"))
+
+
+def _files_below(file_system: FileSystem, path: str) -> Iterator[tuple[str, int, int]]:
+    """`Folder.files` in one call. Like Hadoop, it leaves out the checksums of local files."""
+    for entry in file_system.get_file_info(FileSelector(path, recursive=True)):
+        is_checksum = entry.base_name.startswith(".") and entry.base_name.endswith(".crc")
+        if entry.is_file and not (is_checksum and file_system.type_name == "local"):
+            yield entry.path.removeprefix(f"{path}/"), entry.size, entry.mtime_ns // 10**6

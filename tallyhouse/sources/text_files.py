@@ -1,16 +1,28 @@
 """Text files as numbered lines, so that a bad line can be reported by its place."""
 
 import re
+import sys
 import uuid
-
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, broadcast_if_small
+from tallyhouse.session import default_settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.literal import literal_frame
 from tallyhouse.sources.scratch import checkpointed, output_folder
 
+BYTES_PER_TASK = 2**24
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Names that Spark hides, or takes for a pattern or an address.
 _TROUBLESOME_NAME = re.compile(r"(?:^|/)[_.]|\._COPYING_|[][{}*?\\:]")
 # The endings by which Spark decides to decompress a file.
@@ -18,6 +30,9 @@ _COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".
 # Compressed data begins with bzip2's mark, or soon has a control character.
 _NOT_TEXT = re.compile(rb"^BZh\d1AY|[\x00-\x08\x0e-\x1f]")
 
+# Tasks carry the code that they run, so the executors do not need this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name`, `line_no` from 1 and `raw_line` of every line of the files in a folder.
@@ -55,10 +70,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_files(spark: SparkSession, folder: str, versions: list[str]) -> DataFrame:
     """The `raw_line`s of the given versions from `list_files`. No other file is touched."""
-    source = Folder(spark, folder)
-    paths = [_readable_path(spark, source, version.split(" ", 2)[2]) for version in versions]
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("raw_line"))
+    source, n_cores = Folder(spark, folder), spark.sparkContext.defaultParallelism
+    files = [version.split(" ", 2) for version in versions]
+    paths = [_readable_path(spark, source, name) for _, _, name in files]
+    # Left alone, Spark starts a task to look up each file, and another to read every few.
+    n_tasks = max(n_cores, sum(int(size) for size, _, _ in files) // BYTES_PER_TASK)
+    with default_settings(spark, {_LISTING_TASKS: str(n_cores)}):
+        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return lines.coalesce(n_tasks).select(F.regexp_replace("value", r"\r\z", "").alias("raw_line"))
 
 
 def _readable_path(spark: SparkSession, source: Folder, name: str) -> str:
@@ -89,8 +108,35 @@ def restore_files(lines: DataFrame, folder: str, staging_dir: str) -> None:
     missing = attach(lines, absent, ["file_name"])
 
     draft = Folder(spark, f"{staging_dir}/{uuid.uuid4().hex}")
+    draft.create()
     in_order = missing.repartition("entry").sortWithinPartitions("entry", "line_no")
-    in_order.select("entry", "raw_line").write.partitionBy("entry").text(draft.path, lineSep="\r\n")
+    if (staging := draft.in_arrow()) and (final := target.in_arrow()):
+        line = F.concat_ws("", "raw_line", F.lit("\r\n")).cast("binary").alias("line")
+        write = partial(_write_files, *staging, final[1])
+        written = in_order.select("entry", line).mapInArrow(write, "n_files long")
+        written.write.format("noop").mode("append").save()
+        return
+    # Spark cannot name the files that it writes, so where only it has access each needs a rename.
+    by_entry = in_order.select("entry", "raw_line").write.partitionBy("entry")
+    by_entry.mode("append").text(draft.path, lineSep="\r\n")
     for name in draft.names():
         (part,) = Folder(spark, f"{draft.path}/{name}").names()
         target.move_in(f"{draft.path}/{name}/{part}", name.removeprefix("entry="))
+
+
+def _write_files(
+    file_system: FileSystem, staging: str, folder: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Make a file of each `entry`'s consecutive `line`s, unless an earlier attempt finished it."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    n_files = 0
+    for entry, own_rows in groupby(rows, itemgetter(0)):
+        draft, path = f"{staging}/{uuid.uuid4().hex}", f"{folder}/{entry}"
+        if file_system.get_file_info(path).is_file:
+            continue
+        with file_system.open_output_stream(draft, buffer_size=2**16) as stream:
+            for _, line in own_rows:
+                stream.write(line)
+        file_system.move(draft, path)
+        n_files += 1
+    yield pa.record_batch({"n_files": [n_files]})

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.offer_prices import load_sizes
 from tallyhouse.session import default_settings
 from tallyhouse.sinks.merges import append_new, merge_latest
 from tallyhouse.sinks.reports import export_csv
@@ -113,6 +114,46 @@ def test_restored_files_are_listed_once_and_read_by_choice(spark, frame, tmp_pat
     assert_rows(lines, [("other",)])
 
 
+def test_many_files_are_restored_and_listed_without_a_jvm_call_for_each(
+    spark, tmp_path, monkeypatch
+):
+    lines = spark.range(6000).selectExpr(
+        "string(id % 3000) AS file_name", "int(id) AS line_no", "string(id) AS raw_line"
+    )
+    files, client = tmp_path / "in", spark.sparkContext._gateway._gateway_client
+    monkeypatch.setattr(client, "send_command", Mock(wraps=client.send_command))
+    restore_files(lines, str(files), str(tmp_path / "staging"))
+    listed = list_files(spark, str(files)).collect()
+    # Method calls begin with c. The others release objects, also those of earlier tests.
+    assert sum(call.args[0][0] == "c" for call in client.send_command.call_args_list) < 3000
+    contents = sorted((files / row.file_name).read_bytes() for row in listed)
+    assert contents == sorted(b"%d\r\n%d\r\n" % (i, i + 3000) for i in range(3000))
+
+
+def test_files_are_the_same_where_only_spark_has_access(spark, frame, tmp_path, monkeypatch):
+    def restored(folder):
+        restore_files(numbered, str(folder), str(tmp_path / "staging"))
+        listed = list_files(spark, str(folder)).collect()
+        return {row.file_name: (folder / row.file_name).read_bytes() for row in listed}
+
+    rows = [("a", 2, None), ("a", 1, "¥1"), ("a", 1, "¥1"), (None, 1, ""), ("b.gz", 1, "x")]
+    numbered = frame(rows, "file_name string, line_no int, raw_line string")
+    with monkeypatch.context() as patch:
+        patch.setattr("tallyhouse.sources.folders.Folder.uri", lambda _: "viewfs://store/files")
+        by_spark = restored(tmp_path / "one")
+        versions = list_files(spark, str(tmp_path / "one")).collect()
+    assert len(by_spark) == 3 and restored(tmp_path / "an other%20") == by_spark
+    assert_rows(list_files(spark, str(tmp_path / "one")), versions)
+
+
+@pytest.mark.parametrize(
+    ("n_files", "n_loads"), [(0, 0), (2, 2), (10, 3), (30_001, 4), (1_000_000, 9)]
+)
+def test_a_long_backlog_takes_few_loads(n_files, n_loads):
+    sizes = load_sizes(n_files)
+    assert sum(sizes) == n_files and len(sizes) == n_loads and all(sizes)
+
+
 def test_a_schema_mismatch_names_every_problem(frame):
     with pytest.raises(SchemaMismatch, match="id should be bigint but is int.*day .* is missing"):
         check_schema(frame([], "id int, value string"), SCHEMA, "things")
