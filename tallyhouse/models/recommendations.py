@@ -7,18 +7,23 @@ factorisation, finding it never scores every shopper against every product.
 """
 
 import math
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain.shop import is_rated
 from tallyhouse.functions.numeric import hashed_uniform, sum_or_zero
 from tallyhouse.models.training import TRAINING_END, has_settled
-from tallyhouse.operators.joins import attach, broadcast_if_small, broadcast_within_limit, size_of
+from tallyhouse.operators.joins import attach, broadcast_if_small
 from tallyhouse.operators.ordered import accumulate, next_value, running_count
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sinks.stored import save_table
 from tallyhouse.sources.catalog import read_checked
 from tallyhouse.sources.scratch import cached, checkpointed, checkpointed_with_totals, output_folder
@@ -32,6 +37,11 @@ SMOOTHING_SHARE = 0.3
 SMOOTHING_COUNT = 1.0
 # The group of shoppers about whom nothing is known. Its ranking is by popularity.
 EVERYONE = 0
+# Bounds a task's memory. The larger a block, the more of its likings share one row of the model.
+LIKINGS_PER_BLOCK = 2**22
+
+# Tasks carry the code that they run, so the executors do not need this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -75,72 +85,118 @@ def fit_tastes(
     """Fit the groups from a random start, until the likelihood of the likings settles.
 
     Likings that add up to t count for t / (1 + t / `saturation`), so that a shared account cannot
-    shape a group. They are partitioned by shopper once; a shopper has at most one per product.
+    shape a group. They are dealt into blocks by shopper once; a shopper has at most one per
+    product. They then stay in place, and a pass moves one row per block and product each way.
     """
     groups = [f"group_{number}" for number in range(1, n_groups + 1)]
-    total = F.sum("liking").over(Window.partitionBy("shopper_id"))
+    liked = likings.where(F.col("liking") > 0)
+    n_cores = likings.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_cores, math.ceil(liked.count() / LIKINGS_PER_BLOCK))
+    total = F.sum("liking").over(Window.partitionBy("block", "shopper_id"))
     weighted = (
-        likings.where(F.col("liking") > 0)
-        .repartition(shuffle_partitions(likings.sparkSession), "shopper_id")
-        .select(
-            "shopper_id",
-            "product_id",
-            (F.col("liking") / (1 + total / saturation)).alias("weight"),
-            (F.col("liking") / total).alias("part"),
-        )
+        liked.withColumn("block", F.pmod(F.hash("shopper_id"), n_blocks))
+        .repartitionById(n_blocks, "block")
+        .withColumn("weight", F.col("liking") / (1 + total / saturation))
+        .select("block", "shopper_id", "product_id", "weight")
     )
     draws = {
         group: -F.log(hashed_uniform(F.lit(f"{seed} {group}"), "shopper_id")) for group in groups
     }
-    likeliest = F.array_position(F.array(*groups), F.greatest(*groups)).cast("int")
+    shared_out = _normalized(weighted.withColumns(draws), groups).select(
+        "block",
+        "product_id",
+        F.lit(-math.inf).alias("fit"),
+        F.col("weight").alias("everyone"),
+        *[(F.col("weight") * F.col(group)).alias(group) for group in groups],
+    )
+    sums_schema = shared_out.schema.simpleString()
+    members_schema = f"shopper_id {dict(likings.dtypes)['shopper_id']}, taste_group int"
     with cached(weighted):
-        shared_out = _normalized(weighted.withColumns(draws | {"fit": F.lit(-math.inf)}), groups)
         history = []
         while not has_settled(history, TOLERANCE):
             shares, sizes, likelihood = _product_shares(shared_out, groups)
-            shared_out = _memberships(attach(weighted, shares, ["product_id"]), groups, sizes)
+            shared_out = _per_block(weighted, n_blocks, shares, sizes, _Block.sums, sums_schema)
             history.append(likelihood)
-        members = shared_out.select("shopper_id", likeliest.alias("taste_group")).distinct()
+        members = _per_block(weighted, n_blocks, shares, sizes, _Block.members, members_schema)
         scores = F.posexplode(F.array("everyone", *groups)).alias("taste_group", "score")
         return TasteModel(checkpointed(shares.select("product_id", scores)), checkpointed(members))
 
 
 def _product_shares(
     shared_out: DataFrame, groups: list[str]
-) -> tuple[DataFrame, list[float], float]:
-    """Each product's share of the liking of `everyone` and of each group, the groups' sizes, and
-    the log-likelihood per unit of liking of the pass that made `shared_out`.
+) -> tuple[DataFrame, dict[str, float], float]:
+    """Each product's `blocks` and its share of the liking of `everyone` and of each group, the
+    groups' sizes, and the log-likelihood per unit of liking of the pass that made `shared_out`.
     """
-    weight = F.col("weight")
-    smoothing = F.sum(weight) * (SMOOTHING_SHARE / len(groups)) + SMOOTHING_COUNT
+    smoothing = F.sum("everyone") * (SMOOTHING_SHARE / len(groups)) + SMOOTHING_COUNT
     sums = shared_out.groupBy("product_id").agg(
+        F.collect_set("block").alias("blocks"),
         F.sum("fit").alias("fit"),
-        F.sum(weight).alias("everyone"),
-        *[(F.sum(weight * F.col(group)) + smoothing).alias(group) for group in groups],
+        F.sum("everyone").alias("everyone"),
+        *[(F.sum(group) + smoothing).alias(group) for group in groups],
     )
     columns = ["everyone", *groups]
-    sums, (size, fit, *totals) = checkpointed_with_totals(
-        sums, size_of("product_id", *columns), sum_or_zero("fit"), *map(F.sum, columns)
-    )
+    sums, (fit, *totals) = checkpointed_with_totals(sums, sum_or_zero("fit"), *map(F.sum, columns))
     totals = [total or 1.0 for total in totals]
     shares = [(F.col(column) / total).alias(column) for column, total in zip(columns, totals)]
-    measured = broadcast_within_limit(sums.select("product_id", *shares), size)
-    return measured, totals[1:], fit / totals[0]
+    sizes = dict(zip(groups, totals[1:]))
+    return sums.select("product_id", "blocks", *shares), sizes, fit / totals[0]
 
 
-def _memberships(scored: DataFrame, groups: list[str], sizes: list[float]) -> DataFrame:
-    """For each liking, the probability that its shopper belongs to each group, and as `fit` its
-    part of that shopper's log-likelihood.
-    """
-    shopper = Window.partitionBy("shopper_id")
-    log_odds = {
-        group: F.sum(F.col("weight") * F.log(group)).over(shopper) + math.log(size / sum(sizes))
-        for group, size in zip(groups, sizes)
-    }
-    best = F.greatest(*groups)
-    odds = {group: F.exp(F.col(group) - best) for group in groups}
-    fit = F.col("part") * (best + F.log(sum(odds.values())))
-    return _normalized(scored.withColumns(log_odds).withColumns(odds | {"fit": fit}), groups)
+def _per_block(
+    weighted: DataFrame,
+    n_blocks: int,
+    shares: DataFrame,
+    sizes: dict[str, float],
+    step: Callable[["_Block"], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply `step` to each block of likings, which receives the `shares` of its own products."""
+    own_rows = (
+        shares.select(F.explode("blocks"), "product_id", *sizes)
+        .toDF("own_block", "own_product", *sizes)
+        .repartitionById(n_blocks, "own_block")
+    )
+    both = weighted.groupBy("block").cogroup(own_rows.groupBy("own_block"))
+    return both.applyInArrow(lambda likings, model: step(_Block(likings, model, sizes)), schema)
+
+
+class _Block:
+    """A block's likings, with the probability that each of its shoppers belongs to each group."""
+
+    def __init__(self, likings: pa.Table, model: pa.Table, sizes: dict[str, float]):
+        self.model, self.groups = model, list(sizes)
+        self.shopper_ids = pc.unique(likings["shopper_id"])
+        self.shopper = pc.index_in(likings["shopper_id"], self.shopper_ids).to_numpy()
+        self.product = pc.index_in(likings["product_id"], model["own_product"]).to_numpy()
+        self.weight = likings["weight"].to_numpy()
+
+        def log_odds_of(group: str) -> np.ndarray:
+            fits = self.weight * np.log(model[group].to_numpy())[self.product]
+            return np.bincount(self.shopper, fits) + math.log(sizes[group] / sum(sizes.values()))
+
+        log_odds = np.array([log_odds_of(group) for group in self.groups])
+        best = log_odds.max(axis=0)
+        odds = np.exp(log_odds - best)
+        self.memberships = odds / odds.sum(axis=0)
+        self.fit = np.sum(best + np.log(odds.sum(axis=0)))
+
+    def sums(self) -> pa.Table:
+        """Each product's liking by group, and an even part of the log-likelihood as `fit`."""
+        columns = {
+            "block": self.model["own_block"],
+            "product_id": self.model["own_product"],
+            "fit": np.full(len(self.model), self.fit / len(self.model)),
+            "everyone": np.bincount(self.product, self.weight),
+        }
+        for group, membership in zip(self.groups, self.memberships):
+            columns[group] = np.bincount(self.product, self.weight * membership[self.shopper])
+        return pa.table(columns)
+
+    def members(self) -> pa.Table:
+        """Each shopper's likeliest group."""
+        likeliest = self.memberships.argmax(axis=0).astype(np.int32) + 1
+        return pa.table({"shopper_id": self.shopper_ids, "taste_group": likeliest})
 
 
 def _normalized(df: DataFrame, groups: list[str]) -> DataFrame:

@@ -28,7 +28,15 @@ from tallyhouse.models.sentiment import review_sentiment
 from tallyhouse.models.tiers import cross_validate, shopper_tier_model
 from tallyhouse.models.topics import MIX_TOLERANCE, discover_topics, review_topics, settled_mixes
 from tallyhouse.models.training import has_settled
-from tests.support import assert_rows, at, sample_tables, sql_rows, stored_rows, write_tables
+from tests.support import (
+    assert_rows,
+    at,
+    final_plan,
+    sample_tables,
+    sql_rows,
+    stored_rows,
+    write_tables,
+)
 
 OLD, NEW = at("2024-09-30 23:59:59"), at("2024-10-01")
 
@@ -344,6 +352,23 @@ def test_taste_groups_converge_on_planted_tastes(frame):
     assert {group for _, group in members} == {1, 2}
 
 
+def test_a_pass_over_the_tastes_shuffles_no_likings(spark, frame, monkeypatch):
+    def watched(shared_out, groups):
+        n_rows.append(shared_out.count())
+        plans.append(final_plan(shared_out))
+        return product_shares(shared_out, groups)
+
+    n_blocks = spark.sparkContext.defaultParallelism
+    rows = [(who, 10 * (who % 2) + what, 1.0) for who in range(50 * n_blocks) for what in range(5)]
+    product_shares, n_rows, plans = recommendations._product_shares, [], []
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(recommendations, "_product_shares", watched)
+    monkeypatch.setattr(recommendations, "has_settled", lambda history, _: len(history) == 2)
+    recommendations.fit_tastes(frame(rows, "shopper_id long, product_id long, liking double"))
+    assert n_rows[-1] <= 10 * n_blocks
+    assert "Exchange" not in plans[-1][: plans[-1].index("InMemoryTableScan")]
+
+
 def test_topics_recover_planted_vocabularies_however_the_texts_are_blocked(frame, monkeypatch):
     rng = np.random.default_rng(0)
     themes = [[theme + letter for letter in "abcdefghijklmnopqrstuvwxyz"] for theme in "xyz"]
