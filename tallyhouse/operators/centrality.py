@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import record
 from tallyhouse.functions.numeric import sum_or_zero
-from tallyhouse.operators.joins import MAX_SALTS, fits_broadcast, salts_needed
+from tallyhouse.operators.joins import salts_needed
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import cached, checkpointed, checkpointed_with_totals
 
 log = logging.getLogger(__name__)
 
-# A broadcast row of a node and one number, with its place in the hash table.
-_BYTES_PER_NODE = 32
-
 
 def pagerank(
     nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
@@ -49,7 +46,7 @@ def pagerank(
             log.info("ranks changed by up to %s", change)
             if n_nodes == 0 or change <= tolerance:
                 break
-            inflows = _inflows(placed, ranks.where(leads_on), n_nodes, n_salts)
+            inflows = _inflows(placed, ranks.where(leads_on), n_salts)
             new_rank = damping * sum_or_zero("inflow") + (1 - damping * moving / n_nodes)
             ranks = (
                 ranks.unionByName(inflows, allowMissingColumns=True)
@@ -59,11 +56,10 @@ def pagerank(
     return ranks.select("node", "n_in", "n_out", (rank / max(n_nodes, 1)).alias("pagerank"))
 
 
-def _inflows(placed: DataFrame, ranks: DataFrame, n_nodes: int, n_salts: Column) -> DataFrame:
+def _inflows(placed: DataFrame, ranks: DataFrame, n_salts: Column) -> DataFrame:
     """What each route carries to its target `node`."""
     copies = ranks.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     shares = copies.select(F.struct("node", "salt"), F.col("rank") / F.col("n_out"))
-    n_copies = min(shuffle_partitions(ranks.sparkSession), MAX_SALTS) ** 2
-    way = "broadcast" if fits_broadcast((n_nodes + n_copies) * _BYTES_PER_NODE) else "shuffle_hash"
-    flows = placed.join(shares.toDF("slot", "share").hint(way), "slot")
+    # Even few ranks are shuffled: a broadcast would take them through the driver in every pass.
+    flows = placed.join(shares.toDF("slot", "share").hint("shuffle_hash"), "slot")
     return flows.select("target", F.col("count") * F.col("share")).toDF("node", "inflow")

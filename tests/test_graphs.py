@@ -44,3 +44,16 @@ def test_a_pagerank_pass_shuffles_no_routes(spark, monkeypatch):
     assert_rows(ranks, [(0, 0, 99, hub), *[(leaf, 1, 0, (1 - hub) / 99) for leaf in range(1, 100)]])
     up_to_routes = re.search("ShuffledHashJoin.*?InMemoryTableScan", plans[0], re.DOTALL)[0]
     assert "Exchange" not in up_to_routes and "Sort" not in up_to_routes
+
+
+def test_no_pagerank_pass_sends_the_ranks_through_the_driver(spark, frame, monkeypatch):
+    def watched(*arguments):
+        plans.append(final_plan(inflows(*arguments)))
+        return inflows(*arguments)
+
+    inflows, plans = centrality._inflows, []
+    monkeypatch.setattr(centrality, "_inflows", watched)
+    ring = frame([(node, (node + 1) % 10) for node in range(10)], "a long, b long")
+    ranks = centrality.pagerank(spark.range(10), ring)
+    assert_rows(ranks, [(node, 1, 1, 0.1) for node in range(10)])
+    assert plans and not any("Broadcast" in plan for plan in plans)
