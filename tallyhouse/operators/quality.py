@@ -1,5 +1,6 @@
 """Checks that tell what state a table is in, and repairs for what they find."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,24 @@ from tallyhouse.functions.columns import first_label, record
 from tallyhouse.functions.numeric import sum_or_zero
 from tallyhouse.operators.distribution import exact_quantiles
 from tallyhouse.operators.joins import attach, broadcast_if_small, salted_join, with_group_summary
+from tallyhouse.session import default_settings, shuffle_partitions
 from tallyhouse.sources.literal import literal_frame
+from tallyhouse.sources.scratch import checkpointed
 
+CELLS_PER_TASK = 2**22
+MAX_PROFILE_TASKS = 2**15
+# A distinct value takes a few bytes in a file or a shuffle, but about a hundred while it is being
+# counted. Tasks of Spark's usual size would need gigabytes for that.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
 
-def _profile_cell(field: StructField) -> Column:
-    """A column's name and value, with the value in the slot that suits its type."""
+
+def _profile_cell(number: int, field: StructField) -> Column:
+    """A column's number and value, with the value in the slot that suits its type."""
     value = F.col(f"`{field.name}`")
-    slots = {"integer": "long", "time": "timestamp_ntz", "text": "string", "other": "string"}
+    slots = {"integer": "long", "time": "timestamp_ntz", "text": "string"}
     if isinstance(field.dataType, IntegralType):
         filled = {"integer": value}
     elif isinstance(field.dataType, TimestampNTZType):
@@ -26,21 +38,26 @@ def _profile_cell(field: StructField) -> Column:
     else:
         # Unlike a cast to string, JSON keeps ["a, b"] apart from ["a", "b"].
         exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        filled = {"other": F.when(value.isNotNull(), F.to_json(F.array(value), exact))}
+        filled = {"text": F.when(value.isNotNull(), F.to_json(F.array(value), exact))}
     cells = {slot: filled.get(slot, F.lit(None)).cast(kind) for slot, kind in slots.items()}
-    return record(column_name=F.lit(field.name), is_null=value.isNull(), **cells)
+    return record(number=F.lit(number), **cells)
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """One row per column, from a single scan: its null, filled and exact distinct counts, the
-    extremes of an integer or wall-clock time column, and the longest length of a text column.
+    """One row per column: its null, filled and exact distinct counts, the extremes of an integer or
+    wall-clock time column, and the longest length of a text column.
+
+    The rows are counted first, so that a larger table gets more tasks instead of larger ones. The
+    values are then read at once, in a single scan.
     """
-    cells = df.select(F.inline(F.array(*map(_profile_cell, df.schema))))
-    is_null, n = F.col("is_null"), F.col("count")
+    spark, fields = df.sparkSession, list(enumerate(df.schema))
+    cells = df.select(F.inline(F.array(*[_profile_cell(*field) for field in fields])))
+    is_null, n = F.isnull("integer") & F.isnull("time") & F.isnull("text"), F.col("count")
+    texts = [number for number, field in fields if isinstance(field.dataType, StringType)]
     profile = (
         cells.groupBy(*cells.columns)
         .count()
-        .groupBy("column_name")
+        .groupBy("number")
         .agg(
             sum_or_zero(F.when(is_null, n)).alias("n_null"),
             sum_or_zero(F.when(~is_null, n)).alias("n_filled"),
@@ -49,13 +66,17 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.max("integer").alias("max_value"),
             F.min("time").alias("min_ts"),
             F.max("time").alias("max_ts"),
-            F.max(F.length("text")).alias("max_length"),
+            F.max(F.when(F.col("number").isin(texts), F.length("text"))).alias("max_length"),
         )
     )
-    names = literal_frame(df.sparkSession, [[name] for name in df.columns], "column_name string")
-    return names.join(profile, "column_name", "left").fillna(
-        0, ["n_null", "n_filled", "n_distinct"]
-    )
+    n_needed = min(math.ceil(df.count() * len(fields) / CELLS_PER_TASK), MAX_PROFILE_TASKS)
+    n_tasks = max(n_needed, shuffle_partitions(spark))
+    spread = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_tasks)}
+    with default_settings(spark, SMALL_TASKS | spread):
+        profile = checkpointed(profile)
+    names = literal_frame(spark, enumerate(df.columns), "number int, column_name string")
+    named = names.join(F.broadcast(profile), "number", "left").drop("number")
+    return named.fillna(0, ["n_null", "n_filled", "n_distinct"])
 
 
 def missing_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.purchase_facts import build_purchase_facts
 from tallyhouse.models.recommendations import TasteModel, recommend
-from tallyhouse.operators import joins
+from tallyhouse.operators import joins, quality
 from tallyhouse.operators.quality import orphans
 from tallyhouse.plans.behaviour import market_basket, running_total, sessionize
 from tallyhouse.plans.quality import impute_group_median, iqr_outliers
@@ -143,6 +143,17 @@ def test_a_merge_copies_untouched_rows_without_a_shuffle(skewed, tmp_path, monke
     assert "hashpartitioning" not in final_plan(copied[0])
 
 
+@pytest.mark.parametrize("n_rows", [20_000, 60_000])
+def test_a_larger_table_is_profiled_by_more_tasks(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(quality, "CELLS_PER_TASK", 2000)
+    monkeypatch.setattr(quality, "checkpointed", Mock(wraps=quality.checkpointed))
+    rows = spark.range(n_rows).selectExpr("id", "nullif(id % 2, 0) AS odd")
+    profile = quality.profile_columns(rows).select("column_name", "n_null", "n_distinct")
+    assert_rows(profile, [("id", 0, n_rows), ("odd", n_rows // 2, 1)])
+    plan = final_plan(*quality.checkpointed.call_args.args)
+    assert re.search(rf"hashpartitioning\(number#.*, text#\d+, {n_rows // 1000}\)", plan)
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(top_k_per_group(spark, sample_dir)))
 
