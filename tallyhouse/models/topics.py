@@ -7,7 +7,7 @@ topics, and Spark sums these shares by word. No machine ever holds the whole voc
 
 import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,15 @@ MIX_TOLERANCE = 1e-7
 FITTING_MIX_TOLERANCE = 0.003
 # The fit ends when a pass gains less log-likelihood per word than this.
 TOLERANCE = 0.004
-ENTRIES_PER_BLOCK = 2**15
+# The larger a block, the more of its entries share one row of the model.
+ENTRIES_PER_BLOCK = 2**18
+# Texts of about one length are updated together, in stacks that fit a processor's cache.
+ENTRIES_PER_STACK = 2**14
+
+# A block is one row. Each text has `sizes` consecutive entries: a place in `words`, and a weight.
+_BLOCK_SCHEMA = """
+    block long, texts array<long>, sizes array<long>, places array<int>, weights array<double>,
+    words array<string>, totals array<double>"""
 
 # Tasks carry the code that they run, so the executors do not need this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,10 +64,11 @@ def discover_topics(
     """
     worded = df.select(F.col(row_id).cast("long").alias("text"), words(text).alias("words"))
     texts, (n_texts,) = checkpointed_with_totals(worded.where(F.size("words") > 0), F.count("*"))
-    # Partitioned once, the texts stay in place, and a pass moves only the model.
+    own_words = F.inline(F.arrays_zip("words", "totals")).alias("word", "total")
+    # Packed and partitioned once, the texts stay in place, and a pass moves only the model.
     with (
         cached(_blocks_of_words(texts, n_texts)) as blocks,
-        cached(blocks.select("block", "word").distinct()) as needed,
+        cached(blocks.select("block", own_words)) as needed,
     ):
         model = _fit(blocks, needed, n_topics, seed)
         schema = "text long, shares array<double>"
@@ -74,21 +83,41 @@ def discover_topics(
 
 
 def _blocks_of_words(texts: DataFrame, n_texts: int) -> DataFrame:
-    """One row per `text` and eligible `word`, with its `weight`, partitioned by `block`."""
+    """The eligible words of the texts with their weights, packed and partitioned by `block`."""
     counts = texts.select("text", F.explode("words").alias("word")).groupBy("text", "word").count()
     counts, (n_entries,) = checkpointed_with_totals(counts, F.count("*"))
     spread = counts.groupBy("word").agg(F.count("*").alias("n_texts"))
     eligible = broadcast_if_small(spread.where(F.col("n_texts") >= MIN_TEXTS_PER_WORD))
     weight = (1 + F.log("count")) * (1 - F.col("n_texts") / (n_texts + 1)) ** FILLER_DAMPING
-    n_blocks = max(1, math.ceil(n_entries / ENTRIES_PER_BLOCK))
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_cores, math.ceil(n_entries / ENTRIES_PER_BLOCK))
     block = F.pmod(F.xxhash64("text"), n_blocks).alias("block")
     return (
         attach(counts, eligible, ["word"])
         .select(block, "text", "word", weight.alias("weight"))
+        .groupBy("block")
+        .applyInArrow(_packed, _BLOCK_SCHEMA)
         .repartition(shuffle_partitions(texts.sparkSession), "block")
     )
 
 
+def _packed(entries: pa.Table) -> pa.Table:
+    entries = entries.sort_by("text")
+    texts, sizes = np.unique(entries["text"].to_numpy(), return_counts=True)
+    vocabulary, weights = pc.unique(entries["word"]), entries["weight"].to_numpy()
+    places = pc.index_in(entries["word"], vocabulary).to_numpy()
+    arrays = {
+        "texts": texts,
+        "sizes": sizes,
+        "places": places,
+        "weights": weights,
+        "words": vocabulary,
+        "totals": np.bincount(places, weights),
+    }
+    lists = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()}
+    return pa.table({"block": entries["block"][:1], **lists})
+
+
 def _fit(blocks: DataFrame, needed: DataFrame, n_topics: int, seed: int) -> DataFrame:
     """Each `word` with its `shares` of the topics, from the likeliest of `N_STARTS`.
 
@@ -102,7 +131,7 @@ def _fit(blocks: DataFrame, needed: DataFrame, n_topics: int, seed: int) -> Data
         return -F.log(hashed_uniform(F.lit(seed), index, "word")) * F.col("total") / n_topics
 
     start = F.transform(F.sequence(F.lit(1), F.lit(width)), random_count)
-    counts = blocks.groupBy("word").agg(F.sum("weight").alias("total"))
+    counts = needed.groupBy("word").agg(F.sum("total").alias("total"))
     counts = counts.select("word", F.concat(start, F.lit([-math.inf] * N_STARTS)).alias("sums"))
     history = []
     while True:
@@ -121,65 +150,94 @@ def _fit(blocks: DataFrame, needed: DataFrame, n_topics: int, seed: int) -> Data
 def _per_block(
     blocks: DataFrame, needed: DataFrame, model: DataFrame, step: Callable, schema: str
 ) -> DataFrame:
-    """Apply `step` to each block's entries and to the model's rows of the words `needed` there."""
-    own_rows = attach(needed.toDF("own_block", "word"), model, ["word"])
+    """Apply `step` to each block and to the model's rows of the words `needed` there."""
+    own_rows = attach(needed.select(F.col("block").alias("own_block"), "word"), model, ["word"])
     return blocks.groupBy("block").cogroup(own_rows.groupBy("own_block")).applyInArrow(step, schema)
 
 
-def _sums(entries: pa.Table, model: pa.Table) -> pa.Table:
-    block = _Block(entries, model, N_STARTS, FITTING_MIX_TOLERANCE)
-    fits = block.weight * np.log(block.likelihood)
-    sums = _sum_by(block.word, np.hstack([block.counts.reshape(len(entries), -1), fits[:, :, 0]]))
-    return pa.table({"word": model["word"], "sums": _as_lists(sums)})
+def _sums(packed: pa.Table, model: pa.Table) -> pa.Table:
+    block = _Block(packed, model, N_STARTS, FITTING_MIX_TOLERANCE)
+    counts, fits = [], []
+    for start in range(N_STARTS):
+        shares = block.shares[:, start].T
+        mixes = np.repeat(block.mixes[:, start].T, block.sizes, axis=1)
+        likelihood = sum(share.take(block.places) * mix for share, mix in zip(shares, mixes))
+        mixes *= block.weights / likelihood
+        counts += [share * np.bincount(block.places, mix) for share, mix in zip(shares, mixes)]
+        fits.append(np.bincount(block.places, block.weights * np.log(likelihood)))
+    return pa.table({"word": model["word"], "sums": _as_lists(np.column_stack(counts + fits))})
 
 
-def _mixes(entries: pa.Table, model: pa.Table) -> pa.Table:
-    block = _Block(entries, model, 1, MIX_TOLERANCE)
-    return pa.table({"text": block.text_ids, "shares": _as_lists(block.mixes[:, 0])})
+def _mixes(packed: pa.Table, model: pa.Table) -> pa.Table:
+    mixes = _Block(packed, model, 1, MIX_TOLERANCE).mixes[:, 0]
+    return pa.table({"text": pc.list_flatten(packed["texts"]), "shares": _as_lists(mixes)})
 
 
 class _Block:
-    """A block's words shared out among the topics. Arrays have axes for start and topic last."""
+    """A block's entries and its texts' mixes. `shares` and `mixes` end in start and topic axes."""
 
-    def __init__(self, entries: pa.Table, model: pa.Table, n_starts: int, tolerance: float):
-        entries = entries.sort_by("text")
-        self.text_ids, sizes = np.unique(entries["text"].to_numpy(), return_counts=True)
-        self.word = pc.index_in(entries["word"], model["word"]).to_numpy()
-        self.weight = entries["weight"].to_numpy()[:, None, None]
-        word_shares = pc.list_flatten(model["shares"]).to_numpy().reshape(len(model), n_starts, -1)
-        entry_shares = word_shares[self.word]
-
-        self.mixes = settled_mixes(entry_shares, self.weight, sizes, tolerance)
-        self.counts = entry_shares * np.repeat(self.mixes, sizes, axis=0)
-        self.likelihood = self.counts.sum(axis=2, keepdims=True)
-        self.counts *= self.weight / self.likelihood
+    def __init__(self, packed: pa.Table, model: pa.Table, n_starts: int, tolerance: float):
+        self.sizes, own_places, self.weights = (
+            pc.list_flatten(packed[name]).to_numpy() for name in ("sizes", "places", "weights")
+        )
+        model_rows = pc.index_in(pc.list_flatten(packed["words"]), model["word"])
+        self.places = model_rows.to_numpy().astype(np.intp)[own_places]
+        self.shares = pc.list_flatten(model["shares"]).to_numpy().reshape(len(model), n_starts, -1)
+        self.mixes = settled_mixes(self.shares, self.weights, self.sizes, tolerance, self.places)
 
 
 def settled_mixes(
-    shares: np.ndarray, weights: np.ndarray, sizes: np.ndarray, tolerance: float
+    shares: np.ndarray,
+    weights: np.ndarray,
+    sizes: np.ndarray,
+    tolerance: float,
+    places: np.ndarray | None = None,
 ) -> np.ndarray:
     """Each text's mix of topics, from the `shares` and `weights` of its `sizes` consecutive words.
 
-    A text leaves the loop as soon as it has settled, so the others have no effect on its mix.
+    With `places`, each of these words has the shares at its place, so that none need repeating.
     """
-    mixes = np.full((len(sizes), *shares.shape[1:]), 1 / shares.shape[2])
-    moving = np.arange(len(sizes))
-    while len(moving):
-        counts = shares * np.repeat(mixes[moving], sizes, axis=0)
-        counts *= weights / counts.sum(axis=2, keepdims=True)
-        updated = np.add.reduceat(counts, np.cumsum(sizes) - sizes) + PRIOR_COUNT
-        updated /= updated.sum(axis=2, keepdims=True)
-        goes_on = np.abs(updated - mixes[moving]).max(axis=(1, 2)) > tolerance
-        mixes[moving] = updated
-        if not goes_on.all():
-            own = np.repeat(goes_on, sizes)
-            moving, sizes = moving[goes_on], sizes[goes_on]
-            shares, weights = shares[own], weights[own]
+    mixes, firsts = np.empty((len(sizes), *shares.shape[1:])), np.cumsum(sizes) - sizes
+    for texts, width in _stacks(sizes):
+        # A shorter text is padded with its first word, at no weight.
+        is_word = np.arange(width) < sizes[texts, None]
+        entries = firsts[texts, None] + np.arange(width) * is_word
+        own_shares = shares[entries if places is None else places[entries]].swapaxes(1, 2)
+        mixes[texts] = _settle(own_shares, weights.ravel()[entries] * is_word, tolerance)
     return mixes
 
 
-def _sum_by(group: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(group, column) for column in values.T])
+def _stacks(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Texts of about one size, with that size rounded up to two binary digits."""
+    unit = 2 ** np.maximum(np.frexp(sizes)[1] - 2, 0)
+    widths = sizes + -sizes % unit
+    for width in np.unique(widths):
+        texts, height = np.flatnonzero(widths == width), math.ceil(ENTRIES_PER_STACK / width)
+        for first in range(0, len(texts), height):
+            yield texts[first : first + height], width
+
+
+def _settle(shares: np.ndarray, weights: np.ndarray, tolerance: float) -> np.ndarray:
+    """The mixes of a stack whose `shares` have axes for text, start, word and topic.
+
+    A text's mix is taken as soon as it has settled, so the others have no effect on it.
+    """
+    n_texts, n_starts, _, n_topics = shares.shape
+    mixes = np.full((n_texts, n_starts, n_topics), 1 / n_topics)
+    settled, texts, moving = mixes.copy(), np.arange(n_texts), np.ones(n_texts, bool)
+    while len(texts):
+        ratios = weights[:, None, None] / (shares @ mixes[..., None]).swapaxes(2, 3)
+        updated = mixes * (ratios @ shares)[:, :, 0] + PRIOR_COUNT
+        updated /= updated.sum(axis=2, keepdims=True)
+        goes_on = np.abs(updated - mixes).max(axis=(1, 2)) > tolerance
+        ends = moving & ~goes_on
+        settled[texts[ends]] = updated[ends]
+        mixes, moving = updated, moving & goes_on
+        # Taking texts out copies the stack, so it waits until a quarter of them have settled.
+        if np.count_nonzero(moving) <= 0.75 * len(texts):
+            stack = shares, weights, mixes, texts, moving
+            shares, weights, mixes, texts, moving = [part[moving] for part in stack]
+    return settled
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -452,3 +453,22 @@ def test_a_topic_mix_is_updated_until_it_has_settled():
     best = first[np.argmax(fit + 0.1 * np.log(first * (1 - first)))]
     assert mixes[0, 0, 0] == pytest.approx(best, abs=1e-4)
     assert (mixes[1] == settled_mixes(shares[2:], weights[2:], np.array([1]), MIX_TOLERANCE)).all()
+
+
+def test_topic_mixes_settle_in_small_stacks_whose_padding_changes_nothing():
+    rng = np.random.default_rng(0)
+    sizes = rng.integers(1, 60, 5000)
+    shares, weights = rng.random((sizes.sum(), 2, 6)) ** 4, rng.random((sizes.sum(), 1, 1))
+    tracemalloc.start()
+    mixes = settled_mixes(shares, weights, sizes, 0.003)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < shares.nbytes / 2
+
+    for found, own in zip(mixes[:50], np.split(np.arange(sizes.sum()), np.cumsum(sizes))):
+        last, mix = 0, np.full((2, 6), 1 / 6)
+        while np.abs(mix - last).max() > 0.003:
+            joint = shares[own] * mix
+            counts = (weights[own] * joint / joint.sum(2, keepdims=True)).sum(0) + 0.1
+            last, mix = mix, counts / counts.sum(1, keepdims=True)
+        np.testing.assert_allclose(found, mix, rtol=1e-9)
