@@ -64,16 +64,16 @@ class SilentStations(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         sign = F.unix_micros(to_clock("measured_ts")).alias("sign")
         signs = self.source().where(self.counts()).select("station_id", sign).dropna()
-        reports = (
+        timed = (
             signs.mapInPandas(_outer_signs, signs.schema)
             .withColumn("clock", F.timestamp_micros("sign"))
             .withWatermark("clock", duration(WATERMARK_DELAY))
-            # A window carries the watermark too, and is not confined to the years of a pandas time.
-            .withColumn("clock", F.window("clock", duration(MICROSECOND)))
-            .groupBy("station_id")
-            .applyInPandasWithState(
-                _follow, _REPORT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-            )
+        )
+        # The clock lies beyond the years of a pandas time. So its microseconds take over its mark
+        # as the event time, and reach pandas as plain numbers with no conversion per row.
+        marked = timed.withMetadata("sign", timed.schema["clock"].metadata).drop("clock")
+        reports = marked.groupBy("station_id").applyInPandasWithState(
+            _follow, _REPORT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )
         return {"alerts": reports.writeStream.foreachBatch(self.store)}
 
@@ -131,8 +131,12 @@ def _outer_signs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     This runs before the shuffle too, so a station that floods the feed does not flood its task.
     """
     for signs in batches:
-        periods = signs.groupby(["station_id", signs["sign"] // _MAX_SILENCE_MICROS])["sign"]
-        yield signs.loc[np.union1d(periods.idxmin(), periods.idxmax())]
+        stations, times = signs["station_id"].to_numpy(), signs["sign"].to_numpy()
+        order = np.lexsort((times, stations))
+        stations, periods = stations[order], times[order] // _MAX_SILENCE_MICROS
+        is_outer = np.ones(len(order), bool)
+        is_outer[1:-1] = (stations[:-2] != stations[2:]) | (periods[:-2] != periods[2:])
+        yield signs.take(order[is_outer])
 
 
 def _follow(

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 from tallyhouse.sources.catalog import SCHEMAS
+from tallyhouse.streaming import outages
 from tallyhouse.streaming.alerts import PollutionAlerts
 from tallyhouse.streaming.attribution import ClickMatches
 from tallyhouse.streaming.job import BACKLOG_SETTINGS, current_folder
@@ -142,6 +143,20 @@ def test_alerts_that_were_due_when_the_job_stopped_are_stored_after_a_restart(sp
     assert_rows(job.result(), [(1, minute(0), None, 4.0)])
 
 
+def test_signs_reach_the_state_as_plain_numbers_unless_too_late(spark, tmp_path, monkeypatch):
+    def checked(key, batches, state):
+        batches = list(batches)
+        if not state.hasTimedOut and any((signs.dtypes != "int64").any() for signs in batches):
+            raise TypeError("a column was converted row by row")
+        return follow(key, batches, state)
+
+    follow, job = outages._follow, SilentStations(spark, str(tmp_path))
+    monkeypatch.setattr(outages, "_follow", checked)
+    feed(job, *[sign(1, time) for time in (20, 0, 30, 10, 270)])
+    feed(job, sign(1, -500), sign(2, -500), sign(1, 280))
+    assert_rows(job.result(), [(1, minute(30), minute(270), 4.0)])
+
+
 def test_signs_may_lie_centuries_apart(spark, tmp_path):
     times = [at("1500-03-01"), at("1969-12-31"), at("2500-01-01")]
     readings = [{"station_id": 1, "measured_ts": ts, "received_ts": ts} for ts in times]
