@@ -158,6 +158,14 @@ def accumulate(
     return rows.select(*df.columns, *results)
 
 
+def slice_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_slice`, which numbers the slices of a hot key and is null for other keys.
+
+    The arguments must be as for `accumulate`.
+    """
+    return _with_slices(df, keys, order, *_choose_cuts(df, keys, order))
+
+
 def _carries(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Running]
 ) -> DataFrame:

@@ -1,14 +1,24 @@
 """Thinning events so that those kept for one key lie more than a waiting time apart."""
 
+import sys
+from collections import deque
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.timestamps import MICROSECOND
 from tallyhouse.operators.chains import follow_chains
-from tallyhouse.operators.ordered import accumulate, next_value, previous_value
+from tallyhouse.operators.ordered import accumulate, next_value, previous_value, slice_hot_keys
 from tallyhouse.operators.timeline import Timeline
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.scratch import checkpointed, checkpointed_with_totals
+
+# Tasks carry the code that they run, so the executors do not need this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def thin_events(events: DataFrame, timeline: Timeline, wait: timedelta) -> DataFrame:
@@ -16,6 +26,60 @@ def thin_events(events: DataFrame, timeline: Timeline, wait: timedelta) -> DataF
 
     Returns the timeline's columns of the kept events.
 
+    One scan in order settles an ordinary key. A hot key is scanned in slices, which cannot know
+    what was kept before them and so drop only the events that no such past would keep. A dropped
+    event has no effect on any other, so thinning the rest of a hot key gives the exact result.
+    """
+    keys, order = timeline.keys, [timeline.time, timeline.event_id]
+    sliced = slice_hot_keys(timeline.placed(events).select(*keys, *order).distinct(), keys, order)
+    position = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    in_order = (
+        sliced.withColumns({"_is_first": position == 1, "_is_hot": F.isnotnull("_slice")})
+        .sortWithinPartitions(*keys, "_slice", *order)
+        .drop("_slice")
+    )
+    scan = partial(_candidates, timeline.time, wait // MICROSECOND)
+    candidates, (n_hot,) = checkpointed_with_totals(
+        in_order.mapInArrow(scan, in_order.schema).drop("_is_first"), F.count_if("_is_hot")
+    )
+    settled = candidates.where("NOT _is_hot").drop("_is_hot")
+    if n_hot == 0:
+        return settled
+    hot = candidates.where("_is_hot").drop("_is_hot")
+    return settled.union(_thin_by_chains(hot, timeline, wait))
+
+
+def _candidates(
+    time: str, wait_micros: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Of the sorted events of keys and slices, those that some past would keep.
+
+    `wait_ends` has, in ascending order, when the wait ends under each possible past. An ordinary
+    key has only one. In a slice, an earlier wait can end at any time up to `open_until`.
+    """
+    wait_ends, open_until = deque(), None
+    for batch in batches:
+        micros = batch[time].cast(pa.timestamp("us")).cast(pa.int64())
+        columns = micros, batch["_is_first"], batch["_is_hot"]
+        events = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
+        chosen = []
+        for index, (at, is_first, is_hot) in enumerate(events):
+            if is_first:
+                wait_ends.clear()
+                open_until = at + wait_micros if is_hot else at
+            elif at > wait_ends[0]:
+                while wait_ends and at > wait_ends[0]:
+                    wait_ends.popleft()
+            elif at > open_until or at + wait_micros == wait_ends[-1]:
+                continue
+            wait_ends.append(at + wait_micros)
+            chosen.append(index)
+        yield batch.take(pa.array(chosen, pa.int64()))
+
+
+def _thin_by_chains(events: DataFrame, timeline: Timeline, wait: timedelta) -> DataFrame:
+    """`thin_events` for distinct events, without any key in a single task.
+
     An event after a pause longer than `wait` is always kept, and opens a stretch that depends on
     nothing before it. One sweep finds these, and for every event the one that would be kept next
     within its stretch. Most stretches are too short to have any. In the others the kept events form
@@ -23,13 +87,8 @@ def thin_events(events: DataFrame, timeline: Timeline, wait: timedelta) -> DataF
     """
     keys, time, is_event = timeline.keys, F.col(timeline.time), ~F.col("_wait_ends")
     # Each event enters the sweep when it happens, and again when its wait ends.
-    marks = (
-        timeline.placed(events)
-        .select(*timeline.columns)
-        .distinct()
-        .withColumn("_wait_ends", F.explode(F.lit([False, True])))
-        .withColumn("_at", F.when(is_event, time).otherwise(time + wait))
-    )
+    twice = events.withColumn("_wait_ends", F.explode(F.lit([False, True])))
+    marks = twice.withColumn("_at", F.when(is_event, time).otherwise(time + wait))
     event = F.struct(timeline.time, timeline.event_id)
     swept = accumulate(
         marks,

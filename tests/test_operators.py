@@ -4,6 +4,7 @@ import itertools
 import random
 from datetime import timedelta
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from tallyhouse.operators import (
     thinning,
 )
 from tallyhouse.operators.timeline import Timeline
+from tallyhouse.session import default_settings
 from tests.support import assert_rows, at
 
 TIMELINE = Timeline(("key",), "ts", "id")
@@ -202,3 +204,21 @@ def test_thinning_is_exact_with_and_without_pauses(frame, fine_slices, span):
             expected.append(row)
     df = frame([*rows, *rows[:50], (None, NOON, 900), (0, None, 901)], EVENTS_SCHEMA)
     assert_rows(thinning.thin_events(df, TIMELINE, 10 * MINUTE), expected)
+
+
+def test_thinning_follows_chains_through_few_events_of_a_hot_key_only(spark, frame, monkeypatch):
+    rng = random.Random(8)
+    times = [(0, rng.randrange(600_000)) for _ in range(20_000)]
+    times += [(key, second) for key in range(1, 500) for second in range(0, 1500, 300)]
+    rows = [(key, NOON + MINUTE * second / 60, i) for i, (key, second) in enumerate(times)]
+    expected = []
+    for row in sorted(rows):
+        if not expected or row[0] != expected[-1][0] or row[1] > expected[-1][1] + 10 * MINUTE:
+            expected.append(row)
+    monkeypatch.setattr(thinning, "follow_chains", Mock(wraps=thinning.follow_chains))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "333"}):
+        kept = thinning.thin_events(frame(rows, EVENTS_SCHEMA), TIMELINE, 10 * MINUTE)
+    assert_rows(kept, expected)
+    links, keys = thinning.follow_chains.call_args.args
+    ((key, n_links),) = links.groupBy(*keys).count().collect()
+    assert key == 0 and n_links < 7000
