@@ -370,6 +370,18 @@ def test_a_pass_over_the_tastes_shuffles_no_likings(spark, frame, monkeypatch):
     assert "Exchange" not in plans[-1][: plans[-1].index("InMemoryTableScan")]
 
 
+def test_more_likings_get_more_blocks_and_the_same_tastes(frame, monkeypatch):
+    rows = [(i // 3, i * i % 31, 0.5 + i % 4 / 2) for i in range(300)]
+    likings = frame(rows, "shopper_id long, product_id long, liking double")
+    monkeypatch.setattr(recommendations, "has_settled", lambda history, _: len(history) == 2)
+    coarse = recommendations.fit_tastes(likings, n_groups=2)
+    monkeypatch.setattr(recommendations, "LIKINGS_PER_BLOCK", 18)
+    fine = recommendations.fit_tastes(likings, n_groups=2)
+    assert fine.members.rdd.getNumPartitions() >= 17
+    assert_rows(fine.members, coarse.members.collect())
+    assert_rows(fine.affinities, coarse.affinities.collect())
+
+
 def test_topics_recover_planted_vocabularies_however_the_texts_are_blocked(frame, monkeypatch):
     rng = np.random.default_rng(0)
     themes = [[theme + letter for letter in "abcdefghijklmnopqrstuvwxyz"] for theme in "xyz"]
