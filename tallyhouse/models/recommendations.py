@@ -8,7 +8,7 @@ factorisation, finding it never scores every shopper against every product.
 
 import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,7 +38,13 @@ SMOOTHING_COUNT = 1.0
 # The group of shoppers about whom nothing is known. Its ranking is by popularity.
 EVERYONE = 0
 # Bounds a task's memory. The larger a block, the more of its likings share one row of the model.
-LIKINGS_PER_BLOCK = 2**22
+LIKINGS_PER_BLOCK = 2**23
+# Each block is sent much of the model in every pass, so idle cores justify only this many blocks.
+MIN_BLOCKS = 4
+SHELVES_PER_BLOCK = 4
+
+# A liking in a tile. Shoppers are numbered within the block, and products within the tile.
+_LIKING = np.dtype([("shopper", np.int32), ("product", np.int32), ("weight", np.float64)])
 
 # Tasks carry the code that they run, so the executors do not need this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,123 +91,240 @@ def fit_tastes(
     """Fit the groups from a random start, until the likelihood of the likings settles.
 
     Likings that add up to t count for t / (1 + t / `saturation`), so that a shared account cannot
-    shape a group. They are dealt into blocks by shopper once; a shopper has at most one per
-    product. They then stay in place, and a pass moves one row per block and product each way.
+    shape a group. Shoppers are dealt into blocks and products onto shelves; a shopper has at most
+    one liking per product. A block's likings of one shelf are packed once, into a tile. The tiles
+    stay in place, and a pass moves one row per tile each way, with the numbers of its products.
     """
     groups = [f"group_{number}" for number in range(1, n_groups + 1)]
     liked = likings.where(F.col("liking") > 0)
     n_cores = likings.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(n_cores, math.ceil(liked.count() / LIKINGS_PER_BLOCK))
-    total = F.sum("liking").over(Window.partitionBy("block", "shopper_id"))
-    weighted = (
-        liked.withColumn("block", F.pmod(F.hash("shopper_id"), n_blocks))
+    n_blocks = max(min(n_cores, MIN_BLOCKS), math.ceil(liked.count() / LIKINGS_PER_BLOCK))
+    n_shelves = SHELVES_PER_BLOCK * n_blocks
+    shopper, product = (dict(likings.dtypes)[key] for key in ("shopper_id", "product_id"))
+    tile = f"block int, shelf int, product_ids array<{product}>"
+    tiles_schema = f"{tile}, likings binary, shopper_ids array<{shopper}>"
+    sums_schema = f"{tile}, sums binary, fit double"
+    ratios_schema = "own_block int, own_shelf int, ratios binary, fit double"
+    members_schema = f"shopper_id {shopper}, taste_group int"
+    scores_schema = f"product_id {product}, taste_group int, score double"
+    tiles = (
+        liked.select("shopper_id", "product_id", F.col("liking").cast("double"))
+        .withColumn("block", F.pmod(F.hash("shopper_id"), n_blocks))
+        .repartitionById(n_blocks, "block")
+        .withColumn("shelf", F.pmod(F.hash("product_id"), n_shelves))
+        .groupBy("block")
+        .applyInArrow(lambda block: _tiles_of(block, saturation), tiles_schema)
         .repartitionById(n_blocks, "block")
-        .withColumn("weight", F.col("liking") / (1 + total / saturation))
-        .select("block", "shopper_id", "product_id", "weight")
     )
     draws = {
         group: -F.log(hashed_uniform(F.lit(f"{seed} {group}"), "shopper_id")) for group in groups
     }
-    shared_out = _normalized(weighted.withColumns(draws), groups).select(
-        "block",
-        "product_id",
-        F.lit(-math.inf).alias("fit"),
-        F.col("weight").alias("everyone"),
-        *[(F.col("weight") * F.col(group)).alias(group) for group in groups],
-    )
-    sums_schema = shared_out.schema.simpleString()
-    members_schema = f"shopper_id {dict(likings.dtypes)['shopper_id']}, taste_group int"
-    with cached(weighted):
+    numbered = F.posexplode("shopper_ids").alias("shopper", "shopper_id")
+    start = tiles.select(F.col("block").alias("own_block"), numbered).withColumns(draws)
+    with cached(tiles):
+        # Spark knows how a cache is partitioned only once it is filled.
+        tiles.count()
+        shared_out = _per_block(tiles, start, groups, _Block.first_sums, sums_schema)
         history = []
         while not has_settled(history, TOLERANCE):
-            shares, sizes, likelihood = _product_shares(shared_out, groups)
-            shared_out = _per_block(weighted, n_blocks, shares, sizes, _Block.sums, sums_schema)
+            shelves, totals, likelihood = _product_shares(shared_out, groups)
+            # Even an empty partition would cost a call to Python.
+            shelves = shelves.coalesce(n_shelves)
+            ratios = _per_shelf(shelves, totals, _ratios, ratios_schema)
+            model = ratios.repartitionById(n_blocks, "own_block")
+            shared_out = _per_block(tiles, model, totals[1:], _Block.next_sums, sums_schema)
             history.append(likelihood)
-        members = _per_block(weighted, n_blocks, shares, sizes, _Block.members, members_schema)
-        scores = F.posexplode(F.array("everyone", *groups)).alias("taste_group", "score")
-        return TasteModel(checkpointed(shares.select("product_id", scores)), checkpointed(members))
+        members = _per_block(tiles, model, totals[1:], _Block.members, members_schema)
+        scores = _per_shelf(shelves, totals, _scores, scores_schema)
+        return TasteModel(checkpointed(scores), checkpointed(members))
+
+
+def _tiles_of(block: pa.Table, saturation: float) -> pa.Table:
+    """A block's likings as one row per shelf. The first row lists the shoppers of all."""
+    # The model arrives without product ids, so a lost tile must be rebuilt in the same order.
+    block = block.sort_by([(key, "ascending") for key in ("shelf", "product_id", "shopper_id")])
+    shopper_ids = pc.unique(block["shopper_id"])
+    shopper = pc.index_in(block["shopper_id"], shopper_ids).to_numpy()
+    liking = block["liking"].to_numpy()
+    weight = liking / (1 + np.bincount(shopper, liking)[shopper] / saturation)
+    _, starts = np.unique(block["shelf"].to_numpy(), return_index=True)
+    tiles = []
+    for rows in map(slice, starts, [*starts[1:], len(block)]):
+        product_ids = pc.unique(block["product_id"][rows])
+        product = pc.index_in(block["product_id"][rows], product_ids).to_numpy()
+        likings = np.rec.fromarrays([shopper[rows], product, weight[rows]], dtype=_LIKING)
+        tile = {
+            "block": block["block"][rows][:1],
+            "shelf": block["shelf"][rows][:1],
+            "product_ids": _as_cell(product_ids),
+            "likings": [likings.tobytes()],
+            "shopper_ids": _as_cell(shopper_ids[:0] if tiles else shopper_ids),
+        }
+        tiles.append(pa.table(tile))
+    return pa.concat_tables(tiles)
 
 
 def _product_shares(
     shared_out: DataFrame, groups: list[str]
-) -> tuple[DataFrame, dict[str, float], float]:
-    """Each product's `blocks` and its share of the liking of `everyone` and of each group, the
-    groups' sizes, and the log-likelihood per unit of liking of the pass that made `shared_out`.
+) -> tuple[DataFrame, np.ndarray, float]:
+    """One row per shelf with its products' liking by everyone and by each group, the totals that
+    turn these into shares, and the log-likelihood per unit of liking of the pass behind them.
     """
-    smoothing = F.sum("everyone") * (SMOOTHING_SHARE / len(groups)) + SMOOTHING_COUNT
-    sums = shared_out.groupBy("product_id").agg(
-        F.collect_set("block").alias("blocks"),
-        F.sum("fit").alias("fit"),
-        F.sum("everyone").alias("everyone"),
-        *[(F.sum(group) + smoothing).alias(group) for group in groups],
-    )
-    columns = ["everyone", *groups]
-    sums, (fit, *totals) = checkpointed_with_totals(sums, sum_or_zero("fit"), *map(F.sum, columns))
+    schema = f"""shelf int, product_ids {dict(shared_out.dtypes)["product_ids"]}, sums binary,
+        blocks array<int>, places array<binary>, totals array<double>, fit double"""
+    shelves = shared_out.groupBy("shelf").applyInArrow(lambda rows: _add_up(rows, groups), schema)
+    totals = [F.sum(F.col("totals")[number]) for number in range(len(groups) + 1)]
+    shelves, (fit, *totals) = checkpointed_with_totals(shelves, sum_or_zero("fit"), *totals)
     totals = [total or 1.0 for total in totals]
-    shares = [(F.col(column) / total).alias(column) for column, total in zip(columns, totals)]
-    sizes = dict(zip(groups, totals[1:]))
-    return sums.select("product_id", "blocks", *shares), sizes, fit / totals[0]
+    return shelves, np.array(totals), fit / totals[0]
+
+
+def _add_up(tiles: pa.Table, groups: list[str]) -> pa.Table:
+    """A shelf's smoothed sums, and for each of its `blocks` the `places` of their products."""
+    tiles = tiles.sort_by("block")
+    listed = pc.list_flatten(tiles["product_ids"])
+    product_ids = pc.unique(listed)
+    places = pc.index_in(listed, product_ids).to_numpy()
+    parts = np.hstack([_unpack(cell).reshape(len(groups), -1) for cell in tiles["sums"]])
+    everyone, *others = (np.bincount(places, part) for part in parts)
+    sums = np.array([everyone, *others, everyone - sum(others)])
+    sums[1:] += everyone * (SMOOTHING_SHARE / len(groups)) + SMOOTHING_COUNT
+    ends = np.cumsum(pc.list_value_length(tiles["product_ids"]).to_numpy())
+    shelf = {
+        "shelf": tiles["shelf"][:1],
+        "product_ids": _as_cell(product_ids),
+        "sums": [_pack(sums)],
+        "blocks": _as_cell(tiles["block"].combine_chunks()),
+        "places": [[_pack(own) for own in np.split(places, ends[:-1])]],
+        "totals": [sums.sum(axis=1)],
+        "fit": [tiles["fit"].to_numpy().sum()],
+    }
+    return pa.table(shelf)
+
+
+def _per_shelf(
+    shelves: DataFrame,
+    totals: np.ndarray,
+    step: Callable[[pa.StructScalar, np.ndarray], Iterator[dict]],
+    schema: str,
+) -> DataFrame:
+    """Apply `step` to each shelf and its shares, which have a row for everyone and each group."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shelf in batch.to_struct_array():
+                shares = _unpack(shelf["sums"]).reshape(len(totals), -1) / totals[:, None]
+                yield from map(pa.record_batch, step(shelf, shares))
+
+    return shelves.mapInArrow(apply, schema)
+
+
+def _ratios(shelf: pa.StructScalar, shares: np.ndarray) -> Iterator[dict]:
+    """For each block, the shares of its products as multiples of the last group's.
+
+    Memberships depend only on these. What the log-likelihood loses by them is dealt out as `fit`.
+    """
+    ratios = shares[1:-1] / shares[-1]
+    everyone = _unpack(shelf["sums"])[: shares.shape[1]]
+    fit = np.sum(everyone * np.log(shares[-1]))
+    for block, places in zip(shelf["blocks"].as_py(), shelf["places"].values):
+        yield {
+            "own_block": pa.array([block], pa.int32()),
+            "own_shelf": pa.repeat(shelf["shelf"], 1),
+            "ratios": [_pack(ratios[:, _unpack(places, np.int32)])],
+            "fit": [fit / len(shelf["blocks"])],
+        }
+
+
+def _scores(shelf: pa.StructScalar, shares: np.ndarray) -> Iterator[dict]:
+    """The shelf's part of the affinities."""
+    for number, scores in enumerate(shares):
+        group = np.full(len(scores), number, np.int32)
+        yield {"product_id": shelf["product_ids"].values, "taste_group": group, "score": scores}
 
 
 def _per_block(
-    weighted: DataFrame,
-    n_blocks: int,
-    shares: DataFrame,
-    sizes: dict[str, float],
-    step: Callable[["_Block"], pa.Table],
+    tiles: DataFrame,
+    own_rows: DataFrame,
+    groups: list[str] | np.ndarray,
+    step: Callable[..., pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Apply `step` to each block of likings, which receives the `shares` of its own products."""
-    own_rows = (
-        shares.select(F.explode("blocks"), "product_id", *sizes)
-        .toDF("own_block", "own_product", *sizes)
-        .repartitionById(n_blocks, "own_block")
-    )
-    both = weighted.groupBy("block").cogroup(own_rows.groupBy("own_block"))
-    return both.applyInArrow(lambda likings, model: step(_Block(likings, model, sizes)), schema)
+    """Apply `step` to each block, its part of `own_rows`, and the names or sizes of the groups."""
+    both = tiles.groupBy("block").cogroup(own_rows.groupBy("own_block"))
+    return both.applyInArrow(lambda block, own: step(_Block(block), own, groups), schema)
 
 
 class _Block:
-    """A block's likings, with the probability that each of its shoppers belongs to each group."""
+    """The tiles of one block of shoppers."""
 
-    def __init__(self, likings: pa.Table, model: pa.Table, sizes: dict[str, float]):
-        self.model, self.groups = model, list(sizes)
-        self.shopper_ids = pc.unique(likings["shopper_id"])
-        self.shopper = pc.index_in(likings["shopper_id"], self.shopper_ids).to_numpy()
-        self.product = pc.index_in(likings["product_id"], model["own_product"]).to_numpy()
-        self.weight = likings["weight"].to_numpy()
+    def __init__(self, tiles: pa.Table):
+        self.tiles = tiles.select(["block", "shelf", "product_ids"])
+        self.shopper_ids = pc.list_flatten(tiles["shopper_ids"])
+        self.likings = tiles["likings"]
 
-        def log_odds_of(group: str) -> np.ndarray:
-            fits = self.weight * np.log(model[group].to_numpy())[self.product]
-            return np.bincount(self.shopper, fits) + math.log(sizes[group] / sum(sizes.values()))
+    def first_sums(self, draws: pa.Table, groups: list[str]) -> pa.Table:
+        """The sums if shoppers belong to the groups in proportion to their `draws`."""
+        odds = np.array([draws[group].to_numpy() for group in groups])
+        odds = odds[:, np.argsort(draws["shopper"].to_numpy())]
+        return self._sums(odds / odds.sum(axis=0), -math.inf)
 
-        log_odds = np.array([log_odds_of(group) for group in self.groups])
-        best = log_odds.max(axis=0)
-        odds = np.exp(log_odds - best)
-        self.memberships = odds / odds.sum(axis=0)
-        self.fit = np.sum(best + np.log(odds.sum(axis=0)))
-
-    def sums(self) -> pa.Table:
-        """Each product's liking by group, and an even part of the log-likelihood as `fit`."""
-        columns = {
-            "block": self.model["own_block"],
-            "product_id": self.model["own_product"],
-            "fit": np.full(len(self.model), self.fit / len(self.model)),
-            "everyone": np.bincount(self.product, self.weight),
-        }
-        for group, membership in zip(self.groups, self.memberships):
-            columns[group] = np.bincount(self.product, self.weight * membership[self.shopper])
-        return pa.table(columns)
+    def next_sums(self, model: pa.Table, sizes: np.ndarray) -> pa.Table:
+        """The sums if shoppers belong to the groups as the `model` expects."""
+        return self._sums(*self._expected(model, sizes))
 
-    def members(self) -> pa.Table:
+    def members(self, model: pa.Table, sizes: np.ndarray) -> pa.Table:
         """Each shopper's likeliest group."""
-        likeliest = self.memberships.argmax(axis=0).astype(np.int32) + 1
+        memberships, _ = self._expected(model, sizes)
+        likeliest = memberships.argmax(axis=0).astype(np.int32) + 1
         return pa.table({"shopper_id": self.shopper_ids, "taste_group": likeliest})
 
+    def _expected(self, model: pa.Table, sizes: np.ndarray) -> tuple[np.ndarray, float]:
+        """The probability that each shopper belongs to each group, and the log-likelihood."""
+        log_odds = np.log(sizes / sizes.sum())[:, None].repeat(len(self.shopper_ids), axis=1)
+        ratios = dict(zip(model["own_shelf"].to_pylist(), model["ratios"]))
+        for shelf, (shopper, product, weight) in zip(self.tiles["shelf"], self._each_tile()):
+            log_ratios = np.log(_unpack(ratios[shelf.as_py()])).reshape(-1, product.max() + 1)
+            for of_group, log_ratio in zip(log_odds, log_ratios):
+                np.add.at(of_group, shopper, weight * log_ratio[product])
+        best = log_odds.max(axis=0)
+        log_odds -= best
+        odds = np.exp(log_odds, out=log_odds)
+        total = odds.sum(axis=0)
+        return np.divide(odds, total, out=odds), np.sum(best + np.log(total)) + np.sum(model["fit"])
+
+    def _sums(self, memberships: np.ndarray, fit: float) -> pa.Table:
+        """Per tile, an even part of `fit` and each product's liking by everyone and by each group.
+
+        The last group is left out, as it has what the others leave of everyone's.
+        """
+        sums = []
+        for shopper, product, weight in self._each_tile():
+            by_group = [np.bincount(product, weight * row[shopper]) for row in memberships[:-1]]
+            sums.append([_pack(np.array([np.bincount(product, weight), *by_group]))])
+        fits = np.full(len(sums), fit / len(sums))
+        return self.tiles.append_column("sums", sums).append_column("fit", [fits])
+
+    def _each_tile(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for cell in self.likings:
+            tile = np.frombuffer(cell.as_buffer(), _LIKING)
+            yield tile["shopper"].astype(np.intp), tile["product"].astype(np.intp), tile["weight"]
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """The first byte of every number, then every second and so on, which Spark can compress."""
+    return numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpack(cell: pa.BinaryScalar, dtype: type = np.float64) -> np.ndarray:
+    """Exactly the numbers that were packed, in one dimension."""
+    planes = np.frombuffer(cell.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return planes.T.flatten().view(dtype)
+
 
-def _normalized(df: DataFrame, groups: list[str]) -> DataFrame:
-    total = sum(map(F.col, groups))
-    return df.withColumns({group: F.col(group) / total for group in groups})
+def _as_cell(values: pa.Array) -> pa.ListArray:
+    """A column of one row, which lists all `values`."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 def recommend(model: TasteModel, shoppers: DataFrame, known: DataFrame, k: int) -> DataFrame:
@@ -271,16 +394,17 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, k: int = 10) ->
     is_older = F.col("placed_ts") < TRAINING_END
     older_reviews = reviews.where(F.col("posted_ts") < TRAINING_END)
     known = checkpointed(shopper_likings(purchases.where(is_older), lines, older_reviews, products))
-    later = checkpointed(
+    later = (
         lines.join(purchases.where(~is_older), "purchase_id")
         .select("shopper_id", "product_id")
         .distinct()
     )
-    later = attach(later, known.select("shopper_id").distinct(), ["shopper_id"])
+    later = checkpointed(attach(later, known.select("shopper_id").distinct(), ["shopper_id"]))
     tastes = fit_tastes(known)
+    popularity = tastes.affinities.where(F.col("taste_group") == EVERYONE)
     models = {
         "taste_groups": tastes,
-        "best_sellers": TasteModel(tastes.affinities, tastes.members.limit(0)),
+        "best_sellers": TasteModel(popularity, tastes.members.limit(0)),
     }
 
     def evaluate(method: str, model: TasteModel) -> DataFrame:

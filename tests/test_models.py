@@ -8,9 +8,12 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.domain.readings import METRICS
+from tallyhouse.functions.numeric import hashed_uniform
 from tallyhouse.models import recommendations
 from tallyhouse.models.clustering import k_means
 from tallyhouse.models.delivery import delivery_time_model
@@ -382,6 +385,57 @@ def test_more_likings_get_more_blocks_and_the_same_tastes(frame, monkeypatch):
     assert_rows(fine.affinities, coarse.affinities.collect())
 
 
+def test_a_pass_over_the_tastes_moves_few_packed_copies_of_the_model(spark, frame, monkeypatch):
+    def watched(shared_out, groups):
+        n_bytes.append(shared_out.toArrow().nbytes)
+        return product_shares(shared_out, groups)
+
+    n_products, bytes_per_product = 1000, 76
+    rows = [(who, what, 1.0) for who in range(40) for what in range(n_products)]
+    product_shares, n_bytes = recommendations._product_shares, []
+    monkeypatch.setattr(recommendations, "_product_shares", watched)
+    monkeypatch.setattr(recommendations, "has_settled", lambda history, _: len(history) == 2)
+    recommendations.fit_tastes(frame(rows, "shopper_id long, product_id long, liking double"))
+    n_copies = min(spark.sparkContext.defaultParallelism, 4)
+    assert max(n_bytes) <= n_copies * n_products * bytes_per_product
+
+
+@pytest.mark.parametrize("n_groups", [1, 3])
+def test_tastes_equal_a_plain_fit_by_numpy(frame, monkeypatch, n_groups):
+    def after_four_passes(history, _):
+        likelihoods[:] = history
+        return len(history) == 4
+
+    liking = np.random.default_rng(0).choice([0.0, 0.0, 0.0, 0.5, 1.0, 2.0], size=(20, 50))
+    rows = [(f"s{i:02}", f"p{j}", float(value)) for (i, j), value in np.ndenumerate(liking)]
+    likings, likelihoods = frame(rows, "shopper_id string, product_id string, liking double"), []
+    monkeypatch.setattr(recommendations, "has_settled", after_four_passes)
+    model = recommendations.fit_tastes(likings, n_groups)
+
+    draws = [hashed_uniform(F.lit(f"0 group_{n + 1}"), "shopper_id") for n in range(n_groups)]
+    shoppers, *draws = zip(*sorted(likings.select("shopper_id", *draws).distinct().collect()))
+    weight = liking / (1 + liking.sum(axis=1, keepdims=True) / 60)
+    everyone, odds, expected = weight.sum(axis=0), -np.log(draws), [-math.inf]
+    for _ in range(4):
+        sums = odds / odds.sum(axis=0) @ weight + everyone * 0.3 / n_groups + 1
+        sizes = sums.sum(axis=1, keepdims=True)
+        odds = np.exp(np.log(sums / sizes) @ weight.T) * sizes / sizes.sum()
+        expected.append(np.log(odds.sum(axis=0)).sum() / weight.sum())
+    scores = np.ndenumerate(np.vstack([everyone / everyone.sum(), sums / sizes]))
+    assert likelihoods == pytest.approx(expected[:4], rel=1e-12)
+    assert_rows(model.affinities, [(f"p{j}", group, float(score)) for (group, j), score in scores])
+    assert_rows(model.members, zip(shoppers, (odds.argmax(axis=0) + 1).tolist()))
+
+
+def test_lost_tiles_are_rebuilt_alike_in_whatever_order_the_likings_arrive():
+    rows = [
+        {"block": 0, "shelf": what % 3, "shopper_id": who, "product_id": what, "liking": 1 / who}
+        for who, what in itertools.product(range(1, 9), range(12))
+    ]
+    forwards = recommendations._tiles_of(pa.Table.from_pylist(rows), 60.0)
+    assert recommendations._tiles_of(pa.Table.from_pylist(rows[::-1]), 60.0) == forwards
+
+
 def test_topics_recover_planted_vocabularies_however_the_texts_are_blocked(frame, monkeypatch):
     rng = np.random.default_rng(0)
     themes = [[theme + letter for letter in "abcdefghijklmnopqrstuvwxyz"] for theme in "xyz"]
