Send each event of rolling_mean to its window once

Symptom: rolling_mean wrote 226 MB and read 377 MB of shuffle data for 52 MB of input.
Evidence: Every event crossed the window's shuffle as three rows (entry, probe, exit), 175 MB for 2.3 million events, and the distinct events were read four times.
Fix: When events are their own probes, each goes once to every slice that needs it and is copied there; busy shoppers are still cut into slices.
Effect: at 1 GB of input CPU 848 -> 655 s, shuffle 2.34 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 3106 -> 2202 s, shuffle 14.19 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 831 -> 722 s, shuffle 2.37 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -7,7 +7,7 @@ cuts; they decide how even the work is, never the result.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -129,6 +129,7 @@ def accumulate(
     keys: Sequence[str],
     order: Sequence[str],
     sample_all: bool = False,
+    places: Sequence[Mapping[str, Column]] = (),
     **values: Running,
 ) -> DataFrame:
     """Add one column per entry of `values`, taken within `keys` along ascending `order`.
@@ -138,10 +139,15 @@ def accumulate(
     grouping or exploding that keeps the column. The sample is taken at once; the rest is lazy, and
     needs `df` to give the same rows every time that it is computed. If `df` is cheap to read,
     `sample_all` draws from all of it, which gives even slices also where there are few rows.
+
+    With `places`, every row stands in the order once for each of them, with the new columns that
+    the place gives it. The copies are made after the shuffle, so a row travels once to a slice.
     """
-    hot_keys, cuts = _choose_cuts(df, keys, order, sample_all)
-    sliced = _with_slices(df, keys, order, hot_keys, cuts)
-    rows = sliced.withColumns(
+    placed = _at_places(df, places) if places else df
+    hot_keys, cuts = _choose_cuts(placed, keys, order, sample_all)
+    sliced = _with_slices(placed, keys, order, hot_keys, cuts)
+    gathered = _gather_places(df, keys, order, hot_keys, cuts, places) if places else sliced
+    rows = gathered.withColumns(
         {f"_local_{name}": value.within_slice(keys, order) for name, value in values.items()}
     )
     if hot_keys:
@@ -155,7 +161,7 @@ def accumulate(
         value.combine(F.col(f"_local_{name}"), F.col(f"_carry_{name}")).alias(name)
         for name, value in values.items()
     ]
-    return rows.select(*df.columns, *results)
+    return rows.select(*placed.columns, *results)
 
 
 def slice_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -166,6 +172,31 @@ def slice_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _with_slices(df, keys, order, *_choose_cuts(df, keys, order))
 
 
+def _at_places(df: DataFrame, places: Sequence[Mapping[str, Column]]) -> DataFrame:
+    return df.select("*", F.inline(F.array(*[record(**place) for place in places])))
+
+
+def _gather_places(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot_keys: set[int],
+    cuts: list[str],
+    places: Sequence[Mapping[str, Column]],
+) -> DataFrame:
+    """Send each row to every `_slice` that it has a place in, and copy it to its places there."""
+    homes = [f"_home_{number}" for number in range(len(places))]
+    for place, home in zip(places, homes):
+        located = _with_slices(df.withColumns(dict(place)), keys, order, hot_keys, cuts)
+        df = located.withColumnRenamed("_slice", home).drop(*place)
+    sent = df.withColumn("_slice", F.explode(F.array_distinct(F.array(*homes))))
+    # Without a number, Spark would merge partitions by their size before the copies are made.
+    gathered = sent.repartition(shuffle_partitions(df.sparkSession), *keys, "_slice")
+    housed = [{**place, "_home": F.col(home)} for place, home in zip(places, homes)]
+    at_home = F.col("_home").eqNullSafe(F.col("_slice"))
+    return _at_places(gathered, housed).where(at_home).drop("_home", *homes)
+
+
 def _carries(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Running]
 ) -> DataFrame:

@@ -69,23 +69,23 @@ def trailing_totals(
     Every event adds its values when it happens and takes them back one span later, so a running
     sum gives the totals at any moment. Use integer or decimal values, which cancel exactly.
     `with_extent` also adds `first_ts` and `last_ts`, the times of the outermost of those events.
+    Where the events are their own probes, pass the same frame twice: each is then shuffled once.
     """
     time, leaves = F.col(timeline.time), F.col("_leaves")
+    at = epoch_micros(time)
     # At one and the same moment, phase 0 comes before the probes and phase 2 after them.
-    asked = timeline.placed(probes).withColumns({"_at": epoch_micros(time), "_phase": F.lit(1)})
+    asking = {"_at": at, "_phase": F.lit(1), "_leaves": F.lit(None).cast("boolean")}
+    entering = {"_at": at, "_phase": F.lit(0 if include_same_time else 2), "_leaves": F.lit(False)}
+    leaving = {"_at": at + span // MICROSECOND, "_phase": F.lit(2), "_leaves": F.lit(True)}
     changes = {f"_change_{name}": value for name, value in totals.items()}
-    marks = (
-        timeline.placed(events)
-        .select(*timeline.columns, *named(changes), epoch_micros(time).alias("_at"))
-        .withColumn("_leaves", F.explode(F.lit([False, True])))
-        .withColumns(
-            {
-                "_at": F.col("_at") + F.when(leaves, span // MICROSECOND).otherwise(0),
-                "_phase": F.when(leaves, 2).otherwise(0 if include_same_time else 2),
-            }
-        )
-    )
-    sign = F.when(leaves, -1).otherwise(1).cast("long")
+    if probes is events:
+        rows, places = timeline.placed(events).withColumns(changes), [entering, asking, leaving]
+    else:
+        both_ends = F.inline(F.array(record(**entering), record(**leaving)))
+        marks = timeline.placed(events).select(*timeline.columns, *named(changes), both_ends)
+        asked = timeline.placed(probes).withColumns(asking)
+        rows, places = asked.unionByName(marks, allowMissingColumns=True), []
+    sign = F.when(leaves, -1).when(~leaves, 1).cast("long")
     values = {name: running_sum(sign * F.col(f"_change_{name}")) for name in totals}
     extent = {}
     if with_extent:
@@ -97,12 +97,8 @@ def trailing_totals(
             "first_ts": F.when(occupied, F.col("_oldest")),
             "last_ts": F.when(occupied, F.col("_newest")),
         }
-    swept = accumulate(
-        asked.unionByName(marks, allowMissingColumns=True),
-        timeline.keys,
-        ["_at", "_phase", timeline.event_id],
-        **values,
-    )
+    order = ["_at", "_phase", timeline.event_id]
+    swept = accumulate(rows, timeline.keys, order, places=places, **values)
     return swept.where(F.col("_phase") == 1).select(*probes.columns, *totals, *named(extent))
 
 

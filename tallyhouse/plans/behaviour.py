@@ -53,8 +53,8 @@ def rolling_mean(
     events = _events(spark, data_dir, "dwell_ms")
     totals = {"n_values": F.isnotnull("dwell_ms").cast("int"), "sum_ms": F.col("dwell_ms")}
     trailing = trailing_totals(
-        events.drop("dwell_ms"), events, SHOPPER_TIMELINE, span, totals, include_same_time=True
-    )
+        events, events, SHOPPER_TIMELINE, span, totals, include_same_time=True
+    ).drop("dwell_ms")
     return trailing.withColumn("mean_dwell_ms", F.try_divide("sum_ms", "n_values")).drop("sum_ms")
 
 
