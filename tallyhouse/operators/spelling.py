@@ -76,15 +76,15 @@ def spelling_groups(df: DataFrame, row_id: str, text: str, max_edits: int) -> Da
 def close_pairs(strings: DataFrame, text: str, max_edits: int) -> DataFrame:
     """The rows `a` and `b`, as structs, and the `distance` of each two within `max_edits`.
 
-    The texts must be distinct, and are read twice. `a` has the shorter one, or else the one that
-    sorts first.
+    The texts must be distinct, and are read several times. `a` has the shorter one, or else the one
+    that sorts first. Only texts go into the buckets; the other columns join the pairs found.
     """
     length = F.length(text)
     # A string waits in the bucket of its own length, and visits those of up to `max_edits` less.
     roles = [record(visits=F.lit(False), excess=F.lit(0))]
     roles += [record(visits=F.lit(True), excess=F.lit(n)) for n in range(max_edits + 1)]
     rows = strings.select(
-        F.struct("*").alias("string"), F.col(text).alias("rest"), length.alias("length")
+        F.col(text).alias("string"), F.col(text).alias("rest"), length.alias("length")
     )
     rows = rows.select("*", F.inline(F.array(*roles))).where(F.col("excess") <= F.col("length"))
     rows = rows.withColumn("bucket", F.col("length") - F.col("excess"))
@@ -92,6 +92,8 @@ def close_pairs(strings: DataFrame, text: str, max_edits: int) -> DataFrame:
     n_waiting, n_visiting = F.col("n_waiting"), F.col("n_visiting")
     is_crowded = n_waiting / (n_waiting + n_visiting) * n_visiting > COMPARISONS_PER_ROW
     splits_again = is_crowded & (F.length("rest") - F.col("excess") > max_edits)
+    # A string visits every bucket that it waits in, so a lone visitor would only meet itself.
+    has_pairs = (n_waiting > 0) & (n_visiting > 1)
     settled = []
     while True:
         rows = _by_segment(rows, max_edits)
@@ -100,12 +102,13 @@ def close_pairs(strings: DataFrame, text: str, max_edits: int) -> DataFrame:
             F.count_if("visits").alias("n_visiting"),
         )
         rows, (n_crowded,) = checkpointed_with_totals(
-            look_up(rows, sizes.where((n_waiting > 0) & (n_visiting > 0)), "bucket"),
+            look_up(rows, sizes.where(has_pairs), "bucket"),
             F.count_if(splits_again),
         )
         settled.append(rows.where(~splits_again))
         if n_crowded == 0:
-            return _compared(reduce(DataFrame.union, settled), text, max_edits)
+            pairs = _compared(reduce(DataFrame.union, settled), max_edits)
+            return _with_whole_rows(pairs, strings, text)
         rows = _without_common_ends(rows.where(splits_again))
 
 
@@ -149,21 +152,29 @@ def _without_common_ends(rows: DataFrame) -> DataFrame:
     return look_up(rows, ends, "bucket").withColumn("rest", middle)
 
 
-def _compared(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+def _compared(rows: DataFrame, max_edits: int) -> DataFrame:
     def tiled(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.ceil(F.col(f"n_{role}") / TILE_STRINGS) for role in (own, other))
         return side.select(
             "bucket",
             F.col("string").alias(name),
-            F.pmod(F.xxhash64(F.col("string")[text]), n_own).alias(own),
+            F.pmod(F.xxhash64("string"), n_own).alias(own),
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
         )
 
     waiting = tiled(rows.where(~F.col("visits")), "a", "waiting", "visiting")
     visiting = tiled(rows.where("visits"), "b", "visiting", "waiting")
-    a, b = F.col("a")[text], F.col("b")[text]
+    a, b = F.col("a"), F.col("b")
     in_order = (F.length(a) < F.length(b)) | ((F.length(a) == F.length(b)) & (a < b))
     distance = F.levenshtein(a, b, max_edits)
     pairs = waiting.join(visiting, ["bucket", "waiting", "visiting"])
     close = pairs.where(in_order & (distance > 0))
     return close.select("a", "b", distance.alias("distance")).distinct()
+
+
+def _with_whole_rows(pairs: DataFrame, strings: DataFrame, text: str) -> DataFrame:
+    """Replace the texts `a` and `b` by their rows of `strings`."""
+    for side in ("a", "b"):
+        whole = strings.select(F.col(text).alias(side), F.struct("*").alias("row"))
+        pairs = pairs.join(whole, side).drop(side).withColumnRenamed("row", side)
+    return pairs.select("a", "b", "distance")

@@ -69,6 +69,27 @@ def test_a_shared_domain_is_not_compared_pair_by_pair(frame, monkeypatch):
     assert counted[0] < len(names) ** 2 / 100
 
 
+def test_only_texts_that_share_a_bucket_are_shuffled_for_comparison(frame, monkeypatch):
+    def note_strings(rows, *arguments):
+        compared.update(row.string for row in rows.collect())
+        return compare(rows, *arguments)
+
+    compare, compared = spelling._compared, set()
+    monkeypatch.setattr(spelling, "_compared", note_strings)
+    strings = frame(enumerate(["joan@x.y", "john@x.y", "qrstuvwz"]), "id int, text string")
+    assert_rows(spelling.close_pairs(strings, "text", 2), [((0, "joan@x.y"), (1, "john@x.y"), 1)])
+    assert compared == {"joan@x.y", "john@x.y"}
+
+
+def test_null_and_repeated_ids_keep_their_matches(frame):
+    rows = [(1, "jan@x"), (1, "jan@x"), (1, "jon@x"), (None, ""), (2, "q"), (3, None)]
+    texts = frame(rows, "id int, text string")
+    expected = [(1, "jan@x", 1, 1, 1)] * 2 + [(1, "jon@x", 2, 1, 1)]
+    expected += [(None, "", 1, 2, 1), (2, "q", 1, None, 1)]
+    assert_rows(spelling.similar_strings(texts, "id", "text", 1), expected)
+    assert_rows(spelling.similar_strings(frame([], "id int, text string"), "id", "text", 1), [])
+
+
 def test_equal_emails_do_not_count_and_a_swap_costs_two(spark, tmp_path):
     emails = [" AB@x", "ab@x", "ba@x", "😀b@x", "ab@xyzz", "", " ", None, "q", "zz"]
     shoppers = [{"shopper_id": i, "email": email} for i, email in enumerate(emails)]
