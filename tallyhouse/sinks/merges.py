@@ -8,9 +8,10 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import attach, fits_broadcast, size_of
 from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.session import run_together
@@ -20,7 +21,9 @@ from tallyhouse.sources.scratch import cached, checkpointed_with_totals
 
 def append_new(table: StoredTable, df: DataFrame, keys: Sequence[str]) -> set[str]:
     """Append the rows of `df` whose key the table does not hold yet; name the partitions of all."""
-    stored, (partitions,) = _stored_keys(df, keys, {table: F.lit(True)})
+    routes = {table: F.lit(True)}
+    extent = df.agg(*_extent(keys, routes)).first().asDict()
+    stored, (partitions,) = _stored_keys(extent, keys, routes)
     if partitions:
         table.append(df.join(stored, list(keys), "left_anti"))
     return set(partitions)
@@ -31,15 +34,21 @@ def route_new(
 ) -> None:
     """Append one row for each key that none of the tables holds, to that whose condition it meets.
 
-    One shuffle serves both to drop copies and to look the keys up. Set `moves` if a key can come
-    again with other values, and so must be sought in all partitions.
+    `df` is read once: the pass that drops copies also notes where to look the keys up. Set `moves`
+    if a key can come again with other values, and so must be sought in all partitions.
     """
-    stored, partitions = _stored_keys(df, keys, routes, moves)
-    if not any(partitions):
-        return
-    with cached(df.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")) as new:
+    keys, extent = list(keys), Observation()
+    with cached(df.observe(extent, *_extent(keys, routes)).dropDuplicates(keys)) as rows:
+        if rows.count() == 0:
+            return
+        stored, partitions = _stored_keys(extent.get, keys, routes, moves)
         used = [table for table, names in zip(routes, partitions) if names]
-        run_together(df.sparkSession, *[partial(to.append, new.where(routes[to])) for to in used])
+        if not used:
+            return
+        with cached(rows.select(*keys).join(stored, keys, "left_semi")) as known:
+            new = rows.join(known, keys, "left_anti")
+            appends = [partial(to.append, new.where(routes[to])) for to in used]
+            run_together(df.sparkSession, *appends)
 
 
 def merge_latest(
@@ -62,18 +71,29 @@ def merge_latest(
     return set(partitions)
 
 
+def _extent(keys: Sequence[str], routes: Mapping[StoredTable, Column]) -> list[Column]:
+    """Aggregates: the range of the first key column, and the rows' partitions in each table."""
+    partitions = {
+        f"partitions_{number}": F.collect_set(F.when(rule, table.partition_name()))
+        for number, (table, rule) in enumerate(routes.items())
+    }
+    return named({"low": F.min(keys[0]), "high": F.max(keys[0]), **partitions})
+
+
 def _stored_keys(
-    df: DataFrame, keys: Sequence[str], routes: Mapping[StoredTable, Column], moves: bool = False
+    extent: Mapping[str, Any],
+    keys: Sequence[str],
+    routes: Mapping[StoredTable, Column],
+    moves: bool = False,
 ) -> tuple[DataFrame, list[list[str]]]:
-    """The stored keys that rows of `df` could have, and the partitions of these rows by table.
+    """The stored keys that rows of this `_extent` could have, and their partitions by table.
 
     The search is limited to their range of the first key column. Where that column grows with time,
     Parquet's statistics then skip nearly all stored rows.
     """
-    key = F.col(keys[0])
-    names = [F.collect_set(F.when(rule, table.partition_name())) for table, rule in routes.items()]
-    low, high, *partitions = df.agg(F.min(key), F.max(key), *names).first()
+    partitions = [extent[f"partitions_{number}"] for number in range(len(routes))]
     held = [
         table.read(None if moves else own).select(*keys) for table, own in zip(routes, partitions)
     ]
-    return reduce(DataFrame.union, held).where(key.between(low, high)), partitions
+    in_range = F.col(keys[0]).between(extent["low"], extent["high"])
+    return reduce(DataFrame.union, held).where(in_range), partitions
